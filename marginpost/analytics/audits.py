@@ -12,7 +12,7 @@ from marginpost.schema import MEASURES, SHEET_COLUMNS
 
 
 def cleaning_audit(lines: DataFrame, rvp: str | None = None) -> DataFrame:
-    """Lines and dollars by the first cleaning rule that removes them, or 'kept'. Always four rows."""
+    """Four rows: the lines and dollars that each cleaning rule removes first, and those kept."""
     reason = F.coalesce(rejection_reason(rvp), F.lit("kept")).alias("reason")
     every_reason = lines.sparkSession.range(1).select(
         F.explode(F.lit([*REJECTION_REASONS, "kept"])).alias("reason")

@@ -29,7 +29,8 @@ def monthly_pairs(extracts: DataFrame, *columns: str) -> DataFrame:
 def in_adjacent_month(value: Column | str, months: int, by: list[str] = PAIR) -> Column:
     """A value in the next (1) or previous (-1) calendar month; null if that month has no row."""
     timeline = Window.partitionBy(*by).orderBy("report_month")
-    is_adjacent = F.lead("report_month", months).over(timeline) == F.add_months("report_month", months)
+    neighbour = F.lead("report_month", months).over(timeline)
+    is_adjacent = neighbour == F.add_months("report_month", months)
     return F.when(is_adjacent, F.lead(value, months).over(timeline))
 
 

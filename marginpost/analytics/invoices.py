@@ -14,7 +14,6 @@ from marginpost.operators.cleaning import is_category, reported_lines
 from marginpost.operators.normalize import customer_items, with_item_id
 from marginpost.scale.joins import Lookup
 from marginpost.scale.ranking import descending, number_rows
-from marginpost.scale.staging import stage
 from marginpost.schema import BASEMENT
 
 
@@ -105,7 +104,7 @@ def rolling_sales(invoices: DataFrame) -> DataFrame:
 
 
 def drilldown(lines: DataFrame, invoices: DataFrame, as_of: date) -> DataFrame:
-    """The last twelve months of invoice lines behind each manager's reported items, newest first."""
+    """The past year's invoice lines behind each manager's reported items, newest first."""
     reported = (
         customer_items(reported_lines(lines))
         .groupBy("manager_email", *PAIR)
@@ -113,13 +112,18 @@ def drilldown(lines: DataFrame, invoices: DataFrame, as_of: date) -> DataFrame:
     )
     recent = customer_items(invoices.where(in_trailing_year("invoiced_at", as_of)))
     shown = ["invoiced_at", "quantity", "amount_cents"]
-    matched = Lookup(reported, PAIR).join(distinct_sales(recent, *PAIR, *shown), "invoice_line_id")
-    return number_rows(
-        stage(matched.select("manager_email", "invoice_line_id", *PAIR, "in_basement", *shown)),
-        ["manager_email", *PAIR],
+    # Numbering comes before the join, so managers who report the same item share the work.
+    numbered = number_rows(
+        distinct_sales(recent, *PAIR, *shown),
+        PAIR,
         [descending(F.unix_micros("invoiced_at")), descending("invoice_line_id")],
         "recency_no",
     )
+    return (
+        Lookup(reported, PAIR)
+        .join(numbered, spread_by="invoice_line_id")
+        .select("manager_email", "invoice_line_id", *PAIR, "in_basement", *shown, "recency_no")
+    )
 
 
 def sales_below_floor(invoices: DataFrame, extracts: DataFrame) -> DataFrame:
@@ -154,8 +158,14 @@ def sales_below_floor(invoices: DataFrame, extracts: DataFrame) -> DataFrame:
         .where(day >= F.col("floor_month"))
         .where(F.isnull("replaced_on") | (day < F.col("replaced_on")))
         .where(shortfall_milli() > 0)
-        .withColumn("shortfall_cents", shortfall_milli().cast("double") / 1000)
-        .select("invoice_line_id", *PAIR, "floor_month", "floor_milli", "shortfall_cents", "rep_email")
+        .select(
+            "invoice_line_id",
+            *PAIR,
+            "floor_month",
+            "floor_milli",
+            (shortfall_milli().cast("double") / 1000).alias("shortfall_cents"),
+            "rep_email",
+        )
     )
 
 
@@ -184,11 +194,13 @@ def prices_around_first_flag(extracts: DataFrame, invoices: DataFrame, days: int
             total("amount_cents", day >= 0).alias("cents_after"),
         )
     )
-    rose = exact("cents_after") * exact("units_before") > exact("cents_before") * exact("units_after")
+    # Cross-multiplied, the two prices compare exactly.
+    after = exact("cents_after") * exact("units_before")
+    before = exact("cents_before") * exact("units_after")
     return sums.withColumns(
         {
             "price_before": ratio("cents_before", "units_before"),
             "price_after": ratio("cents_after", "units_after"),
-            "raised": F.when(F.least("units_before", "units_after") > 0, rose),
+            "raised": F.when(F.least("units_before", "units_after") > 0, after > before),
         }
     ).drop("cents_before", "cents_after")

@@ -95,10 +95,10 @@ def margin_bands(lines: DataFrame) -> DataFrame:
 
 def margin_outliers(lines: DataFrame, deviations: float = 5, min_lines: int = 10) -> DataFrame:
     """Lines whose margin is many median absolute deviations from their item's exact median."""
-    margins = (
-        with_item_id(lines)
+    margins = stage(
+        with_item_id(lines.where(F.col("item_no").isNotNull()))
         .select("row_id", "item_id", thousandths(plain_number("comm_margin")).alias("margin_milli"))
-        .dropna()
+        .dropna(subset="margin_milli")
     )
     histogram = stage(margins.groupBy("item_id", "margin_milli").count())
     medians = _medians(histogram, ["item_id"], "margin_milli", "median_milli")
@@ -119,9 +119,10 @@ def margin_outliers(lines: DataFrame, deviations: float = 5, min_lines: int = 10
 
 
 def _medians(histogram: DataFrame, by: list[str], value: str, name: str) -> DataFrame:
-    """Exact medians from the ``count`` of each distinct value, without holding a group in memory."""
+    """Exact medians from the ``count`` of each distinct value. No group is held in memory."""
     counted = running_sums(histogram, by, [value], {"seen": F.col("count")}, with_totals=True)
     twice_seen, n_lines = 2 * F.col("seen"), F.col("total_seen")
     lower = F.min(F.when(twice_seen >= n_lines, F.col(value)))
     upper = F.min(F.when(twice_seen > n_lines, F.col(value)))
-    return counted.groupBy(*by).agg(((lower + upper) / 2).alias(name), F.max(n_lines).alias("n_lines"))
+    median = (lower + upper) / 2
+    return counted.groupBy(*by).agg(median.alias(name), F.max(n_lines).alias("n_lines"))

@@ -64,8 +64,9 @@ def top_customers(lines: DataFrame, per_rep: int = 5) -> DataFrame:
         .where(opportunity > 0)
     )
     # With the limit right after it, Spark cuts this window down in each task before the shuffle.
-    rank = F.row_number().over(Window.partitionBy("rep_email").orderBy(opportunity.desc(), "bill_to"))
-    leaders = customers.withColumn("rank_no", rank).where(F.col("rank_no") <= per_rep)
+    ranking = Window.partitionBy("rep_email").orderBy(opportunity.desc(), "bill_to")
+    ranked = customers.withColumn("rank_no", F.row_number().over(ranking))
+    leaders = ranked.where(F.col("rank_no") <= per_rep)
     books = customers.groupBy("rep_email").agg(F.sum(opportunity).alias("book"))
     return leaders.join(books, "rep_email").select(
         "rep_email",
@@ -96,7 +97,7 @@ def opportunity_pareto(lines: DataFrame) -> DataFrame:
 
 
 def key_value_items(lines: DataFrame, percent_of_spend: int = 80) -> DataFrame:
-    """The fewest items that make up most of each customer's spend, so that it notices their price."""
+    """The fewest items that make up most of each customer's spend, and whose price it notices."""
     spend = F.col("spend")
     items = stage(
         customer_items(lines)
@@ -165,18 +166,18 @@ def _subtotals(
     dimensions = max(groupings.values(), key=len)
     sums = [F.sum(name).alias(name) for name in ("n_lines", *amounts)]
     cells = lines.groupBy("bill_to", *dimensions).agg(
-        F.count("*").alias("n_lines"), *(total(value).alias(name) for name, value in amounts.items())
+        F.count("*").alias("n_lines"),
+        *(total(value).alias(name) for name, value in amounts.items()),
     )
-    kept_values = {
-        name: F.when(
-            F.col(label).isin([key for key, names in groupings.items() if name in names]), F.col(name)
-        )
-        for name in dimensions
-    }
+
+    def if_grouped(name: str) -> Column:
+        labels = [key for key, names in groupings.items() if name in names]
+        return F.when(F.col(label).isin(labels), F.col(name))
+
     return (
         cells.repartition("bill_to")
         .withColumn(label, F.explode(F.lit(list(groupings))))
-        .withColumns(kept_values)
+        .withColumns({name: if_grouped(name) for name in dimensions})
         .groupBy("bill_to", label, *dimensions)
         .agg(*sums)
         .groupBy(label, *dimensions)

@@ -55,13 +55,13 @@ def misrouted_lines(lines: DataFrame) -> DataFrame:
     )
     is_own = F.col("line_email") == F.col("recipient_email")
     arrives = F.coalesce(F.col("manager_name") == F.col("recipient_name"), F.lit(False))
-    foreign = managers.route(groups, "line_email").where(~is_own).withColumn("kind", F.lit("foreign"))
-    lost = groups.join(managers.members, is_own).where(~arrives).withColumn("kind", F.lit("lost"))
+    foreign = managers.route(groups, spread_by="line_email").where(~is_own)
+    lost = groups.join(managers.members, is_own).where(~arrives)
     return foreign.unionByName(lost).select(
         "recipient_email",
         "line_email",
         F.col("manager_name").alias("line_name"),
-        "kind",
+        F.when(is_own, "lost").otherwise("foreign").alias("kind"),
         "n_lines",
         "gross_sales",
     )
@@ -71,7 +71,9 @@ def hierarchy_conflicts(lines: DataFrame) -> DataFrame:
     """The superiors of everyone who has several, with the one on most lines marked ``is_main``."""
     person = ["person_role", "person_email"]
     links = stage(
-        _reporting_links(lines).groupBy(*person, "superior_email").agg(F.count("*").alias("n_lines"))
+        _reporting_links(lines)
+        .groupBy(*person, "superior_email")
+        .agg(F.count("*").alias("n_lines"))
     )
     main = F.min_by("superior_email", F.struct(-F.col("n_lines"), "superior_email"))
     conflicted = links.groupBy(*person).agg(F.count("*").alias("superiors"), main.alias("main"))
@@ -82,7 +84,7 @@ def hierarchy_conflicts(lines: DataFrame) -> DataFrame:
 
 def reporting_chains(lines: DataFrame) -> DataFrame:
     """Everyone above each person at any distance, and whether the two are in a reporting loop."""
-    links = _reporting_links(lines).select("person_email", "superior_email").toDF("source", "target")
+    links = _reporting_links(lines).drop("person_role").toDF("source", "target")
     paths = shortest_paths(links.where((F.col("source") != "") & (F.col("target") != "")))
     ways_back = paths.select("target", "source", F.lit(True)).toDF("source", "target", "in_loop")
     chains = paths.join(ways_back, ["source", "target"], "left").fillna({"in_loop": False})

@@ -31,8 +31,8 @@ def similar_customers(
     """All pairs of customers whose baskets have at least the given Jaccard similarity."""
     purchases = stage(customer_items(lines).select("bill_to", "item_id").distinct())
     members = stage(_basket_profiles(purchases).where(F.col("size") >= min_items))
-    baskets = members.groupBy("basket", "size", *_BITMAP_WORDS).agg(F.min("bill_to").alias("bill_to"))
-    baskets = Lookup(baskets, ["bill_to"])
+    equal_baskets = members.groupBy("basket", "size", *_BITMAP_WORDS)
+    baskets = Lookup(equal_baskets.agg(F.min("bill_to").alias("bill_to")), ["bill_to"])
     contents = _rarest_first(baskets.join(purchases, spread_by="item_id").drop("bill_to"))
 
     overlaps = _overlaps(stage(_candidates(contents, min_similarity)), contents)
@@ -55,21 +55,25 @@ def similar_customers(
 
 
 def _basket_profiles(purchases: DataFrame) -> DataFrame:
-    """Each customer's number of items, their bitmap, and as ``basket`` a 128-bit hash of the set."""
+    """Each customer's number of items, their bitmap, and as ``basket`` their 128-bit hash."""
     halves = [F.bit_xor(F.xxhash64(F.lit(seed), "item_id")) for seed in (1, 2)]
     bit = f"pmod(xxhash64(item_id), {64 * len(_BITMAP_WORDS)})"
+    mask = f"shiftleft(1L, int({bit} % 64))"
     words = [
-        F.bit_xor(F.expr(f"IF({bit} div 64 = {word}, shiftleft(1L, int({bit} % 64)), 0L)")).alias(name)
+        F.expr(f"bit_xor(IF({bit} div 64 = {word}, {mask}, 0L))").alias(name)
         for word, name in enumerate(_BITMAP_WORDS)
     ]
     basket = F.unhex(F.concat(*(F.lpad(F.hex(half), 16, "0") for half in halves)))
-    return purchases.groupBy("bill_to").agg(F.count("*").alias("size"), basket.alias("basket"), *words)
+    return purchases.groupBy("bill_to").agg(
+        F.count("*").alias("size"), basket.alias("basket"), *words
+    )
 
 
 def _rarest_first(contents: DataFrame) -> DataFrame:
     """Add each item's number of ``buyers``, and how many of the basket's items are no rarer."""
     buyers = Lookup(contents.groupBy("item_id").agg(F.count("*").alias("buyers")), ["item_id"])
-    ranked = number_rows(buyers.join(contents, spread_by="basket"), ["basket"], ["buyers", "item_id"])
+    counted = buyers.join(contents, spread_by="basket")
+    ranked = number_rows(counted, ["basket"], ["buyers", "item_id"])
     return stage(ranked.withColumn("remaining", F.col("size") - F.col("row_no") + 1))
 
 
@@ -80,9 +84,8 @@ def _candidates(contents: DataFrame, threshold: float) -> DataFrame:
         return shared >= (size_a + size_b) * (threshold / (1 + threshold) - _SLACK)
 
     size, remaining = F.col("size"), F.col("remaining")
-    blocks = F.least(
-        F.ceil(F.col("buyers") / _BUYERS_PER_BLOCK), F.lit(shuffle_partitions(contents.sparkSession))
-    )
+    tasks = shuffle_partitions(contents.sparkSession)
+    blocks = F.least(F.ceil(F.col("buyers") / _BUYERS_PER_BLOCK), F.lit(tasks))
     shared_items = contents.where(F.col("buyers") > 1)
     smaller = shared_items.where(suffices(remaining, size, size)).withColumn(
         "block", F.pmod(F.xxhash64("basket"), blocks)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from itertools import chain
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,7 +10,7 @@ from marginpost.schema import COLUMN_OF_HEADER
 
 def canonical_name(header: Column) -> Column:
     """The sheet column that a header names, or null."""
-    names = F.create_map(*map(F.lit, chain.from_iterable(COLUMN_OF_HEADER.items())))
+    names = F.map_from_arrays(F.lit([*COLUMN_OF_HEADER]), F.lit([*COLUMN_OF_HEADER.values()]))
     return F.try_element_at(names, header)
 
 

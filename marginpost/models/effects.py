@@ -30,7 +30,7 @@ class Effects:
 
 
 def margin_effects(lines: DataFrame, penalty: float = 5) -> DataFrame:
-    """Each customer's margin allowing for its product mix, and each item's allowing for its buyers."""
+    """Each customer's margin allowing for its product mix, and each item's for its buyers."""
     margins = customer_items(lines).withColumn("value", plausible_margin("comm_margin"))
     fit = fit_effects(margins.where(F.col("value").isNotNull()), penalty)
 

@@ -55,12 +55,16 @@ def rebuild_extract(
     year's volume would gain if the last price were raised, at the same cost, to earn that margin.
 
     Names, descriptions and the sales hierarchy come from ``lines``, an earlier extract. The result
-    can be fed to a report run; ``peer_group`` and ``peer_lines`` say what each line was held against.
+    can be fed to a report run; ``peer_group`` and ``peer_lines`` describe each line's peers.
     """
     described = _described_sales(invoices, lines, as_of)
     margin, sales = F.col("comm_margin"), F.col("sales_cents") / 100
     share = ratio("sales_cents", "customer_cents")
-    visibility = F.when(share >= rules.high_share, "High").when(share >= rules.medium_share, "Medium")
+    visibility = (
+        F.when(share >= rules.high_share, "High")
+        .when(share >= rules.medium_share, "Medium")
+        .otherwise("Low")
+    )
     is_comparable = (sales > 0) & margin.between(-1, 1)
     is_visible = F.col("item_visibility").isin(*VISIBLE_LEVELS)
     category = (
@@ -76,7 +80,7 @@ def rebuild_extract(
     numbered = number_rows(described, [], ["bill_to", "item_id"], "row_id")
     return (
         _with_guides(numbered, described.where(is_comparable), rules)
-        .withColumn("item_visibility", visibility.otherwise("Low"))
+        .withColumn("item_visibility", visibility)
         .withColumns(
             {
                 "category": category,

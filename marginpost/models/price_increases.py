@@ -57,10 +57,10 @@ def recommend_prices(
 ) -> DataFrame:
     """One row per reported Basement line, with an ``action`` of 'raise', 'hold' or 'no_data'.
 
-    No increase takes a line past its target margin. ``annual_gain`` is in dollars, after lost volume
-    and Attic risk; ``expected_gain`` weighs it by how often this customer's Basement items have
-    recovered, and is the figure to rank by. Unit prices are given where invoices have them: the
-    customer's last price, or else the item's mean.
+    No increase takes a line past its target margin. ``annual_gain`` is in dollars, after lost
+    volume and Attic risk; ``expected_gain`` weighs it by how often this customer's Basement items
+    have recovered, and is the figure to rank by. Unit prices are given where invoices have them:
+    the customer's last price, or else the item's mean.
     """
     rows = stage(
         with_item_id(reported_lines(lines).where(is_category(BASEMENT))).select(
@@ -147,7 +147,7 @@ def _with_acceptance(rows: DataFrame, extracts: DataFrame, policy: PricingPolicy
 
 
 def _with_price_response(rows: DataFrame, invoices: DataFrame, policy: PricingPolicy) -> DataFrame:
-    """Add the unit price, and the item's elasticity, drawn towards the overall one and at most 0."""
+    """Add the unit price and the item's elasticity, drawn towards the overall one and at most 0."""
     spread, response = (F.col("n_lines") * F.col(name) for name in ("variance", "covariance"))
     moments, overall = stage_measured(
         price_moments(invoices), slope=ratio(F.sum(response), F.sum(spread))
@@ -158,7 +158,8 @@ def _with_price_response(rows: DataFrame, invoices: DataFrame, policy: PricingPo
     items = moments.select("item_id", "mean_price_cents", elasticity.alias("elasticity"))
 
     unit_price = F.col("amount_cents") / F.col("quantity")
-    last_price = F.max_by(unit_price, F.struct("invoiced_at", "invoice_line_id")).alias("last_price")
+    last_sale = F.struct("invoiced_at", "invoice_line_id")
+    last_price = F.max_by(unit_price, last_sale).alias("last_price")
     pairs = customer_items(invoices.where(is_priced_sale())).groupBy(*PAIR).agg(last_price)
 
     rows = Lookup(items, ["item_id"]).join(rows, "row_id", "left").fillna({"elasticity": pooled})

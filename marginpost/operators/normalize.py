@@ -62,7 +62,7 @@ def with_money(lines: DataFrame) -> DataFrame:
 
 
 def with_all_sheet_columns(lines: DataFrame) -> DataFrame:
-    """Typed lines with the sheet columns in order. Absent measures are 0, other absent ones null."""
+    """Typed lines with all sheet columns, in order. An absent column is null, or 0 if a measure."""
 
     def filler(name: str) -> Column:
         if name in MEASURES:

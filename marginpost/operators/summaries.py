@@ -130,7 +130,7 @@ def category_summary(lines: DataFrame) -> DataFrame:
 def item_sums(lines: DataFrame, item_column: str = "item_desc") -> DataFrame:
     """Money sums per rep name, category and ``item``.
 
-    Lines that belong in no item table are gathered under a null category, so that every rep appears.
+    Lines that belong in no item table go under a null category, so that every rep appears.
     """
     listed = is_reported() & column(item_column).isNotNull()
     return (

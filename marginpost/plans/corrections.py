@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginpost.folders import Folder
-from marginpost.functions.text import folder_name
 from marginpost.operators.audience import Audience
 from marginpost.operators.cleaning import reported_lines
 from marginpost.operators.corrections import (
@@ -38,7 +37,7 @@ def rejected_changes_table(output: Folder) -> Table:
 
 def manager_sheets_table(output: Folder) -> Table:
     """Detail sheets with a folder per manager address, so that each can be rewritten alone."""
-    return Table(output / "manager_sheets", ("manager",), sort_by=("category", "row_no"))
+    return Table(output / "manager_sheets", ("address_md5",), sort_by=("category", "row_no"))
 
 
 def load_extract(lines: DataFrame, output: Folder) -> None:
@@ -83,11 +82,11 @@ def refresh_manager_sheets(lines: DataFrame, changes: DataFrame, output: Folder)
     ).distinct()
     manager_sheets_table(output).replace_partitions(
         _sheets(corrected_lines(lines, decided), Audience(affected, MANAGER_BY_ADDRESS)),
-        covering=affected.select(folder_name("recipient_email").alias("manager")),
+        covering=affected.select(F.md5("recipient_email").alias("address_md5")),
     )
     return changed
 
 
 def _sheets(lines: DataFrame, audience: Audience) -> DataFrame:
     details = detail_lines(normalize_lines(lines), audience)
-    return details.withColumn("manager", folder_name("recipient_email"))
+    return details.withColumn("address_md5", F.md5("recipient_email"))

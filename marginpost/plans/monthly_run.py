@@ -35,6 +35,7 @@ from marginpost.sinks.files import with_files
 from marginpost.sinks.outbox import MESSAGE_COLUMNS, RunKey, manifest_table, outbox_table, scope_of
 from marginpost.sinks.reports import store_sheets
 from marginpost.sinks.workbooks import build_workbooks
+from marginpost.sources.grid import Intake
 from marginpost.sources.workbooks import read_workbooks
 
 
@@ -66,9 +67,14 @@ def run_from_workbooks(
     exclusions: DataFrame | None = None,
 ) -> DataFrame:
     """``run_reports`` on uploaded workbooks. Files that it cannot use are recorded and skipped."""
-    intake = read_workbooks(files, for_role=role)
+    extract = accept_uploads(read_workbooks(files, for_role=role), output, settings, role)
+    return run_reports(extract, output, settings, role, exclusions)
+
+
+def accept_uploads(intake: Intake, output: Folder, settings: RunSettings, role: Role) -> DataFrame:
+    """Record what was rejected beside the run's reports, and return the rest as its extract."""
     record_rejected(intake.rejected, RunKey.of(output.spark, settings, role).reports_folder(output))
-    return run_reports(stage(intake.as_extract()), output, settings, role, exclusions)
+    return stage(intake.as_extract())
 
 
 def resume_run(

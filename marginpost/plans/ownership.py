@@ -45,11 +45,13 @@ def _runs(owners: DataFrame) -> DataFrame:
     """The windows and the list see at most one row per month, however large a customer is."""
     timeline = Window.partitionBy("bill_to").orderBy("month")
     owner = F.struct(*_OWNER)
+    last_handover = F.max(F.when(F.col("is_handover"), F.col("month"))).over(timeline)
     next_start = F.lead("valid_from").over(Window.partitionBy("bill_to").orderBy("valid_from"))
     return (
         owners.withColumn("is_handover", ~owner.eqNullSafe(F.lag(owner).over(timeline)))
-        .withColumn("valid_from", F.max(F.when(F.col("is_handover"), F.col("month"))).over(timeline))
+        .withColumn("valid_from", last_handover)
         .groupBy("bill_to", "valid_from", *_OWNER)
-        .agg(F.sort_array(F.collect_list("month")).alias("months"), F.count("*").alias("months_seen"))
-        .select("bill_to", "valid_from", next_start.alias("valid_to"), *_OWNER, "months_seen", "months")
+        .agg(F.count("*").alias("months_seen"), F.collect_list("month").alias("months"))
+        .withColumn("valid_to", next_start)
+        .select("bill_to", "valid_from", "valid_to", *_OWNER, "months_seen", "months")
     )

@@ -140,7 +140,7 @@ def merge_line_updates(
 def refresh_changed_reports(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store all managers' sheets, rewrite those that the corrections affect, and say what changed."""
+    """Store all managers' sheets, rewrite those that corrections affect, and say what changed."""
     lines, output = raw_lines(spark, data_dir), output_folder(spark, output_dir)
     corrections.store_manager_sheets(lines, output)
     changes = read_table(spark, data_dir, "line_updates")

@@ -5,7 +5,9 @@ WITH reached AS (
 )
 SELECT
     report_month,
-    coalesce(nullif(lower(trim(split_part(error_text, ':', 1), ' ')), ''), 'unknown') AS error_class,
+    coalesce(
+        nullif(lower(trim(split_part(error_text, ':', 1), ' ')), ''), 'unknown'
+    ) AS error_class,
     count(*) AS failures,
     count(DISTINCT (recipient_type, recipient_email))
         FILTER (recipient_email IS NOT NULL) AS recipients,

@@ -3,7 +3,8 @@ WITH received AS (
         recipient_email, manager_name,
         count(row_id) AS report_lines,
         count(*) FILTER (manager_email <> recipient_email) AS foreign_lines,
-        count(row_id) FILTER (NOT regexp_full_match(coalesce(item_id, ''), '\d+')) AS odd_item_lines,
+        count(row_id)
+            FILTER (NOT regexp_full_match(coalesce(item_id, ''), '\d+')) AS odd_item_lines,
         greatest(
             count(*) FILTER (category = 'Basement'), count(*) FILTER (category = 'Attic')
         ) > 1048575 AS too_large

@@ -14,6 +14,7 @@ from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marginpost.folders import Folder
 
@@ -52,6 +53,15 @@ def stage_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, di
     return staged, staged.agg(*named).first().asDict()
 
 
+def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column without staging it.
+
+    The optimizer would copy the expression into every filter that mentions the column. It does not
+    look through a generator, so the value is passed through one.
+    """
+    return rows.withColumn(name, F.explode_outer(F.array(value)))
+
+
 def _application_root(spark: SparkSession) -> str:
     application = spark.sparkContext.applicationId
     if application not in _application_roots:

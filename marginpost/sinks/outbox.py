@@ -64,9 +64,13 @@ class RunKey:
             table.replace_partitions(rows.withColumns(labels), covering=partition)
         else:
             table.upsert(rows.withColumns(labels), only.withColumns(labels))
+        return self.read(table)
+
+    def read(self, table: Table) -> DataFrame:
+        """The run's rows in the outbox or the manifest."""
         stored = table.read()
-        for name, label in labels.items():
-            stored = stored.where(F.col(name) == label)
+        for name, value in asdict(self).items():
+            stored = stored.where(F.col(name) == value)
         return stored
 
 

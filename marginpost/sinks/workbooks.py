@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from xml.sax.saxutils import escape
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ _FROZEN_PANES = (
     '<sheetViews><sheetView workbookViewId="0"><pane xSplit="6" ySplit="1" topLeftCell="G2" '
     'activePane="bottomRight" state="frozen"/></sheetView></sheetViews>'
 )
+_CELL_END = "</t></is></c>"
 # What XLSX writes as _xHHHH_: characters that XML forbids, and text that looks like such a code.
 _NEEDS_CODE = r"[\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}]|_x\p{XDigit}{4}_"
 
@@ -67,13 +69,28 @@ def _fixed_fragments(sheets: Sequence[Sheet], addresses: DataFrame) -> DataFrame
 
 
 def _body_fragments(sheet: Sheet, rows: DataFrame) -> DataFrame:
-    styles = [
-        xlsx_parts.FIGURE_STYLE if holds_money(name) or holds_margin(name) else xlsx_parts.PLAIN_STYLE
-        for name in sheet.columns
-    ]
-    numbered = rows.withColumn("sheet_row", (F.col("row_no") + 1).cast("string"))
-    text = _row_xml(F.array(*map(column, sheet.columns)), F.col("sheet_row"), styles)
-    return numbered.select("recipient_email", F.col("row_no").alias("position"), text.alias("text"))
+    """One ``<row>`` of inline strings per row, without its null cells."""
+    sheet_row, cell_end = F.col("sheet_row"), F.lit(_CELL_END)
+    cells, free_text = [], []
+    for column_no, name in enumerate(sheet.columns, 1):
+        if holds_money(name) or holds_margin(name):
+            style, text = xlsx_parts.FIGURE_STYLE, column(name)
+        else:
+            style, text = xlsx_parts.PLAIN_STYLE, escape_markup(name)
+            free_text.append(column(name))
+        before_row, after_row = _cell_start(column_no, style)
+        cells.append(joined(before_row, sheet_row, after_row, text, cell_end))
+    return (
+        rows.withColumn("sheet_row", (F.col("row_no") + 1).cast("string"))
+        .select(
+            "recipient_email",
+            F.col("row_no").alias("position"),
+            joined('<row r="', sheet_row, '">', F.concat_ws("", *cells), "</row>").alias("xml"),
+            _is_ordinary(F.concat_ws(" ", *free_text)).alias("is_ordinary"),
+        )
+        .withColumn("text", F.when(F.col("is_ordinary"), F.col("xml")).otherwise(_coded("xml")))
+        .drop("xml", "is_ordinary")
+    )
 
 
 def _frame_fragments(sheet: Sheet, addresses: DataFrame) -> DataFrame:
@@ -87,13 +104,15 @@ def _frame_fragments(sheet: Sheet, addresses: DataFrame) -> DataFrame:
     last_row = F.col("n_rows") + 1
     width_xml = '<col min="%1$d" max="%1$d" width="%2$d" customWidth="1"/>'
     widths = F.transform("widths", lambda width, at: F.format_string(width_xml, at + 1, width))
-    headers = F.lit([header_of(name) for name in sheet.columns])
+    headers = "".join(
+        "1".join(_cell_start(column_no, xlsx_parts.HEADER_STYLE)) + escape(header) + _CELL_END
+        for column_no, header in enumerate(map(header_of, sheet.columns), 1)
+    )
     opening = f'{xlsx_parts.XML_DECLARATION}<worksheet xmlns="{xlsx_parts.SHEET_NAMESPACE}">'
     head = joined(
         f"{opening}{'' if sheet.is_summary else _FROZEN_PANES}<cols>",
         F.array_join(widths, ""),
-        "</cols><sheetData>",
-        _row_xml(headers, F.lit("1"), [xlsx_parts.HEADER_STYLE] * len(sheet.columns)),
+        f'</cols><sheetData><row r="1">{headers}</row>',
     )
     tail = joined(
         f'</sheetData><autoFilter ref="A1:{xlsx_parts.column_letters(len(sheet.columns))}',
@@ -107,24 +126,23 @@ def _frame_fragments(sheet: Sheet, addresses: DataFrame) -> DataFrame:
     return profile.select("recipient_email", F.explode(frame).alias("position", "text"))
 
 
-def _row_xml(cells: Column, sheet_row: Column, styles: Sequence[int]) -> Column:
-    """One ``<row>`` of inline strings, without its null cells."""
-    openings = F.lit([f'<c r="{xlsx_parts.column_letters(at + 1)}' for at in range(len(styles))])
-    middles = F.lit([f'" s="{style}" t="inlineStr"><is><t xml:space="preserve">' for style in styles])
+def _cell_start(column_no: int, style: int) -> tuple[str, str]:
+    """The markup that opens a cell: what comes before its row number, and what comes after."""
+    letters = xlsx_parts.column_letters(column_no)
+    return f'<c r="{letters}', f'" s="{style}" t="inlineStr"><is><t xml:space="preserve">'
 
-    def cell_xml(text: Column, at: Column) -> Column:
-        return joined(openings[at], sheet_row, middles[at], _cell_text(text), "</t></is></c>")
 
-    return joined('<row r="', sheet_row, '">', F.array_join(F.transform(cells, cell_xml), ""), "</row>")
+def _is_ordinary(text: Column) -> Column:
+    """A quick test that nearly all text passes, and that spares it ``_coded``."""
+    return text.rlike(r"\A[ -\x{D7FF}]*+\z") & ~text.contains("_x")
 
 
-def _cell_text(text: Column) -> Column:
-    """Text escaped so that a spreadsheet reads back every character. Most cells need nothing."""
+def _coded(xml: str) -> Column:
+    """Markup with every character in a form that survives an XML parser."""
 
-    def coded(part: Column) -> Column:
+    def code_first(part: Column) -> Column:
         code = F.concat(F.format_string("_x%04X_", F.ascii(part)), F.substr(part, F.lit(2)))
         return F.when(part.rlike(rf"\A(?:{_NEEDS_CODE})"), code).otherwise(part)
 
-    parts = F.split(escape_markup(text), f"(?={_NEEDS_CODE})")
-    escaped = F.replace(F.array_join(F.transform(parts, coded), ""), F.lit("\r"), F.lit("&#13;"))
-    return F.when(text.rlike(rf"[&<>\r]|{_NEEDS_CODE}"), escaped).otherwise(text)
+    parts = F.transform(F.split(xml, f"(?={_NEEDS_CODE})"), code_first)
+    return F.replace(F.array_join(parts, ""), F.lit("\r"), F.lit("&#13;"))

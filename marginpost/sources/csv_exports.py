@@ -17,7 +17,7 @@ from marginpost.functions.numbers import margin, money
 from marginpost.operators.directory import MANAGER, Role
 from marginpost.scale.joins import Lookup
 from marginpost.scale.ranking import number_rows
-from marginpost.scale.staging import stage
+from marginpost.scale.staging import computed_once, stage
 from marginpost.sources import grid
 from marginpost.sources.listing import file_catalog, file_path
 
@@ -27,18 +27,30 @@ _RECORD = rf"\A(?>{_FIELD})(?:,(?>{_FIELD}))*+\z"
 
 
 def csv_lines_in_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The numbered text lines of the CSV files in or below a path. Large files are split."""
+    """The numbered text lines of the CSV files in or below a path.
+
+    A large file is read by many tasks. An empty file is given one empty line, so that it is
+    rejected rather than overlooked.
+    """
     scan = spark.read.text(folder, pathGlobFilter="*.[cC][sS][vV]", recursiveFileLookup=True)
     # The counter rises within a block of a file. Staging fixes its values before they are used.
-    counted = scan.select(
-        file_path().alias("file_path"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("counter"),
-        F.col("value").alias("line_text"),
+    counted = stage(
+        scan.select(
+            file_path().alias("file_path"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("counter"),
+            F.col("value").alias("line_text"),
+        )
     )
-    lines = Lookup(file_catalog(scan, folder), ["file_path"]).join(stage(counted), "counter")
+    catalog = Lookup(file_catalog(scan, folder), ["file_path"])
+    lines = catalog.join(counted, spread_by="counter")
     numbered = number_rows(lines, ["file_id"], ["block", "counter"], "line_no")
-    return numbered.select("file_id", "line_no", "line_text", "file_path")
+    empty = catalog.rows.join(counted.select("file_path").distinct(), "file_path", "left_anti")
+    return stage(
+        numbered.select("file_id", "line_no", "line_text", "file_path").union(
+            empty.select("file_id", F.lit(1), F.lit(""), "file_path")
+        )
+    )
 
 
 def read_csv_exports(
@@ -49,11 +61,8 @@ def read_csv_exports(
     A rejected file is recorded once, by its first line. A malformed line is recorded by itself.
     """
     reason = F.when(F.isnull("headers"), "malformed_header").otherwise(grid.layout_fault(for_role))
-    checked = (
-        _header_rows(text_lines)
-        .withColumn("positions", grid.column_positions("headers", extra_headers))
-        .withColumn("reason", reason)
-    )
+    header_rows = grid.with_positions(_header_rows(text_lines), extra_headers)
+    checked = stage(header_rows.withColumn("reason", reason))
     records = _records(text_lines, checked.where(F.isnull("reason")), F.col("positions"))
     lines = grid.typed_lines(
         records.where(F.isnull("reason")), ["file_id", "line_no"], extra_headers
@@ -135,7 +144,7 @@ def _header_rows(text_lines: DataFrame) -> DataFrame:
 
 
 def _records(text_lines: DataFrame, header_rows: DataFrame, layout: Column) -> DataFrame:
-    """The non-empty lines below the headers, with ``cells``, the layout and a fault's ``reason``."""
+    """The non-empty lines below the headers, with the layout, ``cells`` and any ``reason``."""
     layouts = header_rows.where(F.col("headers").isNotNull()).select(
         "file_id", F.size("headers").alias("n_fields"), layout
     )
@@ -143,10 +152,8 @@ def _records(text_lines: DataFrame, header_rows: DataFrame, layout: Column) -> D
     reason = F.when(F.isnull("cells"), "malformed_line").when(
         F.size("cells") != F.col("n_fields"), "wrong_field_count"
     )
-    # A filter is not pushed through a generator, so this keeps each line from being split twice.
-    cells = F.explode(F.array(_fields("line_text")))
     joined = Lookup(layouts, ["file_id"]).join(body, spread_by="line_no")
-    return joined.withColumn("cells", cells).withColumn("reason", reason)
+    return computed_once(joined, "cells", _fields("line_text")).withColumn("reason", reason)
 
 
 def _fields(line: str) -> Column:

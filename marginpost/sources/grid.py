@@ -13,9 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginpost.functions.headers import canonical_name
-from marginpost.functions.numbers import exact, plain_number
+from marginpost.functions.numbers import plain_number
 from marginpost.operators.directory import Role
+from marginpost.scale.staging import computed_once
 from marginpost.schema import MEASURES, SHEET_COLUMNS
+from marginpost.sources.listing import row_id_in_files
 
 # Cell texts that stand for a missing value, as in pandas.
 MISSING_MARKERS = (
@@ -40,8 +42,6 @@ MISSING_MARKERS = (
     "-1.#QNAN",
 )
 
-_MAX_ROWS_PER_FILE = 10**12
-
 
 @dataclass(frozen=True)
 class Intake:
@@ -60,8 +60,8 @@ class Intake:
 
     def as_extract(self) -> DataFrame:
         """The lines as one extract, with a ``row_id`` that runs by file and then by row."""
-        row_id = exact("file_id") * _MAX_ROWS_PER_FILE + F.col(self.row_number)
-        return self.lines.select(row_id.alias("row_id"), "*").drop("file_id", self.row_number)
+        row_id = row_id_in_files(self.row_number).alias("row_id")
+        return self.lines.select(row_id, "*").drop("file_id", self.row_number)
 
 
 def is_present(cell: Column) -> Column:
@@ -69,14 +69,16 @@ def is_present(cell: Column) -> Column:
     return cell.isNotNull() & ~cell.isin(*MISSING_MARKERS)
 
 
-def column_positions(headers: Column | str, extra_headers: Sequence[str] = ()) -> Column:
-    """The index of the leftmost header of each sheet column and extra header, or -1."""
-    names = F.transform(headers, canonical_name)
-    extras = F.lit(list(extra_headers)).cast("array<string>")
-    return F.concat(
-        F.transform(F.lit(list(SHEET_COLUMNS)), lambda name: F.array_position(names, name) - 1),
-        F.transform(extras, lambda header: F.array_position(headers, header) - 1),
-    ).cast("array<int>")
+def with_positions(header_rows: DataFrame, extra_headers: Sequence[str] = ()) -> DataFrame:
+    """Add ``positions``: the leftmost index in ``headers`` of each wanted column, or -1."""
+
+    def indexes(wanted: Sequence[str], among: str) -> Column:
+        listed = F.lit(list(wanted)).cast("array<string>")
+        return F.transform(listed, lambda name: (F.array_position(among, name) - 1).cast("int"))
+
+    named = computed_once(header_rows, "names", F.transform("headers", canonical_name))
+    positions = F.concat(indexes(SHEET_COLUMNS, "names"), indexes(extra_headers, "headers"))
+    return computed_once(named, "positions", positions).drop("names")
 
 
 def position_of(name: str) -> Column:

@@ -5,6 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marginpost.functions.numbers import exact
+
+_MAX_ROWS_PER_FILE = 10**12
+
 
 def file_catalog(scan: DataFrame, folder: str) -> DataFrame:
     """``file_id`` and ``file_path`` of a scan's files, numbered by path.
@@ -21,6 +25,11 @@ def file_catalog(scan: DataFrame, folder: str) -> DataFrame:
     return listed.select("file_id", file_path("uri").alias("file_path"))
 
 
+def row_id_in_files(row_number: str) -> Column:
+    """A ``row_id`` that runs by ``file_id``, and within a file by a row number."""
+    return exact("file_id") * _MAX_ROWS_PER_FILE + F.col(row_number)
+
+
 def file_path(uri: str = "_metadata.file_path") -> Column:
     """A file's URI, decoded and in one spelling: Spark writes both 'file:/a' and 'file:///a'."""
     one_spelling = F.regexp_replace(uri, r"\A(\w+):///", "$1:/")

@@ -46,11 +46,10 @@ def read_workbooks(
     reason = F.when(F.col("error").isNotNull(), "unreadable")
     if for_role is not None:
         reason = reason.otherwise(grid.layout_fault(for_role))
+    header_rows = rows.where(F.col("sheet_row") == 1).withColumnRenamed("cells", "headers")
+    described = grid.with_positions(header_rows, extra_headers).withColumn("reason", reason)
     layouts = Lookup(
-        rows.where(F.col("sheet_row") == 1)
-        .withColumn("positions", grid.column_positions("cells", extra_headers))
-        .select("file_id", "file_path", reason.alias("reason"), "error", "positions"),
-        ["file_id"],
+        described.select("file_id", "file_path", "reason", "error", "positions"), ["file_id"]
     )
     below_header = rows.where(F.col("sheet_row") > 1).drop("file_path", "error")
     accepted = (
@@ -71,12 +70,11 @@ def validate_workbooks(files: DataFrame) -> DataFrame:
     """Each file's ``status``, its number of data rows, and the columns it lacks or adds."""
     is_header = F.col("sheet_row") == 1
     header = F.struct("file_path", "error", F.filter("cells", grid.is_present).alias("headers"))
-    described = (
+    described = grid.with_positions(
         _filled_rows(files)
         .groupBy("file_id")
         .agg(F.max(F.when(is_header, header)).alias("file"), F.count_if(~is_header).alias("rows"))
         .select("file_id", "rows", "file.*")
-        .withColumn("positions", grid.column_positions("headers"))
     )
     readable = F.isnull("error")
     has_measure = F.exists("headers", lambda text: is_money_header(text) | is_margin_header(text))

@@ -119,11 +119,12 @@ def _related(archive: ZipFile, member: str, kind: str) -> dict[str, str]:
     """The members of one kind that a member refers to, by relationship id."""
     folder, name = posixpath.split(member)
     links = fromstring(archive.read(posixpath.join(folder, "_rels", f"{name}.rels")))
-    return {
-        link.attrib["Id"]: posixpath.normpath(posixpath.join("/", folder, link.attrib["Target"]))[1:]
+    targets = {
+        link.attrib["Id"]: posixpath.join(folder, link.attrib["Target"])
         for link in links
         if link.attrib["Type"].endswith(f"/{kind}")
     }
+    return {key: posixpath.normpath(target).lstrip("/") for key, target in targets.items()}
 
 
 def _elements(archive: ZipFile, member: str, tag: str) -> Iterator[tuple[Element, str]]:
@@ -156,7 +157,7 @@ def _rich_text(text: Element, namespace: str) -> str:
 
 
 def _decoded(text: str) -> str:
-    return _CHARACTER_CODE.sub(lambda code: chr(int(code[1], 16)), text)
+    return _CHARACTER_CODE.sub(lambda code: chr(int(code[1], 16)), text) if "_x" in text else text
 
 
 def _column_number(address: str) -> int:

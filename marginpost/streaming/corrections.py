@@ -67,7 +67,8 @@ def keep_corrected_totals(
 
 def _adjustment(added: DataFrame, superseded: DataFrame) -> DataFrame:
     sign = F.col("sign")
-    signed = added.withColumn("sign", F.lit(1)).unionByName(superseded.withColumn("sign", F.lit(-1)))
+    taken_back = superseded.withColumn("sign", F.lit(-1))
+    signed = added.withColumn("sign", F.lit(1)).unionByName(taken_back)
     return (
         reported_lines(signed.where(is_upsert()))
         .groupBy(*_SHEET)

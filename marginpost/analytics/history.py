@@ -5,6 +5,8 @@ Windows here run over one row per month, so no pair or manager can make them lar
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -69,6 +71,40 @@ def category_migration(extracts: DataFrame) -> DataFrame:
     return moves.join(comparable, "report_month")
 
 
+def basement_turnover(lines: DataFrame, extracts: DataFrame, run_date: date) -> DataFrame:
+    """Which of each manager's Basement items are new since last month, still there, or gone.
+
+    An item that is gone either has another category now ('resolved') or is no longer listed
+    ('dropped'). An item counts for its current manager, or for its former one if it is dropped.
+    """
+    shown = ["category", "manager_email", "opp_to_floor"]
+    last_month = F.add_months(F.lit(run_date.replace(day=1)), -1)
+    in_last_month = F.col("report_month").between(last_month, F.last_day(last_month))
+    before = monthly_pairs(extracts.where(in_last_month), *shown)
+    now = latest_rows(customer_items(lines).select(*PAIR, "row_id", *shown), PAIR, ["row_id"])
+
+    was, still = (F.col(f"{side}.category").eqNullSafe(BASEMENT) for side in ("before", "now"))
+    is_listed = F.col("now.row_id").isNotNull()
+    movement = (
+        F.when(was & still, "continuing")
+        .when(still, "new")
+        .when(is_listed, "resolved")
+        .otherwise("dropped")
+    )
+    owner = F.when(is_listed, F.col("now.manager_email")).otherwise(F.col("before.manager_email"))
+    return (
+        before.alias("before")
+        .join(now.alias("now"), PAIR, "full")
+        .where(was | still)
+        .groupBy(owner.alias("manager_email"), movement.alias("movement"))
+        .agg(
+            F.count("*").alias("n_items"),
+            total(money(F.col("before.opp_to_floor")), was).alias("opp_before"),
+            total(money(F.col("now.opp_to_floor")), still).alias("opp_now"),
+        )
+    )
+
+
 def basement_streaks(extracts: DataFrame, min_months: int = 3) -> DataFrame:
     """Unbroken runs of months in which a pair stayed in the Basement."""
     # Within a run, the month and the count of Basement months rise together.

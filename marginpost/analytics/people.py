@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginpost.functions.numbers import money
-from marginpost.operators.audience import Audience
+from marginpost.operators.audience import Audience, roster
 from marginpost.operators.cleaning import clean_lines, is_reported, rejection_reason
-from marginpost.operators.directory import MANAGER, SALES_REP, Role
+from marginpost.operators.directory import MANAGER, SALES_REP, Role, directory
+from marginpost.operators.normalize import with_money
 from marginpost.scale.graphs import shortest_paths, smallest_connected
 from marginpost.scale.joins import Lookup
 from marginpost.scale.staging import stage
@@ -97,29 +98,74 @@ def identity_clusters(lines: DataFrame) -> DataFrame:
     def spelling(role: Role) -> Column:
         return F.struct(F.col(role.email).alias("email"), F.col(role.name).alias("name"))
 
-    # Addresses are tagged to sort before names, so the least node of a cluster is an address.
-    def node(tag: str, name: str) -> Column:
-        return F.when(F.trim(name) != "", F.concat(F.lit(tag), F.lower(F.trim(name))))
-
-    links = (
+    spellings = stage(
         lines.select(F.inline(F.array(spelling(SALES_REP), spelling(MANAGER))))
+        .withColumns({name: F.lower(F.trim(name)) for name in ("email", "name")})
         .distinct()
-        .select(node("a", "email").alias("source"), node("n", "name").alias("target"))
-        .dropna()
+    ).where((F.col("email") != "") & (F.col("name") != ""))
+
+    # A name is stood in for by its least address, which leaves a graph of the shared names alone.
+    holders = Lookup(spellings.groupBy("name").agg(F.min("email").alias("holder")), ["name"])
+    held = holders.join(spellings, spread_by="email")
+    roots = smallest_connected(held.select("email", "holder").toDF("source", "target"))
+    members = (
+        held.groupBy("email")
+        .agg(F.count_if(F.col("email") == F.col("holder")).alias("names_held"))
+        .join(roots.withColumnRenamed("node", "email"), "email", "left")
+        .withColumn("cluster_email", F.coalesce("root", "email"))
+    )
+    sizes = members.groupBy("cluster_email").agg(
+        F.count("*").alias("n_addresses"), F.sum("names_held").alias("n_names")
     )
-    attached = smallest_connected(links)
-    is_address = F.col("node").startswith("a")
-    sizes = attached.groupBy("root").agg(
-        (F.count_if(is_address) + 1).alias("n_addresses"), F.count_if(~is_address).alias("n_names")
+    sized = Lookup(sizes, ["cluster_email"]).join(members, spread_by="email")
+    return sized.select("email", "cluster_email", "n_addresses", "n_names")
+
+
+def exclusion_audit(lines: DataFrame, exclusions: DataFrame) -> DataFrame:
+    """What each entry of the hand-kept exclusion lists does, so that dead ones can be mended.
+
+    The ``finding`` is 'in_effect' if the entry excludes a manager. An entry that only resembles one
+    is 'padded', 'wrong_list' or 'unknown_list', and those managers still get their reports. The
+    rest are 'no_match'. ``n_managers`` counts those whom an entry excludes or resembles.
+    """
+    by_list = F.create_map(F.lit("name"), "recipient_name", F.lit("email"), "recipient_email")
+    known = directory(clean_lines(lines), MANAGER).select(F.explode(by_list).alias("kind", "text"))
+    resembles = F.lower(F.trim("entry_text")) == F.lower(F.trim("text"))
+    on_its_list = F.col("list_name") == F.col("kind")
+    finding = (
+        F.when(F.bool_or(on_its_list & (F.lower("entry_text") == F.lower("text"))), "in_effect")
+        .when(F.bool_or(on_its_list), "padded")
+        .when(F.count("kind") == 0, "no_match")
+        .when(F.col("list_name").isin("name", "email"), "wrong_list")
+        .otherwise("unknown_list")
+    )
+    return (
+        exclusions.distinct()
+        .join(known, resembles, "left")
+        .groupBy("list_name", "entry_text")
+        .agg(finding.alias("finding"), F.count("kind").alias("n_managers"))
     )
-    clusters = Lookup(sizes, ["root"])
-    members = clusters.join(attached.where(is_address), spread_by="node")
-    return members.unionByName(clusters.rows.withColumn("node", F.col("root"))).select(
-        F.substr("node", F.lit(2)).alias("email"),
-        F.substr("root", F.lit(2)).alias("cluster_email"),
-        "n_addresses",
-        "n_names",
+
+
+def report_coverage(lines: DataFrame, exclusions: DataFrame) -> DataFrame:
+    """How much of each RVP's Basement and Attic business a manager sees, a rep, both or nobody."""
+    kept = clean_lines(lines)
+    has_manager = F.col("manager_email").isNotNull()
+    # Cleaning drops a line without a manager address, so such a line matches no one.
+    keys = [F.when(has_manager, F.col(name)).alias(name) for name in ("manager_name", "rep_email")]
+    sums = [F.sum(name).alias(name) for name in ("n_lines", "gross_sales", "opp_to_floor")]
+    groups = (
+        with_money(lines.where(is_reported()))
+        .withColumn("n_lines", F.lit(1))
+        .groupBy(F.lower(F.trim("rvp_name")).alias("rvp"), "category", *keys)
+        .agg(*sums)
     )
+    readers = {"reaches_manager": (MANAGER, exclusions), "reaches_rep": (SALES_REP, None)}
+    for flag, (role, excluded) in readers.items():
+        served = roster(kept, role, excluded).where(F.isnull("skip_reason"))
+        marks = served.select(role.recipient_key, F.lit(True)).toDF(role.served_by, flag)
+        groups = groups.join(marks.distinct(), role.served_by, "left").fillna({flag: False})
+    return groups.groupBy("rvp", "category", *readers).agg(*sums)
 
 
 def _reporting_links(lines: DataFrame) -> DataFrame:

@@ -43,9 +43,10 @@ def similar_customers(
         F.lit(1.0).alias("similarity"),
     )
     pairs = overlaps.where(F.col("similarity") >= min_similarity).unionByName(with_itself)
-    for side in "ab":
-        customers = members.select("basket", "bill_to").toDF(f"basket_{side}", side)
-        pairs = pairs.join(customers, f"basket_{side}")
+    customers = members.select("basket", "bill_to")
+    # One basket can stand for many customers, so the pairs are spread out again between the joins.
+    halves = pairs.join(customers.toDF("basket_a", "a"), "basket_a").repartition("a")
+    pairs = Lookup(customers.toDF("basket_b", "b"), ["basket_b"]).join(halves, spread_by="a")
     return pairs.where((F.col("basket_a") != F.col("basket_b")) | (F.col("a") < F.col("b"))).select(
         F.least("a", "b").alias("bill_to_a"),
         F.greatest("a", "b").alias("bill_to_b"),

@@ -18,6 +18,7 @@ from marginpost.schema import BASEMENT
 _HLL_PRECISION = 14
 # A quantile's rank is off by at most one part in this many.
 _QUANTILE_ACCURACY = 1000
+_SKETCH_MERGERS = 1000
 _QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 
 
@@ -68,14 +69,24 @@ def frequent_basement_items(lines: DataFrame, min_share: float = 0.002) -> DataF
     """Every item on at least ``min_share`` of the Basement lines, and none on under half of that.
 
     One pass fills a frequent-items sketch whose counts are off by less than a quarter of the share,
-    so a cut at three quarters of it separates the two. Nothing is shuffled but the sketches.
+    so a cut at three quarters of it separates the two. Only sketches are shuffled, and they are
+    merged in two levels, so that no task receives those of all the others.
     """
     candidates, tracked = math.ceil(2 / min_share), math.ceil(16 / min_share)
+    merged = f"approx_top_k_combine(sketch, {tracked})"
     return (
         with_item_id(lines.where(is_category(BASEMENT) & F.col("item_no").isNotNull()))
+        .select("item_id", (F.spark_partition_id() % _SKETCH_MERGERS).alias("merger"))
+        .groupBy("merger")
         .agg(
-            F.count("*").alias("total_lines"),
-            F.expr(f"approx_top_k(item_id, {candidates}, {tracked})").alias("top"),
+            F.count("*").alias("n_lines"),
+            F.expr(f"approx_top_k_accumulate(item_id, {tracked})").alias("sketch"),
+        )
+        # Ungrouped, a task without rows would emit an empty sketch, which Spark cannot combine.
+        .groupBy(F.lit(True))
+        .agg(
+            F.sum("n_lines").alias("total_lines"),
+            F.expr(f"approx_top_k_estimate({merged}, {candidates})").alias("top"),
         )
         .select(F.inline("top").alias("item_id", "est_lines"), "total_lines")
         .where(F.col("est_lines") >= 0.75 * min_share * F.col("total_lines"))

@@ -36,7 +36,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logger.setLevel(logging.INFO)
     try:
         arguments.command(arguments)
-    except (SchemaError, FileNotFoundError, AnalysisException) as error:
+    except (SchemaError, OSError, AnalysisException) as error:
         logger.error("%s", error)
         return 1
     return 0

@@ -23,11 +23,22 @@ class Folder:
         """The last part of the path."""
         return self.path.rstrip("/").rpartition("/")[2]
 
+    @property
+    def parent(self) -> Folder:
+        """The folder that holds this one."""
+        system, path = self._hadoop()
+        return Folder(self.spark, system.makeQualified(path).getParent().toString())
+
     def uri(self) -> str:
         """The path with its scheme and authority spelled out."""
         system, path = self._hadoop()
         return system.makeQualified(path).toUri().toASCIIString()
 
+    def exists(self) -> bool:
+        """Whether anything is at the path."""
+        system, path = self._hadoop()
+        return system.exists(path)
+
     def size_in_bytes(self) -> int:
         """The total size of the files below the folder."""
         system, path = self._hadoop()

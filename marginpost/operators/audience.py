@@ -68,11 +68,9 @@ class Audience:
         self.role = role
         self.keys = [*within, "recipient_email"]
         self.line_keys = [*within, role.served_by]
-        matched = "recipient_name" if role.served_by == role.name else "recipient_email"
-        self._lookup = Lookup(
-            people.select(*self.keys, "recipient_name", F.col(matched).alias(role.served_by)),
-            self.line_keys,
-        )
+        served_by = F.col(role.recipient_key).alias(role.served_by)
+        members = people.select(*self.keys, "recipient_name", served_by)
+        self._lookup = Lookup(members, self.line_keys)
         self.members = self._lookup.rows.drop(role.served_by)
 
     @classmethod

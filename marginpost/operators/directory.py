@@ -32,6 +32,11 @@ class Role:
     served_by: str
     leads_team: bool
 
+    @property
+    def recipient_key(self) -> str:
+        """The column of a directory that matches ``served_by``."""
+        return "recipient_name" if self.served_by == self.name else "recipient_email"
+
 
 # Served by name, namesakes see each other's lines and a manager spelled two ways misses some.
 MANAGER = Role("manager", "manager_email", "manager_name", "manager_name", leads_team=True)

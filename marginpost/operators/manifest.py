@@ -39,7 +39,7 @@ def manifest(lines: DataFrame, roster: DataFrame, role: Role) -> DataFrame:
         return people.join(summed, sorted(keys), "left").fillna(0, list(sums))
 
     # Three lookups, because pairing every namesake with every other would be quadratic.
-    served_by = "recipient_name" if role.served_by == role.name else "recipient_email"
+    served_by = role.recipient_key
     counted = with_sums(
         roster, {served_by}, report_lines="n_lines", basement="n_basement", odd_item_lines="n_odd"
     )

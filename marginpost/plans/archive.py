@@ -34,7 +34,7 @@ _ARCHIVED = ("category", "rep_email", "manager_email", "gross_sales", "opp_to_fl
 
 def archive_table(output: Folder) -> Table:
     """One typed row per month, customer and item."""
-    return Table(output / "archive", _BY_MONTH, sort_by=("bill_to", "item_id"))
+    return Table(output / "archive", _BY_MONTH, sort_by=("bill_to", "item_id"), rebalance=False)
 
 
 def archive_quarantine_table(output: Folder) -> Table:

@@ -37,7 +37,8 @@ def rejected_changes_table(output: Folder) -> Table:
 
 def manager_sheets_table(output: Folder) -> Table:
     """Detail sheets with a folder per manager address, so that each can be rewritten alone."""
-    return Table(output / "manager_sheets", ("address_md5",), sort_by=("category", "row_no"))
+    order = ("category", "row_no")
+    return Table(output / "manager_sheets", ("address_md5",), sort_by=order, rebalance=False)
 
 
 def load_extract(lines: DataFrame, output: Folder) -> None:

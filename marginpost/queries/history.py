@@ -22,6 +22,14 @@ def category_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.category_migration(past_extracts(spark, data_dir))
 
 
+def basement_turnover(
+    spark: SparkSession, data_dir: str, run_date: date = SAMPLE_RUN.run_date
+) -> DataFrame:
+    """What entered and left each manager's Basement since last month's extract."""
+    lines, extracts = raw_lines(spark, data_dir), past_extracts(spark, data_dir)
+    return history.basement_turnover(lines, extracts, run_date)
+
+
 def basement_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Items that stayed underpriced for a customer three months or longer."""
     return history.basement_streaks(past_extracts(spark, data_dir))

@@ -12,7 +12,8 @@ from marginpost.plans.intake import record_rejected, store_intake
 from marginpost.queries.common import SAMPLE_RVP, kept_lines, output_folder, raw_lines
 from marginpost.sinks.tables import Table
 from marginpost.sources import csv_exports, workbooks
-from marginpost.sources.tables import read_table
+from marginpost.sources.extracts import read_extract
+from marginpost.sources.tables import read_table, table_path
 
 logger = logging.getLogger(__name__)
 
@@ -60,7 +61,7 @@ def clean_lines(spark: SparkSession, data_dir: str, rvp: str | None = SAMPLE_RVP
 
 def normalize_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The whole extract, stored as a typed table."""
-    typed = normalize.normalize_lines(read_table(spark, data_dir, "pricing_lines"))
+    typed = normalize.normalize_lines(read_extract(spark, table_path(data_dir, "pricing_lines")))
     return Table(output_folder(spark, output_dir) / "typed_lines").write(typed)
 
 

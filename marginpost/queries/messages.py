@@ -26,6 +26,8 @@ from marginpost.queries.common import (
 from marginpost.settings import RunSettings
 from marginpost.sources.tables import read_table
 
+_TEST_RUN = replace(SAMPLE_RUN, test_address=SAMPLE_TEST_ADDRESS)
+
 
 def manager_summary_html(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each manager's two per-rep summaries as HTML tables."""
@@ -73,15 +75,29 @@ def rep_messages(
 
 
 def mime_message_export(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: RunSettings = _TEST_RUN,
 ) -> DataFrame:
-    """Store each rep's message and workbook as one mail document, addressed for a test."""
+    """Store each rep's message and workbook as one mail document."""
     lines = normalize_lines(kept_lines(spark, data_dir))
-    settings = replace(SAMPLE_RUN, test_address=SAMPLE_TEST_ADDRESS)
     output = output_folder(spark, output_dir)
     return export_mail(lines, Audience.of(lines, SALES_REP), output, settings).drop("to_email")
 
 
+def manager_mail_export(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: RunSettings = _TEST_RUN,
+) -> DataFrame:
+    """Store each manager's message and four-sheet workbook as one mail document."""
+    lines = normalize_lines(kept_lines(spark, data_dir))
+    managers = Audience.of(lines, MANAGER, exclusions(spark, data_dir))
+    return export_mail(lines, managers, output_folder(spark, output_dir), settings)
+
+
 def delivery_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of each message in the send log, with its retries and double sends."""
     return delivery.delivery_status(read_table(spark, data_dir, "send_log"))

@@ -17,7 +17,7 @@ from marginpost.operators.directory import (
     numbered_directory,
     parse_slice,
 )
-from marginpost.queries.common import kept_lines, raw_lines
+from marginpost.queries.common import exclusions, kept_lines, raw_lines
 
 
 def manager_directory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,6 +60,16 @@ def manager_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return people.misrouted_lines(raw_lines(spark, data_dir))
 
 
+def exclusion_list_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which entries of the exclusion lists take effect, and why the others do not."""
+    return people.exclusion_audit(raw_lines(spark, data_dir), exclusions(spark, data_dir))
+
+
+def report_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much Basement and Attic business reaches a manager, a rep, both or nobody."""
+    return people.report_coverage(raw_lines(spark, data_dir), exclusions(spark, data_dir))
+
+
 def hierarchy_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """People whom the extract places under more than one superior."""
     return people.hierarchy_conflicts(raw_lines(spark, data_dir))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginpost.scale.staging import scratch_folder, stage
-from marginpost.scale.tuning import BROADCAST_BYTES, BROADCAST_ROWS, SLICE_ROWS, shuffle_partitions
+from marginpost.scale.tuning import BROADCAST_ROWS, SLICE_ROWS, broadcast_bytes, shuffle_partitions
 
 # How many rows of a slice are sampled to estimate the size of each key.
 _SAMPLES_PER_SLICE = 32
@@ -28,7 +28,7 @@ class Lookup:
         folder = scratch_folder(spark, "lookup")
         self.keys = list(keys)
         self.rows = stage(rows, folder)
-        few_bytes = folder.size_in_bytes() <= BROADCAST_BYTES.of(spark)
+        few_bytes = folder.size_in_bytes() <= broadcast_bytes(spark)
         self.is_small = few_bytes and self.rows.count() <= BROADCAST_ROWS.of(spark)
 
     def join(self, facts: DataFrame, spread_by: str, how: str = "inner") -> DataFrame:

@@ -72,9 +72,9 @@ def running_sums(
         )
     )
 
-    whole_slice = Window.partitionBy(*by, "_slice").orderBy(*order)
-    so_far = whole_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole_slice = whole_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    in_slice = Window.partitionBy(*by, "_slice").orderBy(*order)
+    so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole_slice = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     local, results = {}, []
     for name, value in sums.items():
         local[name] = F.sum(value).over(so_far)
@@ -90,7 +90,10 @@ def _slice(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]) ->
     """Add each row's ``_slice`` and, in groups that have cuts, the group as ``_cut_group``."""
     spark = rows.sparkSession
     most_cuts = _SLICES_PER_TASK * shuffle_partitions(spark) - 1
-    keyed = rows.withColumns({"_group": F.struct(F.lit(0), *by), "_key": F.struct(*order)})
+    key = F.struct(*order)
+    # A literal group would be folded away, which would leave the join below without a key.
+    group = F.struct(*by) if by else F.pmod(F.xxhash64(key), F.lit(1))
+    keyed = rows.withColumns({"_group": group, "_key": key})
     draw = F.xxhash64("_group", "_key")
     cuts = (
         keyed.select("_group", "_key")

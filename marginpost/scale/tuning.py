@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -24,15 +25,21 @@ class Limit:
         return int(spark.conf.get(self.setting, str(self.default)))
 
 
-# A lookup table is broadcast only if it is measured to be within both of these.
+# The most rows of a lookup table that is broadcast, however well its files compress.
 BROADCAST_ROWS = Limit("broadcastRows", 500_000)
-BROADCAST_BYTES = Limit("broadcastBytes", 16 << 20)
 # The average number of rows below which it is not worth cutting a group into slices.
 SLICE_ROWS = Limit("sliceRows", 32_768)
 # The number of hash buckets of a new table. An existing table keeps the number it was made with.
 TABLE_BUCKETS = Limit("tableBuckets", 16)
 
 
+def broadcast_bytes(spark: SparkSession) -> int:
+    """The session's own size limit for a broadcast; negative if broadcasting is turned off."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
+    return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

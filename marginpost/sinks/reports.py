@@ -23,6 +23,7 @@ def sheet_table(folder: Folder, sheet_name: str) -> Table:
         folder / sheet_name.lower().replace(" ", "_"),
         bucket_by="recipient_email",
         sort_by=("recipient_email", "row_no"),
+        rebalance=False,
     )
 
 

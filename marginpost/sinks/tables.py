@@ -27,16 +27,19 @@ class Table:
     """A Parquet table with one writer at a time.
 
     Attributes:
-        folder: Where the table lies. It must hold nothing else.
+        folder: Where the table lies. A folder that something else made is never written to.
         partition_by: Columns with few values, such as a month, that become subfolders.
         bucket_by: A column with many values, such as an address, whose hash becomes a subfolder.
         sort_by: The order of rows within each file, which lets readers skip row groups.
+        rebalance: Whether to shuffle rows by partition before writing, for fewer and larger files.
+            Rows that come straight out of another shuffle can do without.
     """
 
     folder: Folder
     partition_by: tuple[str, ...] = ()
     bucket_by: str | None = None
     sort_by: tuple[str, ...] = ()
+    rebalance: bool = True
 
     def exists(self) -> bool:
         """Whether a write to the table has ever finished."""
@@ -107,12 +110,13 @@ class Table:
         self._save(rows, "dynamic")
 
     def _save(self, rows: DataFrame, overwrite_mode: str) -> None:
+        self._claim_folder()
         layout = {
             "schema": rows.drop(_BUCKET, _PLACEHOLDER).schema.jsonValue(),
             "buckets": self._bucket_count(),
         }
         partitions = self._partition_columns()
-        if partitions:
+        if partitions and self.rebalance:
             # Unlike a repartition, a rebalance spreads a large partition over many tasks.
             rows = rows.hint("rebalance", *partitions)
         if self.sort_by:
@@ -122,6 +126,15 @@ class Table:
         if not self.exists():
             self.folder.write_note(_LAYOUT_NOTE, json.dumps(layout))
 
+    def _claim_folder(self) -> None:
+        """The claim lies beside the table, where it outlasts a write that stops halfway."""
+        parent, claim = self.folder.parent, f"_{self.folder.name}.claim"
+        if parent.read_note(claim):
+            return
+        if self.folder.exists():
+            raise FileExistsError(f"{self.folder.path} exists and is not one of these jobs' tables")
+        parent.write_note(claim, "marginpost")
+
     def _scan(self, condition: Column) -> DataFrame:
         schema = self._schema()
         names = schema.fieldNames()

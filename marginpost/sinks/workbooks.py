@@ -30,8 +30,8 @@ def build_workbooks(
 ) -> DataFrame:
     """Add each recipient's ``workbook`` and, as ``sheet_rows``, the length of each sheet in it.
 
-    The workbook is null if a sheet has more than ``max_rows`` rows; such a report is served from
-    its stored tables instead. The sheets are read several times, so pass stored ones.
+    If a sheet has more than ``max_rows`` rows, the workbook is null and flagged ``too_large``; such
+    a report is served from its stored tables. Pass stored sheets: they are read several times.
     """
     addresses = recipients.select("recipient_email")
     fragments = [_fixed_fragments(sheets, addresses)]
@@ -56,6 +56,7 @@ def build_workbooks(
         .join(archives, "recipient_email")
         .withColumn("sheet_rows", F.coalesce("sheet_rows", F.lit([0] * len(sheets))))
         .withColumn("workbook", F.when(F.array_max("sheet_rows") <= max_rows, F.col("content")))
+        .withColumn("too_large", F.isnull("workbook"))
         .drop("content")
     )
 

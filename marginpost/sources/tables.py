@@ -27,9 +27,14 @@ STREAM_SCHEMAS = {
 }
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a table lies."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its own schema, so that an absent column is noticed."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def stream_table(

@@ -6,10 +6,12 @@ therefore kept for good, in RocksDB unless the session chooses another store.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -23,6 +25,7 @@ _STATE_STORE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_settings_lock = Lock()
 
 
 @dataclass(frozen=True)
@@ -122,13 +125,19 @@ def _start(
 ) -> StreamingQuery:
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = writer.option("checkpointLocation", (output / "_checkpoints" / name).path)
-    # A query copies the session's settings as it starts, so they need to hold only that long.
-    conf = output.spark.conf
-    unset = [key for key in _STATE_STORE_SETTINGS if conf.get(key, None) is None]
-    for key in unset:
-        conf.set(key, _STATE_STORE_SETTINGS[key])
-    try:
+    with _state_store_defaults(output.spark):
         return writer.trigger(**trigger).start()
-    finally:
+
+
+@contextmanager
+def _state_store_defaults(spark: SparkSession) -> Iterator[None]:
+    """A query copies the session's settings as it starts, so they need to hold only that long."""
+    with _settings_lock:
+        unset = [key for key in _STATE_STORE_SETTINGS if spark.conf.get(key, None) is None]
         for key in unset:
-            conf.unset(key)
+            spark.conf.set(key, _STATE_STORE_SETTINGS[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)

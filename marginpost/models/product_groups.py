@@ -1,54 +1,73 @@
-"""Suggesting a product group for items that have none."""
+"""Suggesting a product group for items that have none.
+
+Each word of a description votes for the groups in which it is more common than chance would have
+it. Words such as colours, which occur in all groups, hardly count. Naive Bayes would take their
+chance patterns at face value, and does much worse when there are few examples.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, RegexTokenizer, StringIndexer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginpost.models.evaluation import Predictions, evaluated, in_split, split
 from marginpost.operators.normalize import with_item_id
-from marginpost.scale.staging import stage_measured
+from marginpost.scale.joins import Lookup
+from marginpost.scale.staging import stage
 
-_HASHED_WORDS = 1 << 15
+# Votes are whole numbers, so that their sums, and hence ties, do not depend on the order of adding.
+_FULL_VOTE = 1_000_000
 
 
-def suggest_product_groups(lines: DataFrame) -> Predictions:
-    """Predict each item's product group from the words of its description, with naive Bayes.
+def suggest_product_groups(lines: DataFrame, smoothing: float = 2) -> Predictions:
+    """Predict each item's product group from its description alone.
 
-    An item's first line supplies its description and its known group.
+    An item's first line supplies its description and its known group. ``smoothing`` weakens rare
+    words, like that many further occurrences that say nothing. An item without a telling word gets
+    the commonest group.
     """
     first_line = F.min_by(F.struct("row_id", "item_desc", "cat1"), "row_id")
-    items, train = stage_measured(
+    items = stage(
         with_item_id(lines.dropna(subset=["item_no", "item_desc"]))
         .groupBy("item_id")
         .agg(first_line.alias("line"))
         .select("item_id", "line.*")
         .withColumn("split", split(F.col("cat1").isNotNull()))
-        .drop("row_id"),
-        n_items=F.count_if(in_split("train")),
+        .drop("row_id")
+    )
+    train = items.where(in_split("train"))
+    groups = Lookup(train.groupBy("cat1").agg(F.count("*").alias("n_group")), ["cat1"])
+    n_items, commonest = groups.rows.agg(F.sum("n_group"), _best_group("n_group")).first()
+
+    counts = stage(train.select(_words(), "cat1").groupBy("word", "cat1").count())
+    words = counts.groupBy("word").agg(F.sum("count").alias("n_word"))
+    by_chance = F.col("n_word") / F.lit(n_items) * F.col("n_group")
+    excess_share = (F.col("count") - by_chance) / (F.col("n_word") + smoothing)
+    votes = (
+        groups.join(counts.join(words, "word"), spread_by="word")
+        .where(excess_share > 0)
+        .select("word", "cat1", F.ceil(_FULL_VOTE * excess_share**2).alias("vote"))
+    )
+    elected = (
+        Lookup(votes, ["word"])
+        .join(items.select("item_id", _words()), spread_by="item_id")
+        .groupBy("item_id", "cat1")
+        .agg(F.sum("vote").alias("votes"))
+        .groupBy("item_id")
+        .agg(_best_group("votes").alias("elected"))
     )
-    scored, predicted = items, F.lit(None).cast("string")
-    if train["n_items"]:
-        model = _pipeline().fit(items.where(in_split("train")))
-        groups = model.stages[0].labels
-        scored, predicted = model.transform(items), F.lit(groups)[F.col("prediction").cast("int")]
+    predicted = F.coalesce("elected", F.lit(commonest)).alias("predicted_cat1")
     return evaluated(
-        scored.select(*items.columns, predicted.alias("predicted_cat1")),
+        items.join(elected, "item_id", "left").select(*items.columns, predicted),
         accuracy=F.col("predicted_cat1") == F.col("cat1"),
     )
 
 
-def _pipeline() -> Pipeline:
-    """Sizes and pack counts say nothing about the group, so only runs of letters are words."""
-    return Pipeline(
-        stages=[
-            StringIndexer(inputCol="cat1", outputCol="label", handleInvalid="keep"),
-            RegexTokenizer(inputCol="item_desc", outputCol="words", pattern=r"\p{L}+", gaps=False),
-            HashingTF(inputCol="words", outputCol="features", numFeatures=_HASHED_WORDS),
-            # Most hash slots hold no word, so the usual smoothing of 1 would drown the counts.
-            NaiveBayes(smoothing=0.003),
-        ]
-    )
+def _words() -> Column:
+    """One row per distinct word. Sizes and pack counts say nothing, so only letters make words."""
+    words = F.regexp_extract_all(F.lower("item_desc"), F.lit(r"\p{L}+"), 0)
+    return F.explode(F.array_distinct(words)).alias("word")
+
+
+def _best_group(score: str) -> Column:
+    return F.min_by("cat1", F.struct(-F.col(score), "cat1"))

@@ -31,18 +31,22 @@ _MEMBER_SETTINGS = struct.pack("<5H", 20, 0, 8, 0, 0x21)
 _MAX_MEMBER_BYTES = 0xFFFFFFFE
 
 
-def zip_fragments(fragments: DataFrame) -> DataFrame:
-    """Build one archive per ``archive`` from rows of (archive, member, position, text).
+def compress_fragments(fragments: DataFrame) -> DataFrame:
+    """Gather rows of (archive, member, position, text) into each archive's compressed ``pieces``.
 
     A member is its texts in order of position. Texts compress best when consecutive positions are
-    adjacent in the input. The ``content`` is null if a member would reach 4 GiB.
+    adjacent in the input.
     """
     pieces = fragments.select(
         "archive", "member", F.col("position").cast("long"), F.col("text").cast("binary")
     ).mapInArrow(_deflate_runs, "archive string, member string, position long, data binary")
     in_order = F.sort_array(F.collect_list(F.struct("member", "position", "data")))
-    pack = F.arrow_udf(_pack_archives, "binary")
-    return pieces.groupBy("archive").agg(pack(in_order).alias("content"))
+    return pieces.groupBy("archive").agg(in_order.alias("pieces"))
+
+
+def zip_file(pieces: Column | str) -> Column:
+    """The archive around compressed pieces; null for null, or if a member would reach 4 GiB."""
+    return F.arrow_udf(_pack_archives, "binary")(pieces)
 
 
 def _deflate_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -66,7 +70,8 @@ def _deflate(text: bytes) -> bytes:
 
 
 def _pack_archives(archives: pa.Array) -> pa.Array:
-    return pa.array([_pack(pieces.as_py()) for pieces in archives], pa.binary())
+    packed = [_pack(pieces.as_py()) if pieces.is_valid else None for pieces in archives]
+    return pa.array(packed, pa.binary())
 
 
 def _pack(pieces: Iterable[dict]) -> bytes | None:

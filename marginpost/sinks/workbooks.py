@@ -13,7 +13,7 @@ from marginpost.functions.text import escape_markup, joined
 from marginpost.operators.sheets import MAX_SHEET_ROWS, Sheet, column_widths
 from marginpost.schema import column, header_of, holds_margin, holds_money
 from marginpost.sinks import xlsx_parts
-from marginpost.sinks.archives import zip_fragments
+from marginpost.sinks.archives import compress_fragments, zip_file
 
 # Detail sheets keep their header and first six columns in view.
 _FROZEN_PANES = (
@@ -35,32 +35,34 @@ def build_workbooks(
     """
     addresses = recipients.select("recipient_email")
     fragments = [_fixed_fragments(sheets, addresses)]
-    lengths = []
     for sheet_no, sheet in enumerate(sheets, 1):
-        # Rows past the limit can only belong to a workbook that is not handed out.
+        # Rows past the limit can only belong to a workbook that is not built.
         fitting = sheet.rows.where(F.col("row_no") <= max_rows)
         text = _body_fragments(sheet, fitting).unionByName(_frame_fragments(sheet, addresses))
         fragments.append(text.withColumn("member", F.lit(xlsx_parts.sheet_member(sheet_no))))
-        lengths.append(sheet.rows.select("recipient_email", F.lit(sheet_no).alias("sheet_no")))
-
     text = reduce(DataFrame.unionByName, fragments).withColumnRenamed("recipient_email", "archive")
-    archives = zip_fragments(text).withColumnRenamed("archive", "recipient_email")
-    counts = [F.count_if(F.col("sheet_no") == no) for no in range(1, len(sheets) + 1)]
-    sheet_rows = (
-        reduce(DataFrame.unionByName, lengths)
-        .groupBy("recipient_email")
-        .agg(F.array(*counts).alias("sheet_rows"))
-    )
+    compressed = compress_fragments(text).withColumnRenamed("archive", "recipient_email")
+
+    fits = F.array_max("sheet_rows") <= max_rows
     return (
-        recipients.join(sheet_rows, "recipient_email", "left")
-        .join(archives, "recipient_email")
+        recipients.join(_sheet_lengths(sheets), "recipient_email", "left")
+        .join(compressed, "recipient_email")
         .withColumn("sheet_rows", F.coalesce("sheet_rows", F.lit([0] * len(sheets))))
-        .withColumn("workbook", F.when(F.array_max("sheet_rows") <= max_rows, F.col("content")))
+        .withColumn("workbook", zip_file(F.when(fits, F.col("pieces"))))
         .withColumn("too_large", F.isnull("workbook"))
-        .drop("content")
+        .drop("pieces")
     )
 
 
+def _sheet_lengths(sheets: Sequence[Sheet]) -> DataFrame:
+    rows = [
+        sheet.rows.select("recipient_email", F.lit(sheet.name).alias("sheet")) for sheet in sheets
+    ]
+    counts = F.array(*(F.count_if(F.col("sheet") == sheet.name) for sheet in sheets))
+    per_recipient = reduce(DataFrame.unionByName, rows).groupBy("recipient_email")
+    return per_recipient.agg(counts.alias("sheet_rows"))
+
+
 def _fixed_fragments(sheets: Sequence[Sheet], addresses: DataFrame) -> DataFrame:
     members = xlsx_parts.fixed_members([sheet.name for sheet in sheets])
     by_name = F.map_from_arrays(F.lit(list(members)), F.lit(list(members.values())))

@@ -20,7 +20,7 @@ from marginpost.scale.latest import latest_rows
 from marginpost.scale.parallel import concurrently
 from marginpost.scale.staging import stage
 from marginpost.sinks.tables import Table
-from marginpost.streaming.jobs import RunningJob, add_to_totals, for_each_batch
+from marginpost.streaming.jobs import RunningJob, add_to_totals, for_each_batch, store_batch
 
 _SHEET = ["manager_email", "category"]
 _VERSION = ["row_id", "op", *CHANGE_ORDER, *_SHEET, "gross_sales", "opp_to_floor"]
@@ -41,11 +41,10 @@ def keep_corrected_totals(
     totals = Table(output / "corrected_totals", bucket_by="manager_email")
 
     def book(added: DataFrame, superseded: DataFrame, batch_id: int) -> None:
-        entries = added.withColumn("batch_id", F.lit(batch_id).cast("long"))
         concurrently(
             output.spark,
             [
-                lambda: ledger.replace_partitions(entries),
+                lambda: store_batch(ledger, added, batch_id),
                 lambda: add_to_totals(totals, _adjustment(added, superseded), _SHEET, batch_id),
             ],
         )

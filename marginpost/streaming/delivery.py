@@ -11,7 +11,7 @@ from marginpost.operators.delivery import MESSAGE_KEY, canonical_events, is_even
 from marginpost.scale.ranking import running_sums
 from marginpost.scale.staging import stage
 from marginpost.sinks.tables import Table
-from marginpost.streaming.jobs import RunningJob, for_each_batch
+from marginpost.streaming.jobs import RunningJob, for_each_batch, store_batch
 
 
 def track_failure_bursts(
@@ -57,7 +57,7 @@ def track_unconfirmed(
     unconfirmed = Table(output / "unconfirmed_messages", ("report_month",))
 
     def reassess(new_events: DataFrame, batch_id: int) -> None:
-        events.replace_partitions(new_events.withColumn("batch_id", F.lit(batch_id).cast("long")))
+        store_batch(events, new_events, batch_id)
         messages = new_events.select(*MESSAGE_KEY).distinct()
         history = events.read_for_update(messages)
         unconfirmed.upsert(_unconfirmed(history, wait_minutes * MICROS_PER_MINUTE), messages)

@@ -10,7 +10,9 @@ from marginpost.functions.dates import month_start
 from marginpost.operators.cleaning import clean_lines, rejection_reason, reported_lines
 from marginpost.operators.normalize import normalize_lines, with_money
 from marginpost.operators.summaries import money_sums
+from marginpost.scale.joins import Lookup
 from marginpost.scale.parallel import concurrently
+from marginpost.scale.staging import stage
 from marginpost.sinks.tables import Table
 from marginpost.sources.workbooks import read_workbooks
 from marginpost.streaming.jobs import (
@@ -18,6 +20,7 @@ from marginpost.streaming.jobs import (
     add_to_totals,
     append_to,
     for_each_batch,
+    store_batch,
     upsert_into,
 )
 
@@ -56,19 +59,22 @@ def keep_team_summaries(
 def take_in_workbooks(files: DataFrame, output: Folder, interval: str | None = None) -> RunningJob:
     """Read each distinct upload once, and keep the totals per manager and category current.
 
-    Lines go to ``workbook_lines`` and unreadable files to ``unreadable_files``, a partition per
-    micro-batch. The state holds only a digest of each file. The result is the totals.
+    Lines go to ``workbook_lines``, unreadable files to ``unreadable_files`` and the digests of new
+    files to ``known_files``, a partition per micro-batch. Repeats are found among the digests, so
+    however often one file is uploaded, its bytes are never gathered in one task. The result is the
+    totals.
     """
     key = ["manager_email", "category"]
-    lines = Table(output / "workbook_lines", ("batch_id",))
+    known = Table(output / "known_files", ("batch_id",), bucket_by="digest")
+    lines = Table(output / "workbook_lines", ("batch_id",), rebalance=False)
     unreadable = Table(output / "unreadable_files", ("batch_id",))
     totals = Table(output / "workbook_totals", bucket_by="manager_email")
 
-    def take_in(new_files: DataFrame, batch_id: int) -> None:
-        intake = read_workbooks(new_files)
-        batch = {"batch_id": F.lit(batch_id).cast("long")}
-        sums = with_money(reported_lines(intake.lines)).groupBy(*key)
-        deltas = sums.agg(
+    def take_in(uploads: DataFrame, batch_id: int) -> None:
+        new = Lookup(_new_files(uploads, known, batch_id), ["file_id"])
+        intake = read_workbooks(new.join(uploads, "file_id", "left_semi"))
+        sheets = with_money(reported_lines(intake.lines)).groupBy(*key)
+        deltas = sheets.agg(
             F.count_distinct("file_id").alias("n_files"),
             F.count("*").alias("n_lines"),
             F.sum("gross_sales").alias("gross_sales"),
@@ -77,12 +83,23 @@ def take_in_workbooks(files: DataFrame, output: Folder, interval: str | None = N
         concurrently(
             output.spark,
             [
-                lambda: lines.replace_partitions(intake.lines.withColumns(batch)),
-                lambda: unreadable.replace_partitions(intake.rejected.withColumns(batch)),
+                lambda: store_batch(known, new.rows, batch_id),
+                lambda: store_batch(lines, intake.lines, batch_id),
+                lambda: store_batch(unreadable, intake.rejected, batch_id),
                 lambda: add_to_totals(totals, deltas, key, batch_id),
             ],
         )
 
-    distinct = files.withColumn("digest", F.sha2("file_bytes", 256)).dropDuplicates(["digest"])
-    query = for_each_batch(distinct, take_in, output, "workbook_intake", interval)
+    query = for_each_batch(files, take_in, output, "workbook_intake", interval)
     return RunningJob([query], lambda: totals.read().drop("batch_id"))
+
+
+def _new_files(uploads: DataFrame, known: Table, batch_id: int) -> DataFrame:
+    """The ``digest`` and first ``file_id`` of each content that no earlier batch had."""
+    digest = F.sha2("file_bytes", 256).alias("digest")
+    contents = uploads.groupBy(digest).agg(F.min("file_id").alias("file_id"))
+    if not known.exists():
+        return contents
+    contents = stage(contents)
+    earlier = known.read_for_update(contents.select("digest")).where(F.col("batch_id") < batch_id)
+    return contents.join(earlier, "digest", "left_anti")

@@ -21,7 +21,7 @@ from marginpost.scale.joins import Lookup
 from marginpost.scale.latest import latest_rows
 from marginpost.schema import BASEMENT
 from marginpost.sinks.tables import Table
-from marginpost.streaming.jobs import RunningJob, for_each_batch, upsert_into
+from marginpost.streaming.jobs import RunningJob, for_each_batch, store_batch, upsert_into
 
 
 def keep_daily_margins(
@@ -53,19 +53,9 @@ def alert_below_floor(
     table = Table(output / "below_floor_alerts", ("batch_id",))
 
     def alert(sales: DataFrame, batch_id: int) -> None:
-        table.replace_partitions(
-            watched.join(sales, spread_by="invoice_line_id")
-            .where(shortfall_milli() > 0)
-            .select(
-                "invoice_line_id",
-                "invoiced_at",
-                "rep_email",
-                *PAIR,
-                "floor_milli",
-                line_margin().alias("margin"),
-                F.lit(batch_id).cast("long").alias("batch_id"),
-            )
-        )
+        below = watched.join(sales, spread_by="invoice_line_id").where(shortfall_milli() > 0)
+        shown = ["invoice_line_id", "invoiced_at", "rep_email", *PAIR, "floor_milli"]
+        store_batch(table, below.select(*shown, line_margin().alias("margin")), batch_id)
 
     new_sales = (
         customer_items(invoices.where(is_costed_sale()))

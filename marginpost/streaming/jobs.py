@@ -102,6 +102,11 @@ def upsert_into(
     return RunningJob([query], table.read)
 
 
+def store_batch(table: Table, rows: DataFrame, batch_id: int) -> None:
+    """Add rows to a table partitioned by ``batch_id``. A repeated batch replaces its own."""
+    table.replace_partitions(rows.withColumn("batch_id", F.lit(batch_id).cast("long")))
+
+
 def add_to_totals(table: Table, deltas: DataFrame, key: Sequence[str], batch_id: int) -> None:
     """Add a batch's sums to stored totals, and remove groups whose ``n_lines`` falls to zero.
 

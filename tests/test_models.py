@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from datetime import date
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -101,6 +102,12 @@ def test_product_groups_follow_from_descriptions_in_any_case(sample_lines):
     assert values(shouted, *shown) == values(suggested, *shown)
 
 
+def test_product_groups_are_learnt_from_few_items_too(spark, sample_dir):
+    smallest_dir = str(Path(sample_dir).with_name("sf0.001"))
+    quality = suggest_product_groups(read_table(spark, smallest_dir, "pricing_lines")).quality
+    assert quality["holdout_rows"] >= 40 and quality["accuracy"] >= 0.4
+
+
 def test_recovery_scores_rank_later_months_and_ignore_the_future(spark, sample_dir):
     extracts, holdout_from = read_table(spark, sample_dir, "monthly_extracts"), date(2024, 11, 1)
     fitted = recovery_scores(extracts, holdout_from)

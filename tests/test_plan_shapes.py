@@ -45,6 +45,11 @@ def test_a_summary_reads_only_its_columns_and_pushes_its_filters(spark, sample_d
     assert len(re.findall(r"\) Exchange", plan)) == 1
 
 
+@pytest.mark.parametrize("name", ["top_customers_per_rep", "audit_sample"])
+def test_the_first_few_of_a_group_are_picked_before_the_shuffle(spark, sample_dir, plan_of, name):
+    assert re.search(r"row_number\(\), \d+, Partial", plan_of(QUERIES[name](spark, sample_dir)))
+
+
 def test_a_lookup_by_recipient_reaches_the_scan(spark, sample_dir, plan_of, output):
     plan = plan_of(QUERIES["single_recipient_lookup"](spark, sample_dir))
     assert "EqualTo(manager_name," in plan and "EqualTo(rep_email," in plan

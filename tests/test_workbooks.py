@@ -19,7 +19,7 @@ from marginpost.plans.exports import export_mail, export_sheets, export_workbook
 from marginpost.queries.messages import manager_mail_export, mime_message_export
 from marginpost.queries.reports import manager_workbook_export, rep_workbook_export
 from marginpost.schema import OPPORTUNITIES, SHEET_COLUMNS, SOURCE_HEADERS
-from marginpost.sinks.archives import zip_fragments
+from marginpost.sinks.archives import compress_fragments, zip_file
 from marginpost.sinks.workbooks import build_workbooks
 from tests import xlsx
 from tests.builders import SETTINGS, frame, line, manager, records, rep, sql_result, values
@@ -115,7 +115,8 @@ def test_fragments_scattered_over_tasks_are_zipped_in_order(spark):
         "id div 2 AS position",
         "concat('é', id) AS text",
     )
-    archives = dict(values(zip_fragments(fragments.repartition(5)), "archive", "content"))
+    compressed = compress_fragments(fragments.repartition(5))
+    archives = dict(values(compressed, "archive", zip_file("pieces")))
     odd = ZipFile(io.BytesIO(archives["1"]))
     assert odd.namelist() == ["long.txt", "short.txt"]
     assert odd.read("long.txt").decode() == "".join(f"é{n}" for n in range(1, 2000, 2))

@@ -29,6 +29,10 @@ logger = logging.getLogger("marginpost")
 _ROLES = {"managers": MANAGER, "managers-by-address": MANAGER_BY_ADDRESS, "reps": SALES_REP}
 
 
+class EmptyRunError(Exception):
+    """A run found nobody to serve, which usually means a misspelt RVP or the wrong input."""
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     """Run the command line and return its exit status."""
     arguments = _parser().parse_args(argv)
@@ -36,7 +40,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logger.setLevel(logging.INFO)
     try:
         arguments.command(arguments)
-    except (SchemaError, OSError, AnalysisException) as error:
+    except (EmptyRunError, SchemaError, OSError, AnalysisException) as error:
         logger.error("%s", error)
         return 1
     return 0
@@ -61,7 +65,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--title", default=Wording.title, help="the report's name in subjects")
     add("--rvp", help="report only on this regional vice president's lines")
     add("--test-address", help="address every message to this mailbox")
-    add("--wave", type=parse_slice, help="a range of the directory, such as 0:10")
+    add("--wave", type=_wave, metavar="START:STOP", help="a range of the directory")
     add("--exclusions", help="a Parquet table of list_name ('name' or 'email') and entry_text")
     mode = run.add_mutually_exclusive_group()
     mode.add_argument("--dry-run", action="store_true", help="write only the manifest")
@@ -77,6 +81,13 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _wave(text: str) -> slice:
+    try:
+        return parse_slice(text)
+    except ValueError:
+        raise argparse.ArgumentTypeError("expected a range such as 0:10 or 10:") from None
+
+
 def _run(arguments: argparse.Namespace) -> None:
     spark = build_session()
     output, role = Folder(spark, arguments.output), _ROLES[arguments.recipients]
@@ -100,6 +111,8 @@ def _run(arguments: argparse.Namespace) -> None:
     job = monthly_run.record_manifest if arguments.dry_run else monthly_run.run_reports
     job(extract, output, settings, role, exclusions)
     outcomes = RunKey.of(spark, settings, role).read(manifest_table(output))
+    if outcomes.isEmpty():
+        raise EmptyRunError("The run found no recipients; check --input, --rvp and --wave")
     outcomes.groupBy("status").count().show()
 
 

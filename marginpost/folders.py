@@ -29,8 +29,13 @@ class Folder:
         system, path = self._hadoop()
         return Folder(self.spark, system.makeQualified(path).getParent().toString())
 
+    def full_path(self) -> str:
+        """The path in a form that means the same from any working directory."""
+        system, path = self._hadoop()
+        return system.makeQualified(path).toString()
+
     def uri(self) -> str:
-        """The path with its scheme and authority spelled out."""
+        """The full path, percent-encoded."""
         system, path = self._hadoop()
         return system.makeQualified(path).toUri().toASCIIString()
 

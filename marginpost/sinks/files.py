@@ -47,7 +47,8 @@ def with_files(documents: DataFrame, folder: Folder, file_name: str, content: st
     write = F.arrow_udf(write_all, "string").asNondeterministic()
     attempted = documents.withColumn("error", write(path, F.col(content).cast("binary")))
     was_written = F.col(content).isNotNull() & F.isnull("error")
-    return attempted.withColumn("file_path", F.when(was_written, joined(f"{folder.path}/", path)))
+    full_path = joined(f"{folder.full_path()}/", path)
+    return attempted.withColumn("file_path", F.when(was_written, full_path))
 
 
 def _write(system: FileSystem, path: str, content: bytes) -> str | None:

@@ -108,6 +108,11 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def read_file(full_path: str) -> bytes:
+    assert full_path.startswith("file:/")
+    return Path(full_path.removeprefix("file:")).read_bytes()
+
+
 def records(rows: DataFrame) -> list[dict]:
     return rows.toArrow().to_pylist()
 

@@ -19,7 +19,18 @@ from marginpost.sinks.outbox import RunKey, manifest_table, outbox_table
 from marginpost.sinks.reports import sheet_table
 from marginpost.sinks.tables import Table
 from tests import xlsx
-from tests.builders import SETTINGS, event, frame, line, manager, records, rep, uploads, values
+from tests.builders import (
+    SETTINGS,
+    event,
+    frame,
+    line,
+    manager,
+    read_file,
+    records,
+    rep,
+    uploads,
+    values,
+)
 
 PAT, SAM, OLA = (f"{mailbox}@example.com" for mailbox in ("pat", "sam", "ola"))
 LINES = [
@@ -54,7 +65,7 @@ def test_uploads_become_workbooks_and_messages_and_a_rerun_replaces_them(spark,
     (message,) = records(outbox_table(output).read())
     assert (message["recipient_email"], message["to_email"]) == (PAT, "review@example.com")
     assert (message["attic_sales"], message["summary_attic_sales"]) == (100, 0)
-    tables = xlsx.read_tables(Path(message["attachment_path"]).read_bytes())
+    tables = xlsx.read_tables(read_file(message["attachment_path"]))
     assert tables["Attic Summary"][1:] == [["Total", "0"]]
     assert dict(values(manifest_table(output).read(), "recipient_email", "status")) == {
         "nameless@example.com": "no_name",
@@ -152,6 +163,7 @@ def test_the_command_line_runs_waves_side_by_side(output, tmp_path, capsys):
     assert main([*command, f"--input={upload}", "--wave=:1"]) == 0
     assert main([*command, f"--input={upload}", "--wave=1:", "--dry-run"]) == 0
     assert main([*command, f"--input={tmp_path}/absent.xlsx"]) == 1
+    assert main([*command, f"--input={upload}", "--rvp=Nobody", "--dry-run"]) == 1
     assert "ready" in capsys.readouterr().out
     assert values(outbox_table(output).read(), "to_email") == [(PAT,)]
     assert values(manifest_table(output).read(), "recipient_email") == [(OLA,), (PAT,), (SAM,)]

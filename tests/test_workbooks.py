@@ -22,7 +22,17 @@ from marginpost.schema import OPPORTUNITIES, SHEET_COLUMNS, SOURCE_HEADERS
 from marginpost.sinks.archives import compress_fragments, zip_file
 from marginpost.sinks.workbooks import build_workbooks
 from tests import xlsx
-from tests.builders import SETTINGS, frame, line, manager, records, rep, sql_result, values
+from tests.builders import (
+    SETTINGS,
+    frame,
+    line,
+    manager,
+    read_file,
+    records,
+    rep,
+    sql_result,
+    values,
+)
 
 LINE_COLUMNS = SHEET_COLUMNS[1 : SHEET_COLUMNS.index("rep_name")]
 
@@ -86,7 +96,7 @@ def test_sheets_get_widths_filters_frozen_panes_and_extra_columns(spark, output)
     (row,) = records(export_workbooks(lines, Audience.of(lines, MANAGER), output, SETTINGS))
 
     assert Path(row["file_path"]).name == "Oak, Pat_Manager_Report_Mar, 2025.xlsx"
-    assert Path(row["file_path"]).read_bytes() == row["workbook"]
+    assert read_file(row["file_path"]) == row["workbook"]
     tables, sheets = xlsx.read_tables(row["workbook"]), xlsx.sheet_elements(row["workbook"])
     assert [len(table) for table in tables.values()] == [3, 0, 2, 1]
     assert [cells[-1] for cells in tables["Basement"]] == ["Net <Sales> p.a.", "1,234"]

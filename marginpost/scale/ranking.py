@@ -16,6 +16,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marginpost.scale.staging import computed_once
 from marginpost.scale.tuning import SLICE_ROWS, shuffle_partitions
 from marginpost.schema import column
 
@@ -107,9 +108,11 @@ def _slice(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]) ->
 
     # A binary search for the number of cuts at or below the key. It is unrolled because a lambda
     # would end code generation, and the list of cuts would then be copied for every row.
-    sliced = sliced.withColumn("_slice", F.lit(0))
+    sliced = sliced.withColumn("_passed", F.lit(0))
     for bit in reversed(range(most_cuts.bit_length())):
-        step = f"_slice + {1 << bit}"
-        further = f"IF(get(_cuts, {step} - 1) <= _key, {step}, _slice)"
-        sliced = sliced.withColumn("_slice", F.expr(further))
-    return sliced.drop("_group", "_key", "_cuts")
+        step = f"_passed + {1 << bit}"
+        further = f"IF(get(_cuts, {step} - 1) <= _key, {step}, _passed)"
+        sliced = sliced.withColumn("_passed", F.expr(further))
+    # To trace a join key the optimizer would nest the steps, tripling the expression with each.
+    searched = sliced.drop("_group", "_key", "_cuts")
+    return computed_once(searched, "_slice", F.col("_passed")).drop("_passed")

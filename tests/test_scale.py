@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from itertools import accumulate, groupby
 from pathlib import Path
 from random import Random
@@ -74,6 +75,14 @@ def test_numbering_spreads_a_hot_group_even_if_its_sort_measure_is_constant(clus
     assert largest_task_share(number_rows(rows, ["key"], [descending("amount"), "id"])) < 0.15
 
 
+def test_numbering_is_planned_quickly_for_thousands_of_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2000")
+    start = time.perf_counter()
+    number_rows(half_on_one_key(session, 7), ["key"], ["id"]).explain()
+    assert time.perf_counter() - start < 30
+
+
 @pytest.mark.parametrize("hot_key", [7, -1, None], ids=["matched", "unmatched", "null"])
 def test_a_large_lookup_spreads_a_hot_key(cluster, hot_key):
     lookup = Lookup(cluster.range(999).selectExpr("id AS key", "id * 2 AS twice"), ["key"])

@@ -14,7 +14,7 @@ from marginpost.operators.messages import attachment_name, compose_messages
 from marginpost.operators.sheets import Sheet, report_sheets
 from marginpost.operators.summaries import recipient_sums
 from marginpost.settings import RunSettings
-from marginpost.sinks.files import with_files
+from marginpost.sinks.files import write_files
 from marginpost.sinks.mime import mime_document
 from marginpost.sinks.reports import store_sheets
 from marginpost.sinks.tables import Table
@@ -30,13 +30,18 @@ def export_sheets(lines: DataFrame, audience: Audience, output: Folder) -> list[
 def export_workbooks(
     lines: DataFrame, audience: Audience, output: Folder, settings: RunSettings
 ) -> DataFrame:
-    """Write each recipient's XLSX file under their address, and return a stored table of them."""
+    """Store each recipient's workbook in a table, which is returned, and as a file.
+
+    The files lie under their recipients' addresses; ``workbook_files`` lists paths and errors.
+    """
     recipients = audience.members.withColumn(
         "period_label", period_label(F.lit(settings.run_date))
     ).select("recipient_email", attachment_name(audience.role).alias("file_name"))
     workbooks = build_workbooks(export_sheets(lines, audience, output), recipients)
-    written = with_files(workbooks, output / "workbooks", "file_name", "workbook")
-    return Table(output / "workbook_table").write(written)
+    stored = Table(output / "workbook_table", documents="workbook").write(workbooks)
+    files = write_files(stored, output / "workbooks", "file_name", "workbook")
+    Table(output / "workbook_files").replace(files)
+    return stored
 
 
 def export_mail(
@@ -60,4 +65,4 @@ def export_mail(
 
 def mail_table(output: Folder) -> Table:
     """The mail documents. Its ``lookup`` gives one recipient's by address."""
-    return Table(output / "mail", bucket_by="recipient_email", sort_by=("recipient_email",))
+    return Table(output / "mail", bucket_by="recipient_email", documents="mime_text")

@@ -31,7 +31,7 @@ from marginpost.scale.parallel import concurrently
 from marginpost.scale.staging import stage
 from marginpost.schema import require_columns
 from marginpost.settings import RunSettings
-from marginpost.sinks.files import with_files
+from marginpost.sinks.files import write_files
 from marginpost.sinks.outbox import MESSAGE_COLUMNS, RunKey, manifest_table, outbox_table, scope_of
 from marginpost.sinks.reports import store_sheets
 from marginpost.sinks.workbooks import build_workbooks
@@ -155,10 +155,8 @@ def _serve(
         ],
     )
     workbooks = build_workbooks(sheets, messages.select("recipient_email", "attachment_name"))
-    written = with_files(workbooks, folder / "workbooks", "attachment_name", "workbook")
-    files = stage(
-        written.select("recipient_email", "error", F.col("file_path").alias("attachment_path"))
-    )
+    written = write_files(workbooks, folder / "workbooks", "attachment_name", "workbook")
+    files = written.withColumnRenamed("file_path", "attachment_path")
 
     status = F.when(F.isnull("error"), F.col("status")).otherwise("failed")
     outcomes = outcomes.join(files.drop("attachment_path"), "recipient_email", "left")

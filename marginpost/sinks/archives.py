@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import struct
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from itertools import groupby
 from operator import itemgetter
 
@@ -31,22 +31,28 @@ _MEMBER_SETTINGS = struct.pack("<5H", 20, 0, 8, 0, 0x21)
 _MAX_MEMBER_BYTES = 0xFFFFFFFE
 
 
-def compress_fragments(fragments: DataFrame) -> DataFrame:
-    """Gather rows of (archive, member, position, text) into each archive's compressed ``pieces``.
+def with_archives(owners: DataFrame, fragments: DataFrame, key: str, name: str) -> DataFrame:
+    """Add a ZIP archive to each row of ``owners``.
 
-    A member is its texts in order of position. Texts compress best when consecutive positions are
-    adjacent in the input.
+    Args:
+        owners: One row per ``key``, with a flag ``too_large``. A flagged row gets null, and so does
+            one with a member of 4 GiB or more, which sets the flag.
+        fragments: Rows of ``key``, ``member``, ``position`` and ``text``. A member is its texts in
+            order of position. They compress best when consecutive positions are adjacent.
+        key: A string column.
+        name: The column to add.
     """
-    pieces = fragments.select(
-        "archive", "member", F.col("position").cast("long"), F.col("text").cast("binary")
-    ).mapInArrow(_deflate_runs, "archive string, member string, position long, data binary")
-    in_order = F.sort_array(F.collect_list(F.struct("member", "position", "data")))
-    return pieces.groupBy("archive").agg(in_order.alias("pieces"))
 
+    def pack(owner: pa.Table, pieces: pa.Table) -> pa.Table:
+        content = None if owner["too_large"][0].as_py() else _pack(pieces)
+        flagged = owner.drop_columns("too_large").append_column("too_large", [[content is None]])
+        return flagged.append_column(name, pa.array([content], pieces["data"].type))
 
-def zip_file(pieces: Column | str) -> Column:
-    """The archive around compressed pieces; null for null, or if a member would reach 4 GiB."""
-    return F.arrow_udf(_pack_archives, "binary")(pieces)
+    compressed = fragments.select(
+        key, "member", F.col("position").cast("long"), F.col("text").cast("binary")
+    ).mapInArrow(_deflate_runs, f"{key} string, member string, position long, data binary")
+    schema = owners.withColumn(name, F.lit(None).cast("binary")).schema
+    return owners.groupBy(key).cogroup(compressed.groupBy(key)).applyInArrow(pack, schema)
 
 
 def _deflate_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -60,7 +66,7 @@ def _deflate_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         starts = np.flatnonzero(np.append(True, ~continues.to_numpy(zero_copy_only=False)))
         texts = text.to_numpy(zero_copy_only=False)
         data = [_deflate(b"".join(run)) for run in np.split(texts, starts[1:])]
-        heads = batch.select(["archive", "member", "position"]).take(starts)
+        heads = batch.select([0, 1, 2]).take(starts)
         yield heads.append_column("data", pa.array(data, text.type))
 
 
@@ -69,14 +75,10 @@ def _deflate(text: bytes) -> bytes:
     return compressor.compress(text) + compressor.flush(zlib.Z_FULL_FLUSH)
 
 
-def _pack_archives(archives: pa.Array) -> pa.Array:
-    packed = [_pack(pieces.as_py()) if pieces.is_valid else None for pieces in archives]
-    return pa.array(packed, pa.binary())
-
-
-def _pack(pieces: Iterable[dict]) -> bytes | None:
+def _pack(pieces: pa.Table) -> bytes | None:
+    in_order = sorted(pieces.to_pylist(), key=itemgetter("member", "position"))
     body, index, members = bytearray(), bytearray(), 0
-    for member, run in groupby(pieces, itemgetter("member")):
+    for member, run in groupby(in_order, itemgetter("member")):
         data, checksum, size = bytearray(), 0, 0
         for piece in run:
             text = zlib.decompressobj(_RAW_DEFLATE).decompress(piece["data"])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import posixpath
 import re
+from collections.abc import Iterator
 from uuid import uuid4
 
 import pyarrow as pa
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from marginpost.folders import Folder
 from marginpost.functions.text import folder_name, joined, safe_file_name, single_line
 from marginpost.scale.parallel import ship_with_tasks
+from marginpost.scale.staging import stage
 
 ship_with_tasks(__name__)
 
@@ -21,37 +23,38 @@ _MAX_NAME_BYTES = 255
 _MAX_BYTES_PER_CHARACTER = 4
 
 
-def with_files(documents: DataFrame, folder: Folder, file_name: str, content: str) -> DataFrame:
-    """Write each row's content under its ``recipient_email``, adding ``file_path`` and ``error``.
+def write_files(documents: DataFrame, folder: Folder, file_name: str, content: str) -> DataFrame:
+    """Write each row's content under its ``recipient_email``; return ``file_path`` and ``error``.
 
-    The files are written when the result is computed, so store or stage it. A file that cannot be
-    written gives an error and does not stop the others; null content gives no file. Each file is
-    moved into place whole, which makes a repeated task harmless.
+    A file that cannot be written gives an error and does not stop the others; null content gives no
+    file. Each file is moved into place whole, which makes a repeated task harmless.
     """
     # Arrow knows Hadoop's S3 schemes by their plain name.
     root = re.sub(r"\As3[an]:", "s3:", folder.uri())
 
-    def write_all(paths: pa.Array, contents: pa.Array) -> pa.Array:
+    def write_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = FileSystem.from_uri(root)
-        errors = [
-            _write(system, f"{base}/{path}", data.as_py()) if data.is_valid else None
-            for path, data in zip(paths.to_pylist(), contents)
-        ]
-        return pa.array(errors, pa.string())
+        for batch in batches:
+            errors = [
+                _write(system, f"{base}/{path}", data.as_buffer()) if path else None
+                for path, data in zip(batch["path"].to_pylist(), batch[content])
+            ]
+            outcomes = batch.select(["recipient_email", "path"])
+            yield outcomes.append_column("error", pa.array(errors, batch["path"].type))
 
     name = safe_file_name(single_line(file_name))
     short_name = F.when(F.octet_length(name) <= _MAX_NAME_BYTES, name).otherwise(
         F.right(name, F.lit(_MAX_NAME_BYTES // _MAX_BYTES_PER_CHARACTER))
     )
-    path = joined(folder_name("recipient_email"), "/", short_name)
-    write = F.arrow_udf(write_all, "string").asNondeterministic()
-    attempted = documents.withColumn("error", write(path, F.col(content).cast("binary")))
-    was_written = F.col(content).isNotNull() & F.isnull("error")
-    full_path = joined(f"{folder.full_path()}/", path)
-    return attempted.withColumn("file_path", F.when(was_written, full_path))
+    path = F.when(F.isnotnull(content), joined(folder_name("recipient_email"), "/", short_name))
+    attempts = documents.select("recipient_email", path.alias("path"), content).mapInArrow(
+        write_all, "recipient_email string, path string, error string"
+    )
+    full_path = F.when(F.isnull("error"), joined(f"{folder.full_path()}/", F.col("path")))
+    return stage(attempts.select("recipient_email", full_path.alias("file_path"), "error"))
 
 
-def _write(system: FileSystem, path: str, content: bytes) -> str | None:
+def _write(system: FileSystem, path: str, content: pa.Buffer) -> str | None:
     parent = posixpath.dirname(path)
     draft = f"{parent}/.{uuid4().hex}.tmp"
     try:

@@ -33,6 +33,8 @@ class Table:
         sort_by: The order of rows within each file, which lets readers skip row groups.
         rebalance: Whether to shuffle rows by partition before writing, for fewer and larger files.
             Rows that come straight out of another shuffle can do without.
+        documents: A column of whole files. Parquet keeps no dictionary or statistics for it, which
+            would each take several copies of the largest file in memory.
     """
 
     folder: Folder
@@ -40,6 +42,7 @@ class Table:
     bucket_by: str | None = None
     sort_by: tuple[str, ...] = ()
     rebalance: bool = True
+    documents: str | None = None
 
     def exists(self) -> bool:
         """Whether a write to the table has ever finished."""
@@ -122,6 +125,9 @@ class Table:
         if self.sort_by:
             rows = rows.sortWithinPartitions(*partitions, *self.sort_by)
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
+        if self.documents:
+            for feature in ("parquet.enable.dictionary", "parquet.column.statistics.enabled"):
+                writer = writer.option(f"{feature}#{self.documents}", False)
         writer.partitionBy(*partitions).parquet(self.folder.path)
         if not self.exists():
             self.folder.write_note(_LAYOUT_NOTE, json.dumps(layout))

@@ -13,7 +13,7 @@ from marginpost.functions.text import escape_markup, joined
 from marginpost.operators.sheets import MAX_SHEET_ROWS, Sheet, column_widths
 from marginpost.schema import column, header_of, holds_margin, holds_money
 from marginpost.sinks import xlsx_parts
-from marginpost.sinks.archives import compress_fragments, zip_file
+from marginpost.sinks.archives import with_archives
 
 # Detail sheets keep their header and first six columns in view.
 _FROZEN_PANES = (
@@ -40,18 +40,13 @@ def build_workbooks(
         fitting = sheet.rows.where(F.col("row_no") <= max_rows)
         text = _body_fragments(sheet, fitting).unionByName(_frame_fragments(sheet, addresses))
         fragments.append(text.withColumn("member", F.lit(xlsx_parts.sheet_member(sheet_no))))
-    text = reduce(DataFrame.unionByName, fragments).withColumnRenamed("recipient_email", "archive")
-    compressed = compress_fragments(text).withColumnRenamed("archive", "recipient_email")
-
-    fits = F.array_max("sheet_rows") <= max_rows
-    return (
+    measured = (
         recipients.join(_sheet_lengths(sheets), "recipient_email", "left")
-        .join(compressed, "recipient_email")
         .withColumn("sheet_rows", F.coalesce("sheet_rows", F.lit([0] * len(sheets))))
-        .withColumn("workbook", zip_file(F.when(fits, F.col("pieces"))))
-        .withColumn("too_large", F.isnull("workbook"))
-        .drop("pieces")
+        .withColumn("too_large", F.array_max("sheet_rows") > max_rows)
     )
+    all_fragments = reduce(DataFrame.unionByName, fragments)
+    return with_archives(measured, all_fragments, "recipient_email", "workbook")
 
 
 def _sheet_lengths(sheets: Sequence[Sheet]) -> DataFrame:

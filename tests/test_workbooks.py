@@ -19,7 +19,8 @@ from marginpost.plans.exports import export_mail, export_sheets, export_workbook
 from marginpost.queries.messages import manager_mail_export, mime_message_export
 from marginpost.queries.reports import manager_workbook_export, rep_workbook_export
 from marginpost.schema import OPPORTUNITIES, SHEET_COLUMNS, SOURCE_HEADERS
-from marginpost.sinks.archives import compress_fragments, zip_file
+from marginpost.sinks.archives import with_archives
+from marginpost.sinks.tables import Table
 from marginpost.sinks.workbooks import build_workbooks
 from tests import xlsx
 from tests.builders import (
@@ -95,8 +96,9 @@ def test_sheets_get_widths_filters_frozen_panes_and_extra_columns(spark, output)
     lines = normalize_lines(raw.withColumn("Net <Sales> p.a.", F.lit("1234.5")))
     (row,) = records(export_workbooks(lines, Audience.of(lines, MANAGER), output, SETTINGS))
 
-    assert Path(row["file_path"]).name == "Oak, Pat_Manager_Report_Mar, 2025.xlsx"
-    assert read_file(row["file_path"]) == row["workbook"]
+    (written,) = records(Table(output / "workbook_files").read())
+    assert Path(written["file_path"]).name == "Oak, Pat_Manager_Report_Mar, 2025.xlsx"
+    assert read_file(written["file_path"]) == row["workbook"]
     tables, sheets = xlsx.read_tables(row["workbook"]), xlsx.sheet_elements(row["workbook"])
     assert [len(table) for table in tables.values()] == [3, 0, 2, 1]
     assert [cells[-1] for cells in tables["Basement"]] == ["Net <Sales> p.a.", "1,234"]
@@ -125,8 +127,10 @@ def test_fragments_scattered_over_tasks_are_zipped_in_order(spark):
         "id div 2 AS position",
         "concat('é', id) AS text",
     )
-    compressed = compress_fragments(fragments.repartition(5))
-    archives = dict(values(compressed, "archive", zip_file("pieces")))
+    owners = spark.createDataFrame([("0", True), ("1", False)], ["archive", "too_large"])
+    zipped = with_archives(owners, fragments.repartition(5), "archive", "content")
+    archives = dict(values(zipped, "archive", "content"))
+    assert archives["0"] is None
     odd = ZipFile(io.BytesIO(archives["1"]))
     assert odd.namelist() == ["long.txt", "short.txt"]
     assert odd.read("long.txt").decode() == "".join(f"é{n}" for n in range(1, 2000, 2))

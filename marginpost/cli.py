@@ -1,19 +1,22 @@
-"""Build the monthly pricing reports, or run one of the ready-made queries."""
+"""Build the monthly pricing reports, load uploaded files, or run a ready-made query."""
 
 from __future__ import annotations
 
-import argparse
 import inspect
 import logging
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Sequence
+from dataclasses import fields, replace
 from datetime import date
+from typing import Any
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import SparkSession
 
 from marginpost.folders import Folder
 from marginpost.operators.directory import MANAGER, MANAGER_BY_ADDRESS, SALES_REP, Role, parse_slice
 from marginpost.plans import monthly_run
+from marginpost.plans.intake import store_intake
 from marginpost.queries.catalog import QUERIES
 from marginpost.schema import SchemaError
 from marginpost.session import build_session
@@ -22,15 +25,17 @@ from marginpost.sinks.outbox import RunKey, manifest_table
 from marginpost.sinks.tables import Table
 from marginpost.sources.csv_exports import csv_lines_in_folder, read_csv_exports
 from marginpost.sources.extracts import read_extract
+from marginpost.sources.grid import Intake
 from marginpost.sources.workbooks import read_workbooks, workbooks_in_folder
 
 logger = logging.getLogger("marginpost")
 
 _ROLES = {"managers": MANAGER, "managers-by-address": MANAGER_BY_ADDRESS, "reps": SALES_REP}
+_UPLOAD_FORMATS = ["xlsx", "csv"]
 
 
-class EmptyRunError(Exception):
-    """A run found nobody to serve, which usually means a misspelt RVP or the wrong input."""
+class CommandError(Exception):
+    """The options are well-formed, but cannot be what was meant."""
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -40,104 +45,131 @@ def main(argv: Sequence[str] | None = None) -> int:
     logger.setLevel(logging.INFO)
     try:
         arguments.command(arguments)
-    except (EmptyRunError, SchemaError, OSError, AnalysisException) as error:
+    except (CommandError, SchemaError, OSError, AnalysisException) as error:
         logger.error("%s", error)
         return 1
     return 0
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="marginpost", description=__doc__)
-    commands = parser.add_subparsers(required=True)
-
-    run = commands.add_parser("run", help="build workbooks and queue messages; nothing is sent")
-    run.set_defaults(command=_run)
-    add = run.add_argument
-    add("--input", required=True, help="the extract: a file, a folder or a table's name")
-    add("--format", default="parquet", choices=["parquet", "orc", "table", "xlsx", "csv"])
-    add("--order-column", help="the column that gives a table's row order, if not row_id")
-    add("--extra-header", action="append", default=[], help="a further XLSX or CSV column to show")
-    add("--output", required=True, help="the folder for reports, manifest and outbox")
-    add("--recipients", default="managers", choices=list(_ROLES))
-    add("--run-date", type=date.fromisoformat, default=date.today(), help="default: today")
-    add("--sender", required=True, help="the From address")
-    add("--dashboard-url", required=True, help="the link at the end of each message")
-    add("--title", default=Wording.title, help="the report's name in subjects")
-    add("--rvp", help="report only on this regional vice president's lines")
-    add("--test-address", help="address every message to this mailbox")
-    add("--wave", type=_wave, metavar="START:STOP", help="a range of the directory")
-    add("--exclusions", help="a Parquet table of list_name ('name' or 'email') and entry_text")
-    mode = run.add_mutually_exclusive_group()
-    mode.add_argument("--dry-run", action="store_true", help="write only the manifest")
-    mode.add_argument("--resume", metavar="SEND_LOG", help="skip those this log shows as reached")
-
-    query = commands.add_parser("query", help="run a ready-made query")
-    query.set_defaults(command=_query)
-    query.add_argument("name", choices=list(QUERIES), metavar="NAME", help="see the list command")
-    query.add_argument("--data", required=True, help="the folder of input tables")
-    query.add_argument("--output", help="a folder for the result and whatever the query stores")
-
-    commands.add_parser("list", help="describe the ready-made queries").set_defaults(command=_list)
-    return parser
-
-
-def _wave(text: str) -> slice:
-    try:
-        return parse_slice(text)
-    except ValueError:
-        raise argparse.ArgumentTypeError("expected a range such as 0:10 or 10:") from None
-
-
-def _run(arguments: argparse.Namespace) -> None:
+def _run(arguments: Namespace) -> None:
+    """Build workbooks and queue messages. Nothing is sent."""
     spark = build_session()
     output, role = Folder(spark, arguments.output), _ROLES[arguments.recipients]
-    settings = RunSettings(
-        run_date=arguments.run_date,
-        sender=arguments.sender,
-        dashboard_url=arguments.dashboard_url,
-        rvp=arguments.rvp,
-        test_address=arguments.test_address,
-        wave=arguments.wave,
-        wording=Wording(title=arguments.title),
-    )
+    defaults = {"run_date": date.today(), "wording": Wording(title=arguments.title)}
+    settings = RunSettings(**defaults | _given_settings(arguments))
     exclusions = spark.read.parquet(arguments.exclusions) if arguments.exclusions else None
-    extract = _read_input(arguments, output, settings, role)
+    if arguments.format in _UPLOAD_FORMATS:
+        intake = _read_uploads(spark, arguments, role)
+        extract = monthly_run.accept_uploads(intake, output, settings, role)
+    else:
+        extract = read_extract(spark, arguments.input, arguments.format, arguments.order_column)
 
     if arguments.resume:
         send_log = spark.read.parquet(arguments.resume)
         actions = monthly_run.resume_run(extract, send_log, output, settings, role, exclusions)
-        actions.groupBy("action").count().show()
-        return
-    job = monthly_run.record_manifest if arguments.dry_run else monthly_run.run_reports
-    job(extract, output, settings, role, exclusions)
-    outcomes = RunKey.of(spark, settings, role).read(manifest_table(output))
-    if outcomes.isEmpty():
-        raise EmptyRunError("The run found no recipients; check --input, --rvp and --wave")
-    outcomes.groupBy("status").count().show()
-
-
-def _read_input(
-    arguments: argparse.Namespace, output: Folder, settings: RunSettings, role: Role
-) -> DataFrame:
-    spark, source, extra_headers = output.spark, arguments.input, arguments.extra_header
-    if arguments.format == "xlsx":
-        intake = read_workbooks(workbooks_in_folder(spark, source), role, extra_headers)
-    elif arguments.format == "csv":
-        intake = read_csv_exports(csv_lines_in_folder(spark, source), role, extra_headers)
+        counts = actions.groupBy("action").count()
     else:
-        return read_extract(spark, source, arguments.format, arguments.order_column)
-    return monthly_run.accept_uploads(intake, output, settings, role)
+        job = monthly_run.record_manifest if arguments.dry_run else monthly_run.run_reports
+        job(extract, output, settings, role, exclusions)
+        outcomes = RunKey.of(spark, settings, role).read(manifest_table(output))
+        counts = outcomes.groupBy("status").count()
+    if counts.isEmpty():
+        raise CommandError("The run found no recipients; check --input, --rvp and --wave")
+    counts.show()
+
+
+def _load(arguments: Namespace) -> None:
+    """Store uploaded files as a typed table, setting aside those that a run could not use."""
+    spark = build_session()
+    intake = _read_uploads(spark, arguments, _ROLES[arguments.recipients])
+    logger.info("%d lines stored", store_intake(intake, Folder(spark, arguments.output)).count())
+
 
+def _query(arguments: Namespace) -> None:
+    """Run a ready-made query."""
+    query, options = QUERIES[arguments.name], _given_settings(arguments)
+    parameters = inspect.signature(query).parameters
+    if "settings" in parameters:
+        options = {"settings": replace(parameters["settings"].default, **options)}
+    if unknown := options.keys() - parameters.keys():
+        raise CommandError(f"{arguments.name} takes no {', '.join(sorted(unknown))}")
+    if "output_dir" in parameters:
+        options["output_dir"] = arguments.output
 
-def _query(arguments: argparse.Namespace) -> None:
-    spark, query = build_session(), QUERIES[arguments.name]
-    stores = "output_dir" in inspect.signature(query).parameters
-    result = query(spark, arguments.data, **({"output_dir": arguments.output} if stores else {}))
+    spark = build_session()
+    result = query(spark, arguments.data, **options)
     if arguments.output:
         result = Table(Folder(spark, arguments.output) / "results" / arguments.name).write(result)
     result.show()
 
 
-def _list(_: argparse.Namespace) -> None:
+def _list(_: Namespace) -> None:
+    """Describe the ready-made queries."""
     for name, query in QUERIES.items():
         print(f"{name}: {inspect.getdoc(query)}")
+
+
+def _read_uploads(spark: SparkSession, arguments: Namespace, role: Role) -> Intake:
+    source, extra_headers = arguments.input, arguments.extra_header
+    if arguments.format == "xlsx":
+        return read_workbooks(workbooks_in_folder(spark, source), role, extra_headers)
+    return read_csv_exports(csv_lines_in_folder(spark, source), role, extra_headers)
+
+
+def _given_settings(arguments: Namespace) -> dict[str, Any]:
+    values = {field.name: getattr(arguments, field.name, None) for field in fields(RunSettings)}
+    return {name: value for name, value in values.items() if value is not None}
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="marginpost", description=__doc__)
+    subparsers = parser.add_subparsers(required=True)
+    commands = {}
+    for name, command in {"run": _run, "load": _load, "query": _query, "list": _list}.items():
+        commands[name] = subparsers.add_parser(name, help=command.__doc__)
+        commands[name].set_defaults(command=command)
+
+    run = commands["run"]
+    _add_input_options(run, ["parquet", "orc", "table", *_UPLOAD_FORMATS])
+    _add_setting_options(run, required=True)
+    run.add_argument("--order-column", help="the column that orders a table's rows, if not row_id")
+    run.add_argument("--title", default=Wording.title, help="the report's name in subjects")
+    run.add_argument("--wave", type=_wave, metavar="START:STOP", help="a range of the directory")
+    run.add_argument("--exclusions", help="a Parquet table of list_name and entry_text")
+    mode = run.add_mutually_exclusive_group()
+    mode.add_argument("--dry-run", action="store_true", help="write only the manifest")
+    mode.add_argument("--resume", metavar="SEND_LOG", help="skip those this log shows as reached")
+
+    _add_input_options(commands["load"], _UPLOAD_FORMATS)
+
+    query = commands["query"]
+    query.add_argument("name", choices=list(QUERIES), metavar="NAME", help="see the list command")
+    query.add_argument("--data", required=True, help="the folder of input tables")
+    query.add_argument("--output", help="a folder for the result and whatever the query stores")
+    _add_setting_options(query, required=False)
+    return parser
+
+
+def _add_input_options(parser: ArgumentParser, formats: Sequence[str]) -> None:
+    add = parser.add_argument
+    add("--input", required=True, help="a file, a folder or a table's name")
+    add("--format", default=formats[0], choices=formats)
+    add("--extra-header", action="append", default=[], help="a further XLSX or CSV column to keep")
+    add("--recipients", default="managers", choices=list(_ROLES))
+    add("--output", required=True, help="the folder to write to")
+
+
+def _add_setting_options(parser: ArgumentParser, required: bool) -> None:
+    add = parser.add_argument
+    add("--run-date", type=date.fromisoformat, metavar="YYYY-MM-DD", help="names the period")
+    add("--sender", required=required, help="the From address")
+    add("--dashboard-url", required=required, help="the link at the end of each message")
+    add("--rvp", help="use only this regional vice president's lines")
+    add("--test-address", help="address every message to this mailbox")
+
+
+def _wave(text: str) -> slice:
+    try:
+        return parse_slice(text)
+    except ValueError:
+        raise ArgumentTypeError("expected a range such as 0:10 or 10:") from None

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,15 +30,14 @@ def export_sheets(lines: DataFrame, audience: Audience, output: Folder) -> list[
 
 
 def export_workbooks(
-    lines: DataFrame, audience: Audience, output: Folder, settings: RunSettings
+    lines: DataFrame, audience: Audience, output: Folder, run_date: date
 ) -> DataFrame:
     """Store each recipient's workbook in a table, which is returned, and as a file.
 
     The files lie under their recipients' addresses; ``workbook_files`` lists paths and errors.
     """
-    recipients = audience.members.withColumn(
-        "period_label", period_label(F.lit(settings.run_date))
-    ).select("recipient_email", attachment_name(audience.role).alias("file_name"))
+    dated = audience.members.withColumn("period_label", period_label(F.lit(run_date)))
+    recipients = dated.select("recipient_email", attachment_name(audience.role).alias("file_name"))
     workbooks = build_workbooks(export_sheets(lines, audience, output), recipients)
     stored = Table(output / "workbook_table", documents="workbook").write(workbooks)
     files = write_files(stored, output / "workbooks", "file_name", "workbook")

@@ -28,9 +28,9 @@ def raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return canonical_headers(read_table(spark, data_dir, "pricing_lines"))
 
 
-def kept_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current extract after cleaning, for all RVPs. Measures are still text."""
-    return clean_lines(raw_lines(spark, data_dir))
+def kept_lines(spark: SparkSession, data_dir: str, rvp: str | None = None) -> DataFrame:
+    """The current extract after cleaning. Measures are still text."""
+    return clean_lines(raw_lines(spark, data_dir), rvp)
 
 
 def past_extracts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,10 +41,10 @@ def manager_opportunity_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ttm_from_invoices(
-    spark: SparkSession, data_dir: str, as_of: date = SAMPLE_RUN.run_date
+    spark: SparkSession, data_dir: str, run_date: date = SAMPLE_RUN.run_date
 ) -> DataFrame:
     """Trailing-twelve-month sales, margins and last sale per customer and item."""
-    return invoices.trailing_year(invoice_lines(spark, data_dir), as_of)
+    return invoices.trailing_year(invoice_lines(spark, data_dir), run_date)
 
 
 def rolling_ttm_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +56,7 @@ def invoice_drilldown(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    as_of: date = SAMPLE_RUN.run_date,
+    run_date: date = SAMPLE_RUN.run_date,
 ) -> DataFrame:
     """Store, by manager address, the year's transactions behind each reported item."""
     table = Table(
@@ -65,7 +65,7 @@ def invoice_drilldown(
         sort_by=("manager_email", "bill_to", "item_id", "recency_no"),
     )
     lines, sales = raw_lines(spark, data_dir), invoice_lines(spark, data_dir)
-    return table.write(invoices.drilldown(lines, sales, as_of))
+    return table.write(invoices.drilldown(lines, sales, run_date))
 
 
 def invoices_below_floor(spark: SparkSession, data_dir: str) -> DataFrame:

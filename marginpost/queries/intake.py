@@ -68,8 +68,9 @@ def normalize_lines(spark: SparkSession, data_dir: str, output_dir: str | None =
 def drop_missing_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines with both a rep and a manager address. The number dropped is logged."""
     lines = raw_lines(spark, data_dir)
-    if dropped := cleaning.count_missing_contacts(lines):
-        logger.warning("%d lines lack a rep or manager address and are left out", dropped)
+    dropped = cleaning.count_missing_contacts(lines)
+    level = logging.WARNING if dropped else logging.INFO
+    logger.log(level, "%d lines lack a rep or manager address and are left out", dropped)
     return cleaning.drop_missing_contacts(lines)
 
 

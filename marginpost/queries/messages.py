@@ -45,7 +45,7 @@ def manager_messages(
     spark: SparkSession, data_dir: str, settings: RunSettings = SAMPLE_RUN
 ) -> DataFrame:
     """Every manager's personal message, with both team summaries."""
-    lines = with_money(kept_lines(spark, data_dir))
+    lines = with_money(kept_lines(spark, data_dir, settings.rvp))
     managers = Audience.of(lines, MANAGER, exclusions(spark, data_dir))
     return compose_messages(_briefings(lines, managers), MANAGER, settings).select(
         "recipient_email",
@@ -62,7 +62,7 @@ def rep_messages(
     spark: SparkSession, data_dir: str, settings: RunSettings = SAMPLE_RUN
 ) -> DataFrame:
     """Every rep's personal message, with their summary by category."""
-    lines = with_money(kept_lines(spark, data_dir))
+    lines = with_money(kept_lines(spark, data_dir, settings.rvp))
     reps = Audience.of(lines, SALES_REP)
     return compose_messages(_briefings(lines, reps), SALES_REP, settings).select(
         "recipient_email",
@@ -81,7 +81,7 @@ def mime_message_export(
     settings: RunSettings = _TEST_RUN,
 ) -> DataFrame:
     """Store each rep's message and workbook as one mail document."""
-    lines = normalize_lines(kept_lines(spark, data_dir))
+    lines = normalize_lines(kept_lines(spark, data_dir, settings.rvp))
     output = output_folder(spark, output_dir)
     return export_mail(lines, Audience.of(lines, SALES_REP), output, settings).drop("to_email")
 
@@ -93,7 +93,7 @@ def manager_mail_export(
     settings: RunSettings = _TEST_RUN,
 ) -> DataFrame:
     """Store each manager's message and four-sheet workbook as one mail document."""
-    lines = normalize_lines(kept_lines(spark, data_dir))
+    lines = normalize_lines(kept_lines(spark, data_dir, settings.rvp))
     managers = Audience.of(lines, MANAGER, exclusions(spark, data_dir))
     return export_mail(lines, managers, output_folder(spark, output_dir), settings)
 
@@ -107,11 +107,12 @@ def error_alert_digest(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
+    sender: str = SAMPLE_RUN.sender,
     operator_address: str = "operations@example.com",
 ) -> DataFrame:
     """Each run's delivery failures by cause. Months with unreached recipients get an alert."""
     send_log, output = read_table(spark, data_dir, "send_log"), output_folder(spark, output_dir)
-    return queue_failure_alerts(send_log, output, SAMPLE_RUN.sender, operator_address)
+    return queue_failure_alerts(send_log, output, sender, operator_address)
 
 
 def _briefings(lines: DataFrame, audience: Audience) -> DataFrame:

@@ -72,10 +72,10 @@ def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rebuild_extract_from_invoices(
-    spark: SparkSession, data_dir: str, as_of: date = SAMPLE_RUN.run_date
+    spark: SparkSession, data_dir: str, run_date: date = SAMPLE_RUN.run_date
 ) -> DataFrame:
     """A labelled extract derived from transactions, ready for a report run."""
-    return rebuild_extract(invoice_lines(spark, data_dir), raw_lines(spark, data_dir), as_of)
+    return rebuild_extract(invoice_lines(spark, data_dir), raw_lines(spark, data_dir), run_date)
 
 
 def price_increase_recommendation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -151,18 +152,28 @@ def reconcile_report_totals(
 
 
 def manager_workbook_export(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_date: date = SAMPLE_RUN.run_date,
 ) -> DataFrame:
     """Write every manager's four-sheet workbook, and return it with its sheets' lengths."""
-    lengths = ["basement_summary_rows", "attic_summary_rows", "basement_rows", "attic_rows"]
-    return _workbooks(spark, data_dir, output_dir, MANAGER, lengths)
+    lines, managers = _typed_lines_for(spark, data_dir, MANAGER)
+    stored = export_workbooks(lines, managers, output_folder(spark, output_dir), run_date)
+    summaries_first = ("basement_summary_rows", "attic_summary_rows", "basement_rows", "attic_rows")
+    return _with_sheet_lengths(stored, *summaries_first)
 
 
 def rep_workbook_export(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_date: date = SAMPLE_RUN.run_date,
 ) -> DataFrame:
     """Write every rep's two-sheet workbook, and return it with its sheets' lengths."""
-    return _workbooks(spark, data_dir, output_dir, SALES_REP, ["basement_rows", "attic_rows"])
+    lines, reps = _typed_lines_for(spark, data_dir, SALES_REP)
+    stored = export_workbooks(lines, reps, output_folder(spark, output_dir), run_date)
+    return _with_sheet_lengths(stored, "basement_rows", "attic_rows")
 
 
 def _typed_lines_for(spark: SparkSession, data_dir: str, role: Role) -> tuple[DataFrame, Audience]:
@@ -170,13 +181,6 @@ def _typed_lines_for(spark: SparkSession, data_dir: str, role: Role) -> tuple[Da
     return lines, Audience.of(lines, role)
 
 
-def _workbooks(
-    spark: SparkSession, data_dir: str, output_dir: str | None, role: Role, lengths: list[str]
-) -> DataFrame:
-    lines, audience = _typed_lines_for(spark, data_dir, role)
-    return export_workbooks(lines, audience, output_folder(spark, output_dir), SAMPLE_RUN).select(
-        "recipient_email",
-        "file_name",
-        *(F.col("sheet_rows")[index].alias(name) for index, name in enumerate(lengths)),
-        "workbook",
-    )
+def _with_sheet_lengths(workbooks: DataFrame, *names: str) -> DataFrame:
+    lengths = (F.col("sheet_rows")[index].alias(name) for index, name in enumerate(names))
+    return workbooks.select("recipient_email", "file_name", *lengths, "workbook")

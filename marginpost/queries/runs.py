@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,13 +88,16 @@ def rep_report_run(
 
 
 def all_regions_outbox(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: RunSettings = _ONE_REGION,
 ) -> DataFrame:
     """The outbox after queueing every region's messages, and then one region's again."""
     lines, output = raw_lines(spark, data_dir), output_folder(spark, output_dir)
     excluded = exclusions(spark, data_dir)
-    queue_regions(lines, output, SAMPLE_RUN, excluded)
-    return queue_regions(lines, output, _ONE_REGION, excluded).select(
+    queue_regions(lines, output, replace(settings, rvp=None), excluded)
+    return queue_regions(lines, output, settings, excluded).select(
         "scope",
         "recipient_type",
         "recipient_email",
@@ -105,23 +109,31 @@ def all_regions_outbox(
     )
 
 
-def run_manifest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def run_manifest(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: RunSettings = SAMPLE_RUN,
+) -> DataFrame:
     """Store every manager's outcome, with counts of misrouted lines and unusual item ids."""
     lines, output = raw_lines(spark, data_dir), output_folder(spark, output_dir)
     excluded = exclusions(spark, data_dir)
-    stored = monthly_run.record_manifest(lines, output, SAMPLE_RUN, MANAGER, excluded)
+    stored = monthly_run.record_manifest(lines, output, settings, MANAGER, excluded)
     return stored.withColumnRenamed("recipient_name", "manager_name").drop("error", *RUN_COLUMNS)
 
 
 def resume_stopped_run(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: RunSettings = SAMPLE_RUN,
 ) -> DataFrame:
     """Finish a stopped manager run, so that nobody is missed and nobody is served twice."""
     actions = monthly_run.resume_run(
         raw_lines(spark, data_dir),
         read_table(spark, data_dir, "send_log"),
         output_folder(spark, output_dir),
-        SAMPLE_RUN,
+        settings,
         exclusions=exclusions(spark, data_dir),
     )
     name = F.col("recipient_name").alias("manager_name")
@@ -148,12 +160,15 @@ def refresh_changed_reports(
 
 
 def monthly_archive_load(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_date: date = SAMPLE_RUN.run_date,
 ) -> DataFrame:
     """The archive after loading the past extracts and then the current one."""
     output = output_folder(spark, output_dir)
     archive.archive_past_extracts(read_table(spark, data_dir, "monthly_extracts"), output)
-    archive.archive_extract(raw_lines(spark, data_dir), SAMPLE_RUN.run_date, output)
+    archive.archive_extract(raw_lines(spark, data_dir), run_date, output)
     return archive.archive_table(output).read()
 
 

@@ -17,6 +17,7 @@ XLSX_CONTENT_TYPE = f"{_SPREADSHEET}.sheet"
 # Positions in the list of cell formats below.
 PLAIN_STYLE, HEADER_STYLE, FIGURE_STYLE = 0, 1, 2
 
+# Headers are bold white on dark green, and figures are aligned right.
 _STYLES = (
     f'<styleSheet xmlns="{SHEET_NAMESPACE}">'
     '<fonts count="2"><font><sz val="11"/><name val="Calibri"/></font>'

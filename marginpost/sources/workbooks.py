@@ -19,19 +19,32 @@ from marginpost.sources.xlsx_cells import sheet_rows
 
 # Day numbers count from 1899-12-30. These are 1970-01-01, 0001-01-01 and 9999-12-31.
 _UNIX_EPOCH_SERIAL, _FIRST_SERIAL, _LAST_SERIAL = 25_569, -693_593, 2_958_465
+_XLSX_FILES = {
+    "format": "binaryFile",
+    "pathGlobFilter": "*.[xX][lL][sS][xX]",
+    "recursiveFileLookup": True,
+}
 
 
 def workbooks_in_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The XLSX files in or below a path, as rows of ``file_id``, ``file_path``, ``file_bytes``."""
-    scan = spark.read.load(
-        folder, "binaryFile", pathGlobFilter="*.[xX][lL][sS][xX]", recursiveFileLookup=True
-    )
+    scan = spark.read.load(folder, **_XLSX_FILES)
     catalog = Lookup(file_catalog(scan, folder), ["file_path"])
     found = scan.select(file_path().alias("file_path"), F.col("content").alias("file_bytes"))
     empty = catalog.rows.join(found.select("file_path"), "file_path", "left_anti")
     return catalog.join(found, "file_path").unionByName(empty.withColumn("file_bytes", F.lit(b"")))
 
 
+def workbooks_arriving_in(spark: SparkSession, folder: str) -> DataFrame:
+    """``workbooks_in_folder`` as a stream. Uploads must be moved into the folder when complete."""
+    schema = "path string, modificationTime timestamp, length long, content binary"
+    return spark.readStream.load(folder, schema=schema, **_XLSX_FILES).select(
+        F.xxhash64("path").alias("file_id"),
+        F.col("path").alias("file_path"),
+        F.col("content").alias("file_bytes"),
+    )
+
+
 def read_workbooks(
     files: DataFrame, for_role: Role | None = None, extra_headers: Sequence[str] = ()
 ) -> grid.Intake:

@@ -21,6 +21,8 @@ def spark() -> SparkSession:
         {
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.ui.explainMode": "simple",
+            "spark.sql.ui.retainedExecutions": "10",
             TABLE_BUCKETS.setting: "4",
         }
     )

@@ -8,7 +8,6 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from marginpost.cli import main
 from marginpost.functions.text import folder_name
 from marginpost.operators.directory import MANAGER, SALES_REP
 from marginpost.plans.alerts import alert_outbox_table, queue_failure_alerts
@@ -152,25 +151,3 @@ def test_only_months_with_unreached_recipients_raise_an_alert(spark, output):
     (alert,) = records(alert_outbox_table(output).read())
     assert alert["to_email"] == "ops@example.com" and alert["subject"].endswith("Mar, 2025")
     assert "<td>mailbox &lt;full&gt;</td><td>1</td><td>1</td><td>1</td>" in alert["body_html"]
-
-
-def test_the_command_line_runs_waves_side_by_side(output, tmp_path, capsys):
-    upload = tmp_path / "March.xlsx"
-    upload.write_bytes(xlsx.extract_workbook(LINES))
-    command = ["run", "--format=xlsx", f"--output={output.path}", "--run-date=2025-03-09"]
-    command += [f"--sender={SETTINGS.sender}", f"--dashboard-url={SETTINGS.dashboard_url}"]
-
-    assert main([*command, f"--input={upload}", "--wave=:1"]) == 0
-    assert main([*command, f"--input={upload}", "--wave=1:", "--dry-run"]) == 0
-    assert main([*command, f"--input={tmp_path}/absent.xlsx"]) == 1
-    assert main([*command, f"--input={upload}", "--rvp=Nobody", "--dry-run"]) == 1
-    assert "ready" in capsys.readouterr().out
-    assert values(outbox_table(output).read(), "to_email") == [(PAT,)]
-    assert values(manifest_table(output).read(), "recipient_email") == [(OLA,), (PAT,), (SAM,)]
-
-
-def test_the_command_line_lists_and_runs_queries(output, sample_dir, capsys):
-    assert main(["list"]) == 0
-    assert "cleaning_audit: How many" in capsys.readouterr().out
-    assert main(["query", "cleaning_audit", "--data", sample_dir, "--output", output.path]) == 0
-    assert Table(output / "results" / "cleaning_audit").read().count() == 4

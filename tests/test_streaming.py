@@ -11,7 +11,9 @@ from marginpost.queries import streams
 from marginpost.queries.catalog import QUERIES
 from marginpost.sinks.tables import Table
 from marginpost.sources.tables import stream_table
+from marginpost.sources.workbooks import workbooks_arriving_in
 from marginpost.streaming.delivery import track_failure_bursts
+from marginpost.streaming.extracts import take_in_workbooks
 from tests import xlsx
 from tests.builders import (
     assert_same_rows,
@@ -103,6 +105,15 @@ def test_an_emptied_total_goes_and_an_older_change_does_not_revive_it(spark, tmp
     assert values(totals, "manager_email", "n_lines") == [("sam@example.com", 1)]
 
 
+def test_workbooks_are_taken_in_straight_from_an_upload_folder(spark, tmp_path, output):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for row_id, name in enumerate(["north.xlsx", "south.XLSX", "draft.tmp"]):
+        (inbox / name).write_bytes(xlsx.extract_workbook([line(row_id)]))
+    totals = take_in_workbooks(workbooks_arriving_in(spark, str(inbox)), output).finish()
+    assert values(totals, "n_files", "gross_sales") == [(2, 200)]
+
+
 def test_a_repeated_upload_counts_once_and_a_bad_one_is_set_aside(spark, tmp_path, output):
     first = xlsx.extract_workbook([line(1), line(1), line(2, category="Others")])
     second = xlsx.extract_workbook([line(3, gross_sales="2.5")])

@@ -94,7 +94,8 @@ def test_rep_workbooks_hold_exactly_their_two_sheets(spark, sample_dir):
 def test_sheets_get_widths_filters_frozen_panes_and_extra_columns(spark, output):
     raw = frame(spark, [line(1, customer_name="x" * 40, item_desc="y" * 20, bill_to="z" * 12)])
     lines = normalize_lines(raw.withColumn("Net <Sales> p.a.", F.lit("1234.5")))
-    (row,) = records(export_workbooks(lines, Audience.of(lines, MANAGER), output, SETTINGS))
+    managers = Audience.of(lines, MANAGER)
+    (row,) = records(export_workbooks(lines, managers, output, SETTINGS.run_date))
 
     (written,) = records(Table(output / "workbook_files").read())
     assert Path(written["file_path"]).name == "Oak, Pat_Manager_Report_Mar, 2025.xlsx"

@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marginpost.functions.dates import month_number, month_start
+from marginpost.functions.dates import in_month, month_number, month_start
 from marginpost.functions.numbers import money, total
 from marginpost.operators.cleaning import is_category
 from marginpost.operators.normalize import customer_items
@@ -78,8 +78,7 @@ def basement_turnover(lines: DataFrame, extracts: DataFrame, run_date: date) ->
     ('dropped'). An item counts for its current manager, or for its former one if it is dropped.
     """
     shown = ["category", "manager_email", "opp_to_floor"]
-    last_month = F.add_months(F.lit(run_date.replace(day=1)), -1)
-    in_last_month = F.col("report_month").between(last_month, F.last_day(last_month))
+    in_last_month = in_month("report_month", F.add_months(F.lit(run_date), -1))
     before = monthly_pairs(extracts.where(in_last_month), *shown)
     now = latest_rows(customer_items(lines).select(*PAIR, "row_id", *shown), PAIR, ["row_id"])
 

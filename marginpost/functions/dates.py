@@ -23,6 +23,11 @@ def month_start(day: Column | str) -> Column:
     return F.trunc(day, "month")
 
 
+def in_month(day: str, month: Column) -> Column:
+    """Whether a date lies in another date's month. As a range, the test reaches the scan."""
+    return F.col(day).between(month_start(month), F.last_day(month))
+
+
 def month_number(day: Column | str) -> Column:
     """A number that rises by one with each calendar month."""
     return F.year(day) * 12 + F.month(day) - 1

@@ -33,18 +33,21 @@ def manifest(lines: DataFrame, roster: DataFrame, role: Role) -> DataFrame:
         )
     )
 
-    def with_sums(people: DataFrame, keys: set[str], **sums: str) -> DataFrame:
-        aggregates = [F.sum(source).alias(name) for name, source in sums.items()]
-        summed = spellings.groupBy(*sorted(keys)).agg(*aggregates)
-        return people.join(summed, sorted(keys), "left").fillna(0, list(sums))
-
     # Three lookups, because pairing every namesake with every other would be quadratic.
-    served_by = role.recipient_key
-    counted = with_sums(
-        roster, {served_by}, report_lines="n_lines", basement="n_basement", odd_item_lines="n_odd"
+    received = spellings.groupBy(role.recipient_key).agg(
+        F.sum("n_lines").alias("report_lines"),
+        F.sum("n_basement").alias("basement"),
+        F.sum("n_odd").alias("odd_item_lines"),
+    )
+    addressed = spellings.groupBy("recipient_email").agg(F.sum("n_lines").alias("addressed"))
+    both_keys = sorted({"recipient_email", role.recipient_key})
+    own = spellings.groupBy(*both_keys).agg(F.sum("n_lines").alias("delivered"))
+    counted = (
+        roster.join(received, role.recipient_key, "left")
+        .join(addressed, "recipient_email", "left")
+        .join(own, both_keys, "left")
+        .fillna(0)
     )
-    counted = with_sums(counted, {"recipient_email"}, addressed="n_lines")
-    counted = with_sums(counted, {"recipient_email", served_by}, delivered="n_lines")
 
     report_lines, delivered = F.col("report_lines"), F.col("delivered")
     status = F.coalesce("skip_reason", F.when(report_lines == 0, "no_data").otherwise("ready"))

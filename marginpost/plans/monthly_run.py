@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginpost.folders import Folder
+from marginpost.functions.dates import in_month
 from marginpost.operators.audience import Audience, roster
 from marginpost.operators.briefings import briefings
 from marginpost.operators.cleaning import clean_lines
@@ -92,12 +93,12 @@ def resume_run(
     """
     lines = prepare_lines(extract, role, settings.rvp)
     due = roster(lines, role, exclusions, wave=settings.wave).where(F.isnull("skip_reason"))
-    history = (
-        delivery_status(send_log)
-        .where(F.col("report_month") == settings.run_date.replace(day=1))
-        .where(F.col("recipient_type") == role.recipient_type)
-        .select(F.col("recipient_email").alias("mailbox"), "sends", "failures")
+    this_run = send_log.where(
+        in_month("report_month", F.lit(settings.run_date))
+        & (F.col("recipient_type") == role.recipient_type)
     )
+    mailbox = F.col("recipient_email").alias("mailbox")
+    history = delivery_status(this_run).select(mailbox, "sends", "failures")
     action = F.when(F.col("sends") > 0, "skip").when(F.col("failures") > 0, "retry")
     actions = stage(
         manifest(lines, due, role)

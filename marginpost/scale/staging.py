@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from marginpost.folders import Folder
 
-_application_roots: dict[str, str] = {}
+_application_roots: dict[tuple[str, str], str] = {}
 _scope_root: ContextVar[str | None] = ContextVar("scope_root", default=None)
 
 
@@ -63,12 +63,13 @@ def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 
 def _application_root(spark: SparkSession) -> str:
-    application = spark.sparkContext.applicationId
-    if application not in _application_roots:
-        root = Folder(spark, _checkpoint_folder(spark)).temporary("marginpost")
+    shared = _checkpoint_folder(spark)
+    key = (spark.sparkContext.applicationId, shared)
+    if key not in _application_roots:
+        root = Folder(spark, shared).temporary("marginpost")
         root.remove_on_exit()
-        _application_roots[application] = root.path
-    return _application_roots[application]
+        _application_roots[key] = root.path
+    return _application_roots[key]
 
 
 def _checkpoint_folder(spark: SparkSession) -> str:

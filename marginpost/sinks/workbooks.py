@@ -102,21 +102,18 @@ def _frame_fragments(sheet: Sheet, addresses: DataFrame) -> DataFrame:
     last_row = F.col("n_rows") + 1
     width_xml = '<col min="%1$d" max="%1$d" width="%2$d" customWidth="1"/>'
     widths = F.transform("widths", lambda width, at: F.format_string(width_xml, at + 1, width))
-    headers = "".join(
-        "1".join(_cell_start(column_no, xlsx_parts.HEADER_STYLE)) + escape(header) + _CELL_END
-        for column_no, header in enumerate(map(header_of, sheet.columns), 1)
-    )
     opening = f'{xlsx_parts.XML_DECLARATION}<worksheet xmlns="{xlsx_parts.SHEET_NAMESPACE}">'
     head = joined(
         f"{opening}{'' if sheet.is_summary else _FROZEN_PANES}<cols>",
         F.array_join(widths, ""),
-        f'</cols><sheetData><row r="1">{headers}</row>',
+        f"</cols><sheetData>{_header_row(sheet)}",
     )
     tail = joined(
         f'</sheetData><autoFilter ref="A1:{xlsx_parts.column_letters(len(sheet.columns))}',
         last_row.cast("string"),
         '"/></worksheet>',
     )
+    # The rows hold positions 1 to n, so these two enclose them.
     frame = F.create_map(F.lit(0), head, last_row, tail)
     if sheet.is_summary:
         blank = F.create_map(F.lit(0), F.lit(f"{opening}<sheetData/></worksheet>"))
@@ -124,6 +121,14 @@ def _frame_fragments(sheet: Sheet, addresses: DataFrame) -> DataFrame:
     return profile.select("recipient_email", F.explode(frame).alias("position", "text"))
 
 
+def _header_row(sheet: Sheet) -> str:
+    cells = []
+    for column_no, name in enumerate(sheet.columns, 1):
+        before_row, after_row = _cell_start(column_no, xlsx_parts.HEADER_STYLE)
+        cells.append(f"{before_row}1{after_row}{escape(header_of(name))}{_CELL_END}")
+    return f'<row r="1">{"".join(cells)}</row>'
+
+
 def _cell_start(column_no: int, style: int) -> tuple[str, str]:
     """The markup that opens a cell: what comes before its row number, and what comes after."""
     letters = xlsx_parts.column_letters(column_no)

@@ -16,6 +16,7 @@ from marginpost.functions.headers import canonical_name, is_margin_header, is_mo
 from marginpost.functions.numbers import margin, money
 from marginpost.operators.directory import MANAGER, Role
 from marginpost.scale.joins import Lookup
+from marginpost.scale.parallel import spread_if_few_files
 from marginpost.scale.ranking import number_rows
 from marginpost.scale.staging import computed_once, stage
 from marginpost.sources import grid
@@ -149,6 +150,7 @@ def _records(text_lines: DataFrame, header_rows: DataFrame, layout: Column) -> D
         "file_id", F.size("headers").alias("n_fields"), layout
     )
     body = text_lines.where((F.col("line_no") > 1) & (F.col("line_text") != ""))
+    body = spread_if_few_files(body, "file_id", "line_no")
     reason = F.when(F.isnull("cells"), "malformed_line").when(
         F.size("cells") != F.col("n_fields"), "wrong_field_count"
     )

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from marginpost.scale.parallel import ship_with_tasks
+from marginpost.scale.parallel import ship_with_tasks, spread_if_few_files
 
 ship_with_tasks(__name__)
 
@@ -51,10 +51,7 @@ def sheet_rows(files: DataFrame) -> DataFrame:
     Every file gives exactly one row 1, which also carries its ``file_path`` and any ``error``. A
     sheet is streamed, so a damaged file may have given other rows before the damage showed.
     """
-    tasks = files.sparkSession.sparkContext.defaultParallelism
-    files = files.select("file_id", "file_path", "file_bytes")
-    if len(files.inputFiles()) < tasks:
-        files = files.repartition(tasks, "file_id")
+    files = spread_if_few_files(files.select("file_id", "file_path", "file_bytes"), "file_id")
     return files.mapInArrow(_unpack_batches, from_arrow_schema(_ROW_SCHEMA))
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from marginpost.operators import cleaning, normalize
 from marginpost.plans.intake import record_rejected, store_intake
 from marginpost.queries.common import SAMPLE_RVP, kept_lines, output_folder, raw_lines
+from marginpost.scale.parallel import spread_if_few_files
 from marginpost.sinks.tables import Table
 from marginpost.sources import csv_exports, workbooks
 from marginpost.sources.extracts import read_extract
@@ -61,7 +62,8 @@ def clean_lines(spark: SparkSession, data_dir: str, rvp: str | None = SAMPLE_RVP
 
 def normalize_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The whole extract, stored as a typed table."""
-    typed = normalize.normalize_lines(read_extract(spark, table_path(data_dir, "pricing_lines")))
+    extract = read_extract(spark, table_path(data_dir, "pricing_lines"))
+    typed = normalize.normalize_lines(spread_if_few_files(extract, "row_id"))
     return Table(output_folder(spark, output_dir) / "typed_lines").write(typed)
 
 

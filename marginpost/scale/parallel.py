@@ -7,12 +7,17 @@ from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from typing import TypeVar
+from urllib.parse import unquote
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from marginpost.folders import Folder
+
 T = TypeVar("T")
 
+_ROW_GROUP_BYTES = 128 << 20
+
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit the actions together, so that the tail of one does not leave the cluster idle."""
@@ -25,9 +30,17 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
 
 
 def spread_if_few_files(rows: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle rows ahead of costly per-row work, but only if their files would leave cores idle."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *keys) if len(rows.inputFiles()) < cores else rows
+    """Shuffle rows ahead of costly per-row work, but only if their files would leave cores idle.
+
+    That is so for a few files of modest size, which are often a single row group each. Larger
+    inputs are returned as they are.
+    """
+    spark, files = rows.sparkSession, rows.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    sizes = (Folder(spark, unquote(uri)).size_in_bytes() for uri in files)
+    if len(files) < cores and all(size <= _ROW_GROUP_BYTES for size in sizes):
+        return rows.repartition(cores, *keys)
+    return rows
 
 
 def ship_with_tasks(module_name: str) -> None:

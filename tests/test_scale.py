@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from marginpost.scale.graphs import shortest_paths, smallest_connected
 from marginpost.scale.joins import Lookup
+from marginpost.scale.parallel import spread_if_few_files
 from marginpost.scale.ranking import descending, nulls_last, number_rows, running_sums
 from marginpost.scale.staging import scratch_folder, scratch_scope, stage
 from marginpost.scale.tuning import BROADCAST_ROWS, SLICE_ROWS
@@ -100,6 +101,15 @@ def test_a_salted_join_equals_a_plain_one(strained_spark, how):
     assert values(salted, *salted.columns) == values(plain, *plain.columns)
 
 
+def test_only_an_input_of_few_files_is_shuffled_ahead_of_its_work(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    spark.range(cores, numPartitions=cores).write.parquet(str(tmp_path / "100% of cores"))
+    many = spark.read.parquet(str(tmp_path / "100% of cores"))
+    assert spread_if_few_files(many, "id") is many
+    one = spark.read.parquet(str(next(tmp_path.glob("*/*.parquet"))))
+    assert spread_if_few_files(one, "id").rdd.getNumPartitions() == cores
+
+
 def test_components_of_a_long_shuffled_chain_and_a_star(spark):
     chain = Random(5).sample(range(100), 100)
     links = [*zip(chain, chain[1:]), *((300, leaf) for leaf in range(200, 230)), (400, 400)]

@@ -67,7 +67,7 @@ class Table:
         self._save(self._bucketed(rows), "static")
 
     def replace_partitions(self, rows: DataFrame, covering: DataFrame | None = None) -> None:
-        """Replace the partitions that have rows, and empty the others that ``covering`` lists."""
+        """Replace the partitions that have rows; empty any others that ``covering`` lists once."""
         self._finish_pending()
         self._publish(self._bucketed(rows), covering)
 
@@ -108,8 +108,7 @@ class Table:
 
     def _publish(self, rows: DataFrame, covering: DataFrame | None) -> None:
         if covering is not None:
-            filled = rows.select(*covering.columns).distinct()
-            rows = _with_placeholders(rows, covering.join(filled, covering.columns, "left_anti"))
+            rows = _with_placeholders(rows, covering.exceptAll(rows.select(*covering.columns)))
         self._save(rows, "dynamic")
 
     def _save(self, rows: DataFrame, overwrite_mode: str) -> None:

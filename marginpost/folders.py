@@ -85,6 +85,12 @@ class Folder:
 class TemporaryFolder(Folder):
     """A folder made by ``Folder.temporary``. It is the only kind that can be removed."""
 
+    def publish_as(self, target: Folder) -> None:
+        """Give the finished folder its lasting name, which must not be taken."""
+        system, path = self._hadoop()
+        if target.exists() or not system.rename(path, target._hadoop()[1]):
+            raise FileExistsError(f"Cannot rename {self.path} to {target.path}")
+
     def remove(self) -> None:
         """Remove the folder and its content now."""
         system, path = self._hadoop()

@@ -21,14 +21,16 @@ class Lookup:
 
     If it is small it is broadcast. Otherwise the join shuffles, and the most common keys of the
     large side are salted so that each spreads over many tasks. Null keys match nothing.
+
+    A ``narrow`` table has only a few columns of fixed width, so its row count bounds its size.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
+    def __init__(self, rows: DataFrame, keys: Sequence[str], narrow: bool = False) -> None:
         spark = rows.sparkSession
         folder = scratch_folder(spark, "lookup")
         self.keys = list(keys)
         self.rows = stage(rows, folder)
-        few_bytes = folder.size_in_bytes() <= broadcast_bytes(spark)
+        few_bytes = (0 if narrow else folder.size_in_bytes()) <= broadcast_bytes(spark)
         self.is_small = few_bytes and self.rows.count() <= BROADCAST_ROWS.of(spark)
 
     def join(self, facts: DataFrame, spread_by: str, how: str = "inner") -> DataFrame:

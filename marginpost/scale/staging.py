@@ -39,10 +39,12 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def stage(rows: DataFrame, folder: Folder | None = None) -> DataFrame:
+def stage(
+    rows: DataFrame, folder: Folder | None = None, compression: str | None = None
+) -> DataFrame:
     """Compute the rows now and return a DataFrame that reads them back."""
     folder = folder or scratch_folder(rows.sparkSession, "stage")
-    rows.write.parquet(folder.path)
+    rows.write.parquet(folder.path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 

@@ -29,11 +29,10 @@ def write_files(documents: DataFrame, folder: Folder, file_name: str, content: s
     A file that cannot be written gives an error and does not stop the others; null content gives no
     file. Each file is moved into place whole, which makes a repeated task harmless.
     """
-    # Arrow knows Hadoop's S3 schemes by their plain name.
-    root = re.sub(r"\As3[an]:", "s3:", folder.uri())
+    root = folder.uri()
 
     def write_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, base = FileSystem.from_uri(root)
+        system, base = file_system(root)
         for batch in batches:
             errors = [
                 _write(system, f"{base}/{path}", data.as_buffer()) if path else None
@@ -54,6 +53,12 @@ def write_files(documents: DataFrame, folder: Folder, file_name: str, content: s
     return stage(attempts.select("recipient_email", full_path.alias("file_path"), "error"))
 
 
+def file_system(uri: str) -> tuple[FileSystem, str]:
+    """The file system through which a task reaches a URI, and the path there."""
+    # Arrow knows Hadoop's S3 schemes by their plain name.
+    return FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", uri))
+
+
 def _write(system: FileSystem, path: str, content: pa.Buffer) -> str | None:
     parent = posixpath.dirname(path)
     draft = f"{parent}/.{uuid4().hex}.tmp"

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from marginpost.llm.arrays import as_list, struct_of
 from marginpost.llm.columns import TextFunction, map_texts, slices, with_fields
-from marginpost.llm.training import collect_within, labelled_sample, minimize
+from marginpost.llm.training import collect_within, labelled_sample, minimize, sigmoid
 from marginpost.llm.words import FEATURE_BITS, Words, hashed_features, weight_table
 
 # The mean is taken as if every text had this many more words without weight, so that a few words
@@ -89,7 +89,7 @@ def _grading(model: QualityModel, min_grade: int) -> Column:
         def grade(texts: pa.Array) -> pa.Array:
             words = Words(as_list(texts))
             totals = words.sums(table[_features(words)].sum(axis=0))
-            at_least = _sigmoid((totals / (words.counts + _PADDING_WORDS))[:, None] - edges)
+            at_least = sigmoid((totals / (words.counts + _PADDING_WORDS))[:, None] - edges)
             at_least[words.counts == 0, 1:] = 0
             return struct_of(
                 expected_grade=((at_least[:, :-1] - at_least[:, 1:]) * model.grades).sum(axis=1),
@@ -139,10 +139,10 @@ def _fit(
         # sigmoid(upper) - sigmoid(lower) = sigmoid(upper) * sigmoid(-lower) * width.
         width = -np.expm1(lower - upper)
         losses = np.logaddexp(0, -upper) + np.logaddexp(0, lower) - np.log(width)
-        by_upper = importance * (1 - 1 / width - _sigmoid(-upper))
-        by_lower = importance * (1 / width - 1 + _sigmoid(lower))
+        by_upper = importance * (1 - 1 / width - sigmoid(-upper))
+        by_lower = importance * (1 / width - 1 + sigmoid(lower))
         by_threshold = np.bincount(ranks, by_upper)[:-1] + np.bincount(ranks, by_lower)[1:]
-        by_gap = np.cumsum(by_threshold[::-1])[::-1] * np.append(1, _sigmoid(point[1:cuts]))
+        by_gap = np.cumsum(by_threshold[::-1])[::-1] * np.append(1, sigmoid(point[1:cuts]))
         by_weight = -np.bincount(columns, values * (by_upper + by_lower)[owners], len(features))
         value = (importance * losses).sum() + _RIDGE / 2 * (weights**2).sum()
         return value, np.append(by_gap, by_weight + _RIDGE * weights)
@@ -150,7 +150,3 @@ def _fit(
     curvatures = np.append(np.full(cuts, len(texts)), np.bincount(columns, values**2))
     point = minimize(objective, np.zeros(len(curvatures)), 1 / (curvatures / 20 + _RIDGE), _STEPS)
     return QualityModel(grades, np.cumsum(gaps_of(point)), features, point[cuts:])
-
-
-def _sigmoid(values: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -values))

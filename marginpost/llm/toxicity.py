@@ -2,7 +2,10 @@
 
 Each word is toxic or not. Its features are itself, its beginnings and the word before it, and one
 transition weight says how much toxic words like to be neighbours. Forward-backward gives each word's
-probability; these make a document's score and its offending spans.
+probability, and runs of likely words are the offending spans.
+
+A document's score is a logistic function of how many toxic words it is expected to have, and how
+densely. That function is fitted too, so the examples decide whether one ambiguous word is enough.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ from pyspark.sql import functions as F
 from marginpost.llm.arrays import as_list, struct_of
 from marginpost.llm.chain import Posterior
 from marginpost.llm.columns import TextFunction, map_texts, slices, with_fields
-from marginpost.llm.training import collect_within, minimize
+from marginpost.llm.training import collect_within, minimize, sigmoid
 from marginpost.llm.words import Words, hashed_features, weight_table
 
 SPANS_TYPE = "array<struct<start: long, end: long>>"
@@ -27,18 +30,30 @@ STEM_LENGTHS = (4, 5, 6, 7, None)
 THRESHOLD = 0.7
 
 _RIDGE = 0.05
+_POOLING_RIDGE = 0.05
+_MIN_NEIGHBOUR_USES = 10
+_DENSITY_WORDS = 200
 _STEPS = 40
 _MAX_LOG_ODDS = 40
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The log-weight of a toxic word, that of two in a row, and the features' weights."""
+    """A tagger, and how its marginals become a document's score.
+
+    Attributes:
+        bias: The log-weight of a toxic word.
+        transition: The log-weight of two toxic words in a row.
+        features: The feature numbers that have a weight.
+        weights: Their weights.
+        pooling: The coefficients of the logistic function that scores a document.
+    """
 
     bias: float
     transition: float
     features: np.ndarray
     weights: np.ndarray
+    pooling: np.ndarray
 
 
 def fit_toxicity_model(examples: DataFrame, max_chars: int = 3_000_000) -> ToxicityModel:
@@ -52,20 +67,14 @@ def fit_toxicity_model(examples: DataFrame, max_chars: int = 3_000_000) -> Toxic
     """
     if "priority" not in examples.columns:
         examples = examples.withColumn("priority", F.xxhash64("text"))
-    rows = collect_within(examples.select("text", "spans", "priority"), max_chars)
-    parts = [_tagged(rows[some]) for some in slices(pa.array([row.text for row in rows], pa.utf8()))]
-    if not any(tags.any() for _, tags, _ in parts):
-        return ToxicityModel(-_MAX_LOG_ODDS, 0.0, np.empty(0, int), np.empty(0))
-    return _fit(*(np.concatenate(arrays, axis=-1) for arrays in zip(*parts)))
+    return _fit(collect_within(examples.select("text", "spans", "priority"), max_chars))
 
 
 def tag_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add each row's ``toxicity`` from 0 to 1, and its ``toxic_spans`` in code points.
 
-    The score is 1 - prod(1 - p^2) over the words' probabilities p. Squaring lets one sure word
-    decide, and keeps faint doubts from adding up in a long text. A span is a run of words with
-    p of 0.5 or more. Each row is scored from its text alone, without a shuffle; a text without
-    words scores 0.
+    A span is a run of words with a probability of 0.5 or more. Each row is scored from its text
+    alone, without a shuffle. A text without words scores 0.
     """
     return with_fields(docs, _tagging(model))
 
@@ -95,9 +104,9 @@ def _tagging(model: ToxicityModel) -> Column:
             words = Words(as_list(texts))
             log_odds = model.bias + table[_features(words)].sum(axis=0, dtype=float)
             marginals = _posterior(log_odds, model.transition, words.is_first).marginals()
-            log_harmless = words.sums(np.log1p(-np.minimum(marginals**2, 1 - 1e-12)))
+            scores = sigmoid((_summaries(marginals, words.counts) * model.pooling).sum(axis=1))
             # Rounding hides the last digits, which depend on a text's place in the batch.
-            scores = np.round(1 - np.exp(log_harmless), 12)
+            scores = np.round(scores * (words.counts > 0), 12)
             return struct_of(toxicity=scores, toxic_spans=spans_of(words, marginals >= 0.5))
 
         return tag
@@ -118,31 +127,47 @@ def _clipped(log_odds: np.ndarray) -> np.ndarray:
     return np.clip(log_odds, -_MAX_LOG_ODDS, _MAX_LOG_ODDS)
 
 
-def _tagged(rows: Sequence[Row]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The features of the rows' words, their tags, and which words begin a text."""
+def _summaries(marginals: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """For each text: 1, and the number and the density of its toxic words, on a log scale.
+
+    The marginals are squared, so that faint doubts do not add up in a long text.
+    """
+    toxic = np.bincount(np.repeat(np.arange(len(counts)), counts), marginals**2, len(counts))
+    density = _DENSITY_WORDS * toxic / (counts + _DENSITY_WORDS)
+    return np.stack([np.ones(len(counts)), np.log1p(toxic), np.log1p(density)], axis=1)
+
+
+def _tagged(rows: Sequence[Row]) -> tuple[np.ndarray, ...]:
+    """The words' features and tags, which of them begin a text, and how many each text has."""
     words = Words([row.text for row in rows])
     tags = np.zeros(len(words.starts), bool)
     for origin, row in zip(words.text_starts, rows):
         for span in row.spans or ():
             if span and None not in span:
                 start, end = origin + np.clip([span.start, span.end], 0, len(row.text))
-                tags[words.ends.searchsorted(start, "right") : words.starts.searchsorted(end)] = True
-    return _features(words), tags, words.is_first
-
-
-def _fit(numbers: np.ndarray, tags: np.ndarray, is_first: np.ndarray) -> ToxicityModel:
-    # Only features that some toxic word has get a weight, with those of the words that share a stem
-    # with one. That leaves the bias to say that an unseen word is harmless.
-    related = np.isin(numbers[:-1], numbers[:-1, tags]).any(axis=0)
-    features = np.unique(numbers[:, related])
+                first = words.ends.searchsorted(start, "right")
+                tags[first : words.starts.searchsorted(end)] = True
+    return _features(words), tags, words.is_first, words.counts
+
+
+def _fit(rows: Sequence[Row]) -> ToxicityModel:
+    texts = pa.array([row.text for row in rows], pa.string())
+    parts = [_tagged(rows[some]) for some in slices(texts)]
+    if not any(tags.any() for _, tags, *_ in parts):
+        never = np.array([-_MAX_LOG_ODDS, 0, 0])
+        return ToxicityModel(-_MAX_LOG_ODDS, 0.0, np.empty(0, int), np.empty(0), never)
+    numbers, tags, is_first, counts = (np.concatenate(part, axis=-1) for part in zip(*parts))
+    features = _useful_features(numbers, tags)
     kinds, owners = np.isin(numbers, features).nonzero()
     columns = np.searchsorted(features, numbers[kinds, owners])
     linked = ~is_first[1:]
     toxic_pairs = (tags[1:] & tags[:-1] & linked).sum()
 
+    def log_odds_at(point: np.ndarray) -> np.ndarray:
+        return _clipped(point[0] + np.bincount(owners, point[2:][columns], len(tags)))
+
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
-        bias, transition, weights = point[0], _clipped(point[1]), point[2:]
-        log_odds = _clipped(bias + np.bincount(owners, weights[columns], len(tags)))
+        log_odds, transition = log_odds_at(point), _clipped(point[1])
         posterior = _posterior(log_odds, transition, is_first)
         loss = posterior.log_partition() - log_odds[tags].sum() - transition * toxic_pairs
         errors = posterior.marginals() - tags
@@ -151,9 +176,32 @@ def _fit(numbers: np.ndarray, tags: np.ndarray, is_first: np.ndarray) -> Toxicit
         gradient = np.concatenate([[errors.sum(), by_transition], by_weight])
         return loss + _RIDGE / 2 * (point**2).sum(), gradient + _RIDGE * point
 
-    start = np.zeros(2 + len(features))
-    start[0] = np.log(tags.mean())
+    start = np.append(np.log(tags.mean()), np.zeros(1 + len(features)))
     toxic_uses = np.bincount(columns, tags[owners], len(features))
-    scale = 1 / (np.concatenate([[tags.sum(), toxic_pairs], toxic_uses]) + 1)
-    point = minimize(objective, start, np.sqrt(scale), _STEPS)
-    return ToxicityModel(point[0], _clipped(point[1]), features, point[2:])
+    scale = (np.concatenate([[tags.sum(), toxic_pairs], toxic_uses]) + 1) ** -0.5
+    point = minimize(objective, start, scale, _STEPS)
+    marginals = _posterior(log_odds_at(point), _clipped(point[1]), is_first).marginals()
+    pooling = _fit_pooling(_summaries(marginals, counts), _summaries(tags, counts)[:, 1] > 0)
+    return ToxicityModel(point[0], _clipped(point[1]), features, point[2:], pooling)
+
+
+def _useful_features(numbers: np.ndarray, tags: np.ndarray) -> np.ndarray:
+    """The stems of words that share one with a toxic word, and the words that often precede those.
+
+    For every other word the bias says that it is harmless. A rare neighbour would only let the
+    model learn its examples by heart.
+    """
+    stems, neighbours = numbers[:-1], numbers[-1]
+    related = np.isin(stems, stems[:, tags]).any(axis=0)
+    before, uses = np.unique(neighbours[related], return_counts=True)
+    return np.union1d(stems[:, related], before[uses >= _MIN_NEIGHBOUR_USES])
+
+
+def _fit_pooling(summaries: np.ndarray, is_toxic: np.ndarray) -> np.ndarray:
+    def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
+        log_odds = (summaries * point).sum(axis=1)
+        loss = (np.logaddexp(0, log_odds) - is_toxic * log_odds).sum()
+        gradient = (summaries.T * (sigmoid(log_odds) - is_toxic)).sum(axis=1)
+        return loss + _POOLING_RIDGE / 2 * (point**2).sum(), gradient + _POOLING_RIDGE * point
+
+    return minimize(objective, np.zeros(3), np.ones(3), _STEPS)

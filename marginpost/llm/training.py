@@ -75,6 +75,11 @@ def collect_within(sample: DataFrame, max_chars: int) -> list[Row]:
     return sorted(fitting.withColumn("text", or_empty()).collect(), key=lambda row: row.priority)
 
 
+def sigmoid(log_odds: np.ndarray) -> np.ndarray:
+    """The logistic function, safe for any log-odds."""
+    return np.exp(-np.logaddexp(0, -log_odds))
+
+
 def minimize(objective: Objective, start: np.ndarray, scale: np.ndarray, steps: int) -> np.ndarray:
     """L-BFGS with backtracking. ``scale`` estimates the inverse curvature along each parameter."""
     point, (value, gradient) = start, objective(start)

@@ -10,6 +10,9 @@ _RAW_SHEET = ", ".join(
     f"{name} {'date' if name == 'last_trans_date' else 'string'}" for name in SHEET_COLUMNS
 )
 
+# By default, a stream skips files that are a week older than the newest one that it has seen.
+FILES_OF_ANY_AGE = {"maxFileAge": "365000d"}
+
 # The tables that can arrive as streams.
 STREAM_SCHEMAS = {
     "pricing_lines": f"row_id long, {_RAW_SHEET}",
@@ -41,7 +44,7 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000
 ) -> DataFrame:
     """Read a table's files as they arrive, with its declared schema."""
-    reader = spark.readStream.schema(STREAM_SCHEMAS[name])
+    reader = spark.readStream.schema(STREAM_SCHEMAS[name]).options(**FILES_OF_ANY_AGE)
     # A stream accepts a single file only through a glob; the braces match a folder just as well.
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(
         f"{data_dir}/{{{name}.parquet}}"

@@ -15,6 +15,7 @@ from marginpost.scale.staging import stage
 from marginpost.schema import SHEET_COLUMNS
 from marginpost.sources import grid
 from marginpost.sources.listing import file_catalog, file_path
+from marginpost.sources.tables import FILES_OF_ANY_AGE
 from marginpost.sources.xlsx_cells import sheet_rows
 
 # Day numbers count from 1899-12-30. These are 1970-01-01, 0001-01-01 and 9999-12-31.
@@ -38,7 +39,7 @@ def workbooks_in_folder(spark: SparkSession, folder: str) -> DataFrame:
 def workbooks_arriving_in(spark: SparkSession, folder: str) -> DataFrame:
     """``workbooks_in_folder`` as a stream. Uploads must be moved into the folder when complete."""
     schema = "path string, modificationTime timestamp, length long, content binary"
-    return spark.readStream.load(folder, schema=schema, **_XLSX_FILES).select(
+    return spark.readStream.load(folder, schema=schema, **_XLSX_FILES, **FILES_OF_ANY_AGE).select(
         F.xxhash64("path").alias("file_id"),
         F.col("path").alias("file_path"),
         F.col("content").alias("file_bytes"),

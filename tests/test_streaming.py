@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import time
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -41,8 +43,18 @@ FEEDS = {
 
 
 def deliver(data_dir: Path, table: str, rows: list[dict]) -> None:
+    """Add a file that is dated 60 days before the one that came before it."""
     folder = data_dir / f"{table}.parquet"
-    write_rows(folder / f"{len(list(folder.glob('*')))}.parquet", table, rows)
+    number = len(list(folder.glob("*")))
+    write_rows(data_dir / "draft", table, rows)
+    back_date(data_dir / "draft", days=60 * number)
+    folder.mkdir(exist_ok=True)
+    (data_dir / "draft").rename(folder / f"{number}.parquet")
+
+
+def back_date(path: Path, days: int) -> None:
+    moment = time.time() - days * 86_400
+    os.utime(path, (moment, moment))
 
 
 def forget_last_commit(output) -> None:

@@ -4,27 +4,27 @@ from __future__ import annotations
 
 import json
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from operator import and_
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marginpost.folders import Folder
+from marginpost.scale.parallel import concurrently
 from marginpost.scale.tuning import TABLE_BUCKETS
 from marginpost.schema import column
 
 _LAYOUT_NOTE = "_layout.json"
 _PENDING_NOTE = "_pending"
 _BUCKET = "key_bucket"
-# Spark replaces only partitions that it has rows for, so an emptied one gets a placeholder row.
-_PLACEHOLDER = "is_placeholder"
 
 
 @dataclass(frozen=True)
 class Table:
-    """A Parquet table with one writer at a time.
+    """A plain Parquet table, which any reader can read, with one writer at a time.
 
     Attributes:
         folder: Where the table lies. A folder that something else made is never written to.
@@ -82,7 +82,7 @@ class Table:
         ``keys`` must include the partition and bucket columns; only its partitions are rewritten.
         Their new content is written aside in full first, so if the job stops while they are being
         replaced, the next writer completes the change and nothing is lost. Both arguments are read
-        more than once.
+        more than once. For frequent small changes, use a ``VersionedTable``.
         """
         if not self.exists():
             self.replace_partitions(rows)
@@ -91,9 +91,9 @@ class Table:
         kept = self._scan(self._may_hold(keys)).join(keys, keys.columns, "left_anti")
         touched = self._bucketed(keys).select(*self._partition_columns()).distinct()
         pending = self.folder.temporary("_change")
-        content = _with_placeholders(self._bucketed(rows.unionByName(kept)), touched)
-        content.write.parquet((pending / "rows").path)
-        self.folder.write_note(_PENDING_NOTE, f"{pending.name}/rows")
+        self._bucketed(rows.unionByName(kept)).write.parquet((pending / "rows").path)
+        touched.write.parquet((pending / "partitions").path)
+        self.folder.write_note(_PENDING_NOTE, pending.name)
         self._finish_pending()
         pending.remove()
 
@@ -101,20 +101,30 @@ class Table:
         name = self.folder.read_note(_PENDING_NOTE)
         if not name:
             return
-        content = self.folder.spark.read.parquet((self.folder / name).path)
-        touched = content.where(F.col(_PLACEHOLDER)).select(*self._partition_columns())
-        self._publish(content.where(F.isnull(_PLACEHOLDER)).drop(_PLACEHOLDER), touched)
+        pending, read = self.folder / name, self.folder.spark.read.parquet
+        self._publish(read((pending / "rows").path), read((pending / "partitions").path))
         self.folder.write_note(_PENDING_NOTE, "")
 
     def _publish(self, rows: DataFrame, covering: DataFrame | None) -> None:
-        if covering is not None:
-            rows = _with_placeholders(rows, covering.exceptAll(rows.select(*covering.columns)))
+        """Spark replaces only partitions that it has rows for; the others get a file of no rows."""
+        earlier = self._a_file_of_each(covering) if covering is not None and self.exists() else []
         self._save(rows, "dynamic")
+        nothing = rows.drop(*self._partition_columns()).limit(0)
+        emptied = [file.parent.path for file in earlier if file.exists()]
+        writes = [partial(nothing.write.parquet, path, mode="overwrite") for path in emptied]
+        concurrently(self.folder.spark, writes)
+
+    def _a_file_of_each(self, partitions: DataFrame) -> list[Folder]:
+        """One file of each listed partition that has rows: no more than the table has subfolders."""
+        names = partitions.columns
+        files = self._stored().groupBy(*names).agg(F.min("_metadata.file_path").alias("uri"))
+        listed = files.join(partitions, names, "left_semi").collect()
+        return [Folder(self.folder.spark, unquote(row.uri)) for row in listed]
 
     def _save(self, rows: DataFrame, overwrite_mode: str) -> None:
         self._claim_folder()
         layout = {
-            "schema": rows.drop(_BUCKET, _PLACEHOLDER).schema.jsonValue(),
+            "schema": rows.drop(_BUCKET).schema.jsonValue(),
             "buckets": self._bucket_count(),
         }
         partitions = self._partition_columns()
@@ -141,13 +151,11 @@ class Table:
         parent.write_note(claim, "marginpost")
 
     def _scan(self, condition: Column) -> DataFrame:
-        schema = self._schema()
-        names = schema.fieldNames()
-        reader = self.folder.spark.read.schema(
-            schema.add(_PLACEHOLDER, "boolean").add(_BUCKET, "long")
-        )
-        stored = reader.parquet(self.folder.path).where(F.isnull(_PLACEHOLDER) & condition)
-        return stored.select(*map(column, names))
+        return self._stored().where(condition).select(*map(column, self._schema().fieldNames()))
+
+    def _stored(self) -> DataFrame:
+        schema = self._schema().add(_BUCKET, "long")
+        return self.folder.spark.read.schema(schema).parquet(self.folder.path)
 
     def _may_hold(self, keys: DataFrame) -> Column:
         """A partition filter. It lists no more values than the table has subfolders."""
@@ -178,8 +186,3 @@ class Table:
 
     def _layout(self) -> dict:
         return json.loads(self.folder.read_note(_LAYOUT_NOTE) or "{}")
-
-
-def _with_placeholders(rows: DataFrame, partitions: DataFrame) -> DataFrame:
-    placeholders = partitions.withColumn(_PLACEHOLDER, F.lit(True))
-    return rows.unionByName(placeholders, allowMissingColumns=True)

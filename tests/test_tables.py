@@ -45,6 +45,14 @@ def test_replacing_partitions_empties_those_it_covers(spark, table):
     covered = keys(spark, ("a", 0), ("b", 0)).select("part")
     table.replace_partitions(rows(spark, ("a", 9, "new")), covering=covered)
     assert values(table.read(), "part", "id") == [("a", 9), ("c", 4)]
+    assert values(spark.read.parquet(table.folder.path), "part", "id") == [("a", 9), ("c", 4)]
+
+
+def test_a_partition_with_an_awkward_name_is_emptied_for_any_reader(spark, tmp_path):
+    table = Table(Folder(spark, f"{tmp_path}/a b%20+c/table"), ("part",))
+    table.replace(rows(spark, ("x/y: 100% +", 1, "old")))
+    table.upsert(rows(spark), keys(spark, ("x/y: 100% +", 1)))
+    assert spark.read.parquet(table.folder.path).count() == 0
 
 
 def test_the_next_writer_completes_an_upsert_that_stopped_halfway(spark, table, monkeypatch):

@@ -23,16 +23,17 @@ from marginpost.operators.normalize import normalize_lines
 from marginpost.scale.staging import stage
 from marginpost.schema import SHEET_COLUMNS
 from marginpost.sinks.tables import Table
+from marginpost.sinks.versions import VersionedTable
 
 
-def extract_table(output: Folder) -> Table:
+def extract_table(output: Folder) -> VersionedTable:
     """The latest version of each line. Deletes are kept, so that no older change revives a line."""
-    return Table(output / "extract", bucket_by="row_id", sort_by=("row_id",))
+    return VersionedTable(output / "extract", ("row_id",))
 
 
-def rejected_changes_table(output: Folder) -> Table:
+def rejected_changes_table(output: Folder) -> VersionedTable:
     """Changes that are neither an upsert nor a delete, each once."""
-    return Table(output / "rejected_changes", bucket_by="change_id")
+    return VersionedTable(output / "rejected_changes", ("change_id",))
 
 
 def manager_sheets_table(output: Folder) -> Table:
@@ -45,21 +46,20 @@ def load_extract(lines: DataFrame, output: Folder) -> None:
     """Store an extract for merging, unless that has been done: loading again would undo merges."""
     table = extract_table(output)
     if not table.exists():
-        table.write(as_original_versions(lines.select("row_id", *SHEET_COLUMNS)))
+        table.upsert(as_original_versions(lines.select("row_id", *SHEET_COLUMNS)))
 
 
 def merge_changes(changes: DataFrame, output: Folder) -> DataFrame:
     """Merge a batch of corrections into the stored extract, and return its live lines.
 
-    Batches may overlap, repeat and come in any order.
+    Batches may overlap, repeat and come in any order. Only the lines that change are written.
     """
-    invalid = stage(changes.where(~is_valid_change()).distinct())
-    rejected_changes_table(output).upsert(invalid, invalid.select("change_id"))
+    invalid = changes.where(~is_valid_change()).distinct()
+    rejected_changes_table(output).upsert(invalid)
 
     table = extract_table(output)
-    stored = table.read_for_update(changes.select("row_id").distinct())
-    newer = stage(newer_changes(deciding_changes(changes), stored))
-    table.upsert(newer, newer.select("row_id"))
+    stored = table.read_for(changes.select("row_id"))
+    table.upsert(newer_changes(deciding_changes(changes), stored))
     live = table.read().where(is_upsert())
     return live.select("row_id", *SHEET_COLUMNS, F.col("change_id").alias("last_change_id"))
 

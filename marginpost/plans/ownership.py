@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from marginpost.folders import Folder
 from marginpost.functions.dates import month_start
 from marginpost.scale.latest import latest_rows
-from marginpost.scale.staging import stage
-from marginpost.sinks.tables import Table
+from marginpost.scale.staging import scratch_scope, stage
+from marginpost.sinks.versions import VersionedTable
 
 _OWNER = ("rep_email", "manager_email")
 
@@ -20,14 +20,14 @@ def merge_ownership(extracts: DataFrame, output: Folder) -> DataFrame:
     A row is a run of observed months with one owner, valid until the customer's next run starts.
     Each row remembers its months, so any month can be merged at any time, and more than once.
     """
-    table = Table(output / "ownership", bucket_by="bill_to", sort_by=("bill_to", "valid_from"))
-    owners = stage(_monthly_owners(extracts))
-    customers = owners.select("bill_to")
-    if table.exists():
-        stored = table.read_for_update(customers)
-        earlier = stored.select("bill_to", F.explode("months").alias("month"), *_OWNER)
-        owners = owners.unionByName(earlier.join(owners, ["bill_to", "month"], "left_anti"))
-    table.upsert(_runs(owners), customers)
+    table = VersionedTable(output / "ownership", ("bill_to",))
+    with scratch_scope(output.spark):
+        owners = stage(_monthly_owners(extracts))
+        if table.exists():
+            stored = table.read_for(owners.select("bill_to"))
+            earlier = stored.select("bill_to", F.explode("months").alias("month"), *_OWNER)
+            owners = owners.unionByName(earlier.join(owners, ["bill_to", "month"], "left_anti"))
+        table.upsert(_runs(owners))
     return table.read().drop("months")
 
 

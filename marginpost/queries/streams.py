@@ -63,7 +63,7 @@ def stream_daily_margin(
 ) -> DataFrame:
     """Each customer's daily sales and margin, with every invoice line counted once."""
     sales = stream_table(spark, data_dir, "invoice_lines")
-    return keep_daily_margins(sales, output_folder(spark, output_dir)).finish().drop("sales_month")
+    return keep_daily_margins(sales, output_folder(spark, output_dir)).finish()
 
 
 def stream_below_floor_alerts(

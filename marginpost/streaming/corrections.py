@@ -19,10 +19,10 @@ from marginpost.operators.normalize import with_money
 from marginpost.scale.latest import latest_rows
 from marginpost.scale.parallel import concurrently
 from marginpost.scale.staging import stage
-from marginpost.sinks.tables import Table
-from marginpost.streaming.jobs import RunningJob, add_to_totals, for_each_batch, store_batch
+from marginpost.sinks.versions import VersionedTable
+from marginpost.streaming.jobs import RunningJob, add_to_totals, for_each_batch
 
-_SHEET = ["manager_email", "category"]
+_SHEET = ("manager_email", "category")
 _VERSION = ["row_id", "op", *CHANGE_ORDER, *_SHEET, "gross_sales", "opp_to_floor"]
 # The extract itself is booked as a batch before the stream's first.
 _OPENING_BATCH = -1
@@ -33,24 +33,27 @@ def keep_corrected_totals(
 ) -> RunningJob:
     """Start from an extract's totals and adjust them for each change that wins.
 
-    A ledger, ``line_versions``, records what each version of a line contributes. A batch takes back
-    the versions that it supersedes and adds its own. It looks only at earlier batches' entries, so
-    it comes to the same adjustment when it is repeated.
+    A ledger, ``line_versions``, records what each line's last two versions contribute. A batch takes
+    back the versions that it supersedes and adds its own. It looks only at earlier batches' entries,
+    so it comes to the same adjustment when it is repeated.
     """
-    ledger = Table(output / "line_versions", ("batch_id",), bucket_by="row_id", sort_by=("row_id",))
-    totals = Table(output / "corrected_totals", bucket_by="manager_email")
+    ledger = VersionedTable(output / "line_versions", ("row_id",))
+    totals = VersionedTable(output / "corrected_totals", _SHEET)
 
     def book(added: DataFrame, superseded: DataFrame, batch_id: int) -> None:
+        entries = added.withColumn("batch_id", F.lit(batch_id).cast("long")).unionByName(
+            superseded.withColumn("batch_id", F.lit(batch_id - 1))
+        )
         concurrently(
             output.spark,
             [
-                lambda: store_batch(ledger, added, batch_id),
-                lambda: add_to_totals(totals, _adjustment(added, superseded), _SHEET, batch_id),
+                lambda: ledger.upsert(entries),
+                lambda: add_to_totals(totals, _adjustment(added, superseded), batch_id),
             ],
         )
 
     def apply_changes(batch: DataFrame, batch_id: int) -> None:
-        known = ledger.read_for_update(batch.select("row_id").distinct())
+        known = ledger.read_for(batch.select("row_id"))
         earlier = known.where(F.col("batch_id") < batch_id).select(*_VERSION)
         current = stage(latest_rows(earlier, ["row_id"], CHANGE_ORDER))
         winners = stage(newer_changes(deciding_changes(batch), current))

@@ -10,8 +10,8 @@ from marginpost.functions.dates import MICROS_PER_MINUTE
 from marginpost.operators.delivery import MESSAGE_KEY, canonical_events, is_event
 from marginpost.scale.ranking import running_sums
 from marginpost.scale.staging import stage
-from marginpost.sinks.tables import Table
-from marginpost.streaming.jobs import RunningJob, for_each_batch, store_batch
+from marginpost.sinks.versions import VersionedTable
+from marginpost.streaming.jobs import RunningJob, for_each_batch
 
 
 def track_failure_bursts(
@@ -24,13 +24,12 @@ def track_failure_bursts(
     bursts, which is why all of a touched mailbox's rows are replaced.
     """
     gap = gap_minutes * MICROS_PER_MINUTE
-    slots = Table(output / "failure_slots", bucket_by="recipient_email")
-    bursts = Table(output / "failure_bursts", bucket_by="recipient_email")
+    slots = VersionedTable(output / "failure_slots", ("recipient_email", "slot"))
+    bursts = VersionedTable(output / "failure_bursts", ("recipient_email",))
 
     def rebuild(changed: DataFrame, _: int) -> None:
-        slots.upsert(changed, changed.select("recipient_email", "slot"))
-        mailboxes = changed.select("recipient_email").distinct()
-        bursts.upsert(_bursts(slots.read_for_update(mailboxes), gap), mailboxes)
+        slots.upsert(changed)
+        bursts.upsert(_bursts(slots.read_for(changed.select("recipient_email")), gap))
 
     counted = (
         _distinct_events(send_log, "failed")
@@ -53,13 +52,13 @@ def track_unconfirmed(
     Each batch looks again at the messages that it has events for, so a late confirmation withdraws
     its row.
     """
-    events = Table(output / "message_events", ("report_month", "batch_id"))
-    unconfirmed = Table(output / "unconfirmed_messages", ("report_month",))
+    events = VersionedTable(output / "message_events", (*MESSAGE_KEY, "log_id"))
+    unconfirmed = VersionedTable(output / "unconfirmed_messages", tuple(MESSAGE_KEY))
 
-    def reassess(new_events: DataFrame, batch_id: int) -> None:
-        store_batch(events, new_events, batch_id)
+    def reassess(new_events: DataFrame, _: int) -> None:
+        events.upsert(new_events)
         messages = new_events.select(*MESSAGE_KEY).distinct()
-        history = events.read_for_update(messages)
+        history = events.read_for(messages)
         unconfirmed.upsert(_unconfirmed(history, wait_minutes * MICROS_PER_MINUTE), messages)
 
     relevant = _distinct_events(send_log, "queued", "sent", "failed")

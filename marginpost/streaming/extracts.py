@@ -14,6 +14,7 @@ from marginpost.scale.joins import Lookup
 from marginpost.scale.parallel import concurrently
 from marginpost.scale.staging import stage
 from marginpost.sinks.tables import Table
+from marginpost.sinks.versions import VersionedTable
 from marginpost.sources.workbooks import read_workbooks
 from marginpost.streaming.jobs import (
     RunningJob,
@@ -44,7 +45,7 @@ def keep_team_summaries(
     extracts: DataFrame, output: Folder, interval: str | None = None
 ) -> RunningJob:
     """Keep each month's sums per manager, category and rep current as extract rows arrive."""
-    key = ["report_month", "manager_email", "category", "rep_name"]
+    key = ("report_month", "manager_email", "category", "rep_name")
     groups = (
         with_money(reported_lines(extracts))
         .where(F.col("rep_name").isNotNull())
@@ -52,23 +53,21 @@ def keep_team_summaries(
         .groupBy(*key)
         .agg(F.count("*").alias("n_lines"), *money_sums())
     )
-    table = Table(output / "team_summaries", ("report_month",), sort_by=("manager_email",))
-    return upsert_into(table, groups, key, output, interval)
+    return upsert_into(VersionedTable(output / "team_summaries", key), groups, output, interval)
 
 
 def take_in_workbooks(files: DataFrame, output: Folder, interval: str | None = None) -> RunningJob:
     """Read each distinct upload once, and keep the totals per manager and category current.
 
-    Lines go to ``workbook_lines``, unreadable files to ``unreadable_files`` and the digests of new
-    files to ``known_files``, a partition per micro-batch. Repeats are found among the digests, so
-    however often one file is uploaded, its bytes are never gathered in one task. The result is the
-    totals.
+    Lines go to ``workbook_lines`` and unreadable files to ``unreadable_files``, a partition per
+    micro-batch. Repeats are found among the digests in ``known_files``, so however often one file is
+    uploaded, its bytes are never gathered in one task. The result is the totals.
     """
-    key = ["manager_email", "category"]
-    known = Table(output / "known_files", ("batch_id",), bucket_by="digest")
+    key = ("manager_email", "category")
+    known = VersionedTable(output / "known_files", ("digest",))
     lines = Table(output / "workbook_lines", ("batch_id",), rebalance=False)
     unreadable = Table(output / "unreadable_files", ("batch_id",))
-    totals = Table(output / "workbook_totals", bucket_by="manager_email")
+    totals = VersionedTable(output / "workbook_totals", key)
 
     def take_in(uploads: DataFrame, batch_id: int) -> None:
         new = Lookup(_new_files(uploads, known, batch_id), ["file_id"])
@@ -83,10 +82,10 @@ def take_in_workbooks(files: DataFrame, output: Folder, interval: str | None = N
         concurrently(
             output.spark,
             [
-                lambda: store_batch(known, new.rows, batch_id),
+                lambda: known.upsert(new.rows.withColumn("batch_id", F.lit(batch_id).cast("long"))),
                 lambda: store_batch(lines, intake.lines, batch_id),
                 lambda: store_batch(unreadable, intake.rejected, batch_id),
-                lambda: add_to_totals(totals, deltas, key, batch_id),
+                lambda: add_to_totals(totals, deltas, batch_id),
             ],
         )
 
@@ -94,12 +93,12 @@ def take_in_workbooks(files: DataFrame, output: Folder, interval: str | None = N
     return RunningJob([query], lambda: totals.read().drop("batch_id"))
 
 
-def _new_files(uploads: DataFrame, known: Table, batch_id: int) -> DataFrame:
+def _new_files(uploads: DataFrame, known: VersionedTable, batch_id: int) -> DataFrame:
     """The ``digest`` and first ``file_id`` of each content that no earlier batch had."""
     digest = F.sha2("file_bytes", 256).alias("digest")
     contents = uploads.groupBy(digest).agg(F.min("file_id").alias("file_id"))
     if not known.exists():
         return contents
     contents = stage(contents)
-    earlier = known.read_for_update(contents.select("digest")).where(F.col("batch_id") < batch_id)
+    earlier = known.read_for(contents.select("digest")).where(F.col("batch_id") < batch_id)
     return contents.join(earlier, "digest", "left_anti")

@@ -13,14 +13,16 @@ from marginpost.analytics.invoices import (
     shortfall_milli,
 )
 from marginpost.folders import Folder
-from marginpost.functions.dates import MICROS_PER_DAY, month_start, utc_day
+from marginpost.functions.dates import MICROS_PER_DAY, utc_day
 from marginpost.functions.numbers import plausible_margin, thousandths, total
 from marginpost.operators.cleaning import is_category
 from marginpost.operators.normalize import customer_items
 from marginpost.scale.joins import Lookup
 from marginpost.scale.latest import latest_rows
+from marginpost.scale.staging import stage_measured
 from marginpost.schema import BASEMENT
 from marginpost.sinks.tables import Table
+from marginpost.sinks.versions import VersionedTable
 from marginpost.streaming.jobs import RunningJob, for_each_batch, store_batch, upsert_into
 
 
@@ -39,28 +41,34 @@ def keep_daily_margins(
             total("amount_cents").alias("sales_cents"),
             overall_margin().alias("margin"),
         )
-        .withColumn("sales_month", month_start("sales_day"))
     )
-    table = Table(output / "daily_margins", ("sales_month",), sort_by=("bill_to", "sales_day"))
-    return upsert_into(table, days, ["sales_month", "bill_to", "sales_day"], output, interval)
+    table = VersionedTable(output / "daily_margins", ("sales_day", "bill_to"))
+    return upsert_into(table, days, output, interval)
 
 
 def alert_below_floor(
     lines: DataFrame, invoices: DataFrame, output: Folder, interval: str | None = None
 ) -> RunningJob:
-    """Record one alert for each arriving sale of a Basement item below its floor in the extract."""
+    """Record one alert for each arriving sale of a Basement item below its floor in the extract.
+
+    The job has no state but its alerts, against which it checks a sale that is delivered again.
+    """
     watched = Lookup(_watched_pairs(lines), PAIR)
-    table = Table(output / "below_floor_alerts", ("batch_id",))
+    table = Table(output / "below_floor_alerts", ("batch_id",), sort_by=("invoice_line_id",))
 
     def alert(sales: DataFrame, batch_id: int) -> None:
         below = watched.join(sales, spread_by="invoice_line_id").where(shortfall_milli() > 0)
         shown = ["invoice_line_id", "invoiced_at", "rep_email", *PAIR, "floor_milli"]
-        store_batch(table, below.select(*shown, line_margin().alias("margin")), batch_id)
+        alerts = below.select(*shown, line_margin().alias("margin")).distinct()
+        if table.exists():
+            # Ids rise with posting, so Parquet skips all but the latest alerts.
+            alerts, ids = stage_measured(alerts, least=F.min("invoice_line_id"))
+            is_recent = (F.col("batch_id") < batch_id) & (F.col("invoice_line_id") >= ids["least"])
+            alerts = alerts.join(table.read().where(is_recent), "invoice_line_id", "left_anti")
+        store_batch(table, alerts, batch_id)
 
-    new_sales = (
-        customer_items(invoices.where(is_costed_sale()))
-        .select("invoice_line_id", "invoiced_at", *PAIR, "amount_cents", "cost_cents")
-        .dropDuplicates(["invoice_line_id"])
+    new_sales = customer_items(invoices.where(is_costed_sale())).select(
+        "invoice_line_id", "invoiced_at", *PAIR, "amount_cents", "cost_cents"
     )
     query = for_each_batch(new_sales, alert, output, table.folder.name, interval)
     return RunningJob([query], lambda: table.read().drop("batch_id"))

@@ -18,6 +18,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from marginpost.folders import Folder
 from marginpost.scale.staging import scratch_folder, scratch_scope, stage
 from marginpost.sinks.tables import Table
+from marginpost.sinks.versions import VersionedTable
 
 _STATE_STORE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -91,12 +92,12 @@ def for_each_batch(
 
 
 def upsert_into(
-    table: Table, groups: DataFrame, key: Sequence[str], output: Folder, interval: str | None
+    table: VersionedTable, groups: DataFrame, output: Folder, interval: str | None
 ) -> RunningJob:
     """Keep a table equal to a streaming aggregate, writing only the groups that changed."""
 
     def upsert(changed: DataFrame, _: int) -> None:
-        table.upsert(changed, changed.select(*key))
+        table.upsert(changed)
 
     query = for_each_batch(groups, upsert, output, table.folder.name, interval)
     return RunningJob([query], table.read)
@@ -107,18 +108,19 @@ def store_batch(table: Table, rows: DataFrame, batch_id: int) -> None:
     table.replace_partitions(rows.withColumn("batch_id", F.lit(batch_id).cast("long")))
 
 
-def add_to_totals(table: Table, deltas: DataFrame, key: Sequence[str], batch_id: int) -> None:
+def add_to_totals(table: VersionedTable, deltas: DataFrame, batch_id: int) -> None:
     """Add a batch's sums to stored totals, and remove groups whose ``n_lines`` falls to zero.
 
     Each total remembers the last batch in it, so adding a batch again changes nothing.
     """
+    key = list(table.key)
     amounts = [name for name in deltas.columns if name not in key]
     rows = stage(deltas.withColumn("batch_id", F.lit(batch_id).cast("long")))
     keys = rows.select(*key)
     if table.exists():
-        stored = table.read_for_update(keys)
+        stored = table.read_for(keys)
         up_to_date = stored.where(F.col("batch_id") >= batch_id)
-        rows = stored.unionByName(rows.join(up_to_date, list(key), "left_anti"))
+        rows = stored.unionByName(rows.join(up_to_date, key, "left_anti"))
     totals = rows.groupBy(*key).agg(
         *(F.sum(name).alias(name) for name in amounts), F.max("batch_id").alias("batch_id")
     )

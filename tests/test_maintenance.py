@@ -48,6 +48,16 @@ def test_a_feed_merges_to_the_same_lines_in_any_batches(spark, awkward_dir, outp
     assert values(rejected, "change_id") == values(invalid, "change_id")
 
 
+def test_merging_fifty_changes_writes_a_small_share_of_the_table(spark, sample_dir, output):
+    lines, feed = (read_table(spark, sample_dir, n) for n in ("pricing_lines", "line_updates"))
+    corrections.load_extract(lines, output)
+    loaded = parquet_files(output, "extract/*")
+    corrections.merge_changes(feed.orderBy("change_id").limit(50), output)
+    written = parquet_files(output, "extract/*") - loaded
+    sizes = [sum(path.stat().st_size for path in files) for files in (written, loaded)]
+    assert 0 < sizes[0] < 0.05 * sizes[1]
+
+
 def test_a_refresh_rewrites_only_affected_managers_and_clears_emptied_sheets(spark, output):
     sam, ola, new = manager("Elm, Sam", "sam"), manager("Yew, Ola", "ola"), manager("Ivy", "new")
     lines = frame(spark, [line(1), line(2, category="Attic"), line(3, **sam), line(4, **ola)])

@@ -9,6 +9,7 @@ import pytest
 from marginpost.folders import Folder
 from marginpost.scale.tuning import TABLE_BUCKETS
 from marginpost.sinks.tables import Table
+from marginpost.sinks.versions import VersionedTable
 from tests.builders import values
 
 
@@ -90,3 +91,31 @@ def test_a_folder_that_something_else_made_is_left_alone(spark, tmp_path):
 def test_reading_a_table_that_was_never_finished_fails(output):
     with pytest.raises(FileNotFoundError, match="No finished table"):
         Table(output).read()
+
+
+def stored_bytes(folder: Folder) -> dict[Path, int]:
+    return {path: path.stat().st_size for path in Path(folder.path).rglob("*.parquet")}
+
+
+def test_versions_follow_a_dictionary_through_merges_and_spare_the_large_layer(spark, output):
+    table = VersionedTable(output, ("id",))
+    table.upsert(spark.range(20_000).selectExpr("'' AS part", "id", "md5(string(id)) AS text"))
+    base, expected = stored_bytes(output), dict(values(table.read(), "id", "text"))
+    for step in range(9):
+        table.upsert(rows(spark, ("", step % 4, f"step {step}")), spark.range(step, step + 2))
+        expected = {n: text for n, text in expected.items() if n not in (step, step + 1)}
+        expected[step % 4] = f"step {step}"
+    assert values(table.read(), "id", "text") == sorted(expected.items())
+    for wanted in (spark.range(12), spark.range(300)):
+        assert values(table.read_for(wanted), "id")[:5] == [(0,), (1,), (2,), (3,), (10,)]
+    assert base.items() <= stored_bytes(output).items() and len(table.read().inputFiles()) <= 6
+
+
+def test_a_change_whose_note_was_cut_short_has_no_effect(spark, output):
+    table = VersionedTable(output, ("id",))
+    for text in ("first", "second"):
+        table.upsert(rows(spark, ("a", 1, text), ("b", 1, text)))
+    output.write_note("_layers_1.json", "[2, [0")
+    assert values(table.read(), "part", "text") == [("a", "first"), ("b", "first")]
+    table.upsert(rows(spark, ("c", 1, "third")))
+    assert values(table.read(), "part", "text") == [("c", "third")]

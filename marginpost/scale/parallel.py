@@ -33,12 +33,13 @@ def spread_if_few_files(rows: DataFrame, *keys: str) -> DataFrame:
     """Shuffle rows ahead of costly per-row work, but only if their files would leave cores idle.
 
     That is so for a few files of modest size, which are often a single row group each. Larger
-    inputs are returned as they are.
+    inputs, and those of unknown size, are returned as they are.
     """
-    spark, files = rows.sparkSession, rows.inputFiles()
+    # The list may be long, so it stays in the JVM unless it proves to be short.
+    spark, files = rows.sparkSession, rows._jdf.inputFiles()
     cores = spark.sparkContext.defaultParallelism
     sizes = (Folder(spark, unquote(uri)).size_in_bytes() for uri in files)
-    if len(files) < cores and all(size <= _ROW_GROUP_BYTES for size in sizes):
+    if 0 < len(files) < cores and all(size <= _ROW_GROUP_BYTES for size in sizes):
         return rows.repartition(cores, *keys)
     return rows
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginpost.functions.numbers import exact
+from marginpost.scale.ranking import number_rows
 
 _MAX_ROWS_PER_FILE = 10**12
 
@@ -13,16 +14,24 @@ _MAX_ROWS_PER_FILE = 10**12
 def file_catalog(scan: DataFrame, folder: str) -> DataFrame:
     """``file_id`` and ``file_path`` of a scan's files, numbered by path.
 
-    This reuses the listing that Spark made to plan the scan. Unlike the scan, it has empty files.
-
     Raises:
         FileNotFoundError: If the scan has no files.
     """
-    uris = sorted(scan.inputFiles())
-    if not uris:
+    listed = listed_files(scan)
+    if listed.isEmpty():
         raise FileNotFoundError(f"No input files in {folder}")
-    listed = scan.sparkSession.createDataFrame(enumerate(uris, 1), "file_id long, uri string")
-    return listed.select("file_id", file_path("uri").alias("file_path"))
+    return number_rows(listed, [], ["file_path"], "file_id").select("file_id", "file_path")
+
+
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The ``file_path`` of each of a scan's files. Unlike the scan, this has the empty ones too.
+
+    It is the listing that Spark made to plan the scan, handed over without leaving the JVM.
+    """
+    spark, jvm = scan.sparkSession, scan.sparkSession._jvm
+    uris = jvm.java.util.Arrays.asList(scan._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(uris, jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark).select(file_path("value").alias("file_path"))
 
 
 def row_id_in_files(row_number: str) -> Column:

@@ -14,12 +14,13 @@ from marginpost.scale.joins import Lookup
 from marginpost.scale.staging import stage
 from marginpost.schema import SHEET_COLUMNS
 from marginpost.sources import grid
-from marginpost.sources.listing import file_catalog, file_path
+from marginpost.sources.listing import file_catalog, file_path, listed_files
 from marginpost.sources.tables import FILES_OF_ANY_AGE
 from marginpost.sources.xlsx_cells import sheet_rows
 
 # Day numbers count from 1899-12-30. These are 1970-01-01, 0001-01-01 and 9999-12-31.
 _UNIX_EPOCH_SERIAL, _FIRST_SERIAL, _LAST_SERIAL = 25_569, -693_593, 2_958_465
+_UPLOAD_FOLDER = "upload_folder"
 _XLSX_FILES = {
     "format": "binaryFile",
     "pathGlobFilter": "*.[xX][lL][sS][xX]",
@@ -41,11 +42,24 @@ def workbooks_arriving_in(spark: SparkSession, folder: str) -> DataFrame:
     schema = "path string, modificationTime timestamp, length long, content binary"
     return spark.readStream.load(folder, schema=schema, **_XLSX_FILES, **FILES_OF_ANY_AGE).select(
         F.xxhash64("path").alias("file_id"),
-        F.col("path").alias("file_path"),
+        F.col("path").alias("file_path", metadata={_UPLOAD_FOLDER: folder}),
         F.col("content").alias("file_bytes"),
     )
 
 
+def empty_uploads(stream: DataFrame) -> DataFrame | None:
+    """The files of no bytes in the folder of ``workbooks_arriving_in``, which Spark's scans skip.
+
+    Any other stream of workbooks has its empty files as rows, and gives None.
+    """
+    folder = stream.schema["file_path"].metadata.get(_UPLOAD_FOLDER)
+    if folder is None:
+        return None
+    scan = stream.sparkSession.read.load(folder, **_XLSX_FILES)
+    empty = listed_files(scan).subtract(scan.select(file_path()))
+    return empty.withColumns({"file_id": F.xxhash64("file_path"), "file_bytes": F.lit(b"")})
+
+
 def read_workbooks(
     files: DataFrame, for_role: Role | None = None, extra_headers: Sequence[str] = ()
 ) -> grid.Intake:

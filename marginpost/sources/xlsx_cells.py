@@ -5,11 +5,11 @@ from __future__ import annotations
 import io
 import posixpath
 import re
-import zlib
+from collections import deque
 from collections.abc import Iterator
 from itertools import islice
-from xml.etree.ElementTree import Element, ParseError, fromstring, iterparse
-from zipfile import BadZipFile, ZipFile
+from xml.etree.ElementTree import Element, fromstring, iterparse
+from zipfile import ZipFile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -30,19 +30,10 @@ _ROW_SCHEMA = pa.schema(
     }
 )
 _ROWS_PER_BATCH = 5_000
+_BYTES_PER_READ = 1 << 20
 _MAX_ROWS, _MAX_COLUMNS = 1_048_576, 16_384
 # A character written as _xHHHH_. Lone surrogates are not characters, and stay as they are.
 _CHARACTER_CODE = re.compile(r"_x(?![Dd][89A-Fa-f])([0-9A-Fa-f]{4})_")
-_DAMAGE = (
-    BadZipFile,
-    EOFError,
-    LookupError,
-    OSError,
-    ParseError,
-    RuntimeError,
-    ValueError,
-    zlib.error,
-)
 
 
 def sheet_rows(files: DataFrame) -> DataFrame:
@@ -65,20 +56,37 @@ def _unpack(file_id: int, file_path: str, file_bytes: bytes) -> Iterator[tuple]:
     headers, error = [], None
     try:
         with ZipFile(io.BytesIO(file_bytes)) as archive:
-            for sheet_row, cells, is_number in _first_sheet(archive):
+            sheets, strings = locate(archive)
+            first = list(sheets.values())[0]
+            for sheet_row, cells, is_number in rows_of(archive, first, strings):
                 if sheet_row == 1:
                     headers = cells
                 else:
                     yield file_id, sheet_row, cells, is_number, None, None
-    except _DAMAGE as damage:
+            for member in set(archive.namelist()) - {first, *strings}:
+                deque(blocks_of(archive, member), maxlen=0)
+    except MemoryError:
+        raise
+    except Exception as damage:
+        # Each decompressor and parser has errors of its own, and none may stop the other files.
         error = f"Cannot read {file_path}: {damage!r}"
     yield file_id, 1, headers, None, file_path, error
 
 
-def _first_sheet(archive: ZipFile) -> Iterator[tuple[int, list, list]]:
-    if damaged := archive.testzip():
-        raise BadZipFile(f"{damaged} is damaged")
-    sheet, shared = _locate(archive)
+def blocks_of(archive: ZipFile, member: str) -> Iterator[bytes]:
+    """A member's content. Reading it to the end verifies its checksum."""
+    with archive.open(member) as stream:
+        while block := stream.read(_BYTES_PER_READ):
+            yield block
+
+
+def rows_of(archive: ZipFile, sheet: str, strings: list[str]) -> Iterator[tuple[int, list, list]]:
+    """Each row of a sheet: its number, its cells' texts, and which of them are stored as numbers."""
+    shared = [
+        _rich_text(item, namespace)
+        for member in strings
+        for item, namespace in _elements(archive, member, "si")
+    ]
     sheet_row = 0
     for row, namespace in _elements(archive, sheet, "row"):
         sheet_row = int(row.get("r", sheet_row + 1))
@@ -94,22 +102,17 @@ def _first_sheet(archive: ZipFile) -> Iterator[tuple[int, list, list]]:
         yield sheet_row, [texts.get(at) for at in columns], [at in numbers for at in columns]
 
 
-def _locate(archive: ZipFile) -> tuple[str, list[str]]:
-    """The member that holds the first sheet in tab order, and the workbook's shared strings."""
+def locate(archive: ZipFile) -> tuple[dict[str, str], list[str]]:
+    """The member of each sheet by name, in tab order, and the members with shared strings."""
     (workbook,) = _related(archive, "", "officeDocument").values()
     worksheets = _related(archive, workbook, "worksheet")
-    tabs = [
-        worksheets[value]
+    sheets = {
+        tab.get("name", value): worksheets[value]
         for tab in fromstring(archive.read(workbook)).iterfind("{*}sheets/{*}sheet")
         for name, value in tab.items()
         if name.endswith("}id") and value in worksheets
-    ]
-    shared = [
-        _rich_text(item, namespace)
-        for member in _related(archive, workbook, "sharedStrings").values()
-        for item, namespace in _elements(archive, member, "si")
-    ]
-    return tabs[0], shared
+    }
+    return sheets, list(_related(archive, workbook, "sharedStrings").values())
 
 
 def _related(archive: ZipFile, member: str, kind: str) -> dict[str, str]:

@@ -15,7 +15,7 @@ from marginpost.scale.parallel import concurrently
 from marginpost.scale.staging import stage
 from marginpost.sinks.tables import Table
 from marginpost.sinks.versions import VersionedTable
-from marginpost.sources.workbooks import read_workbooks
+from marginpost.sources.workbooks import empty_uploads, read_workbooks
 from marginpost.streaming.jobs import (
     RunningJob,
     add_to_totals,
@@ -71,7 +71,10 @@ def take_in_workbooks(files: DataFrame, output: Folder, interval: str | None = N
 
     def take_in(uploads: DataFrame, batch_id: int) -> None:
         new = Lookup(_new_files(uploads, known, batch_id), ["file_id"])
-        intake = read_workbooks(new.join(uploads, "file_id", "left_semi"))
+        arrived = new.join(uploads, "file_id", "left_semi")
+        if (empty := empty_uploads(files)) is not None:
+            arrived = arrived.unionByName(_not_yet_listed(empty, unreadable, batch_id))
+        intake = read_workbooks(arrived)
         sheets = with_money(reported_lines(intake.lines)).groupBy(*key)
         deltas = sheets.agg(
             F.count_distinct("file_id").alias("n_files"),
@@ -102,3 +105,9 @@ def _new_files(uploads: DataFrame, known: VersionedTable, batch_id: int) -> Data
     contents = stage(contents)
     earlier = known.read_for(contents.select("digest")).where(F.col("batch_id") < batch_id)
     return contents.join(earlier, "digest", "left_anti")
+
+
+def _not_yet_listed(files: DataFrame, table: Table, batch_id: int) -> DataFrame:
+    if not table.exists():
+        return files
+    return files.join(table.read().where(F.col("batch_id") < batch_id), "file_path", "left_anti")

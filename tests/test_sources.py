@@ -82,6 +82,13 @@ def test_each_file_is_assessed_alone_and_a_damaged_one_gives_no_lines(spark):
     assert "inbox/3.xlsx" in errors[3]
 
 
+def test_damage_that_only_a_rare_decompressor_notices_stops_no_other_file(spark):
+    files = uploads(spark, xlsx.damaged_lzma_workbook(), xlsx.extract_workbook([line(1)]))
+    intake = read_workbooks(files)
+    (rejected,) = records(intake.rejected)
+    assert "LZMAError" in rejected["error"] and values(intake.lines, "file_id") == [(2,)]
+
+
 def test_the_sample_workbooks_read_as_they_do_one_by_one(spark, sample_dir):
     def typed(name: str, text: str | None):
         if text is None or name not in (*MEASURES, "last_trans_date"):

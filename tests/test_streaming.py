@@ -125,6 +125,16 @@ def test_workbooks_are_taken_in_straight_from_an_upload_folder(spark, tmp_path,
     totals = take_in_workbooks(workbooks_arriving_in(spark, str(inbox)), output).finish()
     assert values(totals, "n_files", "gross_sales") == [(2, 200)]
 
+    late = {"empty.xlsx": b"", "old.xlsx": xlsx.extract_workbook([line(9)])}
+    for name, content in (late | {"lzma.xlsx": xlsx.damaged_lzma_workbook()}).items():
+        (inbox / name).write_bytes(content)
+        back_date(inbox / name, days=60)
+        if name != "old.xlsx":
+            totals = take_in_workbooks(workbooks_arriving_in(spark, str(inbox)), output).finish()
+    assert values(totals, "n_files", "gross_sales") == [(3, 300)]
+    set_aside = values(Table(output / "unreadable_files").read(), "file_path")
+    assert [Path(path).name for (path,) in set_aside] == ["empty.xlsx", "lzma.xlsx"]
+
 
 def test_a_repeated_upload_counts_once_and_a_bad_one_is_set_aside(spark, tmp_path, output):
     first = xlsx.extract_workbook([line(1), line(1), line(2, category="Others")])

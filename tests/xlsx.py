@@ -6,7 +6,7 @@ import io
 import re
 from xml.etree.ElementTree import Element, fromstring
 from xml.sax.saxutils import escape
-from zipfile import ZIP_DEFLATED, ZipFile
+from zipfile import ZIP_DEFLATED, ZIP_LZMA, ZipFile
 
 from marginpost.schema import SOURCE_HEADERS
 
@@ -14,7 +14,7 @@ _MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 _LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 
 
-def workbook(sheet_data: str, shared: str = "") -> bytes:
+def workbook(sheet_data: str, shared: str = "", method: int = ZIP_DEFLATED) -> bytes:
     """A workbook whose first tab has the given rows. A decoy tab comes first in the archive."""
 
     def links(*targets: tuple[str, str]) -> str:
@@ -44,12 +44,18 @@ def workbook(sheet_data: str, shared: str = "") -> bytes:
         "xl/sharedStrings.xml": f'<sst xmlns="{_MAIN}">{shared}</sst>',
     }
     buffer = io.BytesIO()
-    with ZipFile(buffer, "w", ZIP_DEFLATED) as archive:
+    with ZipFile(buffer, "w", method) as archive:
         for name, text in members.items():
             archive.writestr(name, text)
     return buffer.getvalue()
 
 
+def damaged_lzma_workbook() -> bytes:
+    """A workbook that is deliberately corrupted where only the LZMA decompressor notices."""
+    content = workbook(text_rows([["Category"]]), method=ZIP_LZMA)
+    return content[:50] + b"\xff" * 20 + content[70:]
+
+
 def text_rows(rows: list[list[str | None]]) -> str:
     """Rows of inline strings that leave their addresses implicit."""
 

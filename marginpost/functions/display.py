@@ -30,11 +30,22 @@ def percent_text(fraction: Column | str) -> Column:
     ).otherwise(F.concat(percent.cast("string"), F.lit("%")))
 
 
+def parse_percent_text(text: Column | str) -> Column:
+    """The inverse of ``percent_text``."""
+    return F.rint(F.replace(column(text), F.lit("%"), F.lit("")).try_cast("double") * 10) / 1000
+
+
 def date_text(day: Column | str) -> Column:
     """A date as month/day/year: '03/09/2025'."""
     return F.date_format(column(day), "MM/dd/yyyy")
 
 
+def parse_date_text(text: Column | str) -> Column:
+    """The inverse of ``date_text``."""
+    month, day, year = (F.split_part(column(text), F.lit("/"), F.lit(n)) for n in (1, 2, 3))
+    return F.make_date(year.cast("int"), month.cast("int"), day.cast("int"))
+
+
 def period_label(day: Column | str) -> Column:
     """A date's month as it reads in subjects and file names: 'Mar, 2025'."""
     return F.date_format(day, "MMM, yyyy")

@@ -58,11 +58,16 @@ def for_display(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     return rows.withColumns({name: _text(name, rows.schema[name].dataType) for name in names})
 
 
+def is_date(data_type: DataType) -> bool:
+    """Whether values of a type are shown as dates."""
+    return isinstance(data_type, (DateType, TimestampType, TimestampNTZType))
+
+
 def _text(name: str, data_type: DataType) -> Column:
     if holds_margin(name):
         return percent_text(name)
     if holds_money(name):
         return money_text(name)
-    if isinstance(data_type, (DateType, TimestampType, TimestampNTZType)):
+    if is_date(data_type):
         return date_text(name)
     return column(name).cast("string")

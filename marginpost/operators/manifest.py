@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from marginpost.functions.text import item_id
 from marginpost.operators.cleaning import is_category, is_reported
 from marginpost.operators.directory import Role
-from marginpost.operators.sheets import MAX_SHEET_ROWS
 from marginpost.scale.staging import stage
-from marginpost.schema import BASEMENT
+from marginpost.schema import BASEMENT, MAX_SHEET_ROWS
 
 
-def manifest(lines: DataFrame, roster: DataFrame, role: Role) -> DataFrame:
+def manifest(
+    lines: DataFrame, roster: DataFrame, role: Role, max_rows: int = MAX_SHEET_ROWS
+) -> DataFrame:
     """Each person's status, with counts of their Basement and Attic lines.
 
     ``report_lines`` are the lines that they get. Of those, ``foreign_lines`` bear another address
@@ -60,5 +61,5 @@ def manifest(lines: DataFrame, roster: DataFrame, role: Role) -> DataFrame:
         (report_lines - delivered).alias("foreign_lines"),
         (F.col("addressed") - delivered).alias("lost_lines"),
         "odd_item_lines",
-        (longest_sheet > MAX_SHEET_ROWS).alias("too_large"),
+        (longest_sheet > max_rows).alias("too_large"),
     )

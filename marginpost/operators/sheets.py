@@ -10,13 +10,10 @@ from pyspark.sql import functions as F
 
 from marginpost.operators.audience import Audience
 from marginpost.operators.cleaning import is_category
-from marginpost.operators.details import detail_columns, detail_lines, for_display
+from marginpost.operators.details import detail_columns, detail_lines, for_display, is_date
 from marginpost.operators.summaries import team_summary
 from marginpost.schema import ATTIC, BASEMENT, REPORTED_CATEGORIES, column, header_of
 
-# An XLSX sheet has 1,048,576 rows, of which the header takes one.
-MAX_SHEET_ROWS = 1_048_575
-
 # Padding and greatest width of a column, in characters.
 _COLUMN_WIDTH = (2, 30)
 _DESCRIPTION_WIDTH = (12, 50)
@@ -37,12 +34,14 @@ class Sheet:
         columns: The columns that a reader sees, in order.
         rows: Those columns as text, after ``recipient_email``, ``row_no``, and ``is_total`` for a
             summary or ``row_id`` for lines.
+        dates: The columns whose text is a date.
     """
 
     category: str
     is_summary: bool
     columns: tuple[str, ...]
     rows: DataFrame
+    dates: tuple[str, ...] = ()
 
     @property
     def name(self) -> str:
@@ -65,7 +64,8 @@ def report_sheets(lines: DataFrame, sums: DataFrame, audience: Audience) -> list
         shown = detail_columns(lines, audience.role, category)
         details = detail_lines(lines.where(is_category(category)), audience)
         rows = details.select("recipient_email", "row_no", "row_id", *map(column, shown))
-        sheets.append(Sheet(category, False, shown, rows))
+        dates = tuple(name for name in shown if is_date(lines.schema[name].dataType))
+        sheets.append(Sheet(category, False, shown, rows, dates))
     return sheets
 
 

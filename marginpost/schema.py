@@ -59,6 +59,10 @@ REPORTED_CATEGORIES = (BASEMENT, ATTIC)
 # Visibility labels of items whose price a customer notices.
 VISIBLE_LEVELS = ("Medium", "High")
 
+# An XLSX sheet has 1,048,576 rows, of which the header takes one.
+MAX_SHEET_ROWS = 1_048_575
+MAX_SHEET_COLUMNS = 16_384
+
 
 class SchemaError(ValueError):
     """An input lacks columns that a job needs."""

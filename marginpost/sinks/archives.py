@@ -2,7 +2,7 @@
 
 Deflate streams that end in a full flush can be laid end to end. So the text of a member is
 compressed where it already lies, and only the compressed pieces travel to the task that writes the
-archive around them.
+archive around them. Their checksums are combined there, so nothing is inflated again.
 """
 
 from __future__ import annotations
@@ -10,8 +10,6 @@ from __future__ import annotations
 import struct
 import zlib
 from collections.abc import Iterator
-from itertools import groupby
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -26,17 +24,20 @@ ship_with_tasks(__name__)
 _RAW_DEFLATE = -zlib.MAX_WBITS
 _COMPRESSION_LEVEL = 3
 _FINAL_BLOCK = b"\x03\x00"
-# Version 2.0, no flags, deflate, midnight of 1980-01-01: equal content gives equal dates.
-_MEMBER_SETTINGS = struct.pack("<5H", 20, 0, 8, 0, 0x21)
-_MAX_MEMBER_BYTES = 0xFFFFFFFE
+# No flags, deflate, midnight of 1980-01-01: equal content gives equal dates.
+_MEMBER_SETTINGS = struct.pack("<4H", 0, 8, 0, 0x21)
+_PLAIN_VERSION, _ZIP64_VERSION = 20, 45
+_ALL_ONES = 0xFFFFFFFF
+# CRC-32 works with polynomials whose highest bit is the constant term: its modulus, and 1.
+_CRC_MODULUS, _CRC_ONE = 0xEDB88320, 0x80000000
+_PIECE = "member string, position long, data binary, size long, checksum long, shift long"
 
 
 def with_archives(owners: DataFrame, fragments: DataFrame, key: str, name: str) -> DataFrame:
     """Add a ZIP archive to each row of ``owners``.
 
     Args:
-        owners: One row per ``key``, with a flag ``too_large``. A flagged row gets null, and so does
-            one with a member of 4 GiB or more, which sets the flag.
+        owners: One row per ``key``, with a flag ``too_large``. A flagged row gets null.
         fragments: Rows of ``key``, ``member``, ``position`` and ``text``. A member is its texts in
             order of position. They compress best when consecutive positions are adjacent.
         key: A string column.
@@ -45,12 +46,11 @@ def with_archives(owners: DataFrame, fragments: DataFrame, key: str, name: str)
 
     def pack(owner: pa.Table, pieces: pa.Table) -> pa.Table:
         content = None if owner["too_large"][0].as_py() else _pack(pieces)
-        flagged = owner.drop_columns("too_large").append_column("too_large", [[content is None]])
-        return flagged.append_column(name, pa.array([content], pieces["data"].type))
+        return owner.append_column(name, pa.array([content], pieces["data"].type))
 
     compressed = fragments.select(
         key, "member", F.col("position").cast("long"), F.col("text").cast("binary")
-    ).mapInArrow(_deflate_runs, f"{key} string, member string, position long, data binary")
+    ).mapInArrow(_deflate_runs, f"{key} string, {_PIECE}")
     schema = owners.withColumn(name, F.lit(None).cast("binary")).schema
     return owners.groupBy(key).cogroup(compressed.groupBy(key)).applyInArrow(pack, schema)
 
@@ -65,32 +65,55 @@ def _deflate_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         )
         starts = np.flatnonzero(np.append(True, ~continues.to_numpy(zero_copy_only=False)))
         texts = text.to_numpy(zero_copy_only=False)
-        data = [_deflate(b"".join(run)) for run in np.split(texts, starts[1:])]
-        heads = batch.select([0, 1, 2]).take(starts)
-        yield heads.append_column("data", pa.array(data, text.type))
+        data, *numbers = zip(*(_deflate(b"".join(run)) for run in np.split(texts, starts[1:])))
+        pieces = batch.select([0, 1, 2]).take(starts)
+        pieces = pieces.append_column("data", pa.array(data, text.type))
+        for name, column in zip(("size", "checksum", "shift"), numbers):
+            pieces = pieces.append_column(name, pa.array(column, pa.int64()))
+        yield pieces
 
 
-def _deflate(text: bytes) -> bytes:
+def _deflate(text: bytes) -> tuple[bytes, int, int, int]:
+    """A piece: its data, size and checksum, and the factor that moves a checksum past it."""
     compressor = zlib.compressobj(_COMPRESSION_LEVEL, wbits=_RAW_DEFLATE)
-    return compressor.compress(text) + compressor.flush(zlib.Z_FULL_FLUSH)
-
-
-def _pack(pieces: pa.Table) -> bytes | None:
-    in_order = sorted(pieces.to_pylist(), key=itemgetter("member", "position"))
-    body, index, members = bytearray(), bytearray(), 0
-    for member, run in groupby(in_order, itemgetter("member")):
-        data, checksum, size = bytearray(), 0, 0
-        for piece in run:
-            text = zlib.decompressobj(_RAW_DEFLATE).decompress(piece["data"])
-            checksum, size = zlib.crc32(text, checksum), size + len(text)
-            data += piece["data"]
-        if size > _MAX_MEMBER_BYTES:
-            return None
-        data += _FINAL_BLOCK
-        name = member.encode("ascii")
-        header = _MEMBER_SETTINGS + struct.pack("<3I2H", checksum, len(data), size, len(name), 0)
-        index += b"PK\x01\x02\x14\x00" + header + struct.pack("<10xI", len(body)) + name
-        body += b"PK\x03\x04" + header + name + data
-        members += 1
-    end = b"PK\x05\x06" + struct.pack("<4x2H2I2x", members, members, len(index), len(body))
-    return bytes(body + index + end)
+    data = compressor.compress(text) + compressor.flush(zlib.Z_FULL_FLUSH)
+    shift = zlib.crc32(bytes(len(text)), _CRC_ONE ^ _ALL_ONES) ^ _ALL_ONES
+    return data, len(text), zlib.crc32(text), shift
+
+
+def _crc_product(left: int, right: int) -> int:
+    product = 0
+    while left:
+        product ^= right if left & _CRC_ONE else 0
+        left, right = (left << 1) & _ALL_ONES, (right >> 1) ^ (_CRC_MODULUS if right & 1 else 0)
+    return product
+
+
+def _pack(pieces: pa.Table) -> bytearray:
+    body, index = bytearray(), bytearray()
+    members = sorted(pieces["member"].unique().to_pylist())
+    for member in members:
+        run = pieces.filter(pc.equal(pieces["member"], member)).sort_by("position")
+        checksum = 0
+        for own, shift in zip(run["checksum"].to_pylist(), run["shift"].to_pylist()):
+            checksum = _crc_product(checksum, shift) ^ own
+        stored = pc.sum(pc.binary_length(run["data"])).as_py() + len(_FINAL_BLOCK)
+        header, name = _header(member, checksum, stored, pc.sum(run["size"]).as_py())
+        index += b"PK\x01\x02" + header[:2] + header + struct.pack("<10xI", len(body)) + name
+        body += b"PK\x03\x04" + header + name
+        for data in run["data"]:
+            body += data.as_buffer()
+        body += _FINAL_BLOCK
+    counts = struct.pack("<4x2H2I2x", len(members), len(members), len(index), len(body))
+    body += index + b"PK\x05\x06" + counts
+    return body
+
+
+def _header(member: str, checksum: int, stored: int, size: int) -> tuple[bytes, bytes]:
+    """A member's fixed fields, and its name followed by the ZIP64 sizes that 4 GiB or more need."""
+    name, extra, version = member.encode("ascii"), b"", _PLAIN_VERSION
+    if size >= _ALL_ONES:
+        extra, version = struct.pack("<2H2Q", 1, 16, size, stored), _ZIP64_VERSION
+        stored = size = _ALL_ONES
+    sizes = struct.pack("<3I2H", checksum, stored, size, len(name), len(extra))
+    return struct.pack("<H", version) + _MEMBER_SETTINGS + sizes, name + extra

@@ -9,9 +9,13 @@ from xml.sax.saxutils import escape
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marginpost.functions.display import parse_date_text
+from marginpost.functions.numbers import total
 from marginpost.functions.text import escape_markup, joined
-from marginpost.operators.sheets import MAX_SHEET_ROWS, Sheet, column_widths
-from marginpost.schema import column, header_of, holds_margin, holds_money
+from marginpost.operators.sheets import Sheet, column_widths
+from marginpost.scale.joins import Lookup
+from marginpost.scale.staging import stage_measured
+from marginpost.schema import MAX_SHEET_ROWS, column, header_of, holds_margin, holds_money
 from marginpost.sinks import xlsx_parts
 from marginpost.sinks.archives import with_archives
 
@@ -31,31 +35,39 @@ def build_workbooks(
     """Add each recipient's ``workbook`` and, as ``sheet_rows``, the length of each sheet in it.
 
     If a sheet has more than ``max_rows`` rows, the workbook is null and flagged ``too_large``; such
-    a report is served from its stored tables. Pass stored sheets: they are read several times.
+    a report is served from its stored tables. Pass stored sheets: they are read twice.
     """
     addresses = recipients.select("recipient_email")
+    is_too_long = F.col("n_rows") > max_rows
+    profiles, found = stage_measured(_profiles(sheets, addresses), long=F.count_if(is_too_long))
+    unbuilt = profiles.where(is_too_long).select("recipient_email")
+    skipped = Lookup(unbuilt, ["recipient_email"]) if found["long"] else None
+
     fragments = [_fixed_fragments(sheets, addresses)]
     for sheet_no, sheet in enumerate(sheets, 1):
-        # Rows past the limit can only belong to a workbook that is not built.
-        fitting = sheet.rows.where(F.col("row_no") <= max_rows)
-        text = _body_fragments(sheet, fitting).unionByName(_frame_fragments(sheet, addresses))
+        rows = skipped.join(sheet.rows, "row_no", "left_anti") if skipped else sheet.rows
+        profile = profiles.where(F.col("sheet") == sheet.name)
+        text = _body_fragments(sheet, rows).unionByName(_frame_fragments(sheet, profile))
         fragments.append(text.withColumn("member", F.lit(xlsx_parts.sheet_member(sheet_no))))
-    measured = (
-        recipients.join(_sheet_lengths(sheets), "recipient_email", "left")
-        .withColumn("sheet_rows", F.coalesce("sheet_rows", F.lit([0] * len(sheets))))
-        .withColumn("too_large", F.array_max("sheet_rows") > max_rows)
+    lengths = F.array(*(total("n_rows", F.col("sheet") == sheet.name) for sheet in sheets))
+    sizes = profiles.groupBy("recipient_email").agg(
+        lengths.alias("sheet_rows"), F.bool_or(is_too_long).alias("too_large")
     )
+    measured = recipients.drop("too_large").join(sizes, "recipient_email")
     all_fragments = reduce(DataFrame.unionByName, fragments)
     return with_archives(measured, all_fragments, "recipient_email", "workbook")
 
 
-def _sheet_lengths(sheets: Sequence[Sheet]) -> DataFrame:
-    rows = [
-        sheet.rows.select("recipient_email", F.lit(sheet.name).alias("sheet")) for sheet in sheets
-    ]
-    counts = F.array(*(F.count_if(F.col("sheet") == sheet.name) for sheet in sheets))
-    per_recipient = reduce(DataFrame.unionByName, rows).groupBy("recipient_email")
-    return per_recipient.agg(counts.alias("sheet_rows"))
+def _profiles(sheets: Sequence[Sheet], addresses: DataFrame) -> DataFrame:
+    """The length and the column widths of everyone's sheets."""
+    # An all-null row for everyone gives a sheet without rows the widths of its headers.
+    profiles = (
+        sheet.rows.unionByName(addresses, allowMissingColumns=True)
+        .groupBy("recipient_email", F.lit(sheet.name).alias("sheet"))
+        .agg(F.count("row_no").alias("n_rows"), column_widths(sheet.columns).alias("widths"))
+        for sheet in sheets
+    )
+    return reduce(DataFrame.unionByName, profiles)
 
 
 def _fixed_fragments(sheets: Sequence[Sheet], addresses: DataFrame) -> DataFrame:
@@ -67,10 +79,13 @@ def _fixed_fragments(sheets: Sequence[Sheet], addresses: DataFrame) -> DataFrame
 
 
 def _body_fragments(sheet: Sheet, rows: DataFrame) -> DataFrame:
-    """One ``<row>`` of inline strings per row, without its null cells."""
+    """One ``<row>`` per row, without its null cells. Dates are dates, and the rest is text."""
     sheet_row, cell_end = F.col("sheet_row"), F.lit(_CELL_END)
     cells, free_text = [], []
     for column_no, name in enumerate(sheet.columns, 1):
+        if name in sheet.dates:
+            cells.append(_date_cell(column_no, sheet_row, parse_date_text(name)))
+            continue
         if holds_money(name) or holds_margin(name):
             style, text = xlsx_parts.FIGURE_STYLE, column(name)
         else:
@@ -91,14 +106,8 @@ def _body_fragments(sheet: Sheet, rows: DataFrame) -> DataFrame:
     )
 
 
-def _frame_fragments(sheet: Sheet, addresses: DataFrame) -> DataFrame:
+def _frame_fragments(sheet: Sheet, profile: DataFrame) -> DataFrame:
     """What comes before and after a sheet's rows. A summary without rows is wholly blank."""
-    # An all-null row for everyone gives a sheet without rows the widths of its headers.
-    profile = (
-        sheet.rows.unionByName(addresses, allowMissingColumns=True)
-        .groupBy("recipient_email")
-        .agg(F.count("row_no").alias("n_rows"), column_widths(sheet.columns).alias("widths"))
-    )
     last_row = F.col("n_rows") + 1
     width_xml = '<col min="%1$d" max="%1$d" width="%2$d" customWidth="1"/>'
     widths = F.transform("widths", lambda width, at: F.format_string(width_xml, at + 1, width))
@@ -106,7 +115,8 @@ def _frame_fragments(sheet: Sheet, addresses: DataFrame) -> DataFrame:
     head = joined(
         f"{opening}{'' if sheet.is_summary else _FROZEN_PANES}<cols>",
         F.array_join(widths, ""),
-        f"</cols><sheetData>{_header_row(sheet)}",
+        "</cols><sheetData>",
+        _coded(F.lit(_header_row(sheet))),
     )
     tail = joined(
         f'</sheetData><autoFilter ref="A1:{xlsx_parts.column_letters(len(sheet.columns))}',
@@ -135,12 +145,18 @@ def _cell_start(column_no: int, style: int) -> tuple[str, str]:
     return f'<c r="{letters}', f'" s="{style}" t="inlineStr"><is><t xml:space="preserve">'
 
 
+def _date_cell(column_no: int, sheet_row: Column, day: Column) -> Column:
+    serial = F.datediff(day, F.lit(xlsx_parts.DAY_ZERO)).cast("string")
+    start = f'<c r="{xlsx_parts.column_letters(column_no)}'
+    return joined(start, sheet_row, f'" s="{xlsx_parts.DATE_STYLE}"><v>', serial, "</v></c>")
+
+
 def _is_ordinary(text: Column) -> Column:
     """A quick test that nearly all text passes, and that spares it ``_coded``."""
     return text.rlike(r"\A[ -\x{D7FF}]*+\z") & ~text.contains("_x")
 
 
-def _coded(xml: str) -> Column:
+def _coded(xml: Column | str) -> Column:
     """Markup with every character in a form that survives an XML parser."""
 
     def code_first(part: Column) -> Column:

@@ -15,11 +15,14 @@ _SPREADSHEET = "application/vnd.openxmlformats-officedocument.spreadsheetml"
 XLSX_CONTENT_TYPE = f"{_SPREADSHEET}.sheet"
 
 # Positions in the list of cell formats below.
-PLAIN_STYLE, HEADER_STYLE, FIGURE_STYLE = 0, 1, 2
+PLAIN_STYLE, HEADER_STYLE, FIGURE_STYLE, DATE_STYLE = range(4)
+# A date cell holds the number of days since this one.
+DAY_ZERO = "1899-12-30"
 
-# Headers are bold white on dark green, and figures are aligned right.
+# Headers are bold white on dark green, figures are aligned right, and dates read month/day/year.
 _STYLES = (
     f'<styleSheet xmlns="{SHEET_NAMESPACE}">'
+    '<numFmts count="1"><numFmt numFmtId="164" formatCode="mm/dd/yyyy"/></numFmts>'
     '<fonts count="2"><font><sz val="11"/><name val="Calibri"/></font>'
     '<font><b/><sz val="11"/><color rgb="FFFFFFFF"/><name val="Calibri"/></font></fonts>'
     '<fills count="3"><fill><patternFill patternType="none"/></fill>'
@@ -27,10 +30,11 @@ _STYLES = (
     '<fill><patternFill patternType="solid"><fgColor rgb="FF006400"/></patternFill></fill></fills>'
     '<borders count="1"><border/></borders>'
     '<cellStyleXfs count="1"><xf/></cellStyleXfs>'
-    '<cellXfs count="3"><xf xfId="0"/>'
+    '<cellXfs count="4"><xf xfId="0"/>'
     '<xf xfId="0" fontId="1" fillId="2" applyFont="1" applyFill="1" applyAlignment="1">'
     '<alignment horizontal="left"/></xf>'
-    '<xf xfId="0" applyAlignment="1"><alignment horizontal="right"/></xf></cellXfs>'
+    '<xf xfId="0" applyAlignment="1"><alignment horizontal="right"/></xf>'
+    '<xf xfId="0" numFmtId="164" applyNumberFormat="1"/></cellXfs>'
     '<cellStyles count="1"><cellStyle name="Normal" xfId="0" builtinId="0"/></cellStyles>'
     "</styleSheet>"
 )

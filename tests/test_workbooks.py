@@ -9,6 +9,7 @@ from collections import defaultdict
 from pathlib import Path
 from zipfile import ZipFile
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -19,7 +20,7 @@ from marginpost.plans.exports import export_mail, export_sheets, export_workbook
 from marginpost.queries.messages import manager_mail_export, mime_message_export
 from marginpost.queries.reports import manager_workbook_export, rep_workbook_export
 from marginpost.schema import OPPORTUNITIES, SHEET_COLUMNS, SOURCE_HEADERS
-from marginpost.sinks.archives import with_archives
+from marginpost.sinks import archives
 from marginpost.sinks.tables import Table
 from marginpost.sinks.workbooks import build_workbooks
 from tests import xlsx
@@ -129,7 +130,7 @@ def test_fragments_scattered_over_tasks_are_zipped_in_order(spark):
         "concat('é', id) AS text",
     )
     owners = spark.createDataFrame([("0", True), ("1", False)], ["archive", "too_large"])
-    zipped = with_archives(owners, fragments.repartition(5), "archive", "content")
+    zipped = archives.with_archives(owners, fragments.repartition(5), "archive", "content")
     archives = dict(values(zipped, "archive", "content"))
     assert archives["0"] is None
     odd = ZipFile(io.BytesIO(archives["1"]))
@@ -137,6 +138,15 @@ def test_fragments_scattered_over_tasks_are_zipped_in_order(spark):
     assert odd.read("long.txt").decode() == "".join(f"é{n}" for n in range(1, 2000, 2))
 
 
+def test_a_member_of_over_four_gibibytes_is_written_as_zip64():
+    piece = dict(zip(("data", "size", "checksum", "shift"), archives._deflate(b"<row/>" * 2**22)))
+    pieces = [piece | {"member": "long.xml", "position": at} for at in range(171)]
+    pieces.append(piece | {"member": "short.xml", "position": 0})
+    archive = ZipFile(io.BytesIO(archives._pack(pa.Table.from_pylist(pieces))))
+    assert archive.getinfo("long.xml").file_size == 171 * piece["size"] > 2**32
+    assert archive.testzip() is None
+
+
 @pytest.mark.parametrize(
     ("export", "recipients_query", "n_sheets"),
     [(mime_message_export, "rep_report_run", 2), (manager_mail_export, "resume_stopped_run", 4)],

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import re
+from datetime import date, timedelta
 from xml.etree.ElementTree import Element, fromstring
 from xml.sax.saxutils import escape
 from zipfile import ZIP_DEFLATED, ZIP_LZMA, ZipFile
@@ -106,9 +107,14 @@ def cell_texts(sheet: Element) -> dict[int, dict[str, str]]:
 
 
 def read_tables(content: bytes) -> dict[str, list[list[str | None]]]:
-    """Each sheet as rows as wide as its header. Rows must be numbered in order without gaps."""
+    """Each sheet as a reader sees it. Rows must be numbered in order without gaps."""
+    styles = fromstring(ZipFile(io.BytesIO(content)).read("xl/styles.xml"))
+    date_format = styles.find(".//{*}numFmt[@formatCode='mm/dd/yyyy']").get("numFmtId")
+    date_style = [style.get("numFmtId") for style in styles.find("{*}cellXfs")].index(date_format)
     tables = {}
     for name, sheet in sheet_elements(content).items():
+        for value in sheet.iterfind(f".//{{*}}c[@s='{date_style}']/{{*}}v"):
+            value.text = f"{date(1899, 12, 30) + timedelta(int(value.text)):%m/%d/%Y}"
         rows = cell_texts(sheet)
         assert list(rows) == list(range(1, len(rows) + 1))
         tables[name] = [[row.get(letters) for letters in rows[1]] for row in rows.values()]

@@ -143,7 +143,7 @@ def _tagged(rows: Sequence[Row]) -> tuple[np.ndarray, ...]:
     tags = np.zeros(len(words.starts), bool)
     for origin, row in zip(words.text_starts, rows):
         for span in row.spans or ():
-            if span and None not in span:
+            if span and None not in (span.start, span.end):
                 start, end = origin + np.clip([span.start, span.end], 0, len(row.text))
                 first = words.ends.searchsorted(start, "right")
                 tags[first : words.starts.searchsorted(end)] = True

@@ -48,8 +48,8 @@ def improve(sizes: np.ndarray, bins: np.ndarray, capacity: int) -> np.ndarray:
 class _Sweep:
     """One turn for each underfull bin, emptiest first. It changes ``bins`` in place.
 
-    What a bin can receive is held as arrays of offers: each item of an underfull bin, and after them
-    one offer of size zero for each such bin.
+    What a bin can receive is held as arrays of offers: each item of an underfull bin, and after
+    them one offer of size zero for each such bin.
     """
 
     def __init__(self, sizes: np.ndarray, bins: np.ndarray, capacity: int) -> None:

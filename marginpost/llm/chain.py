@@ -1,8 +1,8 @@
 """Forward-backward on linear chains with two tags, for many chains at once.
 
-A tagging weighs the product of ``odds[t]`` over its tagged tokens, and of ``bonds[t]`` wherever both
-t - 1 and t are tagged. Any two-tag transition matrix can be put in this form. Chains are laid end to
-end, with a bond of 1 at the first token of each, which makes them independent.
+A tagging weighs the product of ``odds[t]`` over its tagged tokens, and of ``bonds[t]`` wherever
+both t - 1 and t are tagged. Any two-tag transition matrix can be put in this form. Chains are laid
+end to end, with a bond of 1 at the first token of each, which makes them independent.
 """
 
 from __future__ import annotations

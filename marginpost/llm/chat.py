@@ -13,11 +13,12 @@ from __future__ import annotations
 
 import re
 from dataclasses import astuple, dataclass
+from itertools import permutations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marginpost.llm.columns import indices, let, or_empty, with_fields
+from marginpost.llm.columns import let, or_empty, with_fields
 from marginpost.scale.joins import Lookup
 from marginpost.scale.ranking import nulls_last, number_rows
 
@@ -40,7 +41,7 @@ class ChatTemplate:
         controls = self.controls
         openers = {"\\", *(control[:1] for control in controls)}
         overlap = any(openers & set(control[1:]) or control[:1] == "\\" for control in controls)
-        nested = sum(one.startswith(other) for one in controls for other in controls) > len(controls)
+        nested = any(one.startswith(other) for one, other in permutations(controls, 2))
         if overlap or nested or min(map(len, controls)) < 2:
             raise ValueError(
                 "Control strings need two or more characters and no backslash, none may begin with "
@@ -76,9 +77,9 @@ def format_conversations(
     more than ``max_turns`` turns is cut into parts, which different tasks format.
 
     Returns:
-        ``conv_id``, ``part`` (from 0), ``is_cut`` (whether there are several parts), ``n_messages``,
-        ``formatted``, and ``loss_spans``: the ``start`` and ``length``, in code points, of each
-        text of the trained role.
+        ``conv_id``, ``part`` (from 0), ``is_cut`` (whether there are several parts),
+        ``n_messages``, ``formatted``, and ``loss_spans``: the ``start`` and ``length``, in code
+        points, of each text of the trained role.
     """
     rows = _in_parts(turns, max_turns)
     gathered = F.sort_array(F.collect_list(F.struct("place", "role", "text")))

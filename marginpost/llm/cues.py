@@ -52,8 +52,8 @@ def spans_from_labels(docs: DataFrame, labels: DataFrame, max_docs: int = 8_000)
 
 def _stems(words: Words) -> np.ndarray:
     """A number for each word's stem of each length. The whole word comes last."""
-    lengths = enumerate(STEM_LENGTHS)
-    return np.array([words.hashes(length).astype(np.int64) | kind << 32 for kind, length in lengths])
+    hashes = np.array([words.hashes(length) for length in STEM_LENGTHS], np.int64)
+    return hashes | np.arange(len(STEM_LENGTHS))[:, None] << 32
 
 
 def _cues(sample: DataFrame) -> np.ndarray:

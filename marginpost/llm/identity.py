@@ -1,7 +1,8 @@
 """Telling documents apart, and keeping one of each group of duplicates.
 
-A document is a ``doc_id`` with a text. Rows that repeat both are one document; rows that share an id
-but differ in text are several. Documents are ordered by id, with null last and ties broken by hash.
+A document is a ``doc_id`` with a text. Rows that repeat both are one document; rows that share an
+id but differ in text are several. Documents are ordered by id, with null last and ties broken by
+hash.
 """
 
 from __future__ import annotations

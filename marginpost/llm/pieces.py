@@ -3,9 +3,9 @@
 The automaton reads a text once. At each position its output links name every piece that ends there,
 and each of them relaxes the best score of that position from the best score at its start.
 
-The result is the likeliest segmentation, which is how a unigram model encodes. A BPE model has merge
-ranks instead of probabilities; they are read as frequency ranks under Zipf's law. Its ids are valid
-and decode to the same text, but they are not always those that greedy merging gives.
+The result is the likeliest segmentation, which is how a unigram model encodes. A BPE model has
+merge ranks instead of probabilities; they are read as frequency ranks under Zipf's law. Its ids are
+valid and decode to the same text, but they are not always those that greedy merging gives.
 """
 
 from __future__ import annotations

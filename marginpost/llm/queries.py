@@ -74,13 +74,13 @@ def document_shards(spark: SparkSession, data_dir: str, n_shards: int = 24) -> D
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash, and the smallest id among those that it is linked with."""
-    return simhash.find_near_copies(documents(spark, data_dir)).select(
-        "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"
-    )
+    digits = F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint")
+    found = simhash.find_near_copies(documents(spark, data_dir))
+    return found.select("doc_id", digits, "component_id")
 
 
 def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's expected grade, its chance of being better than junk, and whether it stays."""
+    """Each document's expected grade, its chance of not being junk, and whether it stays."""
     model = quality_model(spark, data_dir)
     return quality.grade_documents(documents(spark, data_dir), model, FLUENT_BUT_TOXIC).select(
         "doc_id",
@@ -105,7 +105,7 @@ def piece_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = No
 def packed_pieces(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
+    """Where each piece of each document lies in the training sequences, and its ids' checksum."""
     tokenizer = packing_tokenizer(tokenizer_dir)
     packed = packing.pack_documents(documents(spark, data_dir), tokenizer, END_OF_DOCUMENT_ID)
     return packed.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")

@@ -1,12 +1,12 @@
 """Document fingerprints from closed syncmers (Edgar, 2021), in Spark expressions only.
 
 A k-mer is a run of k words, and an s-mer a shorter run inside it. A k-mer is an anchor if its first
-or its last s-mer has the least hash. That depends on nothing outside the k-mer, so a passage has the
-same anchors wherever it stands, and any k - s consecutive k-mers include one. Two texts that share
-2k - s - 1 words in a row therefore share an anchor.
+or its last s-mer has the least hash. That depends on nothing outside the k-mer, so a passage has
+the same anchors wherever it stands, and any k - s consecutive k-mers include one. Two texts that
+share 2k - s - 1 words in a row therefore share an anchor.
 
-All work is within a row, and about linear in its length. Rows are never compared with other rows, so
-ids may repeat or be null. Hashes that tie count as least.
+All work is within a row, and about linear in its length. Rows are never compared with other rows,
+so ids may repeat or be null. Hashes that tie count as least.
 """
 
 from __future__ import annotations
@@ -120,8 +120,8 @@ def _compare(
 ) -> Column:
     """Apply ``result`` to the matches, each two positions in a long, and to the number of k-mers.
 
-    The anchors are merged by sorting. The right text's positions are inverted, so in each run of one
-    k-mer the left text's first occurrence comes first, and the right text's first comes last.
+    The anchors are merged by sorting. The right text's positions are inverted, so in each run of
+    one k-mer the left text's first occurrence comes first, and the right text's first comes last.
     """
 
     def of_merged(merged: Column) -> Column:

@@ -1,8 +1,8 @@
 """Tagging toxic spans with a linear-chain conditional random field (Lafferty et al., 2001).
 
 Each word is toxic or not. Its features are itself, its beginnings and the word before it, and one
-transition weight says how much toxic words like to be neighbours. Forward-backward gives each word's
-probability, and runs of likely words are the offending spans.
+transition weight says how much toxic words like to be neighbours. Forward-backward gives each
+word's probability, and runs of likely words are the offending spans.
 
 A document's score is a logistic function of how many toxic words it is expected to have, and how
 densely. That function is fitted too, so the examples decide whether one ambiguous word is enough.

@@ -1,4 +1,4 @@
-"""Bounded samples of labelled documents, and an optimizer for the models that are fitted on them."""
+"""Bounded samples of labelled documents, and an optimizer for the models fitted on them."""
 
 from __future__ import annotations
 
@@ -66,7 +66,8 @@ def collect_within(sample: DataFrame, max_chars: int) -> list[Row]:
     """
     size = F.length(or_empty()) + _ROW_OVERHEAD
     fitting = sample.where(size <= max_chars // 4)
-    sizes = fitting.select("priority", size).orderBy("priority").take(max_chars // _ROW_OVERHEAD + 1)
+    most_rows = max_chars // _ROW_OVERHEAD + 1
+    sizes = fitting.select("priority", size).orderBy("priority").take(most_rows)
     totals = accumulate(row[1] for row in sizes)
     for row, total in zip(sizes, totals):
         if total > max_chars:

@@ -59,8 +59,8 @@ def near_links(
 ) -> DataFrame:
     """Links (``source``, ``target``) among the distinct values of a staged ``fingerprint`` column.
 
-    Every pair within the radius is found. Unless ``every_pair`` asks for them all, each task reports
-    only a star for each set that its pairs connect, so a dense cluster gives few links.
+    Every pair within the radius is found. Unless ``every_pair`` asks for them all, each task
+    reports only a star for each set that its pairs connect, so a dense cluster gives few links.
     """
     if not 0 <= radius < _BITS // 2:
         raise ValueError(f"The radius must be from 0 to {_BITS // 2 - 1} bits")

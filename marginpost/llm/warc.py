@@ -61,7 +61,9 @@ _RECORDS = pa.schema(
 )
 # The profile that the standard prescribes for revisits of an identical payload.
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _MAX_SHARDS = 200_000
 _GZIP_FRAMING = 31
 _ROWS_AT_ONCE = 256
@@ -119,7 +121,8 @@ def write_warc(
 
 def read_manifest(folder: Folder) -> DataFrame:
     """An archive's files, each with its shard, its range of pages, its size and its SHA-256."""
-    return folder.spark.read.schema(from_arrow_schema(_MANIFEST)).parquet((folder / "manifest").path)
+    reader = folder.spark.read.schema(from_arrow_schema(_MANIFEST))
+    return reader.parquet((folder / "manifest").path)
 
 
 def read_warc(folder: Folder) -> DataFrame:

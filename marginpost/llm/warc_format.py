@@ -26,7 +26,8 @@ def digest_in(field: str | None) -> bytes | None:
 
 def record(fields: Mapping[str, object], block: bytes) -> bytes:
     """A whole record. Its length and block digest are worked out here; null fields are left out."""
-    derived = {"WARC-Block-Digest": digest_field(sha1(block).digest()), "Content-Length": len(block)}
+    digest = digest_field(sha1(block).digest())
+    derived = {"WARC-Block-Digest": digest, "Content-Length": len(block)}
     given = ((name, value) for name, value in {**fields, **derived}.items() if value is not None)
     header = "".join(f"{name}: {value}\r\n" for name, value in given)
     return b"".join([_VERSION, header.encode(), b"\r\n", block, _END])

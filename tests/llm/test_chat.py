@@ -87,7 +87,7 @@ def test_odd_rows_have_defined_places(spark):
 
 
 def test_the_plan_has_one_shuffle_and_no_python(spark):
-    turns = spark.range(9).selectExpr("id % 2 AS conv_id", "id AS turn", "'u' AS role", "'' AS text")
+    turns = spark.range(9).selectExpr("id % 2 AS conv_id", "id AS turn", "'' AS role", "'' AS text")
     plan = plan_of(format_conversations(turns))
     assert plan.count("Exchange") == 1 and "Python" not in plan
 

@@ -56,7 +56,8 @@ def test_odd_rows_are_graded_and_those_without_words_lowest(spark, model):
 
 
 @pytest.mark.parametrize(
-    ("ratings", "outcome"), [([], (None, 1.0)), ([(4, 0), (4, 1), (5, None), (None, 7)], (1.0, 0.0))]
+    ("ratings", "outcome"),
+    [([], (None, 1.0)), ([(4, 0), (4, 1), (5, None), (None, 7)], (1.0, 0.0))],
 )
 def test_fewer_than_two_grades_leave_nothing_to_learn(spark, ratings, outcome):
     odd = odd_documents(spark)

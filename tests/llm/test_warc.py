@@ -13,7 +13,7 @@ import pytest
 from pyspark.errors import PythonException
 
 from marginpost.llm.warc import WarcSettings, read_warc, read_warc_files, write_warc
-from tests.builders import records, values
+from tests.builders import values
 from tests.llm.corpus import LONG_TEXT, prose, with_clashes
 
 SMALL_FILES = WarcSettings(date="2025-03-09T00:00:00Z", file_bytes=6000, min_shards=4)
@@ -60,7 +60,8 @@ def test_files_are_sorted_rolled_listed_and_well_formed(strained_spark, output):
     for (fields, block), (page_id, _, html) in zip(captures, PAGES):
         assert int(fields["Content-Length"]) == len(block)
         for name, data in (("Block", block), ("Payload", html.encode())):
-            assert fields[f"WARC-{name}-Digest"] == f"sha1:{b32encode(sha1(data).digest()).decode()}"
+            digest = b32encode(sha1(data).digest()).decode()
+            assert fields[f"WARC-{name}-Digest"] == f"sha1:{digest}"
         is_revisit = html == HOT and page_id != 87
         assert block.partition(b"\r\n\r\n")[2] == (b"" if is_revisit else html.encode())
         assert (fields.get("WARC-Refers-To") == captures[87][0]["WARC-Record-ID"]) == is_revisit
@@ -113,4 +114,5 @@ def test_a_file_from_another_writer_is_read(spark, tmp_path):
     text = record("request", "GET / HTTP/1.1") + record("response", "HTTP/1.0 200 OK\r\n\r\n<p>")
     (tmp_path / "crawl.warc.gz").write_bytes(gzip.compress(text.encode()))
     files = spark.createDataFrame([((tmp_path / "crawl.warc.gz").as_uri(),)], "uri string")
-    assert values(read_warc_files(files), "page_id", "url", "payload") == [(None, "http://a/", b"<p>")]
+    read = read_warc_files(files)
+    assert values(read, "page_id", "url", "payload") == [(None, "http://a/", b"<p>")]

@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the ``documents`` and
 ``labels`` tables from which the classifiers learn. Its result is written as Parquet to the shared
-checkpoint folder and read back as the next stage's ``docs``, so a lost executor costs only its tasks.
+checkpoint folder and read back as the next stage's ``docs``, so a lost executor costs only its
+tasks.
 
 The four filters return their input's columns untouched, extra ones included. A null text is empty,
 and the quality stage rejects it. Repeated rows pass the classifiers together, and deduplication

@@ -2,7 +2,7 @@
 
 Raising a price by a fraction x leaves ``(1 + x) ** elasticity`` of the volume, each unit of which
 earns x more. It also invites the customer to look at its Attic items, which puts part of their
-margin above target at risk. The increase with the best balance is picked from a grid.
+margin above target at risk. The gain rises to a single peak, which bisection finds.
 """
 
 from __future__ import annotations
@@ -21,16 +21,19 @@ from marginpost.models.recovery import basement_outcomes
 from marginpost.operators.cleaning import is_category, reported_lines
 from marginpost.operators.normalize import customer_items, with_item_id
 from marginpost.scale.joins import Lookup
-from marginpost.scale.staging import stage, stage_measured
+from marginpost.scale.staging import computed_once, stage, stage_measured
 from marginpost.schema import BASEMENT
 
+# The search covers as many steps as a double can count.
+_STEP_BITS = 53
+
 
 @dataclass(frozen=True)
 class PricingPolicy:
     """The limits and assumptions behind a recommendation.
 
     Attributes:
-        max_increase: The largest increase asked for at once.
+        max_increase: The largest increase asked for at once, if there is to be such a limit.
         step: Increases are multiples of this.
         attic_risk: The share of a customer's Attic excess lost per unit of increase: at 1, raising
             all its Basement prices by 10% costs a tenth of that excess.
@@ -41,7 +44,7 @@ class PricingPolicy:
             to count as much as the overall one.
     """
 
-    max_increase: float = 0.15
+    max_increase: float | None = None
     step: float = 0.005
     attic_risk: float = 1.0
     default_elasticity: float = -1.0
@@ -57,10 +60,13 @@ def recommend_prices(
 ) -> DataFrame:
     """One row per reported Basement line, with an ``action`` of 'raise', 'hold' or 'no_data'.
 
-    No increase takes a line past its target margin. ``annual_gain`` is in dollars, after lost
-    volume and Attic risk; ``expected_gain`` weighs it by how often this customer's Basement items
-    have recovered, and is the figure to rank by. Unit prices are given where invoices have them:
-    the customer's last price, or else the item's mean.
+    No increase takes a line past its target margin, which must be below 100%. ``limited_by`` says
+    what rules out a higher one: 'target_margin', the policy's 'max_increase', or 'falling_gain'.
+
+    ``annual_gain`` is in dollars, after lost volume and Attic risk; ``expected_gain`` weighs it by
+    how often this customer's Basement items have recovered, and is the figure to rank by. The
+    ``price_source`` of a unit price is the customer's 'last_sale' or the 'item_mean'; an item that
+    was 'never_invoiced' has an increase but no price.
     """
     rows = stage(
         with_item_id(reported_lines(lines).where(is_category(BASEMENT))).select(
@@ -78,7 +84,7 @@ def recommend_prices(
 
     increase, gain, price = F.col("best.increase"), F.col("best.gain"), F.col("price_cents")
     action = F.when(increase > 0, "raise").when(increase == 0, "hold").otherwise("no_data")
-    return rows.withColumn("best", _best_increase(policy)).select(
+    return computed_once(rows, "best", _best_increase(policy)).select(
         "row_id",
         *PAIR,
         "rep_email",
@@ -88,7 +94,9 @@ def recommend_prices(
         "elasticity",
         action.alias("action"),
         increase.alias("increase"),
+        "best.limited_by",
         _margin_after(increase).alias("new_margin"),
+        "price_source",
         price,
         (price * (1 + increase)).alias("new_price_cents"),
         gain.alias("annual_gain"),
@@ -102,21 +110,34 @@ def _margin_after(increase: Column) -> Column:
 
 
 def _best_increase(policy: PricingPolicy) -> Column:
-    """The (gain, increase) with the greatest gain, or null for a line without usable figures."""
-    margin, sales = F.col("margin"), F.col("gross_sales")
+    """The best increase with its gain and its limit, or null for a line without usable figures."""
+    margin, sales, target = F.col("margin"), F.col("gross_sales"), F.col("target_margin")
 
-    def outcome(increase: Column) -> Column:
+    def increase_of(steps: Column) -> Column:
+        return F.rint(steps * policy.step * 1e6) / 1e6
+
+    def gain(steps: Column) -> Column:
+        increase = increase_of(steps)
         earned = F.pow(1 + increase, "elasticity") * (margin + increase) - margin
-        risked = policy.attic_risk * increase * F.col("attic_per_dollar")
-        return F.struct((sales * (earned - risked)).alias("gain"), increase.alias("increase"))
+        return sales * (earned - policy.attic_risk * increase * F.col("attic_per_dollar"))
 
-    def is_allowed(increase: Column) -> Column:
-        return (increase == 0) | (_margin_after(increase) <= F.col("target_margin"))
+    def objection(steps: Column) -> Column:
+        return (
+            F.when(_margin_after(increase_of(steps)) > target, "target_margin")
+            .when(increase_of(steps) > F.lit(policy.max_increase), "max_increase")
+            .when(gain(steps) <= gain(steps - 1), "falling_gain")
+        )
 
-    steps = int(policy.max_increase / policy.step + 1e-9)
-    grid = F.lit([round(index * policy.step, 6) for index in range(steps + 1)])
-    is_usable = (sales > 0) & margin.isNotNull() & F.col("target_margin").isNotNull()
-    return F.when(is_usable, F.array_max(F.transform(F.filter(grid, is_allowed), outcome)))
+    def advance(steps: Column, stride: Column) -> Column:
+        return F.when(objection(steps + stride).isNull(), steps + stride).otherwise(steps)
+
+    def outcome(steps: Column) -> Column:
+        limit = objection(steps + 1).alias("limited_by")
+        return F.struct(increase_of(steps).alias("increase"), gain(steps).alias("gain"), limit)
+
+    strides = F.lit([2.0**bit for bit in reversed(range(_STEP_BITS))])
+    is_usable = (sales > 0) & margin.isNotNull() & (target < 1)
+    return F.when(is_usable, F.aggregate(strides, F.lit(0.0), advance, outcome))
 
 
 def _with_attic_exposure(rows: DataFrame, lines: DataFrame) -> DataFrame:
@@ -164,4 +185,10 @@ def _with_price_response(rows: DataFrame, invoices: DataFrame, policy: PricingPo
 
     rows = Lookup(items, ["item_id"]).join(rows, "row_id", "left").fillna({"elasticity": pooled})
     rows = Lookup(pairs, PAIR).join(rows, "row_id", "left")
-    return rows.withColumn("price_cents", F.coalesce("last_price", "mean_price_cents"))
+    source = (
+        F.when(F.isnotnull("last_price"), "last_sale")
+        .when(F.isnotnull("mean_price_cents"), "item_mean")
+        .otherwise("never_invoiced")
+    )
+    price = F.coalesce("last_price", "mean_price_cents")
+    return rows.withColumns({"price_cents": price, "price_source": source})

@@ -11,7 +11,7 @@ from marginpost.models.categories import suggest_categories
 from marginpost.models.elasticity import price_elasticities
 from marginpost.models.expected_margin import expected_margins
 from marginpost.models.labelling import rebuild_extract
-from marginpost.models.price_increases import recommend_prices
+from marginpost.models.price_increases import PricingPolicy, recommend_prices
 from marginpost.models.product_groups import suggest_product_groups
 from marginpost.models.recovery import recovery_scores
 from marginpost.queries.common import (
@@ -21,6 +21,7 @@ from marginpost.queries.common import (
     past_extracts,
     raw_lines,
 )
+from marginpost.sources.tables import read_table
 
 
 def margin_effects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,8 +79,13 @@ def rebuild_extract_from_invoices(
     return rebuild_extract(invoice_lines(spark, data_dir), raw_lines(spark, data_dir), run_date)
 
 
-def price_increase_recommendation(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_increase_recommendation(
+    spark: SparkSession,
+    data_dir: str,
+    policy: PricingPolicy = PricingPolicy(),
+    sales_table: str = "invoice_lines",
+) -> DataFrame:
     """The increase for each Basement line that gains the most margin."""
-    return recommend_prices(
-        raw_lines(spark, data_dir), invoice_lines(spark, data_dir), past_extracts(spark, data_dir)
-    )
+    sales = read_table(spark, data_dir, sales_table)
+    lines, extracts = raw_lines(spark, data_dir), past_extracts(spark, data_dir)
+    return recommend_prices(lines, sales, extracts, policy)

@@ -193,19 +193,19 @@ def test_recommended_increases_respect_target_volume_loss_and_attic_risk(spark):
     # Doubling the price leaves one item's quantity as it is, and divides the other's by 2**6.
     sales = [sale(1, "a", "steady", 100, 0), sale(2, "a", "steady", 200, 0)]
     sales += [sale(3, "x", "touchy", 6400, 0, quantity=64), sale(4, "x", "touchy", 200, 0)]
-    advice = recommend_prices(
-        frame(spark, lines),
-        frame(spark, sales, "invoice_lines"),
-        frame(spark, [], "monthly_extracts"),
-        PricingPolicy(elasticity_prior=1e-9),
-    )
+    tables = frame(spark, lines), frame(spark, sales, "invoice_lines")
+    tables += (frame(spark, [], "monthly_extracts"),)
+    advice = recommend_prices(*tables, PricingPolicy(max_increase=0.15, elasticity_prior=1e-9))
     # At a constant elasticity of -6 the best price is the cost times 6/5: 0.9 * 1.2 = 1.08.
-    assert values(advice, "row_id", "action", "increase") == [
-        (1, "raise", 0.15),
-        (2, "raise", 0.08),
-        (3, "raise", 0.05),
-        (4, "hold", 0.0),
-        (6, "no_data", None),
+    assert values(advice, "row_id", "action", "increase", "limited_by", "price_source") == [
+        (1, "raise", 0.15, "max_increase", "last_sale"),
+        (2, "raise", 0.08, "falling_gain", "item_mean"),
+        (3, "raise", 0.05, "target_margin", "item_mean"),
+        (4, "hold", 0.0, "falling_gain", "item_mean"),
+        (6, "no_data", None, None, "never_invoiced"),
     ]
     (first,) = records(advice.where("row_id = 1"))
     assert (first["new_price_cents"], first["annual_gain"]) == pytest.approx((230, 150))
+
+    uncapped = recommend_prices(*tables, PricingPolicy(elasticity_prior=1e-9))
+    assert values(uncapped, "row_id", "increase", "limited_by")[0] == (1, 0.8, "target_margin")

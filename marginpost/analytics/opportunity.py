@@ -160,8 +160,8 @@ def _subtotals(
     """Lines, exact distinct customers and sums for several labelled groupings.
 
     ``cube`` with a distinct count would shuffle every line once per grouping. Here the lines are
-    reduced to one row per customer and finest cell, and each customer's rows are brought together.
-    Multiplying them by the groupings and removing repeats then needs no shuffle.
+    reduced to one row per customer and finest cell before they are multiplied by the groupings. No
+    shuffle is by customer alone, so a large customer's cells stay spread over all tasks.
     """
     dimensions = max(groupings.values(), key=len)
     sums = [F.sum(name).alias(name) for name in ("n_lines", *amounts)]
@@ -175,8 +175,7 @@ def _subtotals(
         return F.when(F.col(label).isin(labels), F.col(name))
 
     return (
-        cells.repartition("bill_to")
-        .withColumn(label, F.explode(F.lit(list(groupings))))
+        cells.withColumn(label, F.explode(F.lit(list(groupings))))
         .withColumns({name: if_grouped(name) for name in dimensions})
         .groupBy("bill_to", label, *dimensions)
         .agg(*sums)

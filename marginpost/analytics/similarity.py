@@ -35,7 +35,7 @@ def similar_customers(
     baskets = Lookup(equal_baskets.agg(F.min("bill_to").alias("bill_to")), ["bill_to"])
     contents = _rarest_first(baskets.join(purchases, spread_by="item_id").drop("bill_to"))
 
-    overlaps = _overlaps(stage(_candidates(contents, min_similarity)), contents)
+    overlaps = _overlaps(_candidates(contents, min_similarity), contents)
     with_itself = baskets.rows.select(
         F.col("basket").alias("basket_a"),
         F.col("basket").alias("basket_b"),
@@ -44,8 +44,9 @@ def similar_customers(
     )
     pairs = overlaps.where(F.col("similarity") >= min_similarity).unionByName(with_itself)
     customers = members.select("basket", "bill_to")
-    # One basket can stand for many customers, so the pairs are spread out again between the joins.
-    halves = pairs.join(customers.toDF("basket_a", "a"), "basket_a").repartition("a")
+    # One basket can stand for many customers, so the pairs are spread by customer in both joins.
+    spread = customers.toDF("basket_a", "a").repartition("a")
+    halves = Lookup(pairs, ["basket_a"]).join(spread, spread_by="a")
     pairs = Lookup(customers.toDF("basket_b", "b"), ["basket_b"]).join(halves, spread_by="a")
     return pairs.where((F.col("basket_a") != F.col("basket_b")) | (F.col("a") < F.col("b"))).select(
         F.least("a", "b").alias("bill_to_a"),
@@ -114,7 +115,8 @@ def _overlaps(candidates: DataFrame, contents: DataFrame) -> DataFrame:
     items = contents.select("basket", "item_id")
     shared = F.count("*")
     return (
-        candidates.join(items.toDF("basket_a", "item_id"), "basket_a")
+        Lookup(candidates, ["basket_a"])
+        .join(items.toDF("basket_a", "item_id"), spread_by="item_id")
         .join(items.toDF("basket_b", "item_id"), ["basket_b", "item_id"])
         .groupBy("basket_a", "basket_b")
         .agg(

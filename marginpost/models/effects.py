@@ -3,11 +3,13 @@
 The model is ``value = mean + customer effect + item effect``. There are as many unknowns as
 customers and items, too many for a coefficient vector on one machine, so the normal equations are
 solved on DataFrames. Customer effects are eliminated, and the system that remains for the items is
-solved by preconditioned conjugate gradients, at two joins per step.
+solved by preconditioned conjugate gradients, at two joins per step. The observations are laid out
+once by item and once by customer, so a step shuffles only vectors.
 """
 
 from __future__ import annotations
 
+from contextlib import closing
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +17,8 @@ from pyspark.sql import functions as F
 
 from marginpost.functions.numbers import plausible_margin
 from marginpost.operators.normalize import customer_items
-from marginpost.scale.staging import stage, stage_measured
+from marginpost.scale.joins import Resident
+from marginpost.scale.staging import scratch_folder, scratch_scope, stage, stage_measured
 
 _MAX_STEPS = 1000
 
@@ -54,22 +57,37 @@ def fit_effects(observations: DataFrame, penalty: float, tolerance: float = 1e-8
         penalty: A positive number. It acts like that many extra lines with no effect.
         tolerance: No effect is further than this from the exact solution.
     """
-    cells, totals = stage_measured(
-        observations.groupBy("bill_to", "item_id").agg(
-            F.count("*").alias("n"), F.sum("value").alias("summed")
-        ),
-        mean=F.sum("summed") / F.sum("n"),
-    )
-    mean = totals["mean"] or 0.0
+    spark = observations.sparkSession
+    results = scratch_folder(spark, "effects")
+    with scratch_scope(spark):
+        cells, totals = stage_measured(
+            observations.groupBy("bill_to", "item_id").agg(
+                F.count("*").alias("n"), F.sum("value").alias("summed")
+            ),
+            mean=F.sum("summed") / F.sum("n"),
+        )
+        mean = totals["mean"] or 0.0
+        with (
+            closing(Resident(cells, "bill_to", spread_by="item_id")) as by_customer,
+            closing(Resident(cells, "item_id", spread_by="bill_to")) as by_item,
+        ):
+            customers, items = _solve(by_customer, by_item, mean, penalty, tolerance)
+            customers = stage(customers, results / "customers")
+            return Effects(mean, customers, stage(items, results / "items"))
+
+
+def _solve(
+    by_customer: Resident, by_item: Resident, mean: float, penalty: float, tolerance: float
+) -> tuple[DataFrame, DataFrame]:
     n, excess = F.col("n"), F.col("summed") - F.col("n") * mean
 
     def customer_effects(rows: DataFrame, unexplained: Column) -> DataFrame:
         """The best customer effects for what is left to explain in each cell."""
         effect = F.sum(unexplained) / (F.sum(n) + penalty)
-        return stage(rows.groupBy("bill_to").agg(F.sum(n).alias("n_lines"), effect.alias("effect")))
+        return rows.groupBy("bill_to").agg(F.sum(n).alias("n_lines"), effect.alias("effect"))
 
     state = stage(
-        cells.join(customer_effects(cells, excess), "bill_to")
+        by_customer.join(customer_effects(by_customer.rows, excess))
         .groupBy("item_id")
         .agg(F.sum(n).alias("n_lines"), F.sum(excess - n * F.col("effect")).alias("residual"))
     )
@@ -78,9 +96,9 @@ def fit_effects(observations: DataFrame, penalty: float, tolerance: float = 1e-8
     state = state.withColumns({"effect": F.lit(0.0), "direction": residual / diagonal})
 
     for _ in range(_MAX_STEPS):
-        moved = cells.join(state.select("item_id", "direction"), "item_id")
+        moved = by_item.join(state.select("item_id", "direction"))
         absorbed = (
-            cells.join(customer_effects(moved, n * direction), "bill_to")
+            by_customer.join(customer_effects(moved, n * direction))
             .groupBy("item_id")
             .agg(F.sum(n * F.col("effect")).alias("absorbed"))
         )
@@ -97,8 +115,7 @@ def fit_effects(observations: DataFrame, penalty: float, tolerance: float = 1e-8
         # The system is diagonally dominant by at least the penalty, which bounds the error.
         if (sums["worst"] or 0.0) <= tolerance * penalty:
             items = state.select("item_id", "n_lines", "effect")
-            unexplained = excess - n * F.col("effect")
-            return Effects(mean, customer_effects(cells.join(items, "item_id"), unexplained), items)
+            return customer_effects(by_item.join(items), excess - n * F.col("effect")), items
 
         step = sums["norm"] / sums["curvature"]
         next_norm = sums["norm"] - 2 * step * sums["overlap"] + step**2 * sums["image_norm"]

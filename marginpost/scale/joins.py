@@ -75,3 +75,34 @@ class Lookup:
         ways = F.least(F.ceil(F.col("count") / _SAMPLES_PER_SLICE), F.lit(tasks))
         largest = sizes.orderBy(F.desc("count")).limit(tasks)
         return stage(largest.select(*self.keys, ways.alias("_ways")))
+
+
+class Resident:
+    """A large table that is shuffled once, for the many joins on one key of an iterative job.
+
+    A key with more than one task's share of the rows is salted. The table is cached until
+    ``close``; stage its source, from which the partitions of a lost executor are made again.
+    """
+
+    def __init__(self, rows: DataFrame, key: str, spread_by: str) -> None:
+        spark = rows.sparkSession
+        tasks = shuffle_partitions(spark)
+        share = max(SLICE_ROWS.of(spark), rows.count() // tasks + 1)
+        # There are fewer such keys than tasks.
+        hot = rows.groupBy(key).count().where(F.col("count") > share).collect()
+        ways = [F.lit(part) for name, count in hot for part in (name, 4 * count // share)]
+        self._ways = F.coalesce(F.create_map(*ways)[F.col(key)], F.lit(1)) if hot else None
+        self._keys = [key, "_salt"] if hot else [key]
+        if hot:
+            rows = rows.withColumn("_salt", F.pmod(F.hash(spread_by), self._ways))
+        self.rows = rows.repartition(tasks, *self._keys).sortWithinPartitions(*self._keys).persist()
+
+    def join(self, values: DataFrame) -> DataFrame:
+        """Join one row per key to the table. Only those rows move."""
+        if self._ways is not None:
+            values = values.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._ways - 1)))
+        return self.rows.join(values, self._keys).drop("_salt")
+
+    def close(self) -> None:
+        """Free the cache."""
+        self.rows.unpersist()

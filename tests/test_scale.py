@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import time
+from contextlib import closing
 from itertools import accumulate, groupby
 from pathlib import Path
 from random import Random
@@ -13,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marginpost.scale.graphs import shortest_paths, smallest_connected
-from marginpost.scale.joins import Lookup
+from marginpost.scale.joins import Lookup, Resident
 from marginpost.scale.parallel import spread_if_few_files
 from marginpost.scale.ranking import descending, nulls_last, number_rows, running_sums
 from marginpost.scale.staging import scratch_folder, scratch_scope, stage
@@ -101,6 +102,16 @@ def test_a_salted_join_equals_a_plain_one(strained_spark, how):
     assert values(salted, *salted.columns) == values(plain, *plain.columns)
 
 
+def test_a_resident_table_spreads_a_hot_key_and_is_not_shuffled_again(cluster):
+    rows = half_on_one_key(cluster, 7)
+    twice = cluster.range(999).selectExpr("id AS key", "id * 2 AS twice")
+    with closing(Resident(rows, "key", spread_by="id")) as resident:
+        joined = resident.join(twice)
+        assert joined._jdf.queryExecution().executedPlan().toString().count("ENSURE_REQ") == 1
+        assert largest_task_share(joined) < 0.15
+        assert values(joined, "id", "twice") == values(rows.join(twice, "key"), "id", "twice")
+
+
 def test_only_an_input_of_few_files_is_shuffled_ahead_of_its_work(spark, tmp_path):
     cores = spark.sparkContext.defaultParallelism
     spark.range(cores, numPartitions=cores).write.parquet(str(tmp_path / "100% of cores"))

@@ -14,6 +14,7 @@ from marginpost.operators.cleaning import is_category, reported_lines
 from marginpost.operators.normalize import customer_items, with_item_id
 from marginpost.scale.joins import Lookup
 from marginpost.scale.ranking import descending, number_rows
+from marginpost.scale.staging import stage
 from marginpost.schema import BASEMENT
 
 
@@ -69,6 +70,47 @@ def trailing_year(invoices: DataFrame, as_of: date) -> DataFrame:
     )
 
 
+def margin_bridge(invoices: DataFrame, as_of: date) -> DataFrame:
+    """Explain each customer's change in profit, from the year before to the trailing year.
+
+    Items sold in one year only are new or lost. For the others, the prior amount and cost are
+    restated to the current units, in whole cents toward zero. What the current figures differ from
+    those by is due to price and to cost, and the rest to volume. The five parts add up exactly.
+    """
+    is_current = in_trailing_year("invoiced_at", as_of)
+    is_prior = in_trailing_year("invoiced_at", date(as_of.year - 1, as_of.month, 1))
+    usable = invoices.where((F.col("quantity") > 0) & (is_current | is_prior))
+    usable = customer_items(usable.dropna(subset=["amount_cents", "cost_cents"]))
+    figures = ("quantity", "amount_cents", "cost_cents")
+    sales = distinct_sales(usable, *PAIR, is_current.alias("is_current"), *figures)
+
+    def year(in_year: Column) -> Column:
+        return F.struct(*(F.sum(F.when(in_year, exact(name))).alias(name) for name in figures))
+
+    def profit(sums: Column) -> Column:
+        return sums["amount_cents"] - sums["cost_cents"]
+
+    def restated(name: str) -> Column:
+        return F.expr(f"prior.{name} * current.quantity div prior.quantity")
+
+    prior, current = F.col("prior"), F.col("current")
+    effects = {
+        "prior_profit": profit(prior),
+        "current_profit": profit(current),
+        "new_items": F.when(prior["quantity"].isNull(), profit(current)),
+        "lost_items": F.when(current["quantity"].isNull(), -profit(prior)),
+        "price_effect": current["amount_cents"] - restated("amount_cents"),
+        "cost_effect": restated("cost_cents") - current["cost_cents"],
+        "volume_effect": restated("amount_cents") - restated("cost_cents") - profit(prior),
+    }
+    return (
+        sales.groupBy(*PAIR)
+        .agg(year(~F.col("is_current")).alias("prior"), year(F.col("is_current")).alias("current"))
+        .groupBy("bill_to")
+        .agg(*(total(value).cast("long").alias(name) for name, value in effects.items()))
+    )
+
+
 def rolling_sales(invoices: DataFrame) -> DataFrame:
     """Each customer's monthly and trailing-twelve-month sales, also as known at the month's close.
 
@@ -114,7 +156,7 @@ def drilldown(lines: DataFrame, invoices: DataFrame, as_of: date) -> DataFrame:
     shown = ["invoiced_at", "quantity", "amount_cents"]
     # Numbering comes before the join, so managers who report the same item share the work.
     numbered = number_rows(
-        distinct_sales(recent, *PAIR, *shown),
+        stage(distinct_sales(recent, *PAIR, *shown)),
         PAIR,
         [descending(F.unix_micros("invoiced_at")), descending("invoice_line_id")],
         "recency_no",

@@ -148,7 +148,11 @@ def exclusion_audit(lines: DataFrame, exclusions: DataFrame) -> DataFrame:
 
 
 def report_coverage(lines: DataFrame, exclusions: DataFrame) -> DataFrame:
-    """How much of each RVP's Basement and Attic business a manager sees, a rep, both or nobody."""
+    """How much of each RVP's Basement and Attic business a manager sees, a rep, both or nobody.
+
+    RVPs are told apart as runs do it, so lines under a padded name show up as a region of their
+    own.
+    """
     kept = clean_lines(lines)
     has_manager = F.col("manager_email").isNotNull()
     # Cleaning drops a line without a manager address, so such a line matches no one.
@@ -157,7 +161,7 @@ def report_coverage(lines: DataFrame, exclusions: DataFrame) -> DataFrame:
     groups = (
         with_money(lines.where(is_reported()))
         .withColumn("n_lines", F.lit(1))
-        .groupBy(F.lower(F.trim("rvp_name")).alias("rvp"), "category", *keys)
+        .groupBy(F.lower("rvp_name").alias("rvp"), "category", *keys)
         .agg(*sums)
     )
     readers = {"reaches_manager": (MANAGER, exclusions), "reaches_rep": (SALES_REP, None)}

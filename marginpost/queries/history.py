@@ -47,6 +47,13 @@ def ttm_from_invoices(
     return invoices.trailing_year(invoice_lines(spark, data_dir), run_date)
 
 
+def margin_bridge(
+    spark: SparkSession, data_dir: str, run_date: date = SAMPLE_RUN.run_date
+) -> DataFrame:
+    """Each customer's yearly change in profit by price, cost, volume, new and lost items."""
+    return invoices.margin_bridge(invoice_lines(spark, data_dir), run_date)
+
+
 def rolling_ttm_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's trailing-twelve-month sales month by month."""
     return invoices.rolling_sales(invoice_lines(spark, data_dir))

@@ -1,5 +1,5 @@
 SELECT
-    lower(trim(rvp_name, ' ')) AS rvp,
+    lower(rvp_name) AS rvp,
     category,
     row_id IN (
         SELECT row_id FROM kept JOIN served_managers USING (manager_name)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from itertools import filterfalse
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from marginpost.schema import (
     column,
     holds_margin,
     holds_money,
+    is_carried,
 )
 
 
@@ -49,11 +51,11 @@ def canonical_headers(extract: DataFrame) -> DataFrame:
 
 
 def with_measures(lines: DataFrame) -> DataFrame:
-    """Turn every money and margin column into a number that is never null."""
+    """Turn every money and margin column into a number, which only a carried one may lack."""
     names = [name for name in lines.columns if holds_money(name) or holds_margin(name)]
     if not names:
         raise SchemaError("The input has no sales, opportunity or margin column")
-    return _with_numbers(lines, names)
+    return _with_numbers(lines, filterfalse(is_carried, names))
 
 
 def with_money(lines: DataFrame) -> DataFrame:

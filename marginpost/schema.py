@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -80,9 +82,19 @@ def column(name: Column | str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`") if isinstance(name, str) else name
 
 
+def carried_column(number: int, header: str) -> str:
+    """A name for an upload's extra column that clashes with no other, whatever its header."""
+    return f"extra_{number}:{header}"
+
+
+def is_carried(name: str) -> bool:
+    """Whether a column is a ``carried_column``. Those are typed as they are read."""
+    return bool(re.match(r"extra_\d+:", name))
+
+
 def header_of(name: str) -> str:
-    """The header shown for a column. Extra columns are named by their header already."""
-    return SOURCE_HEADERS.get(name, name)
+    """The header shown for a column. Extra columns have their header in their name."""
+    return name.partition(":")[2] if is_carried(name) else SOURCE_HEADERS.get(name, name)
 
 
 def holds_margin(name: str) -> bool:

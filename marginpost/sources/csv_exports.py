@@ -55,18 +55,21 @@ def csv_lines_in_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_csv_exports(
-    text_lines: DataFrame, for_role: Role = MANAGER, extra_headers: Sequence[str] = ()
+    text_lines: DataFrame, for_role: Role = MANAGER, extra_headers: Sequence[str] | None = ()
 ) -> grid.Intake:
     """Read the well-formed records of every file that a run for the role can use.
 
     A rejected file is recorded once, by its first line. A malformed line is recorded by itself.
+    See ``grid.extra_columns`` for ``extra_headers``.
     """
     reason = F.when(F.isnull("headers"), "malformed_header").otherwise(grid.layout_fault(for_role))
-    header_rows = grid.with_positions(_header_rows(text_lines), extra_headers)
+    usable = grid.with_positions(_header_rows(text_lines)).where(reason.isNull())
+    extras = grid.extra_columns(usable, extra_headers)
+    header_rows = grid.with_positions(_header_rows(text_lines), extras)
     checked = stage(header_rows.withColumn("reason", reason))
     records = _records(text_lines, checked.where(F.isnull("reason")), F.col("positions"))
     lines = grid.typed_lines(
-        records.where(F.isnull("reason")), ["file_id", "line_no"], extra_headers
+        records.where(F.isnull("reason")), ["file_id", "line_no"], extras
     ).withColumn("last_trans_date", _date(F.col("last_trans_date")))
 
     recorded = [*text_lines.columns, "reason"]

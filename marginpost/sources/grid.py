@@ -13,10 +13,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginpost.functions.headers import canonical_name
-from marginpost.functions.numbers import plain_number
+from marginpost.functions.numbers import margin, money, plain_number
 from marginpost.operators.directory import Role
 from marginpost.scale.staging import computed_once
-from marginpost.schema import MEASURES, SHEET_COLUMNS
+from marginpost.schema import (
+    MAX_SHEET_COLUMNS,
+    MEASURES,
+    SHEET_COLUMNS,
+    SchemaError,
+    carried_column,
+    header_of,
+    holds_margin,
+    holds_money,
+    is_carried,
+)
 from marginpost.sources.listing import row_id_in_files
 
 # Cell texts that stand for a missing value, as in pandas.
@@ -69,7 +79,27 @@ def is_present(cell: Column) -> Column:
     return cell.isNotNull() & ~cell.isin(*MISSING_MARKERS)
 
 
-def with_positions(header_rows: DataFrame, extra_headers: Sequence[str] = ()) -> DataFrame:
+def extra_columns(header_rows: DataFrame, wanted: Sequence[str] | None) -> list[str]:
+    """The undeclared columns to keep: those with the wanted headers, or with None all of them.
+
+    Wanted ones are named by their headers and stay text. Otherwise each is a ``carried_column``, in
+    order of first appearance; one with money or margins is null only for files that lack it.
+
+    Raises:
+        SchemaError: If the files have more different headers than a sheet has columns.
+    """
+    if wanted is not None:
+        return list(wanted)
+    header, room = F.col("header"), MAX_SHEET_COLUMNS - len(SHEET_COLUMNS)
+    cells = header_rows.select("file_id", F.posexplode("headers").alias("index", "header"))
+    extras = cells.where(is_present(header) & canonical_name(header).isNull()).groupBy(header)
+    found = extras.agg(F.min(F.struct("file_id", "index")).alias("at")).orderBy("at").take(room + 1)
+    if len(found) > room:
+        raise SchemaError("The files have too many different headers; name the extra ones to keep")
+    return [carried_column(number, row.header) for number, row in enumerate(found, 1)]
+
+
+def with_positions(header_rows: DataFrame, extras: Sequence[str] = ()) -> DataFrame:
     """Add ``positions``: the leftmost index in ``headers`` of each wanted column, or -1."""
 
     def indexes(wanted: Sequence[str], among: str) -> Column:
@@ -77,6 +107,7 @@ def with_positions(header_rows: DataFrame, extra_headers: Sequence[str] = ()) ->
         return F.transform(listed, lambda name: (F.array_position(among, name) - 1).cast("int"))
 
     named = computed_once(header_rows, "names", F.transform("headers", canonical_name))
+    extra_headers = [header_of(name) for name in extras]
     positions = F.concat(indexes(SHEET_COLUMNS, "names"), indexes(extra_headers, "headers"))
     return computed_once(named, "positions", positions).drop("names")
 
@@ -91,24 +122,29 @@ def lacks_columns_of(role: Role) -> Column:
     return F.least(position_of(role.name), position_of(role.email)) < 0
 
 
-def layout_fault(role: Role) -> Column:
-    """Why a file's ``positions`` are of no use to a run for this role, or null."""
+def layout_fault(role: Role | None) -> Column:
+    """Why a file's ``positions`` are of no use to a run, for this role if one is given, or null."""
+    fault = F.when(F.greatest(*map(position_of, MEASURES)) < 0, "no_measures")
+    if role is None:
+        return fault
     people = "manager" if role.leads_team else "rep"
-    return F.when(F.greatest(*map(position_of, MEASURES)) < 0, "no_measures").when(
-        lacks_columns_of(role), f"no_{people}_columns"
-    )
+    return fault.when(lacks_columns_of(role), f"no_{people}_columns")
 
 
-def typed_lines(rows: DataFrame, keep: Sequence[str], extra_headers: Sequence[str]) -> DataFrame:
+def typed_lines(rows: DataFrame, keep: Sequence[str], extras: Sequence[str]) -> DataFrame:
     """Pick the columns out of ``cells`` by ``positions``. Measures become doubles."""
 
     def cell_at(position: Column) -> Column:
         cell = F.get("cells", position)
         return F.when(is_present(cell), cell)
 
-    aligned = rows.select(*keep, F.transform("positions", cell_at).alias("values"))
-    columns = []
-    for index, name in enumerate([*SHEET_COLUMNS, *extra_headers]):
+    def typed(index: int, name: str) -> Column:
         value = F.col("values")[index]
-        columns.append((plain_number(value) if name in MEASURES else value).alias(name))
-    return aligned.select(*keep, *columns)
+        if is_carried(name) and (holds_money(name) or holds_margin(name)):
+            number = money(value) if holds_money(name) else margin(value)
+            return F.when(F.col("positions")[index] >= 0, number)
+        return plain_number(value) if name in MEASURES else value
+
+    aligned = rows.select(*keep, "positions", F.transform("positions", cell_at).alias("values"))
+    names = enumerate([*SHEET_COLUMNS, *extras])
+    return aligned.select(*keep, *(typed(index, name).alias(name) for index, name in names))

@@ -29,7 +29,7 @@ def listed_files(scan: DataFrame) -> DataFrame:
     It is the listing that Spark made to plan the scan, handed over without leaving the JVM.
     """
     spark, jvm = scan.sparkSession, scan.sparkSession._jvm
-    uris = jvm.java.util.Arrays.asList(scan._jdf.inputFiles())
+    uris = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
     listed = spark._jsparkSession.createDataset(uris, jvm.org.apache.spark.sql.Encoders.STRING())
     return DataFrame(listed.toDF(), spark).select(file_path("value").alias("file_path"))
 

@@ -61,21 +61,27 @@ def empty_uploads(stream: DataFrame) -> DataFrame | None:
 
 
 def read_workbooks(
-    files: DataFrame, for_role: Role | None = None, extra_headers: Sequence[str] = ()
+    files: DataFrame,
+    for_role: Role | None = None,
+    extra_headers: Sequence[str] | None = (),
+    needs_measure: bool = False,
 ) -> grid.Intake:
     """Read the first sheet of every workbook, unpacking each file once.
 
     Args:
         files: Rows of ``file_id``, ``file_path`` and ``file_bytes``.
         for_role: Besides unreadable files, reject those that a run for this role cannot use.
-        extra_headers: Undeclared columns to return as text, after the sheet columns.
+        extra_headers: Undeclared columns to return after the sheet columns; None for all of them.
+        needs_measure: Even without a role, reject files that have no money or margin column.
     """
     rows = stage(_filled_rows(files))
     reason = F.when(F.col("error").isNotNull(), "unreadable")
-    if for_role is not None:
+    if for_role is not None or needs_measure:
         reason = reason.otherwise(grid.layout_fault(for_role))
     header_rows = rows.where(F.col("sheet_row") == 1).withColumnRenamed("cells", "headers")
-    described = grid.with_positions(header_rows, extra_headers).withColumn("reason", reason)
+    usable = grid.with_positions(header_rows).where(reason.isNull())
+    extras = grid.extra_columns(usable, extra_headers)
+    described = grid.with_positions(header_rows, extras).withColumn("reason", reason)
     layouts = Lookup(
         described.select("file_id", "file_path", "reason", "error", "positions"), ["file_id"]
     )
@@ -86,8 +92,8 @@ def read_workbooks(
         .withColumn("has_serial", F.get("is_number", grid.position_of("last_trans_date")))
     )
     lines = (
-        grid.typed_lines(accepted, ["file_id", "sheet_row", "has_serial"], extra_headers)
-        .withColumn("last_trans_date", F.when(F.col("has_serial"), _serial_date("last_trans_date")))
+        grid.typed_lines(accepted, ["file_id", "sheet_row", "has_serial"], extras)
+        .withColumn("last_trans_date", F.when(F.col("has_serial"), serial_date("last_trans_date")))
         .drop("has_serial")
     )
     rejected = layouts.rows.where(F.col("reason").isNotNull()).drop("positions")
@@ -127,11 +133,12 @@ def validate_workbooks(files: DataFrame) -> DataFrame:
     )
 
 
-def _filled_rows(files: DataFrame) -> DataFrame:
-    return sheet_rows(files).where((F.col("sheet_row") == 1) | F.exists("cells", grid.is_present))
-
-
-def _serial_date(cell: str) -> Column:
+def serial_date(cell: Column | str) -> Column:
+    """The date that a spreadsheet's day number stands for."""
     days = F.floor(plain_number(cell))
     day = F.date_from_unix_date((days - _UNIX_EPOCH_SERIAL).cast("int"))
     return F.when(days.between(_FIRST_SERIAL, _LAST_SERIAL), day)
+
+
+def _filled_rows(files: DataFrame) -> DataFrame:
+    return sheet_rows(files).where((F.col("sheet_row") == 1) | F.exists("cells", grid.is_present))

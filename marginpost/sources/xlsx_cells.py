@@ -81,7 +81,7 @@ def blocks_of(archive: ZipFile, member: str) -> Iterator[bytes]:
 
 
 def rows_of(archive: ZipFile, sheet: str, strings: list[str]) -> Iterator[tuple[int, list, list]]:
-    """Each row of a sheet: its number, its cells' texts, and which of them are stored as numbers."""
+    """Each row of a sheet: its number, its cells' texts, and which are stored as numbers."""
     shared = [
         _rich_text(item, namespace)
         for member in strings

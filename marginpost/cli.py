@@ -1,4 +1,4 @@
-"""Build the monthly pricing reports, load uploaded files, or run a ready-made query."""
+"""Build and release the monthly pricing reports, load uploads, or run a ready-made query."""
 
 from __future__ import annotations
 
@@ -17,11 +17,12 @@ from marginpost.folders import Folder
 from marginpost.operators.directory import MANAGER, MANAGER_BY_ADDRESS, SALES_REP, Role, parse_slice
 from marginpost.plans import monthly_run
 from marginpost.plans.intake import store_intake
+from marginpost.plans.release import held_table, release_outbox
 from marginpost.queries.catalog import QUERIES
 from marginpost.schema import SchemaError
 from marginpost.session import build_session
 from marginpost.settings import RunSettings, Wording
-from marginpost.sinks.outbox import RunKey, manifest_table
+from marginpost.sinks.outbox import RunKey, manifest_table, outbox_table
 from marginpost.sinks.tables import Table
 from marginpost.sources.csv_exports import csv_lines_in_folder, read_csv_exports
 from marginpost.sources.extracts import read_extract
@@ -35,7 +36,7 @@ _UPLOAD_FORMATS = ["xlsx", "csv"]
 
 
 class CommandError(Exception):
-    """The options are well-formed, but cannot be what was meant."""
+    """The options are well-formed, but the command could not do what was meant."""
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -60,22 +61,34 @@ def _run(arguments: Namespace) -> None:
     exclusions = spark.read.parquet(arguments.exclusions) if arguments.exclusions else None
     if arguments.format in _UPLOAD_FORMATS:
         intake = _read_uploads(spark, arguments, role)
-        extract = monthly_run.accept_uploads(intake, output, settings, role)
+        records = output / "dry_run_uploads" if arguments.dry_run else output
+        extract = monthly_run.accept_uploads(intake, records, settings, role)
     else:
         extract = read_extract(spark, arguments.input, arguments.format, arguments.order_column)
 
     if arguments.resume:
         send_log = spark.read.parquet(arguments.resume)
-        actions = monthly_run.resume_run(extract, send_log, output, settings, role, exclusions)
-        counts = actions.groupBy("action").count()
+        people = monthly_run.resume_run(extract, send_log, output, settings, role, exclusions)
+    elif arguments.dry_run:
+        people = monthly_run.record_manifest(extract, output, settings, role, exclusions)
     else:
-        job = monthly_run.record_manifest if arguments.dry_run else monthly_run.run_reports
-        job(extract, output, settings, role, exclusions)
-        outcomes = RunKey.of(spark, settings, role).read(manifest_table(output))
-        counts = outcomes.groupBy("status").count()
-    if counts.isEmpty():
+        monthly_run.run_reports(extract, output, settings, role, exclusions)
+        people = RunKey.of(spark, settings, role).read(manifest_table(output))
+    if people.isEmpty():
         raise CommandError("The run found no recipients; check --input, --rvp and --wave")
-    counts.show()
+    people.groupBy("action" if arguments.resume else "status").count().show()
+    if not arguments.dry_run:
+        outcomes = RunKey.of(spark, settings, role).read(manifest_table(output))
+        if failed := outcomes.where("status = 'failed'").count():
+            raise CommandError(f"{failed} workbooks could not be written; the manifest says why")
+
+
+def _release(arguments: Namespace) -> None:
+    """Check the queued messages' attachments, and release the sound ones to the relay."""
+    output = Folder(build_session(), arguments.output)
+    release_outbox(outbox_table(output).read(), output).groupBy("status").count().show()
+    if held := held_table(output).read().count():
+        raise CommandError(f"{held} messages are held; {held_table(output).folder.path} says why")
 
 
 def _load(arguments: Namespace) -> None:
@@ -125,7 +138,8 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="marginpost", description=__doc__)
     subparsers = parser.add_subparsers(required=True)
     commands = {}
-    for name, command in {"run": _run, "load": _load, "query": _query, "list": _list}.items():
+    for command in (_run, _release, _load, _query, _list):
+        name = command.__name__.lstrip("_")
         commands[name] = subparsers.add_parser(name, help=command.__doc__)
         commands[name].set_defaults(command=command)
 
@@ -137,9 +151,10 @@ def _parser() -> ArgumentParser:
     run.add_argument("--wave", type=_wave, metavar="START:STOP", help="a range of the directory")
     run.add_argument("--exclusions", help="a Parquet table of list_name and entry_text")
     mode = run.add_mutually_exclusive_group()
-    mode.add_argument("--dry-run", action="store_true", help="write only the manifest")
+    mode.add_argument("--dry-run", action="store_true", help="write only a manifest, set apart")
     mode.add_argument("--resume", metavar="SEND_LOG", help="skip those this log shows as reached")
 
+    commands["release"].add_argument("--output", required=True, help="the folder of the runs")
     _add_input_options(commands["load"], _UPLOAD_FORMATS)
 
     query = commands["query"]
@@ -154,7 +169,7 @@ def _add_input_options(parser: ArgumentParser, formats: Sequence[str]) -> None:
     add = parser.add_argument
     add("--input", required=True, help="a file, a folder or a table's name")
     add("--format", default=formats[0], choices=formats)
-    add("--extra-header", action="append", default=[], help="a further XLSX or CSV column to keep")
+    add("--extra-header", action="append", help="keep only the undeclared columns named so")
     add("--recipients", default="managers", choices=list(_ROLES))
     add("--output", required=True, help="the folder to write to")
 

@@ -80,9 +80,10 @@ class Audience:
         role: Role,
         exclusions: DataFrame | None = None,
         within: Sequence[str] = (),
+        wave: slice | None = None,
     ) -> Audience:
-        """The people in cleaned lines who have a name and are not excluded."""
-        people = roster(lines, role, exclusions, within)
+        """The people on the ``roster`` who have a name and are not excluded."""
+        people = roster(lines, role, exclusions, within, wave)
         return cls(people.where(F.isnull("skip_reason")), role, within)
 
     @classmethod

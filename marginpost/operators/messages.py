@@ -28,15 +28,19 @@ def attachment_name(role: Role) -> Column:
     return safe_file_name(joined(F.col("recipient_name"), *ending, ".xlsx"))
 
 
-def compose_messages(briefings: DataFrame, role: Role, settings: RunSettings) -> DataFrame:
+def compose_messages(
+    briefings: DataFrame, role: Role, settings: RunSettings, sheets_path: str = "sheets/"
+) -> DataFrame:
     """Add the addresses, subject, attachment name and HTML body to each recipient's briefing.
 
-    ``to_email`` differs from ``recipient_email`` only when the settings name a test address.
+    ``to_email`` differs from ``recipient_email`` only when the settings name a test address. The
+    body of a report that is ``too_large`` for a workbook points to its tables at ``sheets_path``.
     """
     labelled = briefings.withColumns(
         {
             "first_name": first_name("recipient_name"),
             "period_label": period_label(F.lit(settings.run_date)),
+            "too_large": F.greatest("basement_lines", "attic_lines") > settings.max_sheet_rows,
         }
     )
     return labelled.withColumns(
@@ -46,16 +50,19 @@ def compose_messages(briefings: DataFrame, role: Role, settings: RunSettings) ->
             "to_email": F.coalesce(F.lit(settings.test_address), "recipient_email"),
             "subject": subject(settings.wording.title),
             "attachment_name": attachment_name(role),
-            "body_html": _body(settings),
+            "body_html": _body(settings, sheets_path),
         }
     )
 
 
-def _body(settings: RunSettings) -> Column:
+def _body(settings: RunSettings, sheets_path: str) -> Column:
     wording = settings.wording
     url = html.escape(settings.dashboard_url)
+    elsewhere = joined(_filled(wording.not_attached), f" {html.escape(sheets_path)}")
+    whereabouts = F.when(F.col("too_large"), elsewhere).otherwise(_filled(wording.attached))
     return document(
         *(joined("<p>", _filled(text), "</p>") for text in (wording.greeting, *wording.paragraphs)),
+        joined("<p>", whereabouts, "</p>"),
         F.col("html"),
         joined(f'<p><a href="{url}">', _filled(wording.link_text), "</a></p>"),
         *(joined("<p><small>", _filled(text), "</small></p>") for text in wording.footer),

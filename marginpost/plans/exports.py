@@ -12,21 +12,29 @@ from marginpost.functions.display import period_label
 from marginpost.functions.text import single_line
 from marginpost.operators.audience import Audience
 from marginpost.operators.briefings import briefings
+from marginpost.operators.cleaning import drop_missing_contacts, is_reported
+from marginpost.operators.directory import SALES_REP
 from marginpost.operators.messages import attachment_name, compose_messages
+from marginpost.operators.normalize import normalize_lines
 from marginpost.operators.sheets import Sheet, report_sheets
 from marginpost.operators.summaries import recipient_sums
+from marginpost.plans.intake import record_rejected
+from marginpost.scale.staging import scratch_scope, stage
 from marginpost.settings import RunSettings
-from marginpost.sinks.files import write_files
+from marginpost.sinks.files import retire_workbooks, write_workbooks
 from marginpost.sinks.mime import mime_document
 from marginpost.sinks.reports import store_sheets
 from marginpost.sinks.tables import Table
 from marginpost.sinks.workbooks import build_workbooks
+from marginpost.sources.workbooks import read_workbooks
 
 
 def export_sheets(lines: DataFrame, audience: Audience, output: Folder) -> list[Sheet]:
     """Store every recipient's sheets as tables, and return them as stored."""
-    sheets = report_sheets(lines, recipient_sums(lines, audience), audience)
-    return store_sheets(sheets, output / "sheets")
+    with scratch_scope(output.spark):
+        reported = stage(lines.where(is_reported()))
+        sheets = report_sheets(reported, recipient_sums(reported, audience), audience)
+        return store_sheets(sheets, output / "sheets")
 
 
 def export_workbooks(
@@ -38,32 +46,57 @@ def export_workbooks(
     """
     dated = audience.members.withColumn("period_label", period_label(F.lit(run_date)))
     recipients = dated.select("recipient_email", attachment_name(audience.role).alias("file_name"))
-    workbooks = build_workbooks(export_sheets(lines, audience, output), recipients)
-    stored = Table(output / "workbook_table", documents="workbook").write(workbooks)
-    files = write_files(stored, output / "workbooks", "file_name", "workbook")
-    Table(output / "workbook_files").replace(files)
+    with scratch_scope(output.spark):
+        workbooks = build_workbooks(export_sheets(lines, audience, output), recipients)
+        stored = Table(output / "workbook_table", documents="workbook").write(workbooks)
+        _store_files(stored, output)
     return stored
 
 
+def export_uploads_to_reps(files: DataFrame, output: Folder) -> DataFrame:
+    """Turn uploaded workbooks into one for each rep address, with all their extra columns.
+
+    Uploads that cannot be used are recorded in ``rejected``. Returns the ``workbook_files`` table.
+    """
+    with scratch_scope(output.spark):
+        intake = read_workbooks(files, extra_headers=None, needs_measure=True)
+        record_rejected(intake.rejected, output)
+        addressed = drop_missing_contacts(intake.as_extract().where(is_reported()))
+        lines = stage(normalize_lines(addressed))
+        reps = Audience.everyone(lines, SALES_REP)
+        workbooks = build_workbooks(export_sheets(lines, reps, output), reps.members)
+        return _store_files(workbooks, output)
+
+
 def export_mail(
     lines: DataFrame, audience: Audience, output: Folder, settings: RunSettings
 ) -> DataFrame:
     """Store each recipient's message and workbook as one ``mime_text`` that a relay can send."""
     briefed = briefings(recipient_sums(lines, audience), audience)
-    messages = compose_messages(
-        briefed.withColumn("recipient_name", single_line("recipient_name")), audience.role, settings
-    )
-    documents = build_workbooks(export_sheets(lines, audience, output), messages).select(
-        "recipient_email",
-        "to_email",
-        "subject",
-        "attachment_name",
-        (F.col("basement_lines") + F.col("attic_lines")).alias("report_lines"),
-        mime_document(settings.run_date).alias("mime_text"),
-    )
-    return mail_table(output).write(documents)
+    named = briefed.withColumn("recipient_name", single_line("recipient_name"))
+    messages = compose_messages(named, audience.role, settings, (output / "sheets").full_path())
+    with scratch_scope(output.spark):
+        sheets = export_sheets(lines, audience, output)
+        documents = build_workbooks(sheets, stage(messages), settings.max_sheet_rows).select(
+            "recipient_email",
+            "to_email",
+            "subject",
+            "attachment_name",
+            (F.col("basement_lines") + F.col("attic_lines")).alias("report_lines"),
+            mime_document(settings.run_date).alias("mime_text"),
+        )
+        return mail_table(output).write(documents)
 
 
 def mail_table(output: Folder) -> Table:
     """The mail documents. Its ``lookup`` gives one recipient's by address."""
     return Table(output / "mail", bucket_by="recipient_email", documents="mime_text")
+
+
+def _store_files(workbooks: DataFrame, output: Folder) -> DataFrame:
+    folder = output / "workbooks"
+    is_rerun = folder.exists()
+    written = write_workbooks(workbooks, folder)
+    if is_rerun:
+        retire_workbooks(folder, written)
+    return Table(output / "workbook_files").write(written)

@@ -3,7 +3,9 @@
 Below its output folder a run writes::
 
     reports/<period>/<scope>/<recipient type>/sheets/<sheet>/       a table per sheet
-    reports/<period>/<scope>/<recipient type>/workbooks/<address>/  the XLSX files
+    reports/<period>/<scope>/<recipient type>/workbooks/<address>/  one XLSX file each
+    reports/<period>/<scope>/<recipient type>/retired/              those that a rerun superseded
+    cleaning/                                                       what each rule dropped
     manifest/                                                       everyone's outcome
     outbox/                                                         the messages, written last
 
@@ -15,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marginpost.analytics.audits import cleaning_audit
 from marginpost.folders import Folder
 from marginpost.functions.dates import in_month
 from marginpost.operators.audience import Audience, roster
@@ -24,16 +27,28 @@ from marginpost.operators.delivery import delivery_status
 from marginpost.operators.directory import MANAGER, Role
 from marginpost.operators.manifest import manifest
 from marginpost.operators.messages import compose_messages
-from marginpost.operators.normalize import normalize_lines, with_all_sheet_columns
+from marginpost.operators.normalize import (
+    canonical_headers,
+    normalize_lines,
+    with_all_sheet_columns,
+)
 from marginpost.operators.sheets import report_sheets
 from marginpost.operators.summaries import recipient_sums
 from marginpost.plans.intake import record_rejected
-from marginpost.scale.parallel import concurrently
-from marginpost.scale.staging import stage
+from marginpost.scale.parallel import concurrently, spread_if_few_files
+from marginpost.scale.staging import scratch_folder, scratch_scope, stage
 from marginpost.schema import require_columns
 from marginpost.settings import RunSettings
-from marginpost.sinks.files import write_files
-from marginpost.sinks.outbox import MESSAGE_COLUMNS, RunKey, manifest_table, outbox_table, scope_of
+from marginpost.sinks.files import retire_workbooks, write_workbooks
+from marginpost.sinks.outbox import (
+    RunKey,
+    as_queued,
+    cleaning_table,
+    dry_run_table,
+    manifest_table,
+    outbox_table,
+    scope_of,
+)
 from marginpost.sinks.reports import store_sheets
 from marginpost.sinks.workbooks import build_workbooks
 from marginpost.sources.grid import Intake
@@ -50,14 +65,16 @@ def run_reports(
     """Serve everyone in a role, and return the run's rows of the outbox.
 
     A recipient whose workbook cannot be written is marked 'failed' in the manifest and gets no
-    message; the others go ahead. A report too large for a workbook goes out without attachment.
+    message; the others go ahead. A report too large for a workbook is marked ``too_large``, and its
+    message says that nothing is attached.
 
     Raises:
         SchemaError: Before anything is written, if the extract lacks columns that the run needs.
     """
-    lines = prepare_lines(extract, role, settings.rvp)
-    people = stage(roster(lines, role, exclusions, wave=settings.wave))
-    return _serve(lines, people, role, output, settings)
+    with scratch_scope(output.spark):
+        lines = _take_in(extract, role, output, settings)
+        people = stage(roster(lines, role, exclusions, wave=settings.wave))
+        return _serve(lines, people, role, output, settings)
 
 
 def run_from_workbooks(
@@ -67,9 +84,14 @@ def run_from_workbooks(
     role: Role = MANAGER,
     exclusions: DataFrame | None = None,
 ) -> DataFrame:
-    """``run_reports`` on uploaded workbooks. Files that it cannot use are recorded and skipped."""
-    extract = accept_uploads(read_workbooks(files, for_role=role), output, settings, role)
-    return run_reports(extract, output, settings, role, exclusions)
+    """``run_reports`` on uploaded workbooks, all of whose extra columns reach the sheets.
+
+    Files that it cannot use are recorded and skipped.
+    """
+    with scratch_scope(output.spark):
+        intake = read_workbooks(files, role, extra_headers=None)
+        extract = accept_uploads(intake, output, settings, role)
+        return run_reports(extract, output, settings, role, exclusions)
 
 
 def accept_uploads(intake: Intake, output: Folder, settings: RunSettings, role: Role) -> DataFrame:
@@ -91,8 +113,6 @@ def resume_run(
     Everyone else's output stays as it is. Returns the manifest rows of all who are due a report,
     with their ``failures`` so far and an ``action``: 'skip', 'retry' or 'first_try'.
     """
-    lines = prepare_lines(extract, role, settings.rvp)
-    due = roster(lines, role, exclusions, wave=settings.wave).where(F.isnull("skip_reason"))
     this_run = send_log.where(
         in_month("report_month", F.lit(settings.run_date))
         & (F.col("recipient_type") == role.recipient_type)
@@ -100,17 +120,20 @@ def resume_run(
     mailbox = F.col("recipient_email").alias("mailbox")
     history = delivery_status(this_run).select(mailbox, "sends", "failures")
     action = F.when(F.col("sends") > 0, "skip").when(F.col("failures") > 0, "retry")
-    actions = stage(
-        manifest(lines, due, role)
-        .join(history, F.lower("recipient_email") == F.col("mailbox"), "left")
-        .withColumn("action", action.otherwise("first_try"))
-        .fillna(0, ["failures"])
-        .drop("mailbox", "sends")
-    )
-    pending = actions.where(F.col("action") != "skip").select(
-        "recipient_email", "recipient_name", F.lit(None).cast("string").alias("skip_reason")
-    )
-    _serve(lines, pending, role, output, settings, only=pending.select("recipient_email"))
+    result = scratch_folder(output.spark, "actions")
+    with scratch_scope(output.spark):
+        lines = _take_in(extract, role, output, settings)
+        due = roster(lines, role, exclusions, wave=settings.wave).where(F.isnull("skip_reason"))
+        decided = (
+            manifest(lines, due, role, settings.max_sheet_rows)
+            .join(history, F.lower("recipient_email") == F.col("mailbox"), "left")
+            .withColumn("action", action.otherwise("first_try"))
+        )
+        actions = stage(decided.fillna(0, ["failures"]).drop("mailbox", "sends"), result)
+        pending = actions.where(F.col("action") != "skip").select(
+            "recipient_email", "recipient_name", F.lit(None).cast("string").alias("skip_reason")
+        )
+        _serve(lines, pending, role, output, settings, only=pending.select("recipient_email"))
     return actions
 
 
@@ -121,11 +144,12 @@ def record_manifest(
     role: Role = MANAGER,
     exclusions: DataFrame | None = None,
 ) -> DataFrame:
-    """A dry run: store and return the manifest without building any report."""
+    """A dry run: store and return the manifest, apart from real ones, and build no report."""
     lines = prepare_lines(extract, role, settings.rvp)
-    outcomes = manifest(lines, roster(lines, role, exclusions, wave=settings.wave), role)
-    rows = outcomes.withColumn("error", F.lit(None).cast("string"))
-    return RunKey.of(output.spark, settings, role).store(manifest_table(output), rows)
+    with scratch_scope(output.spark):
+        people = roster(lines, role, exclusions, wave=settings.wave)
+        outcomes = manifest(lines, people, role, settings.max_sheet_rows)
+        return RunKey.of(output.spark, settings, role).store(dry_run_table(output), outcomes)
 
 
 def prepare_lines(extract: DataFrame, role: Role, rvp: str | None = None) -> DataFrame:
@@ -135,6 +159,15 @@ def prepare_lines(extract: DataFrame, role: Role, rvp: str | None = None) -> Dat
     return with_all_sheet_columns(clean_lines(lines, rvp))
 
 
+def _take_in(extract: DataFrame, role: Role, output: Folder, settings: RunSettings) -> DataFrame:
+    """Stage the prepared lines and count the dropped ones. Nothing else reads the extract."""
+    lines = prepare_lines(spread_if_few_files(extract), role, settings.rvp)
+    counts = cleaning_audit(with_all_sheet_columns(canonical_headers(extract)), settings.rvp)
+    run = RunKey.of(output.spark, settings, role)
+    steps = [lambda: stage(lines), lambda: run.store(cleaning_table(output), counts)]
+    return concurrently(output.spark, steps)[0]
+
+
 def _serve(
     lines: DataFrame,
     people: DataFrame,
@@ -145,24 +178,30 @@ def _serve(
 ) -> DataFrame:
     run = RunKey.of(output.spark, settings, role)
     folder = run.reports_folder(output)
+    tables, files = folder / "sheets", folder / "workbooks"
+    is_rerun, max_rows = only is None and files.exists(), settings.max_sheet_rows
     audience = Audience(people.where(F.isnull("skip_reason")), role)
     sums = stage(recipient_sums(lines, audience))
+    briefed = briefings(sums, audience)
     sheets, messages, outcomes = concurrently(
         output.spark,
         [
-            lambda: store_sheets(report_sheets(lines, sums, audience), folder / "sheets", only),
-            lambda: stage(compose_messages(briefings(sums, audience), role, settings)),
-            lambda: stage(manifest(lines, people, role)),
+            lambda: store_sheets(report_sheets(lines, sums, audience), tables, only),
+            lambda: stage(compose_messages(briefed, role, settings, tables.full_path())),
+            lambda: stage(manifest(lines, people, role, max_rows)),
         ],
     )
-    workbooks = build_workbooks(sheets, messages.select("recipient_email", "attachment_name"))
-    written = write_files(workbooks, folder / "workbooks", "attachment_name", "workbook")
-    files = written.withColumnRenamed("file_path", "attachment_path")
+    workbooks = build_workbooks(sheets, messages.select("recipient_email"), max_rows)
+    written = write_workbooks(workbooks, files)
+    attached = written.withColumnRenamed("file_path", "attachment_path")
 
     status = F.when(F.isnull("error"), F.col("status")).otherwise("failed")
-    outcomes = outcomes.join(files.drop("attachment_path"), "recipient_email", "left")
+    outcomes = outcomes.join(attached, "recipient_email", "left")
     run.store(manifest_table(output), outcomes.withColumn("status", status), only)
 
-    ready = messages.join(files.where(F.isnull("error")), "recipient_email")
-    ready = ready.withColumn("scope", scope_of(settings)).select(*MESSAGE_COLUMNS)
-    return run.store(outbox_table(output), ready, only)
+    ready = messages.join(attached.where(F.isnull("error")), "recipient_email")
+    ready = as_queued(ready.withColumn("scope", scope_of(settings)))
+    queued = run.store(outbox_table(output), ready, only)
+    if is_rerun:
+        retire_workbooks(files, written)
+    return queued

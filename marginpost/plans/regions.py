@@ -16,8 +16,11 @@ from marginpost.operators.messages import compose_messages
 from marginpost.operators.summaries import recipient_sums
 from marginpost.plans.monthly_run import prepare_lines
 from marginpost.scale.parallel import concurrently
+from marginpost.scale.staging import scratch_scope, stage
 from marginpost.settings import RunSettings
-from marginpost.sinks.outbox import MESSAGE_COLUMNS, RUN_COLUMNS, outbox_table, scope_of
+from marginpost.sinks.outbox import RUN_COLUMNS, as_queued, outbox_table, scope_of
+
+_MESSAGE_KEY = [*RUN_COLUMNS, "recipient_email"]
 
 
 def queue_regions(
@@ -26,38 +29,52 @@ def queue_regions(
     """Put the manager and rep messages of each RVP into the outbox, and return the whole outbox.
 
     Each RVP is a scope with its own directories. If the settings name an RVP, only that scope's
-    messages are replaced. Exclusions apply to managers. No workbook is built, so a message names
-    its attachment but has no ``attachment_path`` until ``run_reports`` is run for its scope.
+    messages are replaced. Exclusions apply to managers. No workbook is built, so a message has an
+    ``attachment_path`` only if ``run_reports`` has stored one for it.
+
+    Raises:
+        ValueError: If the settings name a wave, which applies to a single run.
     """
+    if settings.wave is not None:
+        raise ValueError("Regions cannot be queued in waves; use run_reports")
+    outbox = outbox_table(output)
+    with scratch_scope(output.spark):
+        messages, superseded = _messages(extract, settings, exclusions), None
+        if outbox.exists():
+            earlier = _earlier_messages(outbox.read(), settings)
+            paths = stage(earlier.select(*_MESSAGE_KEY, "attachment_path"))
+            kept = messages.drop("attachment_path").join(paths, _MESSAGE_KEY, "left")
+            messages = kept.select(*messages.columns)
+            superseded = paths.select(*RUN_COLUMNS).distinct()
+        outbox.replace_partitions(messages, covering=superseded)
+    return outbox.read()
+
+
+def _messages(extract: DataFrame, settings: RunSettings, exclusions: DataFrame | None) -> DataFrame:
     lines = (
         prepare_lines(extract, MANAGER, settings.rvp)
         .where(F.col("rvp_name").isNotNull())
         .withColumn("scope", F.lower("rvp_name"))
     )
-    labels = {
-        "period": F.lit(settings.period),
-        "scope_key": folder_name("scope"),
-        "attachment_path": F.lit(None).cast("string"),
-    }
+    labels = {"period": F.lit(settings.period), "scope_key": folder_name("scope")}
 
     def messages(role: Role, excluded: DataFrame | None) -> DataFrame:
         audience = Audience.of(lines, role, excluded, within=["scope"])
         briefed = briefings(recipient_sums(lines, audience), audience)
         composed = compose_messages(briefed, role, settings)
-        return composed.withColumns(labels).select(*MESSAGE_COLUMNS, *RUN_COLUMNS)
+        queued = as_queued(composed.withColumn("attachment_path", F.lit(None).cast("string")))
+        return queued.withColumns(labels | {"recipient_type": F.lit(role.recipient_type)})
 
     managers, reps = concurrently(
-        output.spark, [partial(messages, MANAGER, exclusions), partial(messages, SALES_REP, None)]
+        extract.sparkSession,
+        [partial(messages, MANAGER, exclusions), partial(messages, SALES_REP, None)],
     )
-    outbox = outbox_table(output)
-    earlier = _earlier_runs(outbox.read(), settings) if outbox.exists() else None
-    outbox.replace_partitions(managers.unionByName(reps), covering=earlier)
-    return outbox.read()
+    return managers.unionByName(reps)
 
 
-def _earlier_runs(stored: DataFrame, settings: RunSettings) -> DataFrame:
-    """The stored runs that this one supersedes, even if it has no messages left for them."""
+def _earlier_messages(stored: DataFrame, settings: RunSettings) -> DataFrame:
+    """The messages of the stored runs that this one supersedes."""
     runs = stored.where(F.col("period") == settings.period)
     if settings.rvp is not None:
         runs = runs.where(F.col("scope") == scope_of(settings))
-    return runs.where(F.col("scope_key") == folder_name("scope")).select(*RUN_COLUMNS).distinct()
+    return runs.where(F.col("scope_key") == folder_name("scope"))

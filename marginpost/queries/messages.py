@@ -46,7 +46,7 @@ def manager_messages(
 ) -> DataFrame:
     """Every manager's personal message, with both team summaries."""
     lines = with_money(kept_lines(spark, data_dir, settings.rvp))
-    managers = Audience.of(lines, MANAGER, exclusions(spark, data_dir))
+    managers = Audience.of(lines, MANAGER, exclusions(spark, data_dir), wave=settings.wave)
     return compose_messages(_briefings(lines, managers), MANAGER, settings).select(
         "recipient_email",
         F.col("recipient_name").alias("manager_name"),
@@ -63,7 +63,7 @@ def rep_messages(
 ) -> DataFrame:
     """Every rep's personal message, with their summary by category."""
     lines = with_money(kept_lines(spark, data_dir, settings.rvp))
-    reps = Audience.of(lines, SALES_REP)
+    reps = Audience.of(lines, SALES_REP, wave=settings.wave)
     return compose_messages(_briefings(lines, reps), SALES_REP, settings).select(
         "recipient_email",
         F.col("recipient_name").alias("rep_name"),
@@ -82,8 +82,8 @@ def mime_message_export(
 ) -> DataFrame:
     """Store each rep's message and workbook as one mail document."""
     lines = normalize_lines(kept_lines(spark, data_dir, settings.rvp))
-    output = output_folder(spark, output_dir)
-    return export_mail(lines, Audience.of(lines, SALES_REP), output, settings).drop("to_email")
+    reps = Audience.of(lines, SALES_REP, wave=settings.wave)
+    return export_mail(lines, reps, output_folder(spark, output_dir), settings).drop("to_email")
 
 
 def manager_mail_export(
@@ -94,7 +94,7 @@ def manager_mail_export(
 ) -> DataFrame:
     """Store each manager's message and four-sheet workbook as one mail document."""
     lines = normalize_lines(kept_lines(spark, data_dir, settings.rvp))
-    managers = Audience.of(lines, MANAGER, exclusions(spark, data_dir))
+    managers = Audience.of(lines, MANAGER, exclusions(spark, data_dir), wave=settings.wave)
     return export_mail(lines, managers, output_folder(spark, output_dir), settings)
 
 

@@ -8,16 +8,22 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marginpost.functions.display import parse_money_text, parse_percent_text
+from marginpost.functions.headers import canonical_name, is_margin_header, is_money_header
 from marginpost.operators import sheets, summaries
 from marginpost.operators.audience import Audience, lines_of
 from marginpost.operators.cleaning import is_category, reported_lines
 from marginpost.operators.details import detail_columns, detail_lines, for_display
 from marginpost.operators.directory import MANAGER, MANAGER_BY_ADDRESS, SALES_REP, Role
 from marginpost.operators.normalize import normalize_lines, with_item_id, with_money
-from marginpost.plans.exports import export_sheets, export_workbooks
+from marginpost.plans.exports import export_sheets, export_uploads_to_reps, export_workbooks
 from marginpost.queries.common import SAMPLE_RUN, kept_lines, output_folder, raw_lines
+from marginpost.scale.parallel import spread_if_few_files
 from marginpost.schema import MONEY_COLUMNS, REPORTED_CATEGORIES
 from marginpost.sinks.reports import reconcile_totals, sheet_inventory
+from marginpost.sources.attachments import detail_cells
+from marginpost.sources.tables import read_table
+from marginpost.sources.workbooks import serial_date
 
 logger = logging.getLogger(__name__)
 
@@ -85,8 +91,8 @@ def manager_detail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rep_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every named rep's two detail sheets, sorted and formatted for display."""
-    lines, reps = _typed_lines_for(spark, data_dir, SALES_REP)
-    shown = detail_columns(lines, SALES_REP)
+    lines = normalize_lines(kept_lines(spark, data_dir))
+    reps, shown = Audience.of(lines, SALES_REP), detail_columns(lines, SALES_REP)
     return detail_lines(lines, reps).select("recipient_email", "row_no", "row_id", *shown)
 
 
@@ -176,9 +182,31 @@ def rep_workbook_export(
     return _with_sheet_lengths(stored, "basement_rows", "attic_rows")
 
 
+def upload_columns_round_trip(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Build reps' workbooks from the uploads, and read their dates and extra columns back."""
+    files, output = read_table(spark, data_dir, "workbook_files"), output_folder(spark, output_dir)
+    header, text = F.col("header"), F.col("text")
+    is_date = (canonical_name(header) == "last_trans_date") & F.col("is_number")
+    is_extra = canonical_name(header).isNull()
+    is_figure = is_money_header(header) | is_margin_header(header)
+    figure = F.when(text.endswith("%"), parse_percent_text(text)).otherwise(parse_money_text(text))
+    cells = detail_cells(export_uploads_to_reps(files, output))
+    return cells.where(is_date | is_extra).select(
+        "recipient_email",
+        "sheet_name",
+        "row_no",
+        "header",
+        F.when(is_date, serial_date(text)).alias("cell_date"),
+        F.when(is_extra & is_figure, figure).alias("cell_number"),
+        F.when(is_extra & ~is_figure, text).alias("cell_text"),
+    )
+
+
 def _typed_lines_for(spark: SparkSession, data_dir: str, role: Role) -> tuple[DataFrame, Audience]:
-    lines = normalize_lines(kept_lines(spark, data_dir))
-    return lines, Audience.of(lines, role)
+    kept = kept_lines(spark, data_dir)
+    return normalize_lines(spread_if_few_files(kept, "row_id")), Audience.of(kept, role)
 
 
 def _with_sheet_lengths(workbooks: DataFrame, *names: str) -> DataFrame:

@@ -5,11 +5,12 @@ from __future__ import annotations
 from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginpost.functions.dates import month_start
-from marginpost.operators.directory import MANAGER, SALES_REP
+from marginpost.operators.directory import MANAGER, SALES_REP, Role
+from marginpost.operators.messages import attachment_name
 from marginpost.plans import archive, corrections, monthly_run
 from marginpost.plans.ownership import merge_ownership
 from marginpost.plans.regions import queue_regions
@@ -27,7 +28,6 @@ from marginpost.sources.tables import read_table
 
 _ONE_REGION = replace(SAMPLE_RUN, rvp=SAMPLE_RVP)
 _ONE_REGION_TEST = replace(_ONE_REGION, test_address=SAMPLE_TEST_ADDRESS)
-_ENVELOPE = ("to_email", "subject", "attachment_name")
 _LINE_COUNTS = ("basement_lines", "attic_lines")
 
 
@@ -62,7 +62,7 @@ def manager_report_run(
     return monthly_run.run_reports(lines, output, settings, MANAGER, excluded).select(
         "recipient_email",
         F.col("recipient_name").alias("manager_name"),
-        *_ENVELOPE,
+        *_envelope(MANAGER),
         *_LINE_COUNTS,
         F.col("summary_basement_opp").alias("basement_opp"),
         F.col("summary_attic_sales").alias("attic_sales"),
@@ -80,7 +80,7 @@ def rep_report_run(
     return monthly_run.run_reports(lines, output, settings, SALES_REP).select(
         "recipient_email",
         F.col("recipient_name").alias("rep_name"),
-        *_ENVELOPE,
+        *_envelope(SALES_REP),
         *_LINE_COUNTS,
         "basement_opp",
         "attic_sales",
@@ -119,7 +119,7 @@ def run_manifest(
     lines, output = raw_lines(spark, data_dir), output_folder(spark, output_dir)
     excluded = exclusions(spark, data_dir)
     stored = monthly_run.record_manifest(lines, output, settings, MANAGER, excluded)
-    return stored.withColumnRenamed("recipient_name", "manager_name").drop("error", *RUN_COLUMNS)
+    return stored.withColumnRenamed("recipient_name", "manager_name").drop(*RUN_COLUMNS)
 
 
 def resume_stopped_run(
@@ -189,3 +189,9 @@ def account_ownership_history(
     latest_month = F.lit(extracts.agg(month_start(F.max("report_month"))).first()[0])
     merge_ownership(extracts.where(F.col("report_month") < latest_month), output)
     return merge_ownership(extracts.where(F.col("report_month") >= latest_month), output)
+
+
+def _envelope(role: Role) -> tuple[Column | str, ...]:
+    """A stored message's address and subject, and its report's file name, attached or not."""
+    name = F.coalesce("attachment_name", attachment_name(role)).alias("attachment_name")
+    return "to_email", "subject", name

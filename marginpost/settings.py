@@ -5,25 +5,32 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date
 
+from marginpost.schema import MAX_SHEET_ROWS
+
 
 @dataclass(frozen=True)
 class Wording:
     """The prose of a message, as plain text.
 
     ``{first_name}`` and ``{period}`` are filled in for each recipient in all fields but ``title``.
+    After the paragraphs comes ``attached``, or else ``not_attached`` and the path of the tables.
     """
 
     title: str = "Pricing Report"
     greeting: str = "Hello {first_name},"
     paragraphs: tuple[str, ...] = (
-        "Your pricing review for {period} is ready. The workbook lists every line behind the "
-        "figures below.",
+        "Your pricing review for {period} is ready.",
         "Basement lines earn less than comparable accounts yield on the same item. Start with the "
         "largest opportunity to floor when you plan price increases.",
         "Attic lines earn more than comparable accounts yield, on items whose price the customer "
         "watches. They need no action, but if one has to come down, a Basement increase at the "
         "same account can pay for it.",
     )
+    attached: str = "The attached workbook lists every line behind the figures below."
+    not_attached: str = (
+        "Nothing is attached, because your report is too long for a workbook. The pricing desk has "
+        "every line behind the figures below in the sheet tables at"
+    )
     link_text: str = "Open the dashboard to see the transactions behind each line"
     footer: tuple[str, ...] = (
         "Questions? Reply to this message to reach the pricing desk.",
@@ -43,6 +50,7 @@ class RunSettings:
         test_address: Address every message to this mailbox instead of its recipient.
         wave: Serve only this range of the directory, so that a run can go out in parts.
         wording: The prose of the messages.
+        max_sheet_rows: A report with more lines than this in a category gets no workbook.
     """
 
     run_date: date
@@ -52,6 +60,7 @@ class RunSettings:
     test_address: str | None = None
     wave: slice | None = None
     wording: Wording = Wording()
+    max_sheet_rows: int = MAX_SHEET_ROWS
 
     @property
     def period(self) -> str:

@@ -1,33 +1,35 @@
-"""Writing each recipient's document as a file of its own, from the executors."""
+"""Writing each recipient's workbook as a file of its own, from the executors."""
 
 from __future__ import annotations
 
 import posixpath
 import re
 from collections.abc import Iterator
+from contextlib import suppress
 from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginpost.folders import Folder
-from marginpost.functions.text import folder_name, joined, safe_file_name, single_line
+from marginpost.functions.text import folder_name, joined
 from marginpost.scale.parallel import ship_with_tasks
 from marginpost.scale.staging import stage
+from marginpost.sources.listing import listed_files
 
 ship_with_tasks(__name__)
 
-_MAX_NAME_BYTES = 255
-_MAX_BYTES_PER_CHARACTER = 4
+# The name that a reader sees is in their message, so correcting it leaves no second file.
+_FILE_NAME = "report.xlsx"
 
 
-def write_files(documents: DataFrame, folder: Folder, file_name: str, content: str) -> DataFrame:
-    """Write each row's content under its ``recipient_email``; return ``file_path`` and ``error``.
+def write_workbooks(workbooks: DataFrame, folder: Folder) -> DataFrame:
+    """Write each ``workbook`` under its ``recipient_email``; return ``file_path`` and ``error``.
 
-    A file that cannot be written gives an error and does not stop the others; null content gives no
-    file. Each file is moved into place whole, which makes a repeated task harmless.
+    A file that cannot be written gives an error and does not stop the others; a null workbook gives
+    no file. Each file is moved into place whole, which makes a repeated task harmless.
     """
     root = folder.uri()
 
@@ -36,29 +38,56 @@ def write_files(documents: DataFrame, folder: Folder, file_name: str, content: s
         for batch in batches:
             errors = [
                 _write(system, f"{base}/{path}", data.as_buffer()) if path else None
-                for path, data in zip(batch["path"].to_pylist(), batch[content])
+                for path, data in zip(batch["path"].to_pylist(), batch["workbook"])
             ]
             outcomes = batch.select(["recipient_email", "path"])
             yield outcomes.append_column("error", pa.array(errors, batch["path"].type))
 
-    name = safe_file_name(single_line(file_name))
-    short_name = F.when(F.octet_length(name) <= _MAX_NAME_BYTES, name).otherwise(
-        F.right(name, F.lit(_MAX_NAME_BYTES // _MAX_BYTES_PER_CHARACTER))
-    )
-    path = F.when(F.isnotnull(content), joined(folder_name("recipient_email"), "/", short_name))
-    attempts = documents.select("recipient_email", path.alias("path"), content).mapInArrow(
+    path = F.when(F.isnotnull("workbook"), _path_of_recipient())
+    attempts = workbooks.select("recipient_email", path.alias("path"), "workbook").mapInArrow(
         write_all, "recipient_email string, path string, error string"
     )
     full_path = F.when(F.isnull("error"), joined(f"{folder.full_path()}/", F.col("path")))
     return stage(attempts.select("recipient_email", full_path.alias("file_path"), "error"))
 
 
+def retire_workbooks(folder: Folder, written: DataFrame) -> None:
+    """Set aside earlier workbooks that ``write_workbooks`` did not renew, in a ``retired`` folder.
+
+    Nothing is deleted, and only files that are named as this module names them are moved.
+    """
+    if not folder.exists():
+        return
+    root, retired = folder.parent.uri(), f"retired/{uuid4().hex}"
+    current = folder.name
+
+    def move_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, base = file_system(root)
+        for batch in batches:
+            for path in batch["path"].to_pylist():
+                system.create_dir(posixpath.dirname(f"{base}/{retired}/{path}"))
+                # A repeated task finds some files moved already.
+                with suppress(FileNotFoundError):
+                    system.move(f"{base}/{current}/{path}", f"{base}/{retired}/{path}")
+            yield batch
+
+    options = {"pathGlobFilter": _FILE_NAME, "recursiveFileLookup": True}
+    listed = listed_files(folder.spark.read.load(folder.path, "binaryFile", **options))
+    stored = listed.select(F.substring_index("file_path", "/", -2).alias("path"))
+    renewed = written.where(F.isnotnull("file_path")).select(_path_of_recipient())
+    stored.subtract(renewed).mapInArrow(move_all, "path string").count()
+
+
 def file_system(uri: str) -> tuple[FileSystem, str]:
     """The file system through which a task reaches a URI, and the path there."""
     # Arrow knows Hadoop's S3 schemes by their plain name.
     return FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", uri))
 
 
+def _path_of_recipient() -> Column:
+    return joined(folder_name("recipient_email"), f"/{_FILE_NAME}")
+
+
 def _write(system: FileSystem, path: str, content: pa.Buffer) -> str | None:
     parent = posixpath.dirname(path)
     draft = f"{parent}/.{uuid4().hex}.tmp"

@@ -1,6 +1,6 @@
-"""The outbox, from which a mail relay takes messages, and the manifest of each run.
+"""The outbox of queued messages, and what else each run records.
 
-Both tables have one partition per period, scope and recipient type, so a run that is repeated
+These tables have one partition per period, scope and recipient type, so a run that is repeated
 replaces only its own rows.
 """
 
@@ -67,7 +67,7 @@ class RunKey:
         return self.read(table)
 
     def read(self, table: Table) -> DataFrame:
-        """The run's rows in the outbox or the manifest."""
+        """The run's rows in one of this module's tables."""
         stored = table.read()
         for name, value in asdict(self).items():
             stored = stored.where(F.col(name) == value)
@@ -82,6 +82,12 @@ def scope_of(settings: RunSettings) -> Column:
     return F.lower(F.lit(settings.rvp))
 
 
+def as_queued(messages: DataFrame) -> DataFrame:
+    """Composed messages as the outbox holds them: one without a workbook names no attachment."""
+    name = F.when(~F.col("too_large"), F.col("attachment_name"))
+    return messages.withColumn("attachment_name", name).select(*MESSAGE_COLUMNS)
+
+
 def outbox_table(output: Folder) -> Table:
     """The messages that are ready to go out."""
     return Table(output / "outbox", RUN_COLUMNS, sort_by=("recipient_email",))
@@ -90,3 +96,13 @@ def outbox_table(output: Folder) -> Table:
 def manifest_table(output: Folder) -> Table:
     """The outcome for every person in every run."""
     return Table(output / "manifest", RUN_COLUMNS, sort_by=("recipient_email",))
+
+
+def dry_run_table(output: Folder) -> Table:
+    """The manifests of dry runs, which must not replace the record of what really happened."""
+    return Table(output / "dry_run_manifest", RUN_COLUMNS, sort_by=("recipient_email",))
+
+
+def cleaning_table(output: Folder) -> Table:
+    """For every run, the lines and dollars that each cleaning rule dropped, and those kept."""
+    return Table(output / "cleaning", RUN_COLUMNS, rebalance=False)

@@ -115,7 +115,7 @@ class Table:
         concurrently(self.folder.spark, writes)
 
     def _a_file_of_each(self, partitions: DataFrame) -> list[Folder]:
-        """One file of each listed partition that has rows: no more than the table has subfolders."""
+        """A file of each listed partition with rows: no more than the table has subfolders."""
         names = partitions.columns
         files = self._stored().groupBy(*names).agg(F.min("_metadata.file_path").alias("uri"))
         listed = files.join(partitions, names, "left_semi").collect()

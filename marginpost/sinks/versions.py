@@ -111,7 +111,7 @@ def _live(entries: DataFrame) -> DataFrame:
 
 
 def _may_match(keys: DataFrame) -> Column:
-    """A filter that Parquet can skip by: the keys themselves if they are few, or else their range."""
+    """A filter that Parquet can skip by: the keys if they are few, or else their range."""
     few = keys.distinct().take(_MAX_LISTED_KEYS + 1)
     if len(few) <= _MAX_LISTED_KEYS:
         return reduce(and_, (F.col(name).isin({row[name] for row in few}) for name in keys.columns))

@@ -33,9 +33,9 @@ def keep_corrected_totals(
 ) -> RunningJob:
     """Start from an extract's totals and adjust them for each change that wins.
 
-    A ledger, ``line_versions``, records what each line's last two versions contribute. A batch takes
-    back the versions that it supersedes and adds its own. It looks only at earlier batches' entries,
-    so it comes to the same adjustment when it is repeated.
+    A ledger, ``line_versions``, records what each line's last two versions contribute. A batch
+    takes back the versions that it supersedes and adds its own. It looks only at earlier batches'
+    entries, so it comes to the same adjustment when it is repeated.
     """
     ledger = VersionedTable(output / "line_versions", ("row_id",))
     totals = VersionedTable(output / "corrected_totals", _SHEET)

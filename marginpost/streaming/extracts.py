@@ -60,8 +60,8 @@ def take_in_workbooks(files: DataFrame, output: Folder, interval: str | None = N
     """Read each distinct upload once, and keep the totals per manager and category current.
 
     Lines go to ``workbook_lines`` and unreadable files to ``unreadable_files``, a partition per
-    micro-batch. Repeats are found among the digests in ``known_files``, so however often one file is
-    uploaded, its bytes are never gathered in one task. The result is the totals.
+    micro-batch. Repeats are found among the digests in ``known_files``, so however often one file
+    is uploaded, its bytes are never gathered in one task. The result is the totals.
     """
     key = ("manager_email", "category")
     known = VersionedTable(output / "known_files", ("digest",))

@@ -5,7 +5,9 @@ from __future__ import annotations
 import pytest
 
 from marginpost.cli import main
-from marginpost.sinks.outbox import manifest_table, outbox_table
+from marginpost.operators.directory import MANAGER
+from marginpost.plans.release import released_table
+from marginpost.sinks.outbox import RunKey, dry_run_table, manifest_table, outbox_table
 from marginpost.sinks.tables import Table
 from tests import xlsx
 from tests.builders import SETTINGS, line, manager, values, write_tables
@@ -31,7 +33,22 @@ def test_waves_are_stored_side_by_side_and_a_dry_run_queues_nothing(run, upload,
     assert main([*run, f"--input={upload}", "--wave=1:", "--dry-run"]) == 0
     assert "ready" in capsys.readouterr().out
     assert values(outbox_table(output).read(), "recipient_name") == [("Oak, Pat",)]
+    assert values(manifest_table(output).read(), "recipient_name") == [("Oak, Pat",)]
+    assert values(dry_run_table(output).read(), "recipient_name") == [("Elm, Sam",)]
+
+    assert main([*run, f"--input={upload}", "--wave=1:"]) == 0
     assert values(manifest_table(output).read(), "recipient_name") == [("Elm, Sam",), ("Oak, Pat",)]
+    assert main(["release", f"--output={output.path}"]) == 0
+    assert released_table(output).read().count() == 2
+
+
+def test_a_run_with_failures_says_so_and_a_dry_run_does_not_hide_them(run, upload, output, caplog):
+    reports = RunKey.of(output.spark, SETTINGS, MANAGER).reports_folder(output)
+    reports.write_note("workbooks", "a file where the folder should be")
+    assert main([*run, f"--input={upload}"]) == 1
+    assert "2 workbooks could not be written" in caplog.text
+    assert main([*run, f"--input={upload}", "--dry-run"]) == 0
+    assert values(manifest_table(output).read(), "status") == [("failed",)] * 2
 
 
 def test_mistakes_end_in_a_message_and_a_failing_status(run, upload, caplog):

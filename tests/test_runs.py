@@ -8,13 +8,17 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from marginpost.folders import Folder
 from marginpost.functions.text import folder_name
 from marginpost.operators.directory import MANAGER, SALES_REP
 from marginpost.plans.alerts import alert_outbox_table, queue_failure_alerts
 from marginpost.plans.monthly_run import resume_run, run_from_workbooks, run_reports
 from marginpost.plans.regions import queue_regions
+from marginpost.plans.release import held_table, release_outbox, released_table
+from marginpost.queries.catalog import QUERIES
+from marginpost.scale.staging import scratch_folder
 from marginpost.schema import MEASURES, SchemaError
-from marginpost.sinks.outbox import RunKey, manifest_table, outbox_table
+from marginpost.sinks.outbox import RunKey, cleaning_table, manifest_table, outbox_table
 from marginpost.sinks.reports import sheet_table
 from marginpost.sinks.tables import Table
 from tests import xlsx
@@ -29,6 +33,7 @@ from tests.builders import (
     rep,
     uploads,
     values,
+    write_tables,
 )
 
 PAT, SAM, OLA = (f"{mailbox}@example.com" for mailbox in ("pat", "sam", "ola"))
@@ -88,11 +93,77 @@ def test_one_failing_recipient_does_not_stop_the_others(spark, output):
     extract = frame(spark, LINES).drop("cat1", "start_margin")
     outbox = run_reports(extract, output, SETTINGS, SALES_REP)
     assert values(outbox, "to_email") == [("kim2@example.com",), ("kim@example.com",)]
-    assert [path.name for path in workbook_files(output)] == ["Ash, Kim A_Report.xlsx"] * 2
+    assert values(outbox, "attachment_name") == [("Ash, Kim A_Report.xlsx",)] * 2
+    assert len(workbook_files(output)) == 2
     (failed,) = records(manifest_table(output).read().where("status = 'failed'"))
     assert failed["recipient_email"] == "max@example.com" and failed["error"]
 
 
+def test_a_rerun_leaves_exactly_the_workbooks_of_its_messages(spark, output):
+    run_reports(frame(spark, LINES), output, SETTINGS)
+    staged = Path(scratch_folder(spark, "probe").parent.path.removeprefix("file:"))
+    before = set(staged.iterdir())
+    renamed = [line(1, manager_name="Oak, Pat " + "薄" * 200), LINES[2], line(9, category="Others")]
+    outbox = run_reports(frame(spark, renamed), output, SETTINGS)
+
+    paths = {f"file:{path}" for path in workbook_files(reports_folder(output) / "workbooks")}
+    assert len(paths) == 2 and paths == {path for (path,) in values(outbox, "attachment_path")}
+    assert len(workbook_files(reports_folder(output) / "retired")) == 1
+    assert set(staged.iterdir()) == before
+    counts = dict(values(cleaning_table(output).read(), "reason", "n_lines"))
+    assert counts == {"kept": 2, "excluded_category": 1, "missing_manager": 0, "out_of_scope": 0}
+
+    run_reports(frame(spark, []), output, SETTINGS)
+    assert spark.read.parquet(outbox_table(output).folder.path).count() == 0
+
+
+def test_extra_columns_of_uploads_reach_the_sheets_whatever_their_headers(spark, output):
+    known = ["Category", "Gross Sales (TTM)", "Manager Name", "Manager Email"]
+    cells = ["Attic", "5", "Oak, Pat", PAT]
+    first = [[*known, "Net Sales", "row_id", "a\x7f`.b"], [*cells, "n/a", "mine", "too"]]
+    second = [[*known, "net sales", "Rebate Margin"], [*cells, "1234.5", "0.1234"]]
+    files = uploads(spark, *(xlsx.workbook(xlsx.text_rows(rows)) for rows in (first, second)))
+    (message,) = records(run_from_workbooks(files, output, SETTINGS))
+    attic = xlsx.read_tables(read_file(message["attachment_path"]))["Attic"]
+    assert [row[-5:] for row in attic] == [
+        ["Net Sales", "row_id", "a\x7f`.b", "net sales", "Rebate Margin"],
+        ["0", "mine", "too", None, None],
+        [None, None, None, "1,234", "12.3%"],
+    ]
+
+
+def test_only_sound_messages_are_released_and_repaired_ones_follow_once(spark, tmp_path):
+    output = Folder(spark, f"{tmp_path}/a b%20é")
+    many = [line(n, **manager("Ivy, Bo", "bo")) for n in (7, 8, 9)]
+    settings = replace(SETTINGS, max_sheet_rows=2)
+    outbox = run_reports(frame(spark, LINES + many), output, settings)
+    paths = dict(values(outbox, "recipient_email", F.substring("attachment_path", 6, 9999)))
+    contents = {name: Path(paths[name]).read_bytes() for name in (SAM, OLA)}
+    Path(paths[OLA]).unlink()
+    # The damage is made up for the test.
+    Path(paths[SAM]).write_bytes(contents[SAM][:-900] + b"\0" * 8 + contents[SAM][-892:])
+
+    checked = release_outbox(outbox, output)
+    assert values(checked, "recipient_email", "status", "attached_lines") == [
+        ("bo@example.com", "no_attachment", None),
+        (OLA, "file_absent", None),
+        (PAT, "intact", 2),
+        (SAM, "file_damaged", None),
+    ]
+    assert values(held_table(output).read(), "recipient_email") == [(OLA,), (SAM,)]
+    (unattached,) = records(released_table(output).read().where("attachment_name IS NULL"))
+    assert "Nothing is attached" in unattached["body_html"]
+    assert (reports_folder(output) / "sheets").full_path() in unattached["body_html"]
+    assert values(manifest_table(output).read().where("too_large"), "attachment_path") == [(None,)]
+
+    Path(paths[SAM]).write_bytes(contents[SAM])
+    for _ in range(2):
+        release_outbox(outbox, output)
+    relayed = spark.read.parquet(released_table(output).folder.path)
+    assert values(relayed, "release_no", "to_email") == [(1, "bo@example.com"), (1, PAT), (2, SAM)]
+    assert values(held_table(output).read(), "recipient_email") == [(OLA,)]
+
+
 @pytest.mark.parametrize(
     ("role", "absent"),
     [(MANAGER, ["manager_name"]), (MANAGER, MEASURES), (SALES_REP, ["rep_email"])],
@@ -105,7 +176,7 @@ def test_a_run_fails_before_writing_if_columns_are_absent(spark, output, role, a
 
 def test_resuming_serves_the_unreached_once_and_leaves_the_rest_alone(spark, output):
     run_reports(frame(spark, LINES[:3]), output, SETTINGS)
-    (finished,) = ((path, at) for path, at in workbook_files(output).items() if "Oak" in path.name)
+    (finished,) = (file for file in workbook_files(output).items() if PAT in file[0].parent.name)
     failure = event(2, 1, "failed", "sam")
     send_log = frame(spark, [event(1, 0, "sent", "PAT"), failure, failure], "send_log")
     extract = frame(spark, [*LINES, line(5), line(6, **manager("Elm/Sam", "sam"))])
@@ -139,6 +210,23 @@ def test_repeating_one_region_replaces_only_its_messages(spark, output):
     assert all(path.exists() for path in south)
 
 
+def test_queueing_regions_keeps_finished_attachments_and_refuses_a_wave(spark, output):
+    south, shown = replace(SETTINGS, rvp="Süd, Ari"), ("to_email", "attachment_path")
+    finished = values(run_reports(frame(spark, LINES), output, south), *shown)
+    outbox = queue_regions(frame(spark, LINES), output, SETTINGS)
+    assert values(outbox.dropna(subset="attachment_path"), *shown) == finished
+    with pytest.raises(ValueError, match="waves"):
+        queue_regions(frame(spark, LINES), output, replace(SETTINGS, wave=slice(0, 1)))
+
+
+@pytest.mark.parametrize(
+    "name", ["manager_messages", "rep_messages", "mime_message_export", "manager_mail_export"]
+)
+def test_a_pilot_wave_reaches_only_its_part_of_the_directory(spark, tmp_path, name):
+    data_dir = write_tables(tmp_path, pricing_lines=LINES)
+    assert QUERIES[name](spark, data_dir, settings=replace(SETTINGS, wave=slice(0, 1))).count() == 1
+
+
 def test_only_months_with_unreached_recipients_raise_an_alert(spark, output):
     february = {"report_month": SETTINGS.run_date.replace(month=2)}
     events = [

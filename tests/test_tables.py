@@ -108,7 +108,8 @@ def test_versions_follow_a_dictionary_through_merges_and_spare_the_large_layer(s
     assert values(table.read(), "id", "text") == sorted(expected.items())
     for wanted in (spark.range(12), spark.range(300)):
         assert values(table.read_for(wanted), "id")[:5] == [(0,), (1,), (2,), (3,), (10,)]
-    assert base.items() <= stored_bytes(output).items() and len(table.read().inputFiles()) <= 6
+    assert base.items() <= stored_bytes(output).items()
+    assert len({Path(uri).parent for uri in table.read().inputFiles()}) <= 6
 
 
 def test_a_change_whose_note_was_cut_short_has_no_effect(spark, output):

@@ -18,7 +18,11 @@ from marginpost.operators.directory import MANAGER, SALES_REP
 from marginpost.operators.normalize import normalize_lines
 from marginpost.plans.exports import export_mail, export_sheets, export_workbooks, mail_table
 from marginpost.queries.messages import manager_mail_export, mime_message_export
-from marginpost.queries.reports import manager_workbook_export, rep_workbook_export
+from marginpost.queries.reports import (
+    manager_workbook_export,
+    rep_workbook_export,
+    upload_columns_round_trip,
+)
 from marginpost.schema import OPPORTUNITIES, SHEET_COLUMNS, SOURCE_HEADERS
 from marginpost.sinks import archives
 from marginpost.sinks.tables import Table
@@ -33,7 +37,9 @@ from tests.builders import (
     records,
     rep,
     sql_result,
+    upload,
     values,
+    write_tables,
 )
 
 LINE_COLUMNS = SHEET_COLUMNS[1 : SHEET_COLUMNS.index("rep_name")]
@@ -92,6 +98,33 @@ def test_rep_workbooks_hold_exactly_their_two_sheets(spark, sample_dir):
         }
 
 
+def test_uploaded_dates_and_extra_columns_come_back_from_the_reps_workbooks(spark, tmp_path):
+    people = ["Manager Email", "Sales Rep Email", "Category"]
+    headers = [*people, "Opp to Floor", "Net Sales", "Shopper", "Net Sales", "N/A"]
+    first = xlsx.text_rows(
+        [
+            [*headers, "Last Trans. Date"],
+            ["m", "kim", "Basement", "1", "1234.5", "2.5", "9", "x", "DAY"],
+            ["m", "kim", "Basement", "7", "$5", None, "9", "x", "45000"],
+            [None, "kim", "Basement", "9"],
+        ]
+    ).replace('<c t="inlineStr"><is><t>DAY</t></is></c>', "<c><v>45725</v></c>")
+    headers = [*people, "Floor Margin", "Sales Margin", "Note"]
+    second = xlsx.text_rows([headers, ["m", "kim", "Attic", "", "0.5015", " <é"]])
+    without_measure = xlsx.text_rows([[*people, "Note"], ["m", "kim", "Attic", "unread"]])
+    files = [*map(xlsx.workbook, (first, second, without_measure)), b"not a workbook"]
+    data_dir = write_tables(tmp_path, workbook_files=[upload(*file) for file in enumerate(files)])
+    assert values(upload_columns_round_trip(spark, data_dir).drop("recipient_email"), "*") == [
+        ("Attic", 1, "Note", None, None, " <é"),
+        ("Attic", 1, "Sales Margin", None, 0.501, None),
+        ("Basement", 1, "Net Sales", None, 0, None),
+        ("Basement", 1, "Shopper", None, 0, None),
+        ("Basement", 2, "Last Trans. Date", SETTINGS.run_date, None, None),
+        ("Basement", 2, "Net Sales", None, 1234, None),
+        ("Basement", 2, "Shopper", None, 2, None),
+    ]
+
+
 def test_sheets_get_widths_filters_frozen_panes_and_extra_columns(spark, output):
     raw = frame(spark, [line(1, customer_name="x" * 40, item_desc="y" * 20, bill_to="z" * 12)])
     lines = normalize_lines(raw.withColumn("Net <Sales> p.a.", F.lit("1234.5")))
@@ -99,7 +132,8 @@ def test_sheets_get_widths_filters_frozen_panes_and_extra_columns(spark, output)
     (row,) = records(export_workbooks(lines, managers, output, SETTINGS.run_date))
 
     (written,) = records(Table(output / "workbook_files").read())
-    assert Path(written["file_path"]).name == "Oak, Pat_Manager_Report_Mar, 2025.xlsx"
+    assert row["file_name"] == "Oak, Pat_Manager_Report_Mar, 2025.xlsx"
+    assert Path(written["file_path"]).parent.name.startswith("pat@example.com")
     assert read_file(written["file_path"]) == row["workbook"]
     tables, sheets = xlsx.read_tables(row["workbook"]), xlsx.sheet_elements(row["workbook"])
     assert [len(table) for table in tables.values()] == [3, 0, 2, 1]
@@ -131,9 +165,9 @@ def test_fragments_scattered_over_tasks_are_zipped_in_order(spark):
     )
     owners = spark.createDataFrame([("0", True), ("1", False)], ["archive", "too_large"])
     zipped = archives.with_archives(owners, fragments.repartition(5), "archive", "content")
-    archives = dict(values(zipped, "archive", "content"))
-    assert archives["0"] is None
-    odd = ZipFile(io.BytesIO(archives["1"]))
+    contents = dict(values(zipped, "archive", "content"))
+    assert contents["0"] is None
+    odd = ZipFile(io.BytesIO(contents["1"]))
     assert odd.namelist() == ["long.txt", "short.txt"]
     assert odd.read("long.txt").decode() == "".join(f"é{n}" for n in range(1, 2000, 2))
 

@@ -34,7 +34,11 @@ def nulls_last(name: str) -> Column:
 
 
 def number_rows(
-    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], name: str = "row_no"
+    rows: DataFrame,
+    by: Sequence[str],
+    order: Sequence[Column | str],
+    name: str = "row_no",
+    row_weight: int = 1,
 ) -> DataFrame:
     """Number the rows of each group from 1.
 
@@ -43,8 +47,9 @@ def number_rows(
         by: The group columns; with none, the table is one group. Null is a value.
         order: Ascending sort keys that together are unique within a group.
         name: The column to add.
+        row_weight: As how many ordinary rows one counts, so that wide rows get shorter slices.
     """
-    return running_sums(rows, by, order, {name: F.lit(1)})
+    return running_sums(rows, by, order, {name: F.lit(1)}, row_weight=row_weight)
 
 
 def running_sums(
@@ -53,12 +58,13 @@ def running_sums(
     order: Sequence[Column | str],
     sums: Mapping[str, Column],
     with_totals: bool = False,
+    row_weight: int = 1,
 ) -> DataFrame:
     """Add, under each name in ``sums``, the sum of a non-null value from the group's first row on.
 
     ``with_totals`` also adds the sum over the whole group, as ``total_<name>``.
     """
-    sliced = _slice(rows, by, order)
+    sliced = _slice(rows, by, order, max(1, SLICE_ROWS.of(rows.sparkSession) // row_weight))
     group = Window.partitionBy("_cut_group")
     earlier = group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
@@ -87,7 +93,9 @@ def running_sums(
     return joined.select(*map(column, rows.columns), *results)
 
 
-def _slice(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+def _slice(
+    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], slice_rows: int
+) -> DataFrame:
     """Add each row's ``_slice`` and, in groups that have cuts, the group as ``_cut_group``."""
     spark = rows.sparkSession
     most_cuts = _SLICES_PER_TASK * shuffle_partitions(spark) - 1
@@ -98,7 +106,7 @@ def _slice(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]) ->
     draw = F.xxhash64("_group", "_key")
     cuts = (
         keyed.select("_group", "_key")
-        .where(F.pmod(draw, F.lit(SLICE_ROWS.of(spark))) == 0)
+        .where(F.pmod(draw, F.lit(slice_rows)) == 0)
         .orderBy(draw, "_group", "_key")
         .limit(most_cuts)
         .groupBy(F.col("_group").alias("_cut_group"))

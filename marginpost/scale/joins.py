@@ -96,6 +96,8 @@ class Resident:
         if hot:
             rows = rows.withColumn("_salt", F.pmod(F.hash(spread_by), self._ways))
         self.rows = rows.repartition(tasks, *self._keys).sortWithinPartitions(*self._keys).persist()
+        # The planner knows a cached table's layout only once it has been filled.
+        self.rows.count()
 
     def join(self, values: DataFrame) -> DataFrame:
         """Join one row per key to the table. Only those rows move."""

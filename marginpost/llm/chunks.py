@@ -1,7 +1,7 @@
-"""Tokenizing each distinct word once.
+"""Tokenizing each distinct stretch of text once.
 
-A tokenizer that never joins a word to the space after it gives the same ids for a text as for its
-chunks, cut before each run of spaces. Most chunks of a corpus are repeats.
+Where two neighbouring characters occur together in no piece, every segmentation has a border. So a
+text can be cut there into chunks, mostly words and signs, and most chunks of a corpus are repeats.
 """
 
 from __future__ import annotations
@@ -24,17 +24,26 @@ _BYTES_PER_CHARACTER = 4
 
 
 class ChunkEncoder:
-    """Encodes texts through a function that gives each chunk's ids as the bytes of ``ID_TYPE``."""
+    """Encodes texts through a function that gives sorted chunks' ids as bytes of ``ID_TYPE``."""
 
-    def __init__(self, encode_chunks: Callable[[list[str]], Iterable[bytes]]) -> None:
+    def __init__(
+        self, pieces: Iterable[str], encode_chunks: Callable[[list[str]], Iterable[bytes]]
+    ) -> None:
         self._encode_chunks = encode_chunks
         self._cache: dict[str, bytes] = {}
         self._cached_bytes = 0
+        # By pair of bytes. No text has the byte 0xFF, and 0b10xxxxxx continues a character.
+        self._separates = np.arange(1 << 16) & 0xC0 != 0x80
+        spellings = np.frombuffer(b"\xff".join(map(str.encode, pieces)), np.uint8)
+        self._separates[_byte_pairs(spellings)] = False
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets at which the texts begin and end."""
         data, text_edges = flat_bytes(texts)
-        edges = _chunk_edges(data, text_edges)
+        is_edge = np.zeros(len(data) + 1, bool)
+        is_edge[1:-1] = self._separates.take(_byte_pairs(data))
+        is_edge[text_edges] = True
+        edges = np.flatnonzero(is_edge)
         chunks = cut_bytes(data, edges).dictionary_encode()
         distinct = as_list(chunks.dictionary.cast(pa.large_string()))
         ids, id_edges = flat_bytes(self._ids_of(distinct).take(chunks.indices))
@@ -43,16 +52,12 @@ class ChunkEncoder:
     def _ids_of(self, chunks: list[str]) -> pa.Array:
         if self._cached_bytes > _CACHE_BYTES:
             self._cache, self._cached_bytes = {}, 0
-        if new := list(filterfalse(self._cache.__contains__, chunks)):
+        if new := sorted(filterfalse(self._cache.__contains__, chunks)):
             self._cache.update(zip(new, self._encode_chunks(new), strict=True))
             self._cached_bytes += _BYTES_PER_ENTRY * len(new)
             self._cached_bytes += _BYTES_PER_CHARACTER * sum(map(len, new))
         return pa.array(list(map(self._cache.__getitem__, chunks)), pa.large_binary())
 
 
-def _chunk_edges(data: np.ndarray, text_edges: np.ndarray) -> np.ndarray:
-    is_space = data == ord(" ")
-    is_edge = np.zeros(len(data) + 1, bool)
-    is_edge[1:-1] = is_space[1:] & ~is_space[:-1]
-    is_edge[text_edges] = True
-    return np.flatnonzero(is_edge)
+def _byte_pairs(data: np.ndarray) -> np.ndarray:
+    return data[:-1].astype(np.uint16) << 8 | data[1:]

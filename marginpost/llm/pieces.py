@@ -3,16 +3,18 @@
 The automaton reads a text once. At each position its output links name every piece that ends there,
 and each of them relaxes the best score of that position from the best score at its start.
 
-The result is the likeliest segmentation, which is how a unigram model encodes. A BPE model has
-merge ranks instead of probabilities; they are read as frequency ranks under Zipf's law. Its ids are
-valid and decode to the same text, but they are not always those that greedy merging gives.
+For a unigram model, that finds the likeliest segmentation. A BPE model has merge ranks instead of
+probabilities, so its pieces score alike, and one may follow only a piece that merging would leave
+beside it. Either way, the ids are those that the model was made to give.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from math import inf, log
+from itertools import compress, count
+from math import inf
+from operator import itemgetter, ne
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +27,7 @@ from sentencepiece import SentencePieceProcessor
 from marginpost.llm.arrays import cut_bytes, flat_bytes
 from marginpost.llm.chunks import ID_TYPE, SLICE_BYTES, ChunkEncoder
 from marginpost.llm.columns import TextFunction, map_texts
+from marginpost.llm.merges import Compatibility
 
 # How models spell a space, and how they show an unknown character.
 _SPACE_MARK = "▁"
@@ -32,6 +35,8 @@ _UNKNOWN_MARK = " ⁇ "
 # How much less a character without a piece scores than the worst piece.
 _FALLBACK_PENALTY = 10.0
 _ROWS_DECODED_AT_ONCE = 256
+# A step of a path has a length, a score, a piece and its ids. This one comes before the first.
+_START = (0, 0.0, "", b"")
 
 
 @dataclass(frozen=True)
@@ -39,11 +44,12 @@ class PieceModel:
     """A vocabulary with scores.
 
     Attributes:
-        pieces: The id and log-probability of each piece, spelled with real spaces.
+        pieces: The id and score of each piece, spelled with real spaces.
         surfaces: The bytes that each id decodes to.
         byte_ids: The ids of the 256 byte values, or none if the model has no byte fallback.
         unknown_id: What a model without byte fallback gives for a character that has no piece.
         prefix: What is put before a text that is not empty: a space, or nothing.
+        is_bpe: Whether the scores are negated merge ranks rather than log-probabilities.
     """
 
     pieces: dict[str, tuple[int, float]]
@@ -51,16 +57,13 @@ class PieceModel:
     byte_ids: list[int]
     unknown_id: int = 0
     prefix: str = " "
-
-    def __post_init__(self) -> None:
-        if not self.pieces or any(" " in piece.lstrip(" ") for piece in self.pieces):
-            raise ValueError("The model must have pieces, and none that spans two words")
+    is_bpe: bool = False
 
     @classmethod
     def load(cls, path: str) -> PieceModel:
         """Read a ``.model`` file. Only the machine that plans the job needs to have it."""
         model = SentencePieceProcessor(model_file=path)
-        scores, surfaces, byte_ids = {}, [], {}
+        pieces, surfaces, byte_ids = {}, [], {}
         for number in range(len(model)):
             piece = model.id_to_piece(number).replace(_SPACE_MARK, " ")
             if model.is_byte(number):
@@ -71,29 +74,28 @@ class PieceModel:
             else:
                 surfaces.append(piece.encode())
                 if not model.is_unused(number):
-                    scores[number] = model.get_score(number)
-        if all(score.is_integer() for score in scores.values()):
-            scores = _zipf_scores(list(scores))
+                    pieces[piece] = number, model.get_score(number)
         return cls(
-            pieces={surfaces[number].decode(): (number, scores[number]) for number in scores},
+            pieces=pieces,
             surfaces=surfaces,
             byte_ids=[byte_ids[value] for value in sorted(byte_ids)],
             unknown_id=model.unk_id(),
             prefix=" " if model.normalize("a").startswith(_SPACE_MARK) else "",
+            is_bpe=all(score.is_integer() for _, score in pieces.values()),
         )
 
 
 def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
     """Add each row's ``ids``, without a shuffle.
 
-    Texts are not normalised, and the spelling of a control token is ordinary text, so with byte
-    fallback every text decodes to itself. An empty text has no ids. Of equally good segmentations
-    the one whose last piece is longest wins. Only ``text`` is read, so ids may repeat or be null.
+    Texts are not normalised, and U+2581 and the spellings of control tokens are ordinary text, so
+    with byte fallback every text decodes to itself. An empty text has no ids. Of equally good
+    segmentations the one whose last piece is longest wins. Only ``text`` is read, so rows may
+    repeat and ``doc_id`` may be null.
     """
 
     def start() -> TextFunction:
-        search = _Viterbi(model)
-        encoder = ChunkEncoder(lambda chunks: map(search.best_ids, chunks))
+        encoder = ChunkEncoder(model.pieces, _Viterbi(model).best_ids)
 
         def encode_texts(texts: pa.Array) -> pa.Array:
             prefixed = pc.binary_replace_slice(texts, 0, 0, model.prefix)
@@ -130,42 +132,44 @@ def decode(rows: DataFrame, model: PieceModel, ids: Column | str = "ids") -> Dat
     return rows.withColumn("decoded", F.make_valid_utf8(decoded.cast("string")))
 
 
-def _zipf_scores(ranked_ids: list[int]) -> dict[int, float]:
-    total = sum(1 / rank for rank in range(1, len(ranked_ids) + 1))
-    return {number: -log(rank * total) for rank, number in enumerate(ranked_ids, 1)}
-
-
 class _Viterbi:
     """The automaton over a model's pieces, and the search that it drives."""
 
     def __init__(self, model: PieceModel) -> None:
         self._automaton = Automaton()
         for piece, (number, score) in model.pieces.items():
-            self._automaton.add_word(piece, (len(piece), score, _packed(number)))
+            step = len(piece), -1.0 if model.is_bpe else score, piece, _packed(number)
+            self._automaton.add_word(piece, step)
         self._automaton.make_automaton()
+        ranks = {piece: -score for piece, (_, score) in model.pieces.items()}
+        self._compatible = Compatibility(ranks) if model.is_bpe else None
         self._alphabet = {piece for piece in model.pieces if len(piece) == 1}
         self._fallback_score = min(score for _, score in model.pieces.values()) - _FALLBACK_PENALTY
         self._byte_ids = [_packed(number) for number in model.byte_ids]
         self._unknown_id = _packed(model.unknown_id)
 
-    def best_ids(self, chunk: str) -> bytes:
-        """The ids of the segmentation with the highest score."""
-        matches = self._automaton.iter(chunk)
-        if not self._alphabet.issuperset(chunk):
-            matches = sorted([*matches, *self._fallbacks(chunk)], key=lambda match: match[0])
-        # Entry i is about the chunk up to and with character i; entry -1 is about none of it.
-        best, steps = [-inf] * len(chunk) + [0.0], [None] * len(chunk)
-        for last, piece in matches:
-            score = best[last - piece[0]] + piece[1]
-            if score > best[last]:
-                best[last] = score
-                steps[last] = piece
-        last, backwards = len(chunk) - 1, []
-        while last >= 0:
-            length, _, ids = steps[last]
-            backwards.append(ids)
-            last -= length
-        return b"".join(backwards[::-1])
+    def best_ids(self, chunks: list[str]) -> Iterator[bytes]:
+        """For sorted chunks, the ids of each one's segmentation with the highest score."""
+        # Entry i is about a chunk up to and with character i, and entry -1 about none of it. So the
+        # entries for the beginning that a chunk shares with the one before it still hold.
+        best, steps, previous, compatible = [0.0], [_START], "", self._compatible
+        for chunk in chunks:
+            known = next(compress(count(), map(ne, chunk, previous)), len(previous))
+            best[known:-1] = [-inf] * (len(chunk) - known)
+            steps[known:-1] = [_START] * (len(chunk) - known)
+            matches = self._automaton.iter(chunk)
+            if not self._alphabet.issuperset(chunk):
+                matches = sorted([*matches, *self._fallbacks(chunk)], key=itemgetter(0))
+            for last, step in matches:
+                if last >= known and (score := best[last - step[0]] + step[1]) > best[last]:
+                    if compatible is None or compatible[steps[last - step[0]][2], step[2]]:
+                        best[last], steps[last] = score, step
+            last, backwards, previous = len(chunk) - 1, [], chunk
+            while last >= 0:
+                length, _, _, ids = steps[last]
+                backwards.append(ids)
+                last -= length
+            yield b"".join(backwards[::-1])
 
     def _fallbacks(self, chunk: str) -> Iterator[tuple[int, tuple]]:
         for place, character in enumerate(chunk):
@@ -175,7 +179,7 @@ class _Viterbi:
                 ids = b"".join(self._byte_ids[value] for value in character.encode())
             else:
                 ids = self._unknown_id
-            yield place, (1, self._fallback_score, ids)
+            yield place, (1, self._fallback_score, "", ids)
 
 
 def _packed(number: int) -> bytes:

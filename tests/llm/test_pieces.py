@@ -1,10 +1,13 @@
-"""SentencePiece encoding against brute force, and decoding against the format's own library."""
+"""SentencePiece encoding and decoding, against brute force and the format's own library."""
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import cache
+from math import log
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 from sentencepiece import SentencePieceProcessor
 
@@ -28,7 +31,19 @@ def toy_model(**scores: float) -> PieceModel:
     return PieceModel(pieces, [b"?", *map(str.encode, scores)], byte_ids=[], prefix="")
 
 
-def test_no_segmentation_scores_higher(spark, model):
+def test_a_bpe_model_gives_the_ids_of_its_own_library(spark, sample_dir, model, library):
+    random, pieces = Random(1), list(model.pieces)
+    texts = ["".join(random.choices(pieces[:n], k=30)) for n in range(50, len(pieces), 50)]
+    texts += [f"a{sign * n}b\U0001f9ff" for sign in " =.a\n" for n in range(70)]
+    texts += pq.read_table(f"{sample_dir}/documents.parquet")["text"].to_pylist()
+    found = values(encode(numbered(spark, texts), model), "doc_id", "ids")
+    assert found == list(enumerate(library.encode(texts)))
+
+
+def test_with_probabilities_no_segmentation_scores_higher(spark, model):
+    pieces = {piece: (number, -log(number)) for piece, (number, _) in model.pieces.items()}
+    model = replace(model, pieces=pieces, is_bpe=False)
+
     @cache
     def best(text: str) -> float:
         heads = (text[:end] for end in range(1, len(text) + 1) if text[:end] in model.pieces)
@@ -67,6 +82,6 @@ def test_ids_from_elsewhere_are_decoded(spark, model, library):
     )
 
 
-def test_a_model_with_pieces_across_words_is_refused():
-    with pytest.raises(ValueError, match="spans two words"):
-        toy_model(**{"of the": -1})
+def test_pieces_may_span_words(spark):
+    toy = toy_model(**{"of the": -1, "of": -1, " ": -1, "the": -1})
+    assert values(encode(numbered(spark, ["of the of"]), toy), "ids") == [([1, 3, 2],)]

@@ -25,7 +25,8 @@ def shortest_paths(links: DataFrame) -> DataFrame:
             return paths
         heads = paths.where(is_longest).select("source", F.col("target").alias("via"))
         extended = (
-            heads.join(paths.withColumnRenamed("source", "via"), "via")
+            Lookup(paths.withColumnRenamed("source", "via"), ["via"])
+            .join(heads, spread_by="source")
             .where(F.col("source") != F.col("target"))
             .select("source", "target", (F.col("distance") + reach).alias("distance"))
         )
@@ -62,7 +63,8 @@ def smallest_connected(links: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame, neighbourhoods: DataFrame) -> DataFrame:
     """Hand every node's greater neighbours over to its least one."""
     least = neighbourhoods.select(F.col("node").alias("root"), "least")
-    return edges.join(least, "root").select("node", F.col("least").alias("root")).distinct()
+    moved = Lookup(least, ["root"]).join(edges, spread_by="node")
+    return moved.select("node", F.col("least").alias("root")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

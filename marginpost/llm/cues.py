@@ -24,11 +24,12 @@ from marginpost.scale.staging import stage_measured
 
 _MIN_USES = 3
 _MIN_RATE_RATIO = 25
-_MAX_CUES = 100_000
 _SLICE_BYTES = 2 << 20
 
 
-def spans_from_labels(docs: DataFrame, labels: DataFrame, max_docs: int = 8_000) -> DataFrame:
+def spans_from_labels(
+    docs: DataFrame, labels: DataFrame, max_docs: int = 8_000, max_cues: int = 100_000
+) -> DataFrame:
     """Training examples (``text``, ``spans``, ``priority``) from a sample of labelled documents.
 
     Args:
@@ -36,10 +37,11 @@ def spans_from_labels(docs: DataFrame, labels: DataFrame, max_docs: int = 8_000)
         labels: ``doc_id`` and ``toxic``, 0 or 1. Nulls are ignored, and a document that has both
             labels is toxic.
         max_docs: The most documents that are sampled.
+        max_cues: The most cues that are learnt from them, the strongest first.
     """
     flags = labels.select("doc_id", F.col("toxic").cast("int").alias("label"))
     sample = labelled_sample(docs, flags, max_docs)
-    cues = _cues(sample)
+    cues = _cues(sample, max_cues)
 
     def cue_spans(texts: pa.Array) -> pa.Array:
         words = Words(as_list(texts))
@@ -56,7 +58,7 @@ def _stems(words: Words) -> np.ndarray:
     return hashes | np.arange(len(STEM_LENGTHS))[:, None] << 32
 
 
-def _cues(sample: DataFrame) -> np.ndarray:
+def _cues(sample: DataFrame, max_cues: int) -> np.ndarray:
     counted = sample.select("doc_id", "label", "text").mapInArrow(
         _count_uses, "stem long, uses long, toxic long, first_doc long, last_doc long"
     )
@@ -82,7 +84,7 @@ def _cues(sample: DataFrame) -> np.ndarray:
     )
     is_telling = toxic / share >= _MIN_RATE_RATIO * clean / (1 - share)
     found = stems.where(F.col("recurs") & is_telling & (evidence > log(overall["tried"])))
-    strongest = found.orderBy(evidence.desc(), "stem").take(_MAX_CUES)
+    strongest = found.orderBy(evidence.desc(), "stem").take(max_cues)
     return np.array([row.stem for row in strongest], np.int64)
 
 

@@ -87,9 +87,9 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, sample_dir):
     junk = {doc_id for doc_id, quality, _ in labels if not quality}
     toxic = {doc_id for doc_id, _, is_toxic in labels if is_toxic}
     assert len(junk - by_quality) <= 0.05 * len(junk) and {-99, -98, -97} <= by_quality
-    assert len(toxic - by_toxicity) <= 0.15 * len(toxic)
+    assert toxic - junk and toxic - junk <= by_toxicity
     assert len(clean & (by_quality | by_toxicity)) <= 0.01 * len(clean)
-    assert 10**6 in as_copies | by_quality and 10**6 + 1 in as_near_copies and not by_packing
+    assert 10**6 in as_copies and 10**6 + 1 in as_near_copies and not by_packing
 
 
 def test_the_pipeline_runs_on_empty_tables(spark, sample_dir, tmp_path):

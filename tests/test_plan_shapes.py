@@ -6,7 +6,9 @@ import re
 
 import pytest
 
+from marginpost.analytics.opportunity import opportunity_cube
 from marginpost.queries.catalog import QUERIES
+from marginpost.queries.common import raw_lines
 from marginpost.sinks.tables import Table
 
 
@@ -56,3 +58,9 @@ def test_a_lookup_by_recipient_reaches_the_scan(spark, sample_dir, plan_of, outp
     table = Table(output, bucket_by="id")
     table.replace(spark.range(9))
     assert re.search(r"PartitionFilters: .*key_bucket#\w+ = \d", plan_of(table.lookup(3)))
+
+
+def test_the_cube_never_sends_all_of_a_customer_to_one_task(spark, sample_dir, plan_of):
+    plan = plan_of(opportunity_cube(raw_lines(spark, sample_dir)))
+    assert "hashpartitioning(bill_to" in plan
+    assert not re.search(r"hashpartitioning\(bill_to#\d+, \d+\)", plan)

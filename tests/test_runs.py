@@ -117,6 +117,19 @@ def test_a_rerun_leaves_exactly_the_workbooks_of_its_messages(spark, output):
     assert spark.read.parquet(outbox_table(output).folder.path).count() == 0
 
 
+def test_a_run_reads_its_extract_twice_at_most(strained_spark, output):
+    rows_read = strained_spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    extract = frame(strained_spark, [line(n) for n in range(100)])
+    run_reports(extract.mapInArrow(counted, extract.schema), output, SETTINGS, SALES_REP)
+    assert 100 <= rows_read.value <= 200
+
+
 def test_extra_columns_of_uploads_reach_the_sheets_whatever_their_headers(spark, output):
     known = ["Category", "Gross Sales (TTM)", "Manager Name", "Manager Email"]
     cells = ["Attic", "5", "Oak, Pat", PAT]

@@ -75,15 +75,16 @@ def anchors(
 
 
 def fingerprint(text: Column | str, its_anchors: Column | str) -> Column:
-    """A hash of the whole text and then its anchors, in hexadecimal and separated by spaces."""
-    numbers = F.concat(F.array(F.xxhash64(or_empty(text))), its_anchors)
-    return F.array_join(F.transform(numbers, lambda number: F.hex(number)), " ")
+    """A hash of the whole text and then its anchors, in base 36 and separated by spaces."""
+    # With the position in the upper half, the leading zeros fall away.
+    numbers = F.concat(F.array(F.xxhash64(or_empty(text))), F.transform(its_anchors, _swapped))
+    return F.array_join(F.transform(numbers, lambda number: F.conv(number, 10, 36)), " ")
 
 
 def anchors_in(stored: Column | str) -> Column:
     """The anchors that a ``fingerprint`` holds."""
     listed = F.filter(F.split(stored, " "), lambda _, place: place > 0)
-    return F.transform(listed, lambda digits: F.conv(digits, 16, -10).cast("long"))
+    return F.transform(listed, lambda digits: _swapped(F.conv(digits, 36, 10).cast("long")))
 
 
 def matches(left: Column | str, right: Column | str) -> Column:
@@ -154,3 +155,7 @@ def _high(packed: Column) -> Column:
 
 def _low(packed: Column) -> Column:
     return packed.bitwiseAND(_POSITION_MASK)
+
+
+def _swapped(packed: Column) -> Column:
+    return F.shiftleft(packed, _POSITION_BITS) + F.shiftrightunsigned(packed, _POSITION_BITS)

@@ -58,11 +58,10 @@ def compose_messages(
 def _body(settings: RunSettings, sheets_path: str) -> Column:
     wording = settings.wording
     url = html.escape(settings.dashboard_url)
-    elsewhere = joined(_filled(wording.not_attached), f" {html.escape(sheets_path)}")
-    whereabouts = F.when(F.col("too_large"), elsewhere).otherwise(_filled(wording.attached))
+    elsewhere = joined("<p>", _filled(wording.not_attached), f" {html.escape(sheets_path)}</p>")
     return document(
         *(joined("<p>", _filled(text), "</p>") for text in (wording.greeting, *wording.paragraphs)),
-        joined("<p>", whereabouts, "</p>"),
+        F.when(F.col("too_large"), elsewhere).otherwise(""),
         F.col("html"),
         joined(f'<p><a href="{url}">', _filled(wording.link_text), "</a></p>"),
         *(joined("<p><small>", _filled(text), "</small></p>") for text in wording.footer),

@@ -13,7 +13,7 @@ class Wording:
     """The prose of a message, as plain text.
 
     ``{first_name}`` and ``{period}`` are filled in for each recipient in all fields but ``title``.
-    After the paragraphs comes ``attached``, or else ``not_attached`` and the path of the tables.
+    A message without a workbook also gets ``not_attached``, followed by the path of its tables.
     """
 
     title: str = "Pricing Report"
@@ -31,7 +31,6 @@ class Wording:
         "Questions? Reply to this message to reach the pricing desk.",
         "TTM figures cover the last twelve months.",
     )
-    attached: str = "The attached workbook lists every line behind the figures below."
     not_attached: str = (
         "Nothing is attached, because your report is too long for a workbook. The pricing desk has "
         "every line behind the figures below in the sheet tables at"

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from marginpost.operators.audience import Audience
 from marginpost.operators.cleaning import is_category
 from marginpost.operators.details import detail_columns, detail_lines, for_display, is_date
 from marginpost.operators.summaries import team_summary
+from marginpost.scale.parallel import concurrently
 from marginpost.schema import ATTIC, BASEMENT, REPORTED_CATEGORIES, column, header_of
 
 # Padding and greatest width of a column, in characters.
@@ -54,19 +56,24 @@ def report_sheets(lines: DataFrame, sums: DataFrame, audience: Audience) -> list
 
     ``sums`` is the ``recipient_sums`` of the same lines and audience.
     """
-    sheets = []
-    if audience.role.leads_team:
-        for category, shown in _SUMMARY_COLUMNS.items():
-            summary = team_summary(sums.where(is_category(category)), audience.keys)
-            rows = summary.select("recipient_email", "row_no", "is_total", *shown)
-            sheets.append(Sheet(category, True, shown, for_display(rows, shown)))
-    for category in REPORTED_CATEGORIES:
+
+    def summary(category: str) -> Sheet:
+        shown = _SUMMARY_COLUMNS[category]
+        ranked = team_summary(sums.where(is_category(category)), audience.keys)
+        rows = ranked.select("recipient_email", "row_no", "is_total", *shown)
+        return Sheet(category, True, shown, for_display(rows, shown))
+
+    def detail(category: str) -> Sheet:
         shown = detail_columns(lines, audience.role, category)
         details = detail_lines(lines.where(is_category(category)), audience)
         rows = details.select("recipient_email", "row_no", "row_id", *map(column, shown))
         dates = tuple(name for name in shown if is_date(lines.schema[name].dataType))
-        sheets.append(Sheet(category, False, shown, rows, dates))
-    return sheets
+        return Sheet(category, False, shown, rows, dates)
+
+    kinds = (summary, detail) if audience.role.leads_team else (detail,)
+    # The plans are wide, and take long enough to make that it pays to make them side by side.
+    plans = [partial(kind, category) for kind in kinds for category in REPORTED_CATEGORIES]
+    return concurrently(lines.sparkSession, plans)
 
 
 def format_class(name: str) -> str:

@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import struct
 import zlib
+from collections import defaultdict
 from collections.abc import Iterator
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -90,19 +92,20 @@ def _crc_product(left: int, right: int) -> int:
 
 
 def _pack(pieces: pa.Table) -> bytearray:
-    body, index = bytearray(), bytearray()
-    members = sorted(pieces["member"].unique().to_pylist())
-    for member in members:
-        run = pieces.filter(pc.equal(pieces["member"], member)).sort_by("position")
-        checksum = 0
-        for own, shift in zip(run["checksum"].to_pylist(), run["shift"].to_pylist()):
-            checksum = _crc_product(checksum, shift) ^ own
-        stored = pc.sum(pc.binary_length(run["data"])).as_py() + len(_FINAL_BLOCK)
-        header, name = _header(member, checksum, stored, pc.sum(run["size"]).as_py())
+    body, index, members = bytearray(), bytearray(), defaultdict(list)
+    for piece, data in zip(pieces.drop_columns("data").to_pylist(), pieces["data"]):
+        members[piece["member"]].append(piece | {"data": data.as_buffer()})
+    for member, run in sorted(members.items()):
+        run.sort(key=itemgetter("position"))
+        checksum, stored, size = 0, len(_FINAL_BLOCK), 0
+        for piece in run:
+            checksum = _crc_product(checksum, piece["shift"]) ^ piece["checksum"]
+            stored, size = stored + len(piece["data"]), size + piece["size"]
+        header, name = _header(member, checksum, stored, size)
         index += b"PK\x01\x02" + header[:2] + header + struct.pack("<10xI", len(body)) + name
         body += b"PK\x03\x04" + header + name
-        for data in run["data"]:
-            body += data.as_buffer()
+        for piece in run:
+            body += piece["data"]
         body += _FINAL_BLOCK
     counts = struct.pack("<4x2H2I2x", len(members), len(members), len(index), len(body))
     body += index + b"PK\x05\x06" + counts

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 from xml.sax.saxutils import escape
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +14,7 @@ from marginpost.functions.numbers import total
 from marginpost.functions.text import escape_markup, joined
 from marginpost.operators.sheets import Sheet, column_widths
 from marginpost.scale.joins import Lookup
+from marginpost.scale.parallel import concurrently
 from marginpost.scale.staging import stage_measured
 from marginpost.schema import MAX_SHEET_ROWS, column, header_of, holds_margin, holds_money
 from marginpost.sinks import xlsx_parts
@@ -39,15 +40,18 @@ def build_workbooks(
     """
     addresses = recipients.select("recipient_email")
     is_too_long = F.col("n_rows") > max_rows
-    profiles, found = stage_measured(_profiles(sheets, addresses), long=F.count_if(is_too_long))
-    unbuilt = profiles.where(is_too_long).select("recipient_email")
-    skipped = Lookup(unbuilt, ["recipient_email"]) if found["long"] else None
+    measure = partial(stage_measured, _profiles(sheets, addresses), long=F.count_if(is_too_long))
+    steps = [measure, *(partial(_body_fragments, sheet, sheet.rows) for sheet in sheets)]
+    (profiles, found), *bodies = concurrently(recipients.sparkSession, steps)
+    if found["long"]:
+        unbuilt = Lookup(profiles.where(is_too_long).select("recipient_email"), ["recipient_email"])
+        fitting = (unbuilt.join(sheet.rows, "row_no", "left_anti") for sheet in sheets)
+        bodies = map(_body_fragments, sheets, fitting)
 
     fragments = [_fixed_fragments(sheets, addresses)]
-    for sheet_no, sheet in enumerate(sheets, 1):
-        rows = skipped.join(sheet.rows, "row_no", "left_anti") if skipped else sheet.rows
+    for sheet_no, (sheet, body) in enumerate(zip(sheets, bodies), 1):
         profile = profiles.where(F.col("sheet") == sheet.name)
-        text = _body_fragments(sheet, rows).unionByName(_frame_fragments(sheet, profile))
+        text = body.unionByName(_frame_fragments(sheet, profile))
         fragments.append(text.withColumn("member", F.lit(xlsx_parts.sheet_member(sheet_no))))
     lengths = F.array(*(total("n_rows", F.col("sheet") == sheet.name) for sheet in sheets))
     sizes = profiles.groupBy("recipient_email").agg(

@@ -83,8 +83,8 @@ class WarcSettings:
     """
 
     date: str = "1970-01-01T00:00:00Z"
-    file_bytes: int = 256 << 20
-    shard_bytes: int = 2 << 30
+    file_bytes: int = 128 << 20
+    shard_bytes: int = 512 << 20
     min_shards: int = 32
     revisit_bytes: int = 1000
     compression_level: int = 4
@@ -164,11 +164,12 @@ def _in_order(pages: DataFrame, settings: WarcSettings) -> DataFrame:
     sized = captures.withColumn("size", F.octet_length("payload")).drop("payload")
     catalog, measured = stage_measured(sized, total=F.sum(F.col("size") + 1))
     notes = _revisits(catalog.where(F.col("size") >= settings.revisit_bytes))
-    shard = _shard_of(_shard_starts(catalog, measured["total"] or 0, settings))
-    mixed = captures.unionByName(notes, allowMissingColumns=True).withColumn("shard", shard)
+    starts = _shard_starts(catalog, measured["total"] or 0, settings)
+    mixed = captures.unionByName(notes, allowMissingColumns=True)
     page = ["shard", "page_id", "digest"]
     noted = (
-        mixed.repartition("shard")
+        mixed.withColumn("shard", _shard_of(starts))
+        .repartitionById(len(starts) + 1, "shard")
         .sortWithinPartitions(*page, "url")
         .withColumn("original", F.max("original").over(Window.partitionBy(*page)))
     )
@@ -197,9 +198,9 @@ def _shard_starts(catalog: DataFrame, total: int, settings: WarcSettings) -> np.
 def _shard_of(starts: np.ndarray) -> Column:
     def find_shard(page_ids: pa.Array) -> pa.Array:
         ids = page_ids.fill_null(np.iinfo(np.int64).min).to_numpy()
-        return pa.array(np.searchsorted(starts, ids, side="right"))
+        return pa.array(np.searchsorted(starts, ids, side="right"), pa.int32())
 
-    return F.arrow_udf(find_shard, "long")("page_id")
+    return F.arrow_udf(find_shard, "int")("page_id")
 
 
 def _rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:

@@ -62,16 +62,23 @@ class _Sweep:
 
     def run(self) -> bool:
         """Make the trades, and tell whether there were any."""
-        traded = False
+        traded, settled = False, set()
         for giver in self._underfull[np.argsort(-self._room[self._underfull], kind="stable")]:
-            while self._room[giver] and self._trade(giver):
-                traded = True
+            while self._room[giver]:
+                items = np.flatnonzero(self._owner[: len(self._items)] == giver)
+                # Where one bin has found no trade, its likes wait for the next sweep.
+                if (contents := np.sort(self._size[items]).tobytes()) in settled:
+                    break
+                if self._trade(giver, items):
+                    traded = True
+                else:
+                    settled.add(contents)
         self._bins[self._items] = self._owner[: len(self._items)]
         return traded
 
-    def _trade(self, giver: int) -> bool:
+    def _trade(self, giver: int, items: np.ndarray) -> bool:
         """Make the giver's best trade, if it has one that gains."""
-        bundles = self._bundles(giver)
+        bundles = self._bundles(items)
         totals = np.fromiter(bundles, np.int32)
         own_room, rooms = int(self._room[giver]), self._room[self._owner].astype(np.int32)
         fits = (self._size + rooms >= totals[:, None]) & (self._size <= totals[:, None] + own_room)
@@ -89,11 +96,11 @@ class _Sweep:
         self._room[taker] -= moved[best]
         return True
 
-    def _bundles(self, giver: int) -> dict[int, list[int]]:
-        """For each total that one or two of the giver's items make, such items."""
+    def _bundles(self, items: np.ndarray) -> dict[int, list[int]]:
+        """For each total that one or two of the items make, such items."""
         by_size = defaultdict(list)
-        for item in np.flatnonzero(self._owner[: len(self._items)] == giver).tolist():
+        for item in items.tolist():
             by_size[int(self._size[item])].append(item)
-        choices = [(size, item) for size, items in by_size.items() for item in items[:2]]
+        choices = [(size, item) for size, alike in by_size.items() for item in alike[:2]]
         pairs = {a + b: [first, second] for (a, first), (b, second) in combinations(choices, 2)}
         return pairs | {size: [item] for size, item in choices}

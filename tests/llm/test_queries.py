@@ -13,6 +13,7 @@ import pytest
 
 import corpus_pipeline
 from marginpost.llm import queries
+from marginpost.llm.__main__ import main
 from marginpost.scale.staging import stage
 from marginpost.sources.tables import read_table
 from tests.builders import assert_same_rows, records, values
@@ -52,8 +53,9 @@ def test_shards_hold_every_text_and_grow_only_into_the_new_one(spark, sample_dir
         assert row["grown_shard"] in (row["shard"], 24)
 
 
-def test_every_document_survives_encoding(spark, sample_dir):
-    assert set(values(queries.piece_ids(spark, sample_dir), "round_trip")) == {(True,)}
+def test_every_document_survives_encoding_from_the_command_line(spark, sample_dir, output):
+    main(["piece_ids", f"--data={sample_dir}", f"--output={output.path}"])
+    assert set(values(spark.read.parquet(output.path), "round_trip")) == {(True,)}
 
 
 @pytest.mark.parametrize(

@@ -15,7 +15,7 @@ from marginpost.folders import Folder
 from marginpost.sinks.tables import Table
 
 _IS_LIVE = "is_live"
-_MAX_LAYERS = 6
+_UNMERGED_LAYERS = 6
 _MAX_LISTED_KEYS = 200
 
 
@@ -23,10 +23,11 @@ _MAX_LISTED_KEYS = 200
 class VersionedTable:
     """A few Parquet layers, of which the newest that mentions a key holds that key's rows.
 
-    A change adds a layer. When there are too many, the newest are merged, and an older one joins
-    them only once they have grown to half its size, so a large table is seldom rewritten. Layers
-    are sorted by key, which lets a lookup skip most of them. A change takes effect when a note
-    lists its layer, so a job may stop anywhere. There is one writer at a time.
+    A change adds a layer. Beyond the first few, the newest are merged, and an older one joins them
+    only once they have grown to half its size. So the number of layers, and of times that a row is
+    rewritten, grows only with the logarithm of the number of changes. Layers are sorted by key,
+    which lets a lookup skip most of their rows. A change takes effect when a note lists its layer,
+    so a job may stop anywhere. There is one writer at a time.
 
     Attributes:
         folder: Where the table lies.
@@ -57,17 +58,18 @@ class VersionedTable:
             mentions = keys.distinct().withColumn(_IS_LIVE, F.lit(False))
             entries = entries.unionByName(mentions, allowMissingColumns=True)
         self._add_layer(entries, on_top_of=layers)
-        if len(layers) >= _MAX_LAYERS:
+        if len(layers) >= _UNMERGED_LAYERS:
             self._compact()
 
     def _compact(self) -> None:
         layers = self._layers()
         sizes = [self._layer(number).folder.size_in_bytes() for number in layers]
-        first = len(layers) - 2
+        first = len(layers) - 1
         while first and sizes[first - 1] <= 2 * sum(sizes[first:]):
             first -= 1
-        merged = self._merged(layers[first:])
-        self._add_layer(merged if first else merged.where(_IS_LIVE), on_top_of=layers[:first])
+        if len(layers[first:]) > 1:
+            merged = self._merged(layers[first:])
+            self._add_layer(merged if first else merged.where(_IS_LIVE), on_top_of=layers[:first])
 
     def _merged(self, layers: list[int], wanted: Column | str = "true") -> DataFrame:
         """Each key's entries in the newest of the layers that mentions it."""

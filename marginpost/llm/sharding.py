@@ -27,6 +27,8 @@ from marginpost.llm.arrays import scramble
 from marginpost.scale.ranking import number_rows
 
 _VACANT = -1
+# A document is about as large as this many ordinary rows.
+_DOCUMENT_WEIGHT = 32
 
 
 @dataclass(frozen=True)
@@ -81,7 +83,8 @@ def assign_shards(docs: DataFrame, layout: Sequence[Shard], key: str = "doc_id")
     """
     carried = F.struct("*").alias("row")
     placed = docs.select(carried, "doc_id", shard_of(key, layout).alias("shard"))
-    numbered = number_rows(placed, ["shard"], [F.xxhash64("doc_id"), "doc_id"])
+    order = [F.xxhash64("doc_id"), "doc_id"]
+    numbered = number_rows(placed, ["shard"], order, row_weight=_DOCUMENT_WEIGHT)
     others = [F.col("row")[name].alias(name) for name in docs.drop("shard", "slot").columns]
     return numbered.select(*others, "shard", (F.col("row_no") - 1).alias("slot"))
 

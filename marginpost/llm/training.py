@@ -8,7 +8,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from marginpost.llm.arrays import as_list, scramble
@@ -53,10 +53,11 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_docs: int) -> DataFr
     texts = fetched.agg(F.make_valid_utf8(F.max(or_empty())).alias("text"))
     marked = stage(texts.withColumn("marks", map_texts("text", lambda: _min_hashes, "array<long>")))
 
-    marks = marked.select("doc_id", "label", "priority", F.explode("marks").alias("mark"))
-    place = F.row_number().over(Window.partitionBy("label", "mark").orderBy("priority", "doc_id"))
-    copies = marks.withColumn("place", place).where(F.col("place") > 1).select("doc_id")
-    return marked.drop("marks").join(F.broadcast(stage(copies)), "doc_id", "left_anti")
+    marks = marked.select("doc_id", "label", "priority", F.posexplode("marks"))
+    first = F.min_by("doc_id", F.struct("priority", "doc_id")).alias("doc_id")
+    wins = marks.groupBy("label", "pos", "col").agg(first).groupBy("doc_id").count()
+    originals = stage(wins.where(F.col("count") == _MIN_HASHES))
+    return marked.drop("marks").join(F.broadcast(originals), "doc_id", "left_semi")
 
 
 def collect_within(sample: DataFrame, max_chars: int) -> list[Row]:

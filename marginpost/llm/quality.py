@@ -88,7 +88,7 @@ def _grading(model: QualityModel, min_grade: int) -> Column:
         edges = np.concatenate([[-np.inf], model.thresholds, [np.inf]])
 
         def grade(texts: pa.Array) -> pa.Array:
-            words = Words(as_list(texts))
+            words = _words(as_list(texts))
             totals = words.sums(table[_features(words)].sum(axis=0))
             at_least = sigmoid((totals / (words.counts + _PADDING_WORDS))[:, None] - edges)
             at_least[words.counts == 0, 1:] = 0
@@ -102,6 +102,11 @@ def _grading(model: QualityModel, min_grade: int) -> Column:
     return map_texts("text", start, "expected_grade double, tail_probability double")
 
 
+def _words(texts: Sequence[str]) -> Words:
+    """The words, with any white space as one space: layout says nothing about quality."""
+    return Words([" ".join(text.split()) for text in texts])
+
+
 def _features(words: Words) -> np.ndarray:
     hashes = words.hashes()
     repeats = hashes == words.previous(hashes)
@@ -112,7 +117,7 @@ def _design(texts: Sequence[str]) -> tuple[np.ndarray, ...]:
     """The text, the feature and the value of each entry of the sparse design matrix."""
     parts = []
     for rows in slices(pa.array(texts)):
-        words = Words(texts[rows])
+        words = _words(texts[rows])
         cells = (words.owners << FEATURE_BITS) | _features(words)
         cells, counts = np.unique(cells, return_counts=True)
         owners, features = np.divmod(cells, 1 << FEATURE_BITS)

@@ -15,10 +15,8 @@ import pyarrow as pa
 from marginpost.llm.arrays import as_list, cut_bytes, flat_bytes
 
 ID_TYPE = np.dtype("<i4")
-# Larger slices hold more repeats.
-SLICE_BYTES = 2 << 20
 
-_CACHE_BYTES = 96 << 20
+_CACHE_BYTES = 32 << 20
 _BYTES_PER_ENTRY = 128
 _BYTES_PER_CHARACTER = 4
 

@@ -40,18 +40,13 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return packed.withColumns({name: F.col(holder)[name] for name in names}).drop(holder)
 
 
-def map_texts(
-    text: Column | str,
-    start: Callable[[], TextFunction],
-    returns: str,
-    slice_bytes: int = _SLICE_BYTES,
-) -> Column:
+def map_texts(text: Column | str, start: Callable[[], TextFunction], returns: str) -> Column:
     """Apply an Arrow function to texts. ``start`` makes the function, once in each task."""
 
     def on_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         function = start()
         for texts in batches:
-            for rows in slices(texts, slice_bytes):
+            for rows in slices(texts):
                 yield function(texts[rows])
 
     return F.arrow_udf(on_texts, returns)(F.make_valid_utf8(or_empty(text)))

@@ -12,7 +12,7 @@ from collections.abc import Mapping
 from itertools import pairwise
 from math import inf
 
-_MAX_REMEMBERED_PAIRS = 400_000
+_MAX_REMEMBERED_PAIRS = 150_000
 
 
 class Compatibility(dict):

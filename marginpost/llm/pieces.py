@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from marginpost.llm.arrays import cut_bytes, flat_bytes
-from marginpost.llm.chunks import ID_TYPE, SLICE_BYTES, ChunkEncoder
+from marginpost.llm.chunks import ID_TYPE, ChunkEncoder
 from marginpost.llm.columns import TextFunction, map_texts
 from marginpost.llm.merges import Compatibility
 
@@ -104,7 +104,7 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
 
         return encode_texts
 
-    return docs.withColumn("ids", map_texts("text", start, "array<int>", SLICE_BYTES))
+    return docs.withColumn("ids", map_texts("text", start, "array<int>"))
 
 
 def decode(rows: DataFrame, model: PieceModel, ids: Column | str = "ids") -> DataFrame:

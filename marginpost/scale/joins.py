@@ -23,12 +23,21 @@ class Lookup:
     large side are salted so that each spreads over many tasks. Null keys match nothing.
 
     A ``narrow`` table has only a few columns of fixed width, so its row count bounds its size.
+    ``counted_by`` names a column with each key's number of rows on the large side, which then need
+    not be read an extra time to find the common keys.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], narrow: bool = False) -> None:
+    def __init__(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        narrow: bool = False,
+        counted_by: str | None = None,
+    ) -> None:
         spark = rows.sparkSession
         folder = scratch_folder(spark, "lookup")
         self.keys = list(keys)
+        self._counted_by = counted_by
         self.rows = stage(rows, folder)
         few_bytes = (0 if narrow else folder.size_in_bytes()) <= broadcast_bytes(spark)
         self.is_small = few_bytes and self.rows.count() <= BROADCAST_ROWS.of(spark)
@@ -66,16 +75,21 @@ class Lookup:
 
         A key that is not among them cannot hold more than one task's share of the rows.
         """
-        spark = facts.sparkSession
-        tasks = shuffle_partitions(spark)
-        sample = facts.select(*self.keys).sample(
-            min(1.0, _SAMPLES_PER_SLICE / SLICE_ROWS.of(spark)), seed=0
-        )
-        sizes = sample.groupBy(*self.keys).count().where(F.col("count") > _SAMPLES_PER_SLICE)
-        ways = F.least(F.ceil(F.col("count") / _SAMPLES_PER_SLICE), F.lit(tasks))
-        largest = sizes.orderBy(F.desc("count")).limit(tasks)
+        tasks = shuffle_partitions(facts.sparkSession)
+        largest = self._sizes(facts).where("_slices > 1").orderBy(F.desc("_slices")).limit(tasks)
+        ways = F.least(F.ceil("_slices"), F.lit(tasks))
         return stage(largest.select(*self.keys, ways.alias("_ways")))
 
+    def _sizes(self, facts: DataFrame) -> DataFrame:
+        """About how many ``_slices`` the rows of each key would fill."""
+        slice_rows = SLICE_ROWS.of(facts.sparkSession)
+        if self._counted_by:
+            rows, slices = self.rows, F.max(self._counted_by) / slice_rows
+        else:
+            rows = facts.select(*self.keys).sample(min(1.0, _SAMPLES_PER_SLICE / slice_rows), 0)
+            slices = F.count("*") / _SAMPLES_PER_SLICE
+        return rows.groupBy(*self.keys).agg(slices.alias("_slices"))
+
 
 class Resident:
     """A large table that is shuffled once, for the many joins on one key of an iterative job.

@@ -102,6 +102,14 @@ def test_a_salted_join_equals_a_plain_one(strained_spark, how):
     assert values(salted, *salted.columns) == values(plain, *plain.columns)
 
 
+def test_a_lookup_that_knows_its_key_sizes_spreads_them_without_a_sample(cluster):
+    facts = half_on_one_key(cluster, 7)
+    sizes = Lookup(facts.groupBy("key").count(), ["key"], counted_by="count")
+    assert largest_task_share(sizes.join(facts, "id")) < 0.15
+    unreadable = facts.withColumn("key", F.raise_error("read too early").cast("long"))
+    assert sizes.join(unreadable, "id").columns == ["key", "id", "count"]
+
+
 def test_a_resident_table_spreads_a_hot_key_and_is_not_shuffled_again(cluster):
     rows = half_on_one_key(cluster, 7)
     twice = cluster.range(999).selectExpr("id AS key", "id * 2 AS twice")

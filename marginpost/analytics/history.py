@@ -14,7 +14,10 @@ from marginpost.functions.dates import in_month, month_number, month_start
 from marginpost.functions.numbers import money, total
 from marginpost.operators.cleaning import is_category
 from marginpost.operators.normalize import customer_items
+from marginpost.scale.joins import Lookup
 from marginpost.scale.latest import latest_rows
+from marginpost.scale.ranking import descending, running_sums
+from marginpost.scale.staging import stage
 from marginpost.schema import ATTIC, BASEMENT, OTHERS
 
 PAIR = ["bill_to", "item_id"]
@@ -131,17 +134,25 @@ def opportunity_trend(extracts: DataFrame) -> DataFrame:
     """Each manager's monthly Basement opportunity, with its change, three-month mean and rank."""
     opportunity = F.col("basement_opp")
     calendar = Window.partitionBy("manager_email").orderBy(month_number("report_month"))
-    league = Window.partitionBy("report_month").orderBy(opportunity.desc())
-    return (
+    figures = stage(
         monthly_pairs(extracts, "category", "manager_email", "opp_to_floor")
         .where(F.col("manager_email").isNotNull())
         .groupBy("report_month", "manager_email")
         .agg(total(money("opp_to_floor"), is_category(BASEMENT)).alias("basement_opp"))
-        .withColumns(
-            {
-                "opp_change": opportunity - F.max(opportunity).over(calendar.rangeBetween(-1, -1)),
-                "mean_3m": F.avg(opportunity).over(calendar.rangeBetween(-2, 0)),
-                "rank_no": F.rank().over(league).cast("long"),
-            }
-        )
     )
+    ranks = Lookup(_monthly_ranks(figures), ["report_month", "basement_opp"], narrow=True)
+    return ranks.join(figures, spread_by="manager_email").select(
+        *figures.columns,
+        (opportunity - F.max(opportunity).over(calendar.rangeBetween(-1, -1))).alias("opp_change"),
+        F.avg(opportunity).over(calendar.rangeBetween(-2, 0)).alias("mean_3m"),
+        "rank_no",
+    )
+
+
+def _monthly_ranks(figures: DataFrame) -> DataFrame:
+    """The rank that each figure has in its month. Ties are one row, and many tasks rank a month."""
+    tied = F.col("count")
+    levels = figures.groupBy("report_month", "basement_opp").count()
+    summed = running_sums(levels, ["report_month"], [descending("basement_opp")], {"through": tied})
+    rank = (F.col("through") - tied + 1).alias("rank_no")
+    return summed.select("report_month", "basement_opp", rank)

@@ -9,7 +9,7 @@ import pytest
 from marginpost.queries.catalog import QUERIES
 from tests.builders import line, manager, values, write_tables
 
-PAT, KIM = "pat@example.com", "kim@example.com"
+PAT, KIM, LEE = "pat@example.com", "kim@example.com", "lee@example.com"
 OCTOBER, NOVEMBER, DECEMBER = (date(2024, month, 1) for month in (10, 11, 12))
 JANUARY, FEBRUARY = date(2025, 1, 1), date(2025, 2, 1)
 
@@ -72,6 +72,21 @@ def test_a_basement_streak_needs_three_months_without_a_gap(answer):
     ]
 
 
+def test_tied_managers_share_a_rank_and_a_gap_leaves_no_change(answer):
+    figures = [(OCTOBER, KIM, 30), (OCTOBER, LEE, 10), (OCTOBER, PAT, 30)]
+    figures += [(NOVEMBER, KIM, 50), (DECEMBER, KIM, 10), (DECEMBER, LEE, 20)]
+    rows = extracts(*((month, who, "Basement", amount) for month, who, amount in figures))
+    owned = [row | {"manager_email": row["item_no"]} for row in rows]
+    assert answer("manager_opportunity_trend", monthly_extracts=owned) == [
+        (OCTOBER, KIM, 30, None, 30.0, 1),
+        (OCTOBER, LEE, 10, None, 10.0, 3),
+        (OCTOBER, PAT, 30, None, 30.0, 1),
+        (NOVEMBER, KIM, 50, 20, 40.0, 1),
+        (DECEMBER, KIM, 10, -40, 30.0, 2),
+        (DECEMBER, LEE, 20, None, 15.0, 1),
+    ]
+
+
 def test_basement_turnover_tells_the_four_movements_apart(answer):
     past = extracts(*((FEBRUARY, str(item), "Basement", item) for item in (1, 2, 3)))
     lines = [line(1), line(2, category="Attic"), line(4, opp_to_floor="40")]

@@ -23,6 +23,7 @@ from marginpost.llm import perfect_hash
 from marginpost.llm.arrays import struct_of
 from marginpost.llm.columns import or_empty
 from marginpost.llm.identity import LOCATOR_TYPE, keep_winners, locator, summarize
+from marginpost.llm.sieve import join_listed
 from marginpost.scale.joins import Lookup
 from marginpost.scale.staging import stage
 from marginpost.scale.tuning import shuffle_partitions
@@ -165,17 +166,22 @@ def _look_up(probes: pa.Table, shard: pa.Table) -> pa.Table:
 def _refuted(claims: DataFrame, texts: DataFrame) -> DataFrame:
     """The ``locator`` and ``text`` of documents whose bytes are not their supposed winner's.
 
-    A large group is checked in many lanes, each with its own copy of the winner's text.
+    A large group is checked in many lanes, each with its own copy of the winner's text. Rows that
+    repeat both id and text cannot be dealt into lanes, so if they are many, they are merged first.
     """
     tasks = shuffle_partitions(claims.sparkSession)
     lanes = F.least(F.ceil(F.col("group_size") / _COPIES_PER_LANE), F.lit(tasks))
-    wanted = claims.where(F.col("winner") != F.col("locator")).select(
+    has_rival = (F.col("winner") != F.col("locator")) | (F.col("group_size") > F.col("n_rows"))
+    needed = claims.where(has_rival).select(
         F.explode(F.array("locator", "winner")).alias("locator"),
         "winner",
         F.pmod(F.xxhash64("locator"), lanes).alias("lane"),
+        "n_rows",
     )
-    located = texts.select(locator().alias("locator"), "text")
-    fetched = Lookup(wanted.distinct(), ["locator"], narrow=True).join(located, "locator")
+    wanted = needed.groupBy("locator", "winner", "lane").agg(F.max("n_rows").alias("n_rows"))
+    fetched = join_listed(texts.select(locator().alias("locator"), "text"), wanted)
+    if not claims.where(F.col("n_rows") > _COPIES_PER_LANE).isEmpty():
+        fetched = fetched.distinct()
     lane = Window.partitionBy("winner", "lane").orderBy(F.col("locator") != F.col("winner"))
     original = F.first(F.when(F.col("locator") == F.col("winner"), F.col("text"))).over(
         lane.rowsBetween(Window.unboundedPreceding, Window.currentRow)

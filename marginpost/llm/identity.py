@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginpost.llm.columns import or_empty
-from marginpost.scale.joins import Lookup
+from marginpost.llm.sieve import join_listed
 from marginpost.scale.staging import stage
 
 LOCATOR_TYPE = "struct<unnamed: boolean, doc_id: long, text_hash: long>"
@@ -35,13 +35,14 @@ def summarize(docs: DataFrame, name: str, summary: Column) -> DataFrame:
 def keep_winners(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     """One row of each document that ``decisions`` (``locator``, ``n_rows``, ``kept``) keeps.
 
-    Only the exceptions are joined, so the texts are not shuffled unless there are many.
+    Only the exceptions are joined, so the other texts are rarely shuffled; see ``sieve``.
     """
-    exceptions = decisions.where(~F.col("kept") | (F.col("n_rows") > 1)).select("locator")
-    repeated = decisions.where(F.col("kept") & (F.col("n_rows") > 1)).select("locator")
+    is_repeated = F.col("n_rows") > 1
+    exceptions = decisions.where(~F.col("kept") | is_repeated).select("locator", "n_rows")
+    repeated = decisions.where(F.col("kept") & is_repeated).select("locator", "n_rows")
     rows = docs.select(F.struct("*").alias("row"), locator().alias("locator"))
-    kept = Lookup(exceptions, ["locator"], narrow=True).join(rows, "locator", "left_anti")
+    kept = join_listed(rows, exceptions, "left_anti")
     if not repeated.isEmpty():
-        copies = Lookup(repeated, ["locator"], narrow=True).join(rows, "locator", "left_semi")
+        copies = join_listed(rows, repeated, "left_semi")
         kept = kept.unionByName(copies.dropDuplicates(["locator"]))
     return kept.select("row.*")

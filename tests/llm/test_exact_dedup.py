@@ -43,6 +43,17 @@ def test_groups_match_brute_force_when_a_third_are_copies(strained_spark):
     assert values(find_copies(numbered(strained_spark, texts)), *SHOWN) == by_brute_force(texts)
 
 
+def test_rows_that_repeat_by_the_hundred_are_counted_and_checked(strained_spark):
+    rows = [(1, "hot")] * 300 + [(2, "hot"), (3, "cold"), *[(4, "cold")] * 200, (5, "alone")]
+    assert values(find_copies(documents(strained_spark, rows)), *SHOWN) == [
+        (1, 1, 301, True),
+        (2, 1, 301, False),
+        (3, 3, 201, True),
+        (4, 3, 201, False),
+        (5, 5, 1, True),
+    ]
+
+
 def test_bytes_decide_when_digests_collide(spark):
     def first_letter_only(text):
         return exact_dedup.sha256(F.left(text, F.lit(1)))

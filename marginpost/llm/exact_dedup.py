@@ -65,6 +65,18 @@ def find_repeats(
     return _decide(_digests(docs, digest), index, texts)
 
 
+def extend_index(index: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The index after a batch has joined the history, given the batch's ``find_repeats``.
+
+    No text is read. The documents that were kept get slots, also in place of winners that have
+    left the history, and the shards are cut anew so that they stay small.
+    """
+    added = verdicts.where("kept").select("digest", "locator")
+    held = index.select(F.inline("slots")).withColumnRenamed("winner", "locator")
+    winners = held.join(added, "digest", "left_anti").unionByName(added)
+    return _index_of(stage(winners.withColumn("n_rows", F.lit(1))))
+
+
 def find_copies(docs: DataFrame, digest: Digest = sha256) -> DataFrame:
     """``find_repeats`` for a corpus that has no history yet.
 

@@ -76,6 +76,17 @@ def test_a_batch_is_checked_against_a_stored_index(spark, tmp_path):
     ]
 
 
+def test_an_extended_index_knows_old_new_and_replaced_winners(spark):
+    history = documents(spark, [(90, "old"), (92, "withdrawn since")])
+    first = documents(spark, [(1, "old"), (2, "new"), (3, "new"), (4, "withdrawn since")])
+    index, history = build_index(history), history.where("doc_id = 90")
+    index = exact_dedup.extend_index(index, find_repeats(first, index, history))
+    assert values(index.select(F.inline("slots")), "winner.doc_id") == [(2,), (4,), (90,)]
+    second = documents(spark, [(-4, "old"), (-3, "new"), (-2, "withdrawn\tsince"), (-1, "newer")])
+    found = find_repeats(second, index, history.unionByName(first))
+    assert values(found, "doc_id", "keep_id") == [(-4, 90), (-3, 2), (-2, 4), (-1, -1)]
+
+
 def test_odd_rows_have_defined_fates(spark):
     docs = odd_documents(spark)
     assert values(find_copies(docs), *SHOWN) == [

@@ -1,9 +1,9 @@
 """A quality classifier: ordinal cumulative-link regression on graded ratings (McCullagh, 1980).
 
 One set of weights over hashed features gives a text a score s, and ordered thresholds t turn it
-into
-grades: P(grade is at most the k-th) = sigmoid(t[k] - s). A word's features are the word, its shape,
-the signs after it, and whether it repeats the word before. The score is their mean over the text.
+into grades: P(grade is at most the k-th) = sigmoid(t[k] - s). A word's features are the word, its
+shape, the signs after it, and whether it repeats the word before. The score is their mean over the
+text.
 """
 
 from __future__ import annotations

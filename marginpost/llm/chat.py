@@ -74,16 +74,34 @@ def format_conversations(
 
     Every row is a turn, also a repeated one. Turns go by ``turn``, null last, and ties by role and
     text. A null role is an empty one, and the rows without ``conv_id`` are one conversation. One of
-    more than ``max_turns`` turns is cut into parts, which different tasks format.
+    more than ``max_turns`` turns is cut into parts, which different tasks format. Laid end to end,
+    the parts are exactly the text of the uncut conversation.
 
     Returns:
-        ``conv_id``, ``part`` (from 0), ``is_cut`` (whether there are several parts),
-        ``n_messages``, ``formatted``, and ``loss_spans``: the ``start`` and ``length``, in code
-        points, of each text of the trained role.
+        ``conv_id``, ``part`` (from 0), ``is_cut`` (whether there are several parts), ``open_role``
+        (that of a message which goes on from the part before, or null), ``n_messages`` (those that
+        begin in the part), ``formatted``, and ``loss_spans``: the ``start`` in the part and the
+        ``length``, in code points, of each text of the trained role.
     """
-    rows = _in_parts(turns, max_turns)
-    gathered = F.sort_array(F.collect_list(F.struct("place", "role", "text")))
-    parts = rows.groupBy("key", "part", "is_cut").agg(gathered.alias("turns"))
+    turn = F.when(F.col("side") == 0, F.struct("place", "role", "text"))
+    gathered = (
+        _in_parts(turns, max_turns)
+        .groupBy("key", "part", "is_cut")
+        .agg(
+            F.sort_array(F.collect_list(turn)).alias("turns"),
+            F.collect_list(F.when(F.col("side") < 0, F.col("role"))).alias("before"),
+            F.collect_list(F.when(F.col("side") > 0, F.col("role"))).alias("after"),
+        )
+    )
+    first_role, last_role = (F.try_element_at("turns", F.lit(at))["role"] for at in (1, -1))
+    edges = {
+        "is_first": F.size("before") == 0,
+        "is_last": F.size("after") == 0,
+        "open_role": F.when(F.array_contains("before", first_role), first_role),
+        "stays_open": F.array_contains("after", last_role),
+    }
+    # A last part that is full has told its role to a part that does not exist.
+    parts = gathered.where(F.size("turns") > 0).withColumns(edges).drop("before", "after")
 
     def escaped(turn: Column) -> Column:
         role, text = (template.escape(turn[name]).alias(name) for name in ("role", "text"))
@@ -91,17 +109,25 @@ def format_conversations(
 
     def rendered(messages: Column) -> Column:
         return F.struct(
-            F.size(messages).alias("n_messages"),
+            (F.size(messages) - F.isnotnull("open_role").cast("int")).alias("n_messages"),
             _concatenated(messages, template).alias("formatted"),
             _loss_spans(messages, template).alias("loss_spans"),
         )
 
     formatted = with_fields(parts, let(_merged(F.transform("turns", escaped)), rendered))
-    return formatted.select("key.conv_id", "*").drop("key", "turns")
+    working = ("key", "turns", "is_first", "is_last", "stays_open")
+    return formatted.select("key.conv_id", "*").drop(*working)
 
 
-def read_turns(formatted: Column | str, template: ChatTemplate = ChatTemplate()) -> Column:
-    """The ``role`` and ``text`` of each turn of a formatted conversation, as they were given."""
+def read_turns(
+    formatted: Column | str,
+    template: ChatTemplate = ChatTemplate(),
+    open_role: Column | str | None = None,
+) -> Column:
+    """The ``role`` and ``text`` of each turn of a formatted conversation, as they were given.
+
+    A single part may begin inside a message. Reading it without its ``open_role`` is an error.
+    """
     marks = map(re.escape, (template.before_role, template.before_text, template.after_text))
     message = F.lit("(?s)" + "(.*?)".join(marks))
 
@@ -113,8 +139,16 @@ def read_turns(formatted: Column | str, template: ChatTemplate = ChatTemplate())
             ),
         )
 
-    roles, texts = (F.regexp_extract_all(formatted, message, group) for group in (1, 2))
-    return F.flatten(F.zip_with(roles, texts, turns_of))
+    def of_messages(whole: Column) -> Column:
+        roles, texts = (F.regexp_extract_all(whole, message, group) for group in (1, 2))
+        return F.flatten(F.zip_with(roles, texts, turns_of))
+
+    unknown = F.raise_error("A part that begins inside a message needs its open_role")
+    role = unknown if open_role is None else F.coalesce(template.escape(open_role), unknown)
+    rest = F.substr(formatted, F.lit(len(template.between_turns) + 1))
+    begins_inside = F.startswith(formatted, F.lit(template.between_turns))
+    reopened = F.when(begins_inside, F.concat(_header(role, template), rest))
+    return let(F.concat(F.coalesce(reopened, formatted), F.lit(template.after_text)), of_messages)
 
 
 def read_loss_text(
@@ -128,7 +162,11 @@ def read_loss_text(
 
 
 def _in_parts(turns: DataFrame, max_turns: int) -> DataFrame:
-    """Add ``part`` and ``is_cut``. Only the turns of long conversations are numbered for that."""
+    """Add ``part``, ``is_cut`` and ``side``. Only the turns of long conversations are numbered.
+
+    A turn has side 0 in its own part. One next to a cut is also listed in the part across the cut,
+    as the turn before that part (side -1) or after it (side 1).
+    """
     rows = turns.select(
         F.struct("conv_id").alias("key"),
         nulls_last("turn").alias("place"),
@@ -137,13 +175,17 @@ def _in_parts(turns: DataFrame, max_turns: int) -> DataFrame:
     )
     lengths = rows.groupBy("key").count()
     long = Lookup(lengths.where(F.col("count") > max_turns).select("key"), ["key"], narrow=True)
-    whole = {"part": F.lit(0).cast("long"), "is_cut": F.lit(False)}
+    whole = {"part": F.lit(0).cast("long"), "is_cut": F.lit(False), "side": F.lit(0)}
     if long.rows.isEmpty():
         return rows.withColumns(whole)
     numbered = number_rows(long.join(rows, "place"), ["key"], ["place", "role", "text"])
-    cut = {"part": F.floor((F.col("row_no") - 1) / max_turns), "is_cut": F.lit(True)}
+    at = F.col("row_no") - 1
+    ends_part, follows_cut = (at + 1) % max_turns == 0, (at > 0) & (at % max_turns == 0)
+    sides = F.array_compact(F.array(F.lit(0), F.when(ends_part, -1), F.when(follows_cut, 1)))
+    listed = numbered.withColumn("side", F.explode(sides))
+    cut = {"part": F.floor(at / max_turns) - F.col("side"), "is_cut": F.lit(True)}
     short = long.join(rows, "place", "left_anti").withColumns(whole)
-    return short.unionByName(numbered.withColumns(cut).drop("row_no"))
+    return short.unionByName(listed.withColumns(cut).drop("row_no"))
 
 
 def _merged(turns: Column) -> Column:
@@ -167,23 +209,36 @@ def _merged(turns: Column) -> Column:
     return F.aggregate(turns, no_messages, add_turn)
 
 
-def _concatenated(messages: Column, template: ChatTemplate) -> Column:
-    def one(message: Column) -> Column:
-        texts = F.array_join(message["texts"], template.between_turns)
-        header = F.lit(template.before_role), message["role"], F.lit(template.before_text)
-        return F.concat(*header, texts, F.lit(template.after_text))
+def _header(role: Column, template: ChatTemplate) -> Column:
+    return F.concat(F.lit(template.before_role), role, F.lit(template.before_text))
 
-    body = F.array_join(F.transform(messages, one), "")
-    return F.concat(F.lit(template.begin), body, F.lit(template.end))
+
+def _concatenated(messages: Column, template: ChatTemplate) -> Column:
+    """A part's text. What its neighbours open or close is left to them."""
+
+    def one(message: Column, place: Column) -> Column:
+        goes_on = (place == 0) & F.isnotnull("open_role")
+        lead = F.when(goes_on, template.between_turns).otherwise(_header(message["role"], template))
+        return F.concat(lead, F.array_join(message["texts"], template.between_turns))
+
+    return F.concat_ws(
+        "",
+        F.when(F.col("is_first"), template.begin),
+        F.array_join(F.transform(messages, one), template.after_text),
+        F.when(~F.col("stays_open"), template.after_text),
+        F.when(F.col("is_last"), template.end),
+    )
 
 
 def _loss_spans(messages: Column, template: ChatTemplate) -> Column:
     """Walk the texts, each with the length of the markup before it, and note the trained ones."""
     frame = len(template.after_text + template.before_role + template.before_text)
 
-    def steps_of(message: Column) -> Column:
+    def steps_of(message: Column, number: Column) -> Column:
+        begins_here = (number > 0) | F.isnull("open_role")
+
         def step(text: Column, place: Column) -> Column:
-            header = F.when(place == 0, frame + F.length(message["role"]))
+            header = F.when((place == 0) & begins_here, frame + F.length(message["role"]))
             return F.struct(
                 header.otherwise(len(template.between_turns)).alias("markup"),
                 F.length(text).alias("length"),
@@ -198,8 +253,9 @@ def _loss_spans(messages: Column, template: ChatTemplate) -> Column:
         spans = F.when(step["is_trained"], F.array_append(walk["spans"], span))
         return _walk(start + step["length"], spans.otherwise(walk["spans"]))
 
-    # The first message follows the opening of the text, not the end of another message.
-    origin = F.lit(len(template.begin) - len(template.after_text))
+    # A part's first header follows the opening of the text or a cut, not the end of a message.
+    opening = F.when(F.col("is_first"), len(template.begin)).otherwise(0)
+    origin = F.when(F.isnull("open_role"), opening - len(template.after_text)).otherwise(0)
     no_spans = F.array().cast("array<struct<start: int, length: int>>")
     steps = F.flatten(F.transform(messages, steps_of))
     return F.aggregate(steps, _walk(origin, no_spans), advance)["spans"]

@@ -19,7 +19,7 @@ def turns_table(spark, rows: list[tuple]):
 
 def read_back(turns, template: ChatTemplate = ChatTemplate(), **options) -> list[dict]:
     read = {
-        "turns": read_turns("formatted", template),
+        "turns": read_turns("formatted", template, "open_role"),
         "loss": read_loss_text("formatted", "loss_spans", template),
     }
     formatted = format_conversations(turns, template, **options)
@@ -70,6 +70,40 @@ def test_a_long_conversation_is_cut_into_parts_that_lose_nothing(strained_spark)
     assert all(part["is_cut"] for part in parts) and not short["is_cut"]
 
 
+def joined(parts: list[dict]) -> dict:
+    """Each conversation's text, number of messages, loss spans and turns."""
+    talks = {}
+    for part in parts:
+        text, count, spans, turns = talks.get(part["conv_id"], ("", 0, [], []))
+        shifted = [(len(text) + span["start"], span["length"]) for span in part["loss_spans"]]
+        text, count = text + part["formatted"], count + part["n_messages"]
+        talks[part["conv_id"]] = text, count, spans + shifted, turns + spoken(part)
+    return talks
+
+
+@pytest.mark.parametrize(("max_turns", "template"), [(1024, ChatTemplate()), (1, BRACES)])
+def test_the_joined_parts_equal_the_uncut_conversation(spark, max_turns, template):
+    # Made-up turns: roles that alternate, one run over all cuts, and runs of awkward roles.
+    roles = {
+        1: [("user", "assistant")[n % 2] for n in range(max_turns + 1)],
+        2: ["assistant"] * (3 * max_turns),
+        3: [template.end + "\\"] * (max_turns + 1) + ["assistant"],
+        None: [None] * (max_turns + 1) + Random(2).choices([None, "user", "assistant"], k=40),
+    }
+    texts = ["", template.between_turns, "\\", "é\U0001f4e6", "plain"]
+    rows = [(key, n, role, texts[n % 5]) for key in roles for n, role in enumerate(roles[key])]
+    turns = turns_table(spark, rows)
+    parts = read_back(turns, template, max_turns=max_turns)
+    assert len(parts) == sum(-(-len(talk) // max_turns) for talk in roles.values())
+    assert joined(parts) == joined(read_back(turns, template, max_turns=len(rows)))
+
+
+def test_a_part_that_begins_inside_a_message_is_not_read_without_its_role(spark):
+    part = spark.createDataFrame([("<|more|>made up<|end|></s>",)], "formatted string")
+    with pytest.raises(Exception, match="needs its open_role"):
+        part.select(read_turns("formatted")).collect()
+
+
 def test_odd_rows_have_defined_places(spark):
     rows = [
         (1, None, "user", "last"),

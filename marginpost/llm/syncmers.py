@@ -5,6 +5,8 @@ or its last s-mer has the least hash. That depends on nothing outside the k-mer,
 the same anchors wherever it stands, and any k - s consecutive k-mers include one. Two texts that
 share 2k - s - 1 words in a row therefore share an anchor.
 
+Where spaces do not mark the words, as in Chinese or minified markup, each code point is a word.
+
 All work is within a row, and about linear in its length. Rows are never compared with other rows,
 so ids may repeat or be null. Hashes that tie count as least.
 """
@@ -21,6 +23,14 @@ from marginpost.llm.columns import indices, let, or_empty, with_fields
 KMER_WORDS = 8
 SMER_WORDS = 2
 
+_LONGEST_WORD = 32
+# Thai, Lao, Tibetan and Burmese; Khmer; Chinese and Japanese.
+_UNSPACED = (
+    r"\x{0E00}-\x{109F}\x{1780}-\x{17FF}"
+    r"\x{2E80}-\x{9FFF}\x{F900}-\x{FAFF}\x{FF66}-\x{FF9F}\x{20000}-\x{3FFFF}"
+)
+_WORD = rf"(?<!\S)[^\s{_UNSPACED}]{{1,{_LONGEST_WORD}}}+(?!\S)|\S"
+
 # An anchor is one long: 32 bits of the k-mer's hash above its position.
 _POSITION_BITS = 32
 _POSITION_MASK = (1 << _POSITION_BITS) - 1
@@ -42,36 +52,22 @@ def anchors(
 ) -> Column:
     """A text's anchors in order. Words lie between ASCII white space, and positions count them.
 
-    A text that is too short to have any, or is empty, has one anchor for all its words.
+    A run that is too long for a word, or that holds a script written without spaces, is taken code
+    point by code point, whatever surrounds it. So is a whole text whose words give no anchor, with
+    the default sizes. One that is too short even for that, or is empty, has a single anchor.
     """
     if not 0 < smer_words < kmer_words:
         raise ValueError("An s-mer must have at least one word, and fewer than a k-mer")
-    last = kmer_words - smer_words
-
-    def smer_hashes(words: Column) -> Column:
-        return F.transform(
-            indices(F.size(words) - (smer_words - 1)),
-            lambda at: F.xxhash64(*(_item(words, at, step) for step in range(smer_words))),
-        )
-
-    def closed_syncmers(hashes: Column) -> Column:
-        def is_closed(at: Column) -> Column:
-            edge = F.least(_item(hashes, at, 0), _item(hashes, at, last))
-            inner = [_item(hashes, at, step) for step in range(1, last)] or [edge]
-            return edge <= (F.least(*inner) if len(inner) > 1 else inner[0])
-
-        def anchor(at: Column) -> Column:
-            covering = (_item(hashes, at, step) for step in [*range(0, last, smer_words), last])
-            return F.shiftleft(F.xxhash64(*covering), _POSITION_BITS).bitwiseOR(at)
-
-        return F.transform(F.filter(indices(F.size(hashes) - last), is_closed), anchor)
 
     def of_words(words: Column) -> Column:
-        whole = F.array(F.shiftleft(F.xxhash64(words), _POSITION_BITS))
-        found = let(smer_hashes(words), closed_syncmers)
-        return let(found, lambda some: F.when(F.size(some) > 0, some).otherwise(whole))
+        code_points = F.regexp_extract_all(F.array_join(words, ""), F.lit(r"\S"), 0)
+        return F.coalesce(
+            _syncmers(words, kmer_words, smer_words),
+            let(code_points, lambda points: _syncmers(points, KMER_WORDS, SMER_WORDS)),
+            F.array(F.shiftleft(F.xxhash64(words), _POSITION_BITS)),
+        )
 
-    return let(F.regexp_extract_all(or_empty(text), F.lit(r"\S+"), 0), of_words)
+    return let(F.regexp_extract_all(or_empty(text), F.lit(_WORD), 0), of_words)
 
 
 def fingerprint(text: Column | str, its_anchors: Column | str) -> Column:
@@ -116,6 +112,29 @@ def likeness(left: Column | str, right: Column | str) -> Column:
     return _compare(left, right, share_in_line)
 
 
+def _syncmers(words: Column, kmer_words: int, smer_words: int) -> Column:
+    """The anchors of a list of words, or null if it has none."""
+    last = kmer_words - smer_words
+    smer_hashes = F.transform(
+        indices(F.size(words) - (smer_words - 1)),
+        lambda at: F.xxhash64(*(_item(words, at, step) for step in range(smer_words))),
+    )
+
+    def closed_syncmers(hashes: Column) -> Column:
+        def is_closed(at: Column) -> Column:
+            edge = F.least(_item(hashes, at, 0), _item(hashes, at, last))
+            inner = [_item(hashes, at, step) for step in range(1, last)] or [edge]
+            return edge <= (F.least(*inner) if len(inner) > 1 else inner[0])
+
+        def anchor(at: Column) -> Column:
+            covering = (_item(hashes, at, step) for step in [*range(0, last, smer_words), last])
+            return F.shiftleft(F.xxhash64(*covering), _POSITION_BITS).bitwiseOR(at)
+
+        return F.transform(F.filter(indices(F.size(hashes) - last), is_closed), anchor)
+
+    return let(let(smer_hashes, closed_syncmers), lambda some: F.when(F.size(some) > 0, some))
+
+
 def _compare(
     left: Column | str, right: Column | str, result: Callable[[Column, Column], Column]
 ) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from random import Random
+
 import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -65,6 +67,38 @@ def test_likeness_follows_the_share_of_text_that_lines_up(spark):
     assert rows[0]["like"] == 1 and rows[4]["like"] == 0 and len(rows[4]["found"]) == 1
 
 
+def ideographs(seed: int, count: int) -> str:
+    """Text without spaces, made up for the tests. Some code points lie beyond 16 bits."""
+    codes = [*range(0x4E00, 0x5600), *range(0x20000, 0x20100)]
+    return "".join(map(chr, Random(seed).choices(codes, k=count)))
+
+
+def test_text_without_word_anchors_has_the_closed_syncmers_of_its_code_points(spark):
+    texts = [ideographs(1, 300), prose(1).replace(" ", "\U0001f4e6"), prose(2, 7)]
+    for text, packed in values(numbered(spark, texts), "text", anchors("text")):
+        assert [anchor % 2**32 for anchor in packed] == plain_positions(" ".join(text))
+
+
+def test_an_edited_text_without_spaces_stays_like_its_original(spark):
+    def markup(seed: int) -> str:
+        return "".join(f"<b>{number}</b>" for number in Random(seed).sample(range(10**9), 60))
+
+    def lines(seed: int) -> str:
+        return "".join(ideographs(10 * seed + n, 30) + "\n" for n in range(3))
+
+    def unbroken(seed: int) -> str:
+        return ideographs(seed, 600)
+
+    pairs = []
+    for make in (unbroken, markup, lines):
+        a, b, c, d = map(make, range(4))
+        pairs += [(a + b + c, a + b + d), (a + b + c, d)]
+    # Words enough for anchors of their own must not hide the rest of the text.
+    pairs.append((unbroken(0), f"{prose(1, 20)} {unbroken(0)}"))
+    found = [row["like"] for row in compared(spark, pairs)]
+    assert found == pytest.approx([0.5, 0] * 3 + [0.97], abs=0.1)
+
+
 def test_every_odd_row_gets_a_fingerprint_that_holds_its_anchors(spark):
     marked = fingerprint_documents(odd_documents(spark))
     rows = values(marked, F.coalesce("text", F.lit("")), "fingerprint")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -57,6 +58,7 @@ def export_uploads_to_reps(files: DataFrame, output: Folder) -> DataFrame:
     """Turn uploaded workbooks into one for each rep address, with all their extra columns.
 
     Uploads that cannot be used are recorded in ``rejected``. Returns the ``workbook_files`` table.
+    A rep whose lines do not fit on a sheet is ``too_large`` there, and has only the sheet tables.
     """
     with scratch_scope(output.spark):
         intake = read_workbooks(files, extra_headers=None, needs_measure=True)
@@ -65,7 +67,7 @@ def export_uploads_to_reps(files: DataFrame, output: Folder) -> DataFrame:
         lines = stage(normalize_lines(addressed))
         reps = Audience.everyone(lines, SALES_REP)
         workbooks = build_workbooks(export_sheets(lines, reps, output), reps.members)
-        return _store_files(workbooks, output)
+        return _store_files(workbooks, output, keep=["too_large"])
 
 
 def export_mail(
@@ -93,10 +95,10 @@ def mail_table(output: Folder) -> Table:
     return Table(output / "mail", bucket_by="recipient_email", documents="mime_text")
 
 
-def _store_files(workbooks: DataFrame, output: Folder) -> DataFrame:
+def _store_files(workbooks: DataFrame, output: Folder, keep: Sequence[str] = ()) -> DataFrame:
     folder = output / "workbooks"
     is_rerun = folder.exists()
-    written = write_workbooks(workbooks, folder)
+    written = write_workbooks(workbooks, folder, keep)
     if is_rerun:
         retire_workbooks(folder, written)
     return Table(output / "workbook_files").write(written)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import posixpath
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import suppress
 from uuid import uuid4
 
@@ -25,11 +25,12 @@ ship_with_tasks(__name__)
 _FILE_NAME = "report.xlsx"
 
 
-def write_workbooks(workbooks: DataFrame, folder: Folder) -> DataFrame:
+def write_workbooks(workbooks: DataFrame, folder: Folder, keep: Sequence[str] = ()) -> DataFrame:
     """Write each ``workbook`` under its ``recipient_email``; return ``file_path`` and ``error``.
 
     A file that cannot be written gives an error and does not stop the others; a null workbook gives
-    no file. Each file is moved into place whole, which makes a repeated task harmless.
+    no file. Each file is moved into place whole, which makes a repeated task harmless. The columns
+    named in ``keep`` are returned as well.
     """
     root = folder.uri()
 
@@ -40,15 +41,14 @@ def write_workbooks(workbooks: DataFrame, folder: Folder) -> DataFrame:
                 _write(system, f"{base}/{path}", data.as_buffer()) if path else None
                 for path, data in zip(batch["path"].to_pylist(), batch["workbook"])
             ]
-            outcomes = batch.select(["recipient_email", "path"])
+            outcomes = batch.select(["recipient_email", *keep, "path"])
             yield outcomes.append_column("error", pa.array(errors, batch["path"].type))
 
     path = F.when(F.isnotnull("workbook"), _path_of_recipient())
-    attempts = workbooks.select("recipient_email", path.alias("path"), "workbook").mapInArrow(
-        write_all, "recipient_email string, path string, error string"
-    )
+    placed = workbooks.select("recipient_email", *keep, path.alias("path"), "workbook")
+    attempts = placed.mapInArrow(write_all, placed.drop("workbook").schema.add("error", "string"))
     full_path = F.when(F.isnull("error"), joined(f"{folder.full_path()}/", F.col("path")))
-    return stage(attempts.select("recipient_email", full_path.alias("file_path"), "error"))
+    return stage(attempts.select("recipient_email", full_path.alias("file_path"), "error", *keep))
 
 
 def retire_workbooks(folder: Folder, written: DataFrame) -> None:

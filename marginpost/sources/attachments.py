@@ -5,13 +5,12 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
-from itertools import islice
 from urllib.parse import quote
 from xml.parsers.expat import ParserCreate
 from zipfile import ZipFile
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -21,7 +20,7 @@ from marginpost.scale.staging import stage
 from marginpost.scale.tuning import shuffle_partitions
 from marginpost.schema import REPORTED_CATEGORIES
 from marginpost.sinks.files import file_system
-from marginpost.sources.xlsx_cells import blocks_of, locate, rows_of
+from marginpost.sources.xlsx_cells import blocks_of, locate
 
 ship_with_tasks(__name__)
 
@@ -33,16 +32,19 @@ _FINDINGS = pa.schema(
         "error": pa.string(),
     }
 )
-_ROWS = pa.schema(
+_BLOCKS = pa.schema(
     {
         "recipient_email": pa.string(),
         "sheet_name": pa.string(),
-        "row_no": pa.int64(),
-        "cells": pa.list_(pa.string()),
-        "is_number": pa.list_(pa.bool_()),
+        "block_no": pa.int64(),
+        "xml": pa.string(),
     }
 )
-_ROWS_PER_BATCH = 5_000
+# A cell as ``sinks.workbooks`` writes it: its column letters, "v" for a number, and its content.
+_CELL = r'<c r="([A-Z]+)\d+" s="\d+"(?:><(v)>| t="inlineStr"><is><t xml:space="preserve">)([^<]*)</'
+_CHARACTER_CODE = r"_x(?![Dd][89A-Fa-f])(\p{XDigit}{4})_"
+# The ampersand comes last, so that nothing is unescaped twice.
+_ENTITIES = {"&lt;": "<", "&gt;": ">", "&#13;": "\r", "&amp;": "&"}
 _ROW_TAG = re.compile(rb"<(?:\w+:)?row[\s/>]")
 
 
@@ -67,24 +69,31 @@ def inspect_attachments(messages: DataFrame) -> DataFrame:
 def detail_cells(files: DataFrame) -> DataFrame:
     """The filled cells of the Basement and Attic sheets in each recipient's ``file_path``.
 
+    A file's task only unzips it. Its rows are dealt out in blocks and parsed by many tasks. The
+    files must be as ``build_workbooks`` made them; other markup is an error. A recipient without
+    a file has no cells, and ``too_large`` or ``error`` in the list of files says why.
+
     Returns:
         ``recipient_email``, ``sheet_name``, ``row_no`` (from 1 below the headers), ``header``, the
         stored ``text``, and whether it ``is_number``.
     """
 
     def read_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for file in batch.to_pylist() for row in _rows(**file))
-        while chunk := list(islice(rows, _ROWS_PER_BATCH)):
-            yield pa.record_batch(list(zip(*chunk)), schema=_ROWS)
+        for batch in batches:
+            for file in batch.to_pylist():
+                for block in _row_blocks(**file):
+                    yield pa.record_batch([[value] for value in block], schema=_BLOCKS)
 
+    sheet, tasks = ["recipient_email", "sheet_name"], shuffle_partitions(files.sparkSession)
     listed = files.select("recipient_email", "file_path").dropna()
-    spread = listed.repartition(shuffle_partitions(files.sparkSession), "file_path")
-    rows = stage(spread.mapInArrow(read_all, from_arrow_schema(_ROWS)))
-    sheet, is_header = ["recipient_email", "sheet_name"], F.col("row_no") == 0
-    headers = Lookup(rows.where(is_header).select(*sheet, F.col("cells").alias("header")), sheet)
-    lines = headers.join(rows.where(~is_header).withColumnRenamed("cells", "text"), "row_no")
-    cells = lines.select(*sheet, "row_no", F.inline(F.arrays_zip("header", "text", "is_number")))
-    return cells.where(F.isnotnull("text"))
+    blocks = listed.repartition(tasks, "file_path").mapInArrow(read_all, from_arrow_schema(_BLOCKS))
+    rows = stage(_parsed_rows(blocks.repartition(tasks, *sheet, "block_no")))
+    is_header, by_letters = F.col("row_no") == 0, F.map_from_arrays("letters", "text")
+    headers = Lookup(rows.where(is_header).select(*sheet, by_letters.alias("headers")), sheet)
+    lines = headers.join(rows.where(~is_header), "row_no").withColumn(
+        "header", F.transform("letters", lambda letters: F.col("headers")[letters])
+    )
+    return lines.select(*sheet, "row_no", F.inline(F.arrays_zip("header", "text", "is_number")))
 
 
 @contextmanager
@@ -94,12 +103,49 @@ def _opened(path: str) -> Iterator[ZipFile]:
         yield archive
 
 
-def _rows(recipient_email: str, file_path: str) -> Iterator[tuple]:
+def _row_blocks(recipient_email: str, file_path: str) -> Iterator[tuple]:
+    """The XML of the detail sheets, in numbered blocks that each end with a whole row."""
     with _opened(file_path) as archive:
-        sheets, strings = locate(archive)
+        sheets, _ = locate(archive)
         for name in REPORTED_CATEGORIES:
-            for sheet_row, cells, is_number in rows_of(archive, sheets[name], strings):
-                yield recipient_email, name, sheet_row - 1, cells, is_number
+            block_no, rest = 0, b""
+            for block in blocks_of(archive, sheets[name]):
+                rows, end, rest = (rest + block).rpartition(b"</row>")
+                if end:
+                    block_no += 1
+                    yield recipient_email, name, block_no, (rows + end).decode()
+            if not block_no:
+                raise ValueError(f"The {name} sheet of {file_path} has no header row")
+
+
+def _parsed_rows(blocks: DataFrame) -> DataFrame:
+    """Each row's ``row_no``, and its cells' column ``letters``, ``text`` and ``is_number``."""
+    rows = blocks.withColumn("xml", F.explode(F.split("xml", "</row>"))).where("xml != ''")
+    letters, kinds, texts = (F.regexp_extract_all("xml", F.lit(_CELL), at) for at in (1, 2, 3))
+    number = F.regexp_extract("xml", r'<row r="(\d+)"', 1)
+    is_known = (number != "") & (F.size(letters) == F.regexp_count("xml", F.lit(r"<c[\s/>]")))
+    unknown = F.raise_error(F.concat(F.lit("Unknown markup in the report of "), "recipient_email"))
+    return rows.select(
+        "recipient_email",
+        "sheet_name",
+        F.when(is_known, number.cast("long") - 1).otherwise(unknown).alias("row_no"),
+        letters.alias("letters"),
+        F.transform(texts, _unescaped).alias("text"),
+        F.transform(kinds, lambda kind: kind == "v").alias("is_number"),
+    )
+
+
+def _unescaped(text: Column) -> Column:
+    """A cell's content with its XML entities and its _xHHHH_ codes resolved."""
+
+    def with_character(part: Column, code: Column) -> Column:
+        return F.concat_ws("", part, F.decode(F.unhex(code), "UTF-16BE"))
+
+    for entity, character in _ENTITIES.items():
+        text = F.replace(text, F.lit(entity), F.lit(character))
+    codes = F.regexp_extract_all(text, F.lit(_CHARACTER_CODE), 1)
+    parts = F.zip_with(F.split(text, _CHARACTER_CODE), codes, with_character)
+    return F.when(text.contains("_x"), F.array_join(parts, "")).otherwise(text)
 
 
 def _inspect(path: str) -> dict:

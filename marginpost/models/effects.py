@@ -4,7 +4,7 @@ The model is ``value = mean + customer effect + item effect``. There are as many
 customers and items, too many for a coefficient vector on one machine, so the normal equations are
 solved on DataFrames. Customer effects are eliminated, and the system that remains for the items is
 solved by preconditioned conjugate gradients, at two joins per step. The observations are laid out
-once by item and once by customer, so a step shuffles only vectors.
+once by item and once by customer, so a step shuffles only vectors. It broadcasts none.
 """
 
 from __future__ import annotations
@@ -103,7 +103,7 @@ def _solve(
             .agg(F.sum(n * F.col("effect")).alias("absorbed"))
         )
         state, sums = stage_measured(
-            state.join(absorbed, "item_id")
+            state.join(absorbed.hint("merge"), "item_id")
             .withColumn("image", diagonal * direction - F.col("absorbed"))
             .drop("absorbed"),
             worst=F.max(F.abs(residual)),

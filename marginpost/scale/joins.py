@@ -114,10 +114,13 @@ class Resident:
         self.rows.count()
 
     def join(self, values: DataFrame) -> DataFrame:
-        """Join one row per key to the table. Only those rows move."""
+        """Join one row per key to the table. Only those rows move, and only between executors.
+
+        They are never broadcast: that would gather them in one process at every step.
+        """
         if self._ways is not None:
             values = values.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._ways - 1)))
-        return self.rows.join(values, self._keys).drop("_salt")
+        return self.rows.join(values.hint("merge"), self._keys).drop("_salt")
 
     def close(self) -> None:
         """Free the cache."""

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marginpost.models.categories import suggest_categories
-from marginpost.models.effects import margin_effects
+from marginpost.models.effects import fit_effects, margin_effects
 from marginpost.models.expected_margin import expected_margins
 from marginpost.models.labelling import rebuild_extract
 from marginpost.models.price_increases import PricingPolicy, recommend_prices
@@ -20,6 +20,7 @@ from marginpost.models.recovery import recovery_scores
 from marginpost.models.segments import customer_segments
 from marginpost.plans.monthly_run import record_manifest
 from marginpost.queries import predictions
+from marginpost.scale.staging import stage
 from marginpost.sources.tables import read_table
 from tests.builders import SETTINGS, at, frame, line, records, values
 
@@ -66,6 +67,19 @@ def test_margin_effects_solve_the_normal_equations(spark):
     assert adjusted == pytest.approx(margins.mean() + effects, abs=1e-8)
 
 
+def test_no_step_of_the_effects_solver_broadcasts_a_vector(spark, monkeypatch, capsys):
+    def explained_stage(rows, *arguments):
+        rows.explain()
+        return stage(rows, *arguments)
+
+    for module in ("models.effects", "scale.staging"):
+        monkeypatch.setattr(f"marginpost.{module}.stage", explained_stage)
+    columns = ("string(id % 7) AS bill_to", "string(id % 3) AS item_id", "id / 100 AS value")
+    fit_effects(spark.range(40).selectExpr(*columns), penalty=5)
+    plans = capsys.readouterr().out
+    assert "Join" in plans and "Broadcast" not in plans
+
+
 def test_categories_are_learnt_without_the_holdout_labels(sample_lines, output):
     suggested = suggest_categories(sample_lines).report(output)
     rows = suggested.toPandas()

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -31,6 +33,25 @@ BROADCAST_ROWS = Limit("broadcastRows", 500_000)
 SLICE_ROWS = Limit("sliceRows", 32_768)
 # The number of hash buckets of a new table. An existing table keeps the number it was made with.
 TABLE_BUCKETS = Limit("tableBuckets", 16)
+# About the most bytes of files or sheet XML that a Python worker is handed at a time.
+BATCH_BYTES = Limit("batchBytes", 1 << 20)
+
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Let jobs that run inside the block feed their Python workers ``BATCH_BYTES`` at a time.
+
+    Spark's own batches hold thousands of rows, too many where a row is a whole file. A row that is
+    larger than the limit still arrives whole.
+    """
+    earlier = spark.conf.get(_ARROW_BATCH_BYTES)
+    spark.conf.set(_ARROW_BATCH_BYTES, str(BATCH_BYTES.of(spark)))
+    try:
+        yield
+    finally:
+        spark.conf.set(_ARROW_BATCH_BYTES, earlier)
 
 
 def broadcast_bytes(spark: SparkSession) -> int:

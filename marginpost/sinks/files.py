@@ -17,6 +17,7 @@ from marginpost.folders import Folder
 from marginpost.functions.text import folder_name, joined
 from marginpost.scale.parallel import ship_with_tasks
 from marginpost.scale.staging import stage
+from marginpost.scale.tuning import small_batches
 from marginpost.sources.listing import listed_files
 
 ship_with_tasks(__name__)
@@ -46,9 +47,14 @@ def write_workbooks(workbooks: DataFrame, folder: Folder, keep: Sequence[str] =
 
     path = F.when(F.isnotnull("workbook"), _path_of_recipient())
     placed = workbooks.select("recipient_email", *keep, path.alias("path"), "workbook")
+    # Without a shuffle, a task that also builds the workbooks would keep two Python workers busy,
+    # each with its own copies of them.
+    placed = placed.hint("rebalance", "recipient_email")
     attempts = placed.mapInArrow(write_all, placed.drop("workbook").schema.add("error", "string"))
     full_path = F.when(F.isnull("error"), joined(f"{folder.full_path()}/", F.col("path")))
-    return stage(attempts.select("recipient_email", full_path.alias("file_path"), "error", *keep))
+    written = attempts.select("recipient_email", full_path.alias("file_path"), "error", *keep)
+    with small_batches(workbooks.sparkSession):
+        return stage(written)
 
 
 def retire_workbooks(folder: Folder, written: DataFrame) -> None:

@@ -12,6 +12,7 @@ from marginpost.functions.numbers import plain_number
 from marginpost.operators.directory import MANAGER, SALES_REP, Role
 from marginpost.scale.joins import Lookup
 from marginpost.scale.staging import stage
+from marginpost.scale.tuning import small_batches
 from marginpost.schema import SHEET_COLUMNS
 from marginpost.sources import grid
 from marginpost.sources.listing import file_catalog, file_path, listed_files
@@ -74,7 +75,8 @@ def read_workbooks(
         extra_headers: Undeclared columns to return after the sheet columns; None for all of them.
         needs_measure: Even without a role, reject files that have no money or margin column.
     """
-    rows = stage(_filled_rows(files))
+    with small_batches(files.sparkSession):
+        rows = stage(_filled_rows(files))
     reason = F.when(F.col("error").isNotNull(), "unreadable")
     if for_role is not None or needs_measure:
         reason = reason.otherwise(grid.layout_fault(for_role))
@@ -104,12 +106,14 @@ def validate_workbooks(files: DataFrame) -> DataFrame:
     """Each file's ``status``, its number of data rows, and the columns it lacks or adds."""
     is_header = F.col("sheet_row") == 1
     header = F.struct("file_path", "error", F.filter("cells", grid.is_present).alias("headers"))
-    described = grid.with_positions(
+    counted = (
         _filled_rows(files)
         .groupBy("file_id")
         .agg(F.max(F.when(is_header, header)).alias("file"), F.count_if(~is_header).alias("rows"))
         .select("file_id", "rows", "file.*")
     )
+    with small_batches(files.sparkSession):
+        described = grid.with_positions(stage(counted))
     readable = F.isnull("error")
     has_measure = F.exists("headers", lambda text: is_money_header(text) | is_margin_header(text))
     status = (

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from datetime import date, timedelta
-from zipfile import BadZipFile
+from zipfile import ZIP_STORED, BadZipFile
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,6 +12,7 @@ import pytest
 from marginpost.operators.directory import MANAGER
 from marginpost.queries.intake import scan_workbooks
 from marginpost.schema import COLUMN_OF_HEADER, MEASURES, SHEET_COLUMNS, SchemaError
+from marginpost.sources import xlsx_cells
 from marginpost.sources.csv_exports import csv_lines_in_folder, read_csv_exports
 from marginpost.sources.extracts import read_extract
 from marginpost.sources.grid import MISSING_MARKERS
@@ -21,6 +22,25 @@ from tests import xlsx
 from tests.builders import assert_same_rows, line, records, uploads, values
 
 
+def test_a_worker_is_handed_only_a_few_uploads_at_a_time(spark, monkeypatch):
+    unpack = xlsx_cells._unpack_batches
+
+    def unpack_small(batches):
+        for batch in batches:
+            if batch.nbytes > 2 << 20:
+                raise MemoryError(f"A batch holds {batch.num_rows} files")
+            yield from unpack([batch])
+
+    monkeypatch.setattr(xlsx_cells, "_unpack_batches", unpack_small)
+    rows = xlsx.text_rows([["Opp to Floor", "Item Desc"], ["1", "x" * 30_000]])
+    files = uploads(spark, *[xlsx.workbook(rows, method=ZIP_STORED)] * 200).coalesce(1)
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+    assert read_workbooks(files).lines.count() == 200
+    assert validate_workbooks(files).where("data_rows = 1").count() == 200
+    assert spark.conf.get(setting) == before
+
+
 def test_every_kind_of_cell_is_read_from_the_first_tab(spark):
     headers = ["Opp to Floor", None, "Item Desc", "Last Trans. Date", "$ Opp to Floor", "Remark"]
     shared = (

@@ -5,6 +5,7 @@ from __future__ import annotations
 import email
 import email.policy
 import io
+import re
 from collections import defaultdict
 from pathlib import Path
 from zipfile import ZipFile
@@ -23,8 +24,11 @@ from marginpost.queries.reports import (
     rep_workbook_export,
     upload_columns_round_trip,
 )
+from marginpost.scale.staging import stage
+from marginpost.scale.tuning import BATCH_BYTES
 from marginpost.schema import OPPORTUNITIES, SHEET_COLUMNS, SOURCE_HEADERS
 from marginpost.sinks import archives
+from marginpost.sinks.files import write_workbooks
 from marginpost.sinks.tables import Table
 from marginpost.sinks.workbooks import build_workbooks
 from tests import xlsx
@@ -172,6 +176,28 @@ def test_fragments_scattered_over_tasks_are_zipped_in_order(spark):
     assert odd.read("long.txt").decode() == "".join(f"é{n}" for n in range(1, 2000, 2))
 
 
+def test_workbooks_are_built_and_written_whole_by_one_worker_per_task(
+    spark, output, monkeypatch, capsys
+):
+    def explained_stage(rows):
+        rows.explain()
+        return stage(rows)
+
+    monkeypatch.setattr("marginpost.sinks.files.stage", explained_stage)
+    session = spark.newSession()
+    session.conf.set(BATCH_BYTES.setting, "500")
+    fragments = session.range(3000).selectExpr(
+        "'pat' AS recipient_email", "'sheet' AS member", "id AS position", "string(id) AS text"
+    )
+    owners = session.createDataFrame([("pat", False)], ["recipient_email", "too_large"])
+    built = archives.with_archives(owners, fragments, "recipient_email", "workbook")
+    (written,) = records(write_workbooks(built, output))
+    steps = re.findall("Exchange|InArrow", capsys.readouterr().out)
+    assert "InArrow" in steps and "InArrow InArrow" not in " ".join(steps)
+    archive = ZipFile(io.BytesIO(read_file(written["file_path"])))
+    assert archive.read("sheet").decode() == "".join(map(str, range(3000)))
+
+
 def test_a_member_of_over_four_gibibytes_is_written_as_zip64():
     piece = dict(zip(("data", "size", "checksum", "shift"), archives._deflate(b"<row/>" * 2**22)))
     pieces = [piece | {"member": "long.xml", "position": at} for at in range(171)]

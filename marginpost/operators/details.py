@@ -41,7 +41,8 @@ def detail_lines(lines: DataFrame, audience: Audience) -> DataFrame:
     """The Basement and Attic lines of each recipient, with ``row_no`` counting within a category.
 
     Lines are in order of importance, for managers within each rep. They are sorted as numbers and
-    formatted afterwards, and a long sheet is numbered by many tasks.
+    formatted afterwards, and a long sheet is numbered by many tasks. A recipient's short sheets
+    come out of one task, so that they can be stored in one file.
     """
     shown = detail_columns(lines, audience.role)
     sheet = [*audience.keys, "category"]
@@ -50,7 +51,8 @@ def detail_lines(lines: DataFrame, audience: Audience) -> DataFrame:
         order.insert(0, nulls_last("rep_name"))
     needed = dict.fromkeys([*sheet, "row_id", *shown])
     routed = audience.route(lines.where(is_reported())).select(*map(column, needed))
-    return for_display(hide_attic_opportunities(number_rows(routed, sheet, order)), shown)
+    numbered = number_rows(routed, sheet, order, placed_by=audience.keys, id_column="row_id")
+    return for_display(hide_attic_opportunities(numbered), shown)
 
 
 def for_display(rows: DataFrame, names: Sequence[str]) -> DataFrame:

@@ -83,11 +83,17 @@ def refresh_manager_sheets(lines: DataFrame, changes: DataFrame, output: Folder)
     ).distinct()
     manager_sheets_table(output).replace_partitions(
         _sheets(corrected_lines(lines, decided), Audience(affected, MANAGER_BY_ADDRESS)),
-        covering=affected.select(F.md5("recipient_email").alias("address_md5")),
+        covering=_perhaps_emptied(changed).select(F.md5("manager_email").alias("address_md5")),
     )
     return changed
 
 
+def _perhaps_emptied(changed: DataFrame) -> DataFrame:
+    """The managers who only lost lines. Anyone with an added or edited line still has a sheet."""
+    renewed = F.sum(F.col("added") + F.col("edited")).alias("renewed")
+    return changed.groupBy("manager_email").agg(renewed).where(F.col("renewed") == 0)
+
+
 def _sheets(lines: DataFrame, audience: Audience) -> DataFrame:
     details = detail_lines(normalize_lines(lines), audience)
     return details.withColumn("address_md5", F.md5("recipient_email"))

@@ -39,6 +39,8 @@ def number_rows(
     order: Sequence[Column | str],
     name: str = "row_no",
     row_weight: int = 1,
+    placed_by: Sequence[str] = (),
+    id_column: str | None = None,
 ) -> DataFrame:
     """Number the rows of each group from 1.
 
@@ -48,8 +50,20 @@ def number_rows(
         order: Ascending sort keys that together are unique within a group.
         name: The column to add.
         row_weight: As how many ordinary rows one counts, so that wide rows get shorter slices.
+        placed_by: Some of the group columns. Short groups that agree in them come out of the same
+            task, so only a few groups may do so. Long ones are spread as usual.
+        id_column: A column that tells rows apart. If given, the cuts are picked by its hash, so
+            that sort keys are computed only for the picked rows.
     """
-    return running_sums(rows, by, order, {name: F.lit(1)}, row_weight=row_weight)
+    return running_sums(
+        rows,
+        by,
+        order,
+        {name: F.lit(1)},
+        row_weight=row_weight,
+        placed_by=placed_by,
+        id_column=id_column,
+    )
 
 
 def running_sums(
@@ -59,12 +73,15 @@ def running_sums(
     sums: Mapping[str, Column],
     with_totals: bool = False,
     row_weight: int = 1,
+    placed_by: Sequence[str] = (),
+    id_column: str | None = None,
 ) -> DataFrame:
     """Add, under each name in ``sums``, the sum of a non-null value from the group's first row on.
 
     ``with_totals`` also adds the sum over the whole group, as ``total_<name>``.
     """
-    sliced = _slice(rows, by, order, max(1, SLICE_ROWS.of(rows.sparkSession) // row_weight))
+    slice_rows = max(1, SLICE_ROWS.of(rows.sparkSession) // row_weight)
+    sliced = _slice(rows, by, order, slice_rows, id_column)
     group = Window.partitionBy("_cut_group")
     earlier = group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
@@ -79,6 +96,8 @@ def running_sums(
         )
     )
 
+    if placed_by:
+        sliced = sliced.repartition(*placed_by, "_slice")
     in_slice = Window.partitionBy(*by, "_slice").orderBy(*order)
     so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole_slice = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -94,7 +113,11 @@ def running_sums(
 
 
 def _slice(
-    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], slice_rows: int
+    rows: DataFrame,
+    by: Sequence[str],
+    order: Sequence[Column | str],
+    slice_rows: int,
+    id_column: str | None,
 ) -> DataFrame:
     """Add each row's ``_slice`` and, in groups that have cuts, the group as ``_cut_group``."""
     spark = rows.sparkSession
@@ -103,11 +126,11 @@ def _slice(
     # A literal group would be folded away, which would leave the join below without a key.
     group = F.struct(*by) if by else F.pmod(F.xxhash64(key), F.lit(1))
     keyed = rows.withColumns({"_group": group, "_key": key})
-    draw = F.xxhash64("_group", "_key")
+    draw = F.xxhash64(id_column) if id_column else F.xxhash64("_group", "_key")
     cuts = (
-        keyed.select("_group", "_key")
-        .where(F.pmod(draw, F.lit(slice_rows)) == 0)
-        .orderBy(draw, "_group", "_key")
+        keyed.select("_group", "_key", draw.alias("_draw"))
+        .where(F.pmod("_draw", F.lit(slice_rows)) == 0)
+        .orderBy("_draw", "_group", "_key")
         .limit(most_cuts)
         .groupBy(F.col("_group").alias("_cut_group"))
         .agg(F.sort_array(F.collect_list("_key")).alias("_cuts"))

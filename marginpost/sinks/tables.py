@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from dataclasses import dataclass
 from functools import partial, reduce
 from operator import and_
@@ -20,6 +21,8 @@ from marginpost.schema import column
 _LAYOUT_NOTE = "_layout.json"
 _PENDING_NOTE = "_pending"
 _BUCKET = "key_bucket"
+# The characters that are written as %HH in the name of a partition's folder.
+_ESCAPED = re.compile(r"""[\x01-\x1F\x7F"#%'*/:=?\\{\[\]^]""")
 
 
 @dataclass(frozen=True)
@@ -115,11 +118,15 @@ class Table:
         concurrently(self.folder.spark, writes)
 
     def _a_file_of_each(self, partitions: DataFrame) -> list[Folder]:
-        """A file of each listed partition with rows: no more than the table has subfolders."""
-        names = partitions.columns
-        files = self._stored().groupBy(*names).agg(F.min("_metadata.file_path").alias("uri"))
-        listed = files.join(partitions, names, "left_semi").collect()
-        return [Folder(self.folder.spark, unquote(row.uri)) for row in listed]
+        """A file of each listed partition with rows. No other partition's folder is looked at."""
+        names = self._partition_columns()
+        texts = partitions.select(*(F.col(name).cast("string") for name in names)).dropna()
+        folders = (self.folder / _partition_path(row.asDict()) for row in texts.collect())
+        paths = [folder.path for folder in folders if folder.exists()]
+        if not paths:
+            return []
+        files = self._stored(*paths).groupBy(*names).agg(F.min("_metadata.file_path").alias("uri"))
+        return [Folder(self.folder.spark, unquote(row.uri)) for row in files.collect()]
 
     def _save(self, rows: DataFrame, overwrite_mode: str) -> None:
         self._claim_folder()
@@ -153,9 +160,11 @@ class Table:
     def _scan(self, condition: Column) -> DataFrame:
         return self._stored().where(condition).select(*map(column, self._schema().fieldNames()))
 
-    def _stored(self) -> DataFrame:
-        schema = self._schema().add(_BUCKET, "long")
-        return self.folder.spark.read.schema(schema).parquet(self.folder.path)
+    def _stored(self, *subfolders: str) -> DataFrame:
+        reader = self.folder.spark.read.schema(self._schema().add(_BUCKET, "long"))
+        if subfolders:
+            return reader.option("basePath", self.folder.path).parquet(*subfolders)
+        return reader.parquet(self.folder.path)
 
     def _may_hold(self, keys: DataFrame) -> Column:
         """A partition filter. It lists no more values than the table has subfolders."""
@@ -186,3 +195,8 @@ class Table:
 
     def _layout(self) -> dict:
         return json.loads(self.folder.read_note(_LAYOUT_NOTE) or "{}")
+
+
+def _partition_path(values: dict[str, str]) -> str:
+    escape = partial(_ESCAPED.sub, lambda found: f"%{ord(found[0]):02X}")
+    return "/".join(f"{escape(name)}={escape(text)}" for name, text in values.items())

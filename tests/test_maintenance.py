@@ -87,6 +87,23 @@ def test_a_refresh_rewrites_only_affected_managers_and_clears_emptied_sheets(spa
     assert parquet_files(output, olas_folder) == untouched
 
 
+def test_a_managers_short_sheets_are_stored_and_refreshed_as_one_file(spark, output):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    people = [manager(f"Elm, No {number}", f"m{number}") for number in range(12)]
+    rows = [line(n, **person) for n, person in enumerate(people)]
+    rows += [line(100 + n, category="Attic", **person) for n, person in enumerate(people)]
+    lines = frame(session, rows)
+    corrections.store_manager_sheets(lines, output)
+    stored = parquet_files(output, "manager_sheets/*")
+
+    feed = [change(n, 0, "upsert", n, gross_sales="7", **person) for n, person in enumerate(people)]
+    corrections.refresh_manager_sheets(lines, frame(session, feed, "line_updates"), output)
+    refreshed = parquet_files(output, "manager_sheets/*")
+    assert len(stored) == len(refreshed) == len(people)
+    assert not stored & refreshed
+
+
 def test_loading_a_month_replaces_it_and_no_other(spark, output):
     earlier = past(spark, (FEBRUARY, line(1)), (MARCH, line(2)), (MARCH, line(3, bill_to=None)))
     archive.archive_past_extracts(earlier, output)

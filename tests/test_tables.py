@@ -49,6 +49,23 @@ def test_replacing_partitions_empties_those_it_covers(spark, table):
     assert values(spark.read.parquet(table.folder.path), "part", "id") == [("a", 9), ("c", 4)]
 
 
+def test_replacing_partitions_reads_no_other_partition(spark, table):
+    # The damage is made up for the test.
+    Path(table.folder.path, "part=c", "damaged.parquet").write_bytes(b"no Parquet file")
+    covered = keys(spark, ("a", 0), ("b", 0), ("absent", 0), (None, 0)).select("part")
+    table.replace_partitions(rows(spark, ("a", 9, "new")), covering=covered)
+    assert values(table.read().where("part != 'c'"), "part", "id") == [("a", 9)]
+
+
+def test_partitions_are_emptied_whatever_characters_their_names_hold(spark, output):
+    names = ["".join(map(chr, range(start, start + 32))) for start in (1, 33, 65, 96)]
+    table = Table(output / "table", ("part",))
+    stored = rows(spark, *((name, 1, "old") for name in names))
+    table.replace(stored)
+    table.replace_partitions(rows(spark), covering=stored.select("part"))
+    assert table.read().isEmpty()
+
+
 def test_a_partition_with_an_awkward_name_is_emptied_for_any_reader(spark, tmp_path):
     table = Table(Folder(spark, f"{tmp_path}/a b%20+c/table"), ("part",))
     table.replace(rows(spark, ("x/y: 100% +", 1, "old")))
